@@ -1,4 +1,4 @@
-"""Folder listings on any file system that Spark can read, through its Hadoop client."""
+"""Folders on any file system that Spark can read, through its Hadoop client."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,7 +29,22 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller itself created in this run."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything in a folder."""
     system, location = _locate(spark, path)
-    system.delete(location, True)
+    return system.getContentSummary(location).getLength()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def remove_own_folder(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Remove a folder that the caller itself created in this run, now or when the application ends."""
+    system, location = _locate(spark, path)
+    if at_exit:
+        system.deleteOnExit(location)
+    else:
+        system.delete(location, True)

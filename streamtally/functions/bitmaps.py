@@ -19,6 +19,11 @@ def slot_of(number: Column) -> Column:
     return F.shiftright(number, _SLOT_BITS)
 
 
+def slot_start(slot: Column) -> Column:
+    """The smallest id that a slot can hold."""
+    return F.shiftleft(slot, _SLOT_BITS)
+
+
 def mask_of(number: Column) -> Column:
     """The mask that holds just this id."""
     return _shifted(1, number)

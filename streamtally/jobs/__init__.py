@@ -1 +1 @@
-"""Batch jobs that write. Each can be run again, also after a crash, without writing anything twice."""
+"""Batch jobs that write: operators put together with the logs, stores and tables that they change."""

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.cells import cell_positions, from_cells, malformed_cells, parse_cells
+from streamtally.operators.cells import cell_positions, malformed_cells, parse_cells, to_cells
 from streamtally.operators.offsets import end_positions
 from streamtally.operators.positions import committed_positions, merge_ledgers, missing_cells, plan_rewind
 from streamtally.schemas import READER
 from streamtally.sources.batches import save_result
-from streamtally.sources.offset_stores import CellStore, CommitStore, OffsetStore
+from streamtally.sources.offset_stores import CellStore, CommitStore
 from streamtally.workspace import cached, materialize
 
 
@@ -29,16 +29,16 @@ def merge_into_ledger(cells: DataFrame, commits: DataFrame, folder: str) -> Data
         return save_result(merge_ledgers(cell_positions(parsed), committed_positions(commits)), f"{folder}/ledger")
 
 
-def commit_ends(records: DataFrame, group: str, store: OffsetStore) -> None:
-    """Record that a group has read these records."""
-    store.save(end_positions(records).withColumn("group_id", F.lit(group)))
+def commit_ends(records: DataFrame, group: str, store: CellStore) -> None:
+    """Record that a group has read these records, in one cell per partition. No other cell changes."""
+    store.put(to_cells(end_positions(records).withColumn("group_id", F.lit(group))))
 
 
 def migrate_commits(commits: DataFrame, store: CellStore) -> DataFrame:
     """Insert the committed positions for which the store has no cell, and return the new cells."""
     inserted = materialize(missing_cells(commits, store.history()))
     if not inserted.isEmpty():
-        store.save(from_cells(inserted))
+        store.put(inserted)
     return inserted
 
 

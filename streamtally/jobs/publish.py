@@ -9,7 +9,9 @@ from streamtally.functions.clock import MINUTE_MS, now_ms
 from streamtally.functions.lines import count_line
 from streamtally.functions.partitions import constant_rule
 from streamtally.operators import publishing
+from streamtally.operators.ordered import number_sorted
 from streamtally.operators.records import Subscription, records_from
+from streamtally.schemas import PARTITION
 from streamtally.sources.batches import save_result
 from streamtally.sources.kafka import KafkaLog
 from streamtally.sources.logs import FolderLog
@@ -48,7 +50,8 @@ class Publisher:
         routed = publishing.route(messages, self.topics, self.rule)
         failed = save_result(publishing.failures(routed), self.failures_path)
         ends = materialize(self.log.ends())
-        self.log.append(publishing.assign_offsets(publishing.sendable(routed), ends, now_ms()))
+        placed = publishing.in_send_order(publishing.sendable(routed))
+        self.log.append(publishing.as_records(placed, ends, now_ms()))
         return records_from(self.log.read(), ends), failed
 
 
@@ -58,17 +61,14 @@ def publish_counts(counts: DataFrame, log: FolderLog, topic: str) -> DataFrame:
     A record's key is the word, its value the printed pair and its ``created_ms`` the batch's time. Counts
     that the topic holds already are left out, so pass only batches that are complete.
     """
-    messages = counts.select(
-        F.col("batch_ms").alias("created_ms"),
-        F.col("word").alias("msg_key"),
-        count_line(F.col("word"), F.col("cnt")).alias("msg_value"),
-    )
     in_topic = F.col("topic") == topic
-    unsent = messages.join(log.read_if_created().where(in_topic), ["created_ms", "msg_key"], "left_anti")
-    # Sorting by range splits even a single large batch. Writing the ids out fixes them for good.
-    ordered = materialize(unsent.orderBy("created_ms", "msg_key").withColumn("seq", F.monotonically_increasing_id()))
-    addressed = ordered.withColumns({"topic": F.lit(topic), "partition_no": F.lit(0)})
-    log.append(publishing.assign_offsets(addressed, materialize(log.ends()), now_ms()).drop("send_seq"))
+    address = {"topic": F.lit(topic), "partition_no": F.lit(0)}
+    keyed = counts.select(F.col("batch_ms").alias("created_ms"), F.col("word").alias("msg_key"), "cnt")
+    unsent = keyed.join(log.read_if_created().where(in_topic), ["created_ms", "msg_key"], "left_anti")
+    placed = number_sorted(unsent.withColumns(address), PARTITION, ["created_ms", "msg_key"], "place").withColumns(
+        {"msg_value": count_line(F.col("msg_key"), F.col("cnt")), "seq": F.lit(None).cast("long")}
+    )
+    log.append(publishing.as_records(placed, materialize(log.ends()), now_ms()))
     return log.read().where(in_topic)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.cells import OFFSET_FAMILY, parse_decimal, row_group, row_key, row_topic
 from streamtally.functions.partitions import partition_numbers
+from streamtally.operators.neighbours import find_steps
 from streamtally.operators.offsets import partition_bounds
-from streamtally.operators.ordered import last_rows, with_previous
+from streamtally.operators.ordered import last_rows
 from streamtally.schemas import PARTITION, READER
 
 CELL_ADDRESS = ("row_key", "cell_family", "qualifier")
@@ -136,9 +137,6 @@ def find_rewinds(cells: DataFrame) -> DataFrame:
         )
         .where(F.col("new_offset").isNotNull())
     )
-    return (
-        with_previous(versions, ["row_key", "qualifier"], "cell_version", "new_offset")
-        .withColumn("old_offset", F.col("previous.new_offset"))
-        .where(F.col("new_offset") < F.col("old_offset"))
-        .select("row_key", "qualifier", "cell_version", "old_offset", "new_offset")
-    )
+    old = F.col("previous.new_offset")
+    rewinds = find_steps(versions, ["row_key", "qualifier"], "cell_version", ["new_offset"], F.col("new_offset") < old)
+    return rewinds.select("row_key", "qualifier", "cell_version", old.alias("old_offset"), "new_offset")

@@ -9,7 +9,7 @@ from streamtally.functions.clock import MINUTE_MS, batch_time, enclosing_periods
 from streamtally.functions.lines import count_line, preview_text
 from streamtally.functions.text import split_words
 from streamtally.operators.ordered import top_rows
-from streamtally.schemas import POSITION
+from streamtally.schemas import ARRIVAL_ORDER, POSITION
 
 TOP_WORDS = 10
 
@@ -48,6 +48,23 @@ def count_by_minute(records: DataFrame) -> DataFrame:
     return count_words(records, "topic", period_start(F.col("ts_ms"), MINUTE_MS).alias("minute_ms"))
 
 
+def first_sightings(records: DataFrame) -> DataFrame:
+    """Candidates for the first record of each topic and word: one from each task that saw the word.
+
+    A minimum over ``ARRIVAL_ORDER`` itself would make Spark sort all the words. Numbering a task's
+    records in that order sorts only the records, and leaves a minimum that a hash table can take.
+    """
+    numbered = records.sortWithinPartitions(*ARRIVAL_ORDER).withColumns(
+        {"task": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}
+    )
+    return (
+        explode_words(numbered, "topic", "task", "arrival", *ARRIVAL_ORDER)
+        .groupBy("topic", "word", "task")
+        .agg(*(F.min_by(column, "arrival").alias(column) for column in ARRIVAL_ORDER))
+        .drop("task")
+    )
+
+
 def top_words(counts: DataFrame, by: Sequence[str], size: int = TOP_WORDS) -> DataFrame:
     """Each group's most frequent words with their ``word_rank``; ties go by code point order."""
     return top_rows(counts, by, [F.desc("cnt"), F.asc("word")], size, "word_rank")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.clock import MINUTE_MS, SECOND_MS, period_start
 from streamtally.operators.counting import count_words, explode_words
+from streamtally.operators.neighbours import find_runs
 from streamtally.operators.offsets import count_between_edges, range_edges, with_record_count
-from streamtally.operators.ordered import fold_preceding, highest, integer_levels, total, with_previous
+from streamtally.operators.ordered import fold_preceding, highest, integer_levels, total
 from streamtally.operators.range_join import cut_ranges, join_pieces
 from streamtally.schemas import PARTITION, POSITION, READER
 from streamtally.workspace import materialize
@@ -29,12 +30,10 @@ def _claims(journal: DataFrame) -> DataFrame:
 
 
 def coverage(journal: DataFrame) -> DataFrame:
-    """Cut each reader's offsets into segments that the same number of batches claimed.
+    """Cut each reader's offsets into ranges by how many ``finished`` and ``crashed`` batches claimed them.
 
-    ``finished`` and ``crashed`` count those batches, and ``finished_step`` and ``crashed_step`` say how
-    the numbers change at the segment's end. A reader's first segment has no ``from_offset``. Where one
-    batch ends and the next begins the edges cancel, so the segments grow with the incidents, not with
-    the batches.
+    Where one batch ends and the next begins the edges cancel, so the number of ranges grows with the
+    incidents and not with the batches.
     """
     sign = F.col("sign")
     steps = (
@@ -46,34 +45,32 @@ def coverage(journal: DataFrame) -> DataFrame:
         )
         .where((F.col("finished_step") != 0) | (F.col("crashed_step") != 0))
     )
-    return fold_preceding(
+    swept = fold_preceding(
         materialize(steps),
         READER,
         integer_levels(F.col("until_offset")),
         from_offset=highest(F.col("until_offset")),
         finished=total(F.col("finished_step")),
         crashed=total(F.col("crashed_step")),
-    ).fillna(0, ["finished", "crashed"])
+    )
+    return swept.where(F.col("from_offset").isNotNull()).select(*READER, *_RANGE, "finished", "crashed")
 
 
-def _is_lost(finished: Column, crashed: Column) -> Column:
-    return (finished == 0) & (crashed > 0)
+def _is_lost() -> Column:
+    return (F.col("finished") == 0) & (F.col("crashed") > 0)
 
 
 def find_lost_ranges(journal: DataFrame, records: DataFrame) -> DataFrame:
     """The maximal ranges that a crashed batch claimed and no finished one processed, with their records."""
-    finished, crashed = F.col("finished"), F.col("crashed")
-    lost = _is_lost(finished, crashed)
-    lost_next = _is_lost(finished + F.col("finished_step"), crashed + F.col("crashed_step"))
-    borders = materialize(
-        coverage(journal).where(lost != lost_next).select(*READER, "until_offset", lost.alias("closes"))
-    )
-    ranges = (
-        with_previous(borders, READER, "until_offset")
-        .where("closes")
-        .select(*READER, F.col("previous.until_offset").alias("from_offset"), "until_offset")
+    lost = find_runs(
+        coverage(journal).withColumn("lost", _is_lost()),
+        READER,
+        order="from_offset",
+        value="lost",
+        wanted=F.col("lost"),
+        until_offset=highest(F.col("until_offset")),
     )
-    return with_record_count(materialize(ranges), records)
+    return with_record_count(materialize(lost.select(*READER, *_RANGE)), records)
 
 
 def audit_delivery(journal: DataFrame, records: DataFrame) -> DataFrame:
@@ -143,7 +140,7 @@ def count_corrections(journal: DataFrame, records: DataFrame, group: str) -> Dat
     finished = F.col("finished")
     wrong = (
         coverage(journal.where(F.col("group_id") == group))
-        .where(_is_lost(finished, F.col("crashed")) | (finished > 1))
+        .where(_is_lost() | (finished > 1))
         .select(*PARTITION, *_RANGE, "finished")
     )
     return (
@@ -181,7 +178,7 @@ def latency_by_minute(latencies: DataFrame) -> DataFrame:
             F.count("*").alias("records")
         )
     )
-    sizes = histogram.groupBy(*minute).agg(F.sum("records").alias("record_count"))
+    sizes = materialize(histogram.groupBy(*minute).agg(F.sum("records").alias("record_count")))
     ranked = fold_preceding(histogram, minute, integer_levels(F.col("latency_ms")), faster=total(F.col("records")))
     reached = F.coalesce("faster", F.lit(0)) + F.col("records")
 

@@ -63,28 +63,41 @@ def scattered_keys(records: DataFrame) -> DataFrame:
     )
 
 
+def _line_lengths(weights: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per topic, the ``widest`` that a key is taken to be, and the ``length`` of all its keys together."""
+    records = F.sum(F.col("record_count") * F.col("keys")).over(Window.partitionBy("topic"))
+    return (
+        weights.groupBy("topic", "record_count")
+        .agg(F.count("*").alias("keys"))
+        .join(topics.where(F.col("partition_count") > 0), "topic")
+        .withColumn("widest", F.call_function("div", records - 1, F.col("partition_count")) + 1)
+        .groupBy("topic", "partition_count", "widest")
+        .agg(F.sum(F.least("record_count", "widest") * F.col("keys")).alias("length"))
+    )
+
+
 def balance_keys(records: DataFrame, topics: DataFrame) -> DataFrame:
-    """A ``new_partition`` for every key, such that no partition exceeds the mean by more than one key.
+    """A ``new_partition`` for every key, such that only its lightest key takes a partition above the mean.
 
     A topic's keys are laid end to end, heaviest first, and the line is cut into equal shares. A key goes
-    to the share in which it starts, so only a partition's last and lightest key can stick out.
+    to the share in which it starts. One that outweighs the mean fills a partition whatever is done, so it
+    takes up only the mean on the line, and leaves the other partitions to the other keys.
     """
     weights = materialize(
         records.where(F.col("msg_key").isNotNull())
         .groupBy("topic", "msg_key")
         .agg(F.count("*").alias("record_count"))
     )
-    sizes = weights.groupBy("topic").agg(F.sum("record_count").alias("topic_records")).join(topics, "topic")
+    measured = weights.join(materialize(_line_lengths(weights, topics)), "topic")
     levels = [-F.col("record_count"), F.pmod(F.xxhash64("msg_key"), F.lit(_SLICES_PER_WEIGHT)), F.col("msg_key")]
-    laid_out = fold_preceding(weights, ["topic"], levels, starts_at=total(F.col("record_count")))
+    laid_out = fold_preceding(measured, ["topic"], levels, starts_at=total(F.least("record_count", "widest")))
     scaled_start = F.coalesce("starts_at", F.lit(0)).cast("decimal(19,0)") * F.col("partition_count")
-    share = F.call_function("div", scaled_start, F.col("topic_records")).cast("int")
-    return laid_out.join(sizes, "topic").select("topic", "msg_key", "record_count", share.alias("new_partition"))
+    share = F.call_function("div", scaled_start, F.col("length")).cast("int")
+    return laid_out.select("topic", "msg_key", "record_count", share.alias("new_partition"))
 
 
 def apply_routing_table(messages: DataFrame, routing_table: DataFrame) -> DataFrame:
     """Let messages that ask for no partition ask for the one that ``balance_keys`` gave their key."""
-
     # Keyless messages match nothing. Joining them on their seq keeps them from meeting in one task.
     keyless_seq = F.when(F.col("msg_key").isNull(), F.col("seq")).otherwise(0)
     planned = routing_table.select("topic", "msg_key", "new_partition", F.lit(0).cast("long").alias("_spread"))

@@ -34,19 +34,58 @@ def neighbour_pairs(records: DataFrame) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    forward = F.struct(F.col("low").alias("word"), F.col("high").alias("target"))
-    backward = F.struct(F.col("high").alias("word"), F.col("low").alias("target"))
+    forward = F.struct(F.col("low").alias("source"), F.col("high").alias("target"))
+    backward = F.struct(F.col("high").alias("source"), F.col("low").alias("target"))
     return pairs.select(F.inline(F.array(forward, backward)), "weight")
 
 
-def _pass_scores(scores: DataFrame, words: DataFrame, links: DataFrame) -> DataFrame:
+def _number_words(pairs: DataFrame) -> DataFrame:
+    """Each word with its ``neighbours``, their total weight ``strength``, and a ``node`` that stands for it."""
+    words = _both_ways(pairs).groupBy(F.col("source").alias("word"))
+    return materialize(
+        words.agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _shard_hubs(words: DataFrame, links_per_shard: int) -> DataFrame:
+    """One row per ``shard`` of each word with too many links, with a ``sender`` number that no node has."""
+    shards = F.ceil(F.col("neighbours") / links_per_shard)
+    return materialize(
+        words.where(shards > 1)
+        .select("node", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+        .withColumn("sender", -1 - F.monotonically_increasing_id())
+    )
+
+
+def _links(pairs: DataFrame, words: DataFrame, hubs: DataFrame, links_per_shard: int) -> DataFrame:
+    """The ``share`` of its word's score that each ``sender``, a node or a hub's shard, gives to a ``target``."""
+    targets = words.select(F.col("word").alias("target"), F.col("node").alias("target_node"))
+    shard = F.pmod(F.hash("target_node"), F.ceil(F.col("neighbours") / links_per_shard))
+    return (
+        _both_ways(pairs)
+        .join(targets, "target")
+        .join(words.withColumnRenamed("word", "source"), "source")
+        .withColumn("shard", shard)
+        .join(hubs, ["node", "shard"], "left")
+        .select(
+            F.coalesce("sender", "node").alias("sender"),
+            F.col("target_node").alias("target"),
+            (F.col("weight") / F.col("strength")).alias("share"),
+        )
+    )
+
+
+def _pass_scores(scores: DataFrame, links: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """One iteration: every word shares its score among its neighbours, in proportion to the weights."""
-    shards = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    offers = scores.join(words, "word").select("word", shards, (F.col("score") / F.col("strength")).alias("offer"))
+    if hubs is None:
+        offers = scores.withColumnRenamed("node", "sender")
+    else:
+        offers = scores.join(hubs, "node", "left").select(F.coalesce("sender", "node").alias("sender"), "score")
     return (
-        links.join(offers.hint("shuffle_hash"), ["word", "shard"])
-        .groupBy(F.col("target").alias("word"))
-        .agg((1 - DAMPING + DAMPING * F.sum(F.col("offer") * F.col("weight"))).alias("score"))
+        links.join(offers.hint("shuffle_hash"), "sender")
+        .groupBy(F.col("target").alias("node"))
+        .agg((1 - DAMPING + DAMPING * F.sum(F.col("score") * F.col("share"))).alias("score"))
     )
 
 
@@ -55,22 +94,19 @@ def rank_keywords(
 ) -> DataFrame:
     """Every word that has a neighbour, with its number of distinct ``neighbours`` and its ``score``.
 
-    Scores start at 1 and keep their sum. The links are partitioned once; only scores move afterwards.
+    Scores start at 1 and keep their sum. The links are numbered and partitioned once; only scores move
+    afterwards, in one shuffle per iteration, or in two if there are hubs.
     """
-    edges = _both_ways(materialize(neighbour_pairs(records)))
-    words = materialize(
-        edges.groupBy("word")
-        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-        .withColumn("shards", F.ceil(F.col("neighbours") / links_per_shard).cast("int"))
-    )
-    hubs = materialize(words.where(F.col("shards") > 1).select("word", "shards"))
-    shard = F.coalesce(F.pmod(F.hash("target"), F.col("shards")), F.lit(0))
-    sharded = edges.join(hubs, "word", "left").select("word", shard.alias("shard"), "target", "weight")
-
-    scores = words.select("word", F.lit(1.0).alias("score"))
-    with cached(sharded.repartition("word", "shard")) as links:
+    pairs = materialize(neighbour_pairs(records))
+    words = _number_words(pairs)
+    hubs = _shard_hubs(words, links_per_shard)
+    links = _links(pairs, words, hubs, links_per_shard).repartition("sender")
+    relays = None if hubs.isEmpty() else hubs
+
+    scores = words.select("node", F.lit(1.0).alias("score"))
+    with cached(links):
         for done in range(1, iterations + 1):
-            scores = _pass_scores(scores, words, links)
+            scores = _pass_scores(scores, links, relays)
             if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
                 scores = materialize(scores)
-    return words.join(scores, "word").select("word", "neighbours", "score")
+    return words.join(scores, "node").select("word", "neighbours", "score")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.offsets import with_end_at, with_oldest_from, with_records_below
-from streamtally.operators.ordered import fold_preceding, highest, integer_levels, with_previous
+from streamtally.operators.neighbours import find_runs
+from streamtally.operators.offsets import fold_unread, partition_bounds, with_end_at
+from streamtally.operators.ordered import highest, lowest, total
 from streamtally.schemas import PARTITION, READER
-from streamtally.workspace import materialize
 
 
 def _offset_lag() -> Column:
@@ -16,23 +16,16 @@ def _offset_lag() -> Column:
 
 def current_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Each position's lag in offsets and in records, and the arrival of its oldest unread record."""
-    sizes = records.groupBy(*PARTITION).agg(
-        (F.max("log_offset") + 1).alias("end_offset"), F.count("*").alias("record_count")
+    unread = fold_unread(
+        positions.select(*READER, "next_offset"),
+        records,
+        unread_records=total(F.lit(1)),
+        oldest_unread_ms=lowest(F.col("ts_ms")),
     )
-    offset = F.col("next_offset")
-    ranked = materialize(with_records_below(positions.select(*READER, offset), records, offset, "read_records"))
     return (
-        with_oldest_from(ranked, records, offset, "oldest_unread_ms")
-        .join(sizes, list(PARTITION), "left")
-        .fillna(0, ["end_offset", "record_count"])
-        .select(
-            *READER,
-            "next_offset",
-            "end_offset",
-            _offset_lag(),
-            (F.col("record_count") - F.col("read_records")).alias("unread_records"),
-            "oldest_unread_ms",
-        )
+        unread.join(partition_bounds(records), list(PARTITION), "left")
+        .fillna(0, ["end_offset", "unread_records"])
+        .select(*READER, "next_offset", "end_offset", _offset_lag(), "unread_records", "oldest_unread_ms")
     )
 
 
@@ -44,25 +37,21 @@ def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def commit_stretches(commits: DataFrame) -> DataFrame:
-    """One row per maximal run of a reader's consecutive commits of the same offset."""
-    compared = with_previous(commits.distinct(), READER, "commit_id", "next_offset")
-    moved = ~F.col("next_offset").eqNullSafe(F.col("previous.next_offset"))
-    marked = materialize(
-        compared.withColumn("opens", F.when(moved, F.col("commit_id")))
-        .where(F.col("next_offset").isNotNull())
-        .drop("previous")
+def find_stalls(commits: DataFrame, records: DataFrame, patience_ms: int) -> DataFrame:
+    """The stretches of at least ``patience_ms`` in which a reader committed one offset with a record waiting."""
+    standstills = find_runs(
+        commits.distinct(),
+        READER,
+        order="commit_id",
+        value="next_offset",
+        wanted=F.col("next_offset").isNotNull() & (F.col("until_ms") - F.col("from_ms") >= patience_ms),
+        from_ms=lowest(F.col("commit_ms")),
+        until_ms=highest(F.col("commit_ms")),
+        commit_count=total(F.lit(1)),
     )
-    labelled = fold_preceding(marked, READER, integer_levels(F.col("commit_id")), opened=highest(F.col("opens")))
-    return labelled.groupBy(F.coalesce("opens", "opened").alias("first_commit_id"), *READER, "next_offset").agg(
-        F.min("commit_ms").alias("from_ms"),
-        F.max("commit_ms").alias("until_ms"),
-        F.count("*").alias("commit_count"),
+    return (
+        fold_unread(standstills, records, oldest_unread_ms=lowest(F.col("ts_ms")))
+        .where(F.col("oldest_unread_ms") <= F.col("from_ms"))
+        .withColumnRenamed("commit_id", "first_commit_id")
+        .select("first_commit_id", *READER, "next_offset", "from_ms", "until_ms", "commit_count")
     )
-
-
-def find_stalls(commits: DataFrame, records: DataFrame, patience_ms: int) -> DataFrame:
-    """The stretches of at least ``patience_ms`` in which a reader stood still with a record waiting."""
-    long = materialize(commit_stretches(commits).where(F.col("until_ms") - F.col("from_ms") >= patience_ms))
-    waiting = F.col("end_offset") > F.col("next_offset")
-    return with_end_at(long, records, F.col("from_ms")).where(waiting).drop("end_offset")

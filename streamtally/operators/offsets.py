@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import bitmaps
 from streamtally.functions.clock import batch_time
-from streamtally.operators.ordered import (
-    fold_as_of,
-    fold_preceding,
-    highest,
-    integer_levels,
-    lowest,
-    total,
-    with_previous,
-)
+from streamtally.operators.neighbours import find_steps
+from streamtally.operators.ordered import Fold, fold_as_of, fold_preceding, highest, integer_levels, total
 from streamtally.schemas import PARTITION, POSITION
+from streamtally.workspace import materialize
 
 
 def partition_bounds(records: DataFrame) -> DataFrame:
@@ -54,14 +48,15 @@ def batch_ranges(records: DataFrame, interval_s: int) -> DataFrame:
 
 def find_gaps(records: DataFrame) -> DataFrame:
     """The half-open ranges of unused offsets inside each partition, with the arrivals on either side."""
-    neighbours = with_previous(records.select(*POSITION, "ts_ms"), PARTITION, "log_offset", "ts_ms")
-    return neighbours.select(
+    after_previous = F.col("previous.log_offset") + 1
+    skips = after_previous < F.col("log_offset")
+    return find_steps(records.select(*POSITION, "ts_ms"), PARTITION, "log_offset", ["ts_ms"], skips).select(
         *PARTITION,
-        (F.col("previous.log_offset") + 1).alias("from_offset"),
+        after_previous.alias("from_offset"),
         F.col("log_offset").alias("until_offset"),
         F.col("previous.ts_ms").alias("before_ms"),
         F.col("ts_ms").alias("after_ms"),
-    ).where(F.col("from_offset") < F.col("until_offset"))
+    )
 
 
 def with_records_below(probes: DataFrame, records: DataFrame, offset: Column, name: str) -> DataFrame:
@@ -98,19 +93,26 @@ def with_record_count(ranges: DataFrame, records: DataFrame) -> DataFrame:
     return count_between_edges(range_edges(ranges), records, *ranges.columns)
 
 
-def _arrivals(records: DataFrame) -> DataFrame:
-    """The highest offset per partition and millisecond: a table that grows with time, not with traffic."""
-    return records.groupBy(*PARTITION, "ts_ms").agg(F.max("log_offset").alias("log_offset"))
-
-
 def with_end_at(probes: DataFrame, records: DataFrame, moment_ms: Column) -> DataFrame:
-    """Add ``end_offset``: one past the highest offset that had arrived by a moment, or null."""
+    """Add ``end_offset``: one past the highest offset that had arrived by a moment, or null.
+
+    The records shrink to one row per partition and millisecond before they are shuffled.
+    """
     end = highest(F.col("log_offset") + 1)
-    return fold_as_of(probes, _arrivals(records), PARTITION, moment_ms, F.col("ts_ms"), end_offset=end)
+    return fold_as_of(probes, records, PARTITION, moment_ms, F.col("ts_ms"), end_offset=end)
+
 
+def fold_unread(positions: DataFrame, records: DataFrame, **folds: Fold) -> DataFrame:
+    """Add to each position the folds over its partition's records from ``next_offset`` on.
 
-def with_oldest_from(probes: DataFrame, records: DataFrame, offset: Column, name: str) -> DataFrame:
-    """Add the column ``name``: the earliest arrival among the records at or after ``offset``, or null."""
+    Only the records close to some position need their exact offsets. All others are moved to the start
+    of their slot, where they are aggregated before the shuffle.
+    """
+    slot = [*PARTITION, "_slot"]
+    offset = F.col("log_offset")
+    positions = materialize(positions)
+    near = materialize(positions.groupBy(*PARTITION, bitmaps.slot_of(F.col("next_offset")).alias("_slot")).count())
+    slotted = records.withColumn("_slot", bitmaps.slot_of(offset)).join(near, slot, "left")
+    coarse = F.when(F.col("count").isNull(), bitmaps.slot_start(F.col("_slot"))).otherwise(offset)
     # Flipping all bits reverses the order of integers and, unlike negation, cannot overflow.
-    probe_at, fact_at = F.bitwise_not(offset), F.bitwise_not("log_offset")
-    return fold_as_of(probes, _arrivals(records), PARTITION, probe_at, fact_at, **{name: lowest(F.col("ts_ms"))})
+    return fold_as_of(positions, slotted, PARTITION, F.bitwise_not("next_offset"), F.bitwise_not(coarse), **folds)

@@ -8,10 +8,17 @@ one summary row per slice.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.workspace import materialize
+
+# An integer order is sliced by dropping this many of its low bits, from the finest slices to the coarsest.
+SLICE_BITS = (16, 40)
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -46,7 +53,7 @@ def integer_levels(number: Column) -> list[Column]:
 
     However the numbers are distributed, no window sees more than 2**16 rows or 2**24 summaries.
     """
-    return [F.shiftright(number, 40), F.shiftright(number, 16), number]
+    return [*(F.shiftright(number, bits) for bits in reversed(SLICE_BITS)), number]
 
 
 def _summarize(
@@ -76,7 +83,9 @@ def fold_preceding(rows: DataFrame, keys: Sequence[str], levels: Sequence[Column
     ``keys`` and ``levels`` must not be null, and together they must identify a row.
     """
     named = {f"_level{depth}": level for depth, level in enumerate(levels)}
-    return _scan(rows.withColumns(named), keys, list(named), folds).drop(*named)
+    # Stating up front what each join would infer keeps the summaries' plans equal, so they are computed once.
+    present = reduce(and_, (F.col(name).isNotNull() for name in [*keys, *named]))
+    return _scan(rows.withColumns(named).where(present), keys, list(named), folds).drop(*named)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], levels: Sequence[Column], name: str) -> DataFrame:
@@ -85,11 +94,25 @@ def number_rows(rows: DataFrame, keys: Sequence[str], levels: Sequence[Column],
     return counted.withColumn(name, F.coalesce("rows_before", F.lit(0))).drop("rows_before")
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: str, *columns: str) -> DataFrame:
-    """Add ``previous``: the integer ``order`` and the ``columns`` of the group's row just before, or null."""
-    return fold_preceding(
-        rows, keys, integer_levels(F.col(order)), previous=highest(F.struct(order, *columns))
+def number_sorted(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Like ``number_rows``, for an order that has no natural levels, such as that of texts.
+
+    A sort by range cuts the slices, from a sample of the rows. Another sample would cut them otherwise,
+    so the sorted rows are written out before the slices are counted.
+    """
+    sliced = materialize(
+        rows.orderBy(*keys, *order).withColumns(
+            {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+        )
+    )
+    # Within a slice the ids are consecutive.
+    before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")
+    shifts = materialize(
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+        .select(*keys, "_slice", (before - F.col("_first_id")).alias("_shift"))
     )
+    return sliced.join(shifts, [*keys, "_slice"]).select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
 def fold_as_of(
@@ -100,17 +123,19 @@ def fold_as_of(
     Probes and facts are laid out on one axis and scanned once, so the work is their sum and never their
     product. Both are reduced to one row per point first, which takes care of popular points.
     """
-    values = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
-    stated = facts.select(
-        *keys, fact_at.alias("_point"), *(fold.value.alias(name) for name, fold in folds.items())
-    )
+    point = [*keys, "_point"]
     located = probes.withColumn("_point", probe_at)
-    axis = stated.unionByName(located.select(*keys, "_point"), allowMissingColumns=True)
-    points, continued = _summarize(axis, [*keys, "_point"], values)
-    answers = fold_preceding(points, keys, integer_levels(F.col("_point")), **continued).select(
-        *keys, "_point", *(fold.combine(F.col(name), fold.value).alias(name) for name, fold in continued.items())
+    values = (fold.value.alias(name) for name, fold in folds.items())
+    axis = facts.select(*keys, fact_at.alias("_point"), *values).unionByName(
+        located.select(*point, F.lit(True).alias("probed")), allowMissingColumns=True
     )
-    return located.join(answers, [*keys, "_point"], "left").select(*probes.columns, *folds)
+    on_axis = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    points, continued = _summarize(axis, point, on_axis | {"probed": highest(F.col("probed"))})
+    probed = continued.pop("probed").value
+    scanned = fold_preceding(materialize(points), keys, integer_levels(F.col("_point")), **continued)
+    inclusive = (fold.combine(F.col(name), fold.value).alias(name) for name, fold in continued.items())
+    answers = scanned.where(probed).select(*point, *inclusive)
+    return located.join(answers, point, "left").select(*probes.columns, *folds)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int, name: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.clock import SECOND_MS
-from streamtally.operators.offsets import partition_bounds
-from streamtally.operators.range_join import join_ranges
+from streamtally.operators.range_join import block_of, cut_ranges, join_pieces
 from streamtally.schemas import PARTITION
 
 # Offsets per second and partition.
@@ -77,46 +76,48 @@ class Cadence:
         number = _quotient(offset + F.col("shift"), self.cap) + 1
         return self.start_ms + number * (self.interval_s * SECOND_MS)
 
-    def _origins(self, records: DataFrame, pace: DataFrame) -> DataFrame:
-        """Per partition, the ``origin`` offset of these records and the ``shift`` built up before it."""
-        origin = F.least("next_offset", "start_offset")
-        carried = self._fired_by(F.col("batch_ms") - 1) * self.cap - F.col("batch_from")
-        shift = F.greatest(-origin, F.when(origin == F.col("next_offset"), carried))
-        joined = partition_bounds(records).join(pace, list(PARTITION), "left")
-        return joined.select(*PARTITION, origin.alias("origin"), shift.alias("shift"))
+    def outline(self, records: DataFrame) -> DataFrame:
+        """All that the timetable needs of records: the first and last offset per block and interval."""
+        fired = self._fired_by(F.col("ts_ms")).alias("fired")
+        return records.groupBy(*PARTITION, block_of(F.col("log_offset")).alias("block"), fired).agg(
+            F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("log_offset")
+        )
 
-    def stretches(self, records: DataFrame, pace: DataFrame) -> DataFrame:
-        """The ranges of offsets that became readable together, each with its ``shift``.
+    def timetable(self, outline: DataFrame, pace: DataFrame) -> DataFrame:
+        """The outlined records as pieces of offset ranges, each with the ``shift`` that holds in it.
 
         ``pace`` says where the partitions stood before these records; one that it doesn't name starts at
         its first record. The windows hold one row per interval, however many records arrived in it.
         """
-        by_time = Window.partitionBy(*PARTITION).orderBy("fired")
+        partition = Window.partitionBy(*PARTITION)
+        by_time = partition.orderBy("fired")
+        origin = F.col("origin")
         earlier_end = F.max("until_offset").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
         waited = F.max(F.col("fired") * self.cap - F.col("from_offset")).over(by_time)
-        return (
-            records.groupBy(*PARTITION, self._fired_by(F.col("ts_ms")).alias("fired"))
-            .agg((F.max("log_offset") + 1).alias("until_offset"))
-            .join(self._origins(records, pace), list(PARTITION))
-            .withColumn("from_offset", F.greatest("origin", earlier_end))
+        carried = self._fired_by(F.col("batch_ms") - 1) * self.cap - F.col("batch_from")
+        shift = F.greatest(waited, F.when(origin == F.col("next_offset"), carried))
+        readable_together = (
+            outline.groupBy(*PARTITION, "fired")
+            .agg(F.min("first_offset").alias("first_offset"), (F.max("log_offset") + 1).alias("until_offset"))
+            .join(pace, list(PARTITION), "left")
+            .withColumn("origin", F.least("next_offset", F.min("first_offset").over(partition)))
+            .withColumn("from_offset", F.greatest(origin, earlier_end))
             .where(F.col("from_offset") < F.col("until_offset"))
-            .select(*PARTITION, "from_offset", "until_offset", F.greatest("shift", waited).alias("shift"))
+            .select(*PARTITION, "from_offset", "until_offset", shift.alias("shift"))
         )
+        return cut_ranges(readable_together, outline)
 
-    def assign(self, records: DataFrame, stretches: DataFrame) -> DataFrame:
+    def assign(self, records: DataFrame, timetable: DataFrame) -> DataFrame:
         """Add ``batch_ms``, the time of the batch that takes each record."""
-        return join_ranges(records, stretches).withColumn("batch_ms", self._batch_ms(F.col("log_offset"))).drop("shift")
-
-    def pace_after(self, stretches: DataFrame) -> DataFrame:
-        """Where the partitions stand once the stretches are read, in the shape of ``PACE``."""
-        last = F.col("next_offset") - 1
-        return (
-            stretches.groupBy(*PARTITION)
-            .agg(F.max("until_offset").alias("next_offset"), F.max("shift").alias("shift"))
-            .select(
-                *PARTITION,
-                "next_offset",
-                self._batch_ms(last).alias("batch_ms"),
-                (last - F.pmod(last + F.col("shift"), F.lit(self.cap))).alias("batch_from"),
-            )
+        timed = join_pieces(records, timetable)
+        return timed.select(*records.columns, self._batch_ms(F.col("log_offset")).alias("batch_ms"))
+
+    def pace_after(self, timetable: DataFrame) -> DataFrame:
+        """Where its partition stands after each piece of a timetable, in the shape of ``PACE``."""
+        last = F.col("until_offset") - 1
+        return timetable.select(
+            *PARTITION,
+            F.col("until_offset").alias("next_offset"),
+            self._batch_ms(last).alias("batch_ms"),
+            (last - F.pmod(last + F.col("shift"), F.lit(self.cap))).alias("batch_from"),
         )

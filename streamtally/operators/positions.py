@@ -7,6 +7,7 @@ from streamtally.operators.cells import CELL_ADDRESS, to_cells
 from streamtally.operators.offsets import with_record_count
 from streamtally.operators.ordered import last_rows
 from streamtally.schemas import PARTITION, READER
+from streamtally.workspace import materialize
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def plan_rewind(positions: DataFrame, records: DataFrame, moment_ms: int) -> Dat
     replays = positions.join(targets, list(PARTITION), "left").select(
         *READER, F.least("next_offset", "target").alias("from_offset"), F.col("next_offset").alias("until_offset")
     )
-    return with_record_count(replays, records).select(
+    return with_record_count(materialize(replays), records).select(
         *READER,
         F.col("until_offset").alias("old_offset"),
         F.col("from_offset").alias("new_offset"),

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from streamtally.functions.lines import receipt_line
 from streamtally.functions.text import payload_bytes
 from streamtally.operators.ordered import integer_levels, number_rows
-from streamtally.schemas import MESSAGE, PARTITION
+from streamtally.schemas import ARRIVAL_ORDER, MESSAGE, PARTITION
 
 # A message that cannot be sent, as it was submitted, and why not.
 FAILURE = f"{MESSAGE}, reason STRING"
 
 
 def route(messages: DataFrame, topics: DataFrame, rule: Column) -> DataFrame:
-    """Add the ``destination`` partition of each submission, and the ``reason`` why it cannot be sent, if any.
+    """Each message once, with its ``destination`` partition and the ``reason`` why it cannot be sent, if any.
 
     A partition that the sender asks for goes before the ``rule``. The destination is null unless the
     topic has that partition. ``topics`` has one row per topic, so Spark broadcasts it by its size.
@@ -32,32 +32,38 @@ def route(messages: DataFrame, topics: DataFrame, rule: Column) -> DataFrame:
         messages.join(topics, "topic", "left")
         .withColumn("destination", F.when(exists, chosen).cast("int"))
         .select(*messages.columns, "destination", reason.alias("reason"))
+        # The seq alone would do, but filters on the other keys can then run before the shuffle.
+        .dropDuplicates(["seq", "topic", "destination", "reason"])
     )
 
 
 def destinations(routed: DataFrame) -> DataFrame:
-    """Each routed message once, with its key and the ``partition_no`` that it goes to."""
-    return routed.select("seq", "topic", "msg_key", F.col("destination").alias("partition_no")).distinct()
+    """Each routed message's key and the ``partition_no`` that it goes to."""
+    return routed.select("seq", "topic", "msg_key", F.col("destination").alias("partition_no"))
 
 
 def sendable(routed: DataFrame) -> DataFrame:
-    """Each valid message once, with its destination as ``partition_no``."""
-    valid = routed.where(F.col("reason").isNull()).withColumn("partition_no", F.col("destination"))
-    return valid.drop("destination", "reason").dropDuplicates(["seq", *PARTITION])
+    """The valid messages, with their destination as ``partition_no``."""
+    valid = routed.where(F.col("reason").isNull())
+    return valid.withColumn("partition_no", F.col("destination")).drop("destination", "reason")
 
 
 def failures(routed: DataFrame) -> DataFrame:
-    """Each invalid message once, in the shape of ``FAILURE``."""
-    return routed.where(F.col("reason").isNotNull()).drop("destination").dropDuplicates(["seq"])
+    """The invalid messages, in the shape of ``FAILURE``."""
+    return routed.where(F.col("reason").isNotNull()).drop("destination")
 
 
-def assign_offsets(messages: DataFrame, ends: DataFrame, arrival_ms: int) -> DataFrame:
-    """Sendable messages as records, numbered in ``seq`` order from their partition's ``next_offset``.
+def in_send_order(messages: DataFrame) -> DataFrame:
+    """Add each sendable message's ``place`` among those of its partition, from 0 in ``seq`` order.
 
     The numbering stays parallel even under a rule that sends everything to one partition.
     """
-    numbered = number_rows(messages, PARTITION, integer_levels(F.col("seq")), "place")
-    return numbered.join(ends, list(PARTITION), "left").select(
+    return number_rows(messages, PARTITION, integer_levels(F.col("seq")), "place")
+
+
+def as_records(placed: DataFrame, ends: DataFrame, arrival_ms: int) -> DataFrame:
+    """Messages as records, each at its ``place`` from its partition's ``next_offset`` in ``ends``."""
+    return placed.join(ends, list(PARTITION), "left").select(
         *PARTITION,
         (F.coalesce("next_offset", F.lit(0)) + F.col("place")).alias("log_offset"),
         "msg_key",
@@ -68,6 +74,12 @@ def assign_offsets(messages: DataFrame, ends: DataFrame, arrival_ms: int) -> Dat
     )
 
 
+def ends_after(messages: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each partition's ``next_offset`` once sendable messages have been given theirs."""
+    steps = messages.select(*PARTITION, F.lit(1).alias("next_offset")).unionByName(ends)
+    return steps.groupBy(*PARTITION).agg(F.sum("next_offset").alias("next_offset"))
+
+
 def undelivered(messages: DataFrame, records: DataFrame) -> DataFrame:
     """Each message once whose ``seq`` no record of any topic carries."""
     delivered = records.select(F.col("send_seq").alias("seq")).dropna().distinct()
@@ -89,7 +101,7 @@ def reconcile(messages: DataFrame, records: DataFrame) -> DataFrame:
     deliveries = (
         records.where(F.col("send_seq").isNotNull())
         .groupBy(F.col("send_seq").alias("seq"), "topic")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("ts_ms", "partition_no", "log_offset")).alias("first"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
     )
     return (
         messages.select("seq", "topic")

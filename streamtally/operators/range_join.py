@@ -19,7 +19,8 @@ _GRID_SHIFTS = range(0, 64 - BLOCK_BITS, _GRID_STEP)
 _BLOCK = [*PARTITION, "_block"]
 
 
-def _block_of(offset: Column) -> Column:
+def block_of(offset: Column) -> Column:
+    """The block that holds an offset."""
     return F.shiftright(offset, BLOCK_BITS)
 
 
@@ -33,7 +34,7 @@ def cut_ranges(ranges: DataFrame, records: DataFrame) -> DataFrame:
     A range may span billions of unused offsets, so its blocks are not enumerated. It is placed on the
     finest grid where it touches at most 64 cells, and the occupied blocks look for it on every grid.
     """
-    first, last = _block_of(F.col("from_offset")), _block_of(F.col("until_offset") - 1)
+    first, last = block_of(F.col("from_offset")), block_of(F.col("until_offset") - 1)
     fitting = (
         F.when(F.shiftright(last, shift) - F.shiftright(first, shift) < 1 << _GRID_STEP, shift)
         for shift in _GRID_SHIFTS
@@ -44,7 +45,7 @@ def cut_ranges(ranges: DataFrame, records: DataFrame) -> DataFrame:
         .withColumn("_cell", F.explode(F.sequence(_cell_of(first), _cell_of(last))))
     )
     occupied = (
-        records.select(*PARTITION, _block_of(F.col("log_offset")).alias("_block"))
+        records.select(*PARTITION, block_of(F.col("log_offset")).alias("_block"))
         .distinct()
         .withColumn("_shift", F.explode(F.lit(list(_GRID_SHIFTS))))
         .withColumn("_cell", _cell_of(F.col("_block")))
@@ -67,13 +68,8 @@ def join_pieces(records: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each record once per piece that covers it, with the piece's other columns."""
     offset = F.col("log_offset")
     return (
-        records.withColumn("_block", _block_of(offset))
-        .join(pieces.withColumn("_block", _block_of(F.col("from_offset"))), _BLOCK)
+        records.withColumn("_block", block_of(offset))
+        .join(pieces.withColumn("_block", block_of(F.col("from_offset"))), _BLOCK)
         .where((offset >= F.col("from_offset")) & (offset < F.col("until_offset")))
         .drop("_block", "from_offset", "until_offset")
     )
-
-
-def join_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each record once per half-open range that covers it, with the range's other columns."""
-    return join_pieces(records, cut_ranges(ranges, records))

@@ -1,5 +1,6 @@
 """Choosing records from a log, and turning them into bytes, text and lines."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,9 +36,15 @@ class Subscription:
         return rows
 
 
-def _not_before(start: Row) -> Column:
-    elsewhere = (F.col("topic") != start.topic) | (F.col("partition_no") != start.partition_no)
-    return (F.col("log_offset") >= start.next_offset) | elsewhere
+def _not_before(starts: Sequence[Row]) -> Column:
+    """The condition that a record is not before the start of its partition, in terms that Parquet can apply."""
+    bounds = defaultdict(list)
+    for start in starts:
+        bounds[start.topic].append(f"(partition_no != {start.partition_no:d} OR log_offset >= {start.next_offset:d})")
+    condition = F.lit(True)
+    for topic, clauses in bounds.items():
+        condition &= (F.col("topic") != topic) | F.expr(" AND ".join(clauses))
+    return condition
 
 
 def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
@@ -49,10 +56,7 @@ def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     starts = starts.select(*PARTITION, "next_offset").where(F.col("next_offset").isNotNull())
     few = starts.limit(MAX_PUSHED_POSITIONS + 1).collect()
     if len(few) <= MAX_PUSHED_POSITIONS:
-        unread = F.lit(True)
-        for start in few:
-            unread &= _not_before(start)
-        return records.where(unread)
+        return records.where(_not_before(few))
     return (
         records.join(materialize(starts), list(PARTITION), "left")
         .where(F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset")))

@@ -7,6 +7,7 @@ from streamtally.functions.partitions import key_rule
 from streamtally.operators.offsets import with_records_below
 from streamtally.operators.ordered import integer_levels, number_rows
 from streamtally.schemas import PARTITION, READER
+from streamtally.workspace import materialize
 
 
 def close_gaps(records: DataFrame) -> DataFrame:
@@ -51,8 +52,7 @@ def retention_starts(records: DataFrame, topics: DataFrame, now_ms: int) -> Data
 def retention_report(records: DataFrame, starts: DataFrame, positions: DataFrame) -> DataFrame:
     """Per partition, what trimming to ``starts`` drops and keeps, and how many groups lose unread records."""
     dropped = F.col("log_offset") < F.col("start_offset")
-    figures = ["start_offset", "dropped_records", "kept_records"]
-    return (
+    trimmed = materialize(
         records.join(starts.withColumnRenamed("next_offset", "start_offset"), list(PARTITION))
         .groupBy(*PARTITION, "start_offset")
         .agg(
@@ -60,7 +60,11 @@ def retention_report(records: DataFrame, starts: DataFrame, positions: DataFrame
             F.count_if(~dropped).alias("kept_records"),
             F.max(F.when(dropped, F.col("log_offset"))).alias("last_dropped"),
         )
-        .join(positions, list(PARTITION), "left")
-        .groupBy(*PARTITION, *figures)
-        .agg(F.count_if(F.col("next_offset") <= F.col("last_dropped")).alias("overtaken_groups"))
     )
+    overtaken = (
+        positions.join(trimmed, list(PARTITION))
+        .where(F.col("next_offset") <= F.col("last_dropped"))
+        .groupBy(*PARTITION)
+        .agg(F.count("*").alias("overtaken_groups"))
+    )
+    return trimmed.join(overtaken, list(PARTITION), "left").fillna(0, ["overtaken_groups"]).drop("last_dropped")

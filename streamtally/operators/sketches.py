@@ -78,24 +78,27 @@ def look_up_counts(sketch: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
-def update_frequent(summary: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add counts per topic and word to a lossy-counting summary, and forget what has decayed to nothing.
+def advance_totals(summary: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per topic, the ``total`` of words once counts are added to a summary, and the ``decay`` that is then due.
 
     The summary has the shape of ``FREQUENT_SUMMARY``; a topic's row with a null word holds its total.
     """
-    is_total = F.col("word").isNull()
-    earlier = summary.where(is_total).select("topic", "cnt", F.col("cnt").alias("earlier"))
-    totals = (
+    earlier = summary.where(F.col("word").isNull()).select("topic", "cnt", F.col("cnt").alias("earlier"))
+    decay = F.expr(f"sum(cnt) div {DECAY_WORDS} - sum(earlier) div {DECAY_WORDS}")
+    return (
         counts.select("topic", "cnt", F.lit(0).alias("earlier"))
         .unionByName(earlier)
         .groupBy("topic")
-        .agg(F.sum("cnt").alias("total"), F.sum("earlier").alias("earlier"))
+        .agg(F.sum("cnt").alias("total"), decay.alias("decay"))
     )
-    decay = F.expr(f"total div {DECAY_WORDS} - earlier div {DECAY_WORDS}")
+
+
+def update_frequent(summary: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add counts per topic and word to a summary, and forget the words that have decayed to nothing."""
     survivors = (
-        add_counts(summary.where(~is_total).unionByName(counts))
+        add_counts(summary.where(F.col("word").isNotNull()).unionByName(counts))
         .join(totals, "topic")
-        .select("topic", "word", (F.col("cnt") - decay).alias("cnt"))
+        .select("topic", "word", (F.col("cnt") - F.col("decay")).alias("cnt"))
         .where(F.col("cnt") > 0)
     )
     return survivors.unionByName(totals.select("topic", F.col("total").alias("cnt")), allowMissingColumns=True)

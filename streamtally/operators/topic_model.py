@@ -19,7 +19,7 @@ SMOOTHING = 5.0
 # A model of up to this many rows, some 100 MB in memory, is broadcast. A larger one is shuffled.
 MAX_BROADCAST_WEIGHTS = 2_000_000
 
-# Every text has this feature, whose weights are the topics' priors. Length classes lie below it.
+# Every text has this feature, whose weights are the topics' priors.
 _PRIOR = -1
 
 # Weights are integers, so their sums, and with them the winner of a close call, don't depend on order.
@@ -27,13 +27,17 @@ _WEIGHT_SCALE = 1_000_000
 
 
 def _features(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per distinct ``feature`` of each ``msg_value``: the prior, its length class and its words."""
-    words = F.col("words")
-    length_class = _PRIOR - 1 - F.floor(2 * F.log2(F.size(words) + 1)).cast("int")
-    hashed = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(WORD_FEATURES)))
-    features = F.concat(F.array(F.lit(_PRIOR), length_class), F.array_distinct(hashed))
-    split = rows.select(*keep, split_words(F.col("msg_value")).alias("words"))
-    return split.select(*keep, F.explode(features).alias("feature"))
+    """One row per ``feature`` of each ``msg_value``: the prior, its length class and its distinct words."""
+    words, term = F.col("words"), F.col("term")
+    # No word holds a space, so these two terms are never taken for one.
+    prior = F.lit(" prior")
+    length_class = F.concat(F.lit(" length "), F.floor(2 * F.log2(F.size(words) + 1)).cast("string"))
+    feature = F.when(term == prior, _PRIOR).otherwise(F.pmod(F.hash(term), F.lit(WORD_FEATURES)))
+    return (
+        rows.select(*keep, split_words(F.col("msg_value")).alias("words"))
+        .select(*keep, F.explode(F.array_union(F.array(prior, length_class), words)).alias("term"))
+        .select(*keep, feature.alias("feature"))
+    )
 
 
 def fit_topic_model(records: DataFrame) -> DataFrame:

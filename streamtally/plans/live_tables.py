@@ -6,7 +6,7 @@ from streamtally.plans.sql_terms import COMMITTED_POSITIONS, batch_of, floor_to,
 from streamtally.schemas import POSITION
 from streamtally.sources.tables import stream_table
 from streamtally.streaming import tables
-from streamtally.streaming.boards import SlidingTopWords
+from streamtally.streaming.boards import SlidingBoard
 from streamtally.streaming.timeouts import DeliveryWatch
 from streamtally.streaming.wire import RawCount
 from streamtally.workspace import new_folder
@@ -38,7 +38,7 @@ FROM {words_of("topic_log")} GROUP BY ALL
 
 def stream_sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 6 seconds, each topic's ten most frequent words of the last 30."""
-    job = SlidingTopWords(stream_table(spark, data_dir, "topic_log"), new_folder(spark, "board"))
+    job = SlidingBoard(stream_table(spark, data_dir, "topic_log"), new_folder(spark, "board"))
     job.drain()
     return job.read()
 

@@ -4,6 +4,9 @@ PARTITION = ("topic", "partition_no")
 POSITION = (*PARTITION, "log_offset")
 READER = ("topic", "group_id", "partition_no")
 
+# Which of a topic's records counts as the first.
+ARRIVAL_ORDER = ("ts_ms", "partition_no", "log_offset")
+
 TOPIC = "topic STRING, partition_count INT, max_message_bytes INT, retention_ms BIGINT"
 
 # ts_ms is the arrival in the log, created_ms the sender's clock, send_seq the seq of the message sent.

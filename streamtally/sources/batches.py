@@ -9,7 +9,8 @@ which makes the scheme safe on object stores. A folder has one writer at a time.
 import re
 import time
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,19 +20,22 @@ from pyspark.sql.types import StructType
 from streamtally import filesystem
 from streamtally.sources.tables import no_rows
 
-# This many parts of one level are merged into one part of the next.
-PARTS_PER_LEVEL = 8
+# Parts are merged once there are this many, and only if the merge at least quadruples the largest. So a
+# row is rewritten a logarithmic number of times, and small batches never cause a backlog to be rewritten.
+MERGE_PARTS = 8
+MERGE_GROWTH = 4
 
 # How long a writer leaves its own superseded parts in place for readers that are still at work on them.
 READER_GRACE_S = 6 * 3600
 
-_PART_NAME = re.compile(r"write-(\d+)-batch-(-?\d+)-level-(\d+)")
+_COMPLETE = "_SUCCESS"
+_PART_NAME = re.compile(r"write_(\d+)_batches_(-?\d+)_(-?\d+)")
 
 
 class _Part(NamedTuple):
     sequence: int
     first_batch: int
-    level: int
+    last_batch: int
 
 
 class BatchFolder:
@@ -52,10 +56,16 @@ class BatchFolder:
     def next_batch_no(self) -> int:
         """The number with which a write adds to the contents."""
         parts = self._parts()
-        return parts[-1].first_batch + PARTS_PER_LEVEL ** parts[-1].level if parts else 0
+        return parts[-1].last_batch + 1 if parts else 0
+
+    def discard(self, batch_no: int) -> None:
+        """Take a batch and all later ones out of the contents, by superseding them with nothing."""
+        if any(part.last_batch >= batch_no for part in self._parts()):
+            with self._new_part(batch_no, batch_no) as folder:
+                filesystem.create_marker(self.spark, f"{folder}/{_COMPLETE}")
 
     def _folder(self, part: _Part) -> str:
-        return f"{self.path}/write-{part.sequence:09d}-batch-{part.first_batch}-level-{part.level}"
+        return f"{self.path}/write_{part.sequence:09d}_batches_{part.first_batch}_{part.last_batch}"
 
     def _listed(self) -> list[_Part]:
         matches = map(_PART_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
@@ -67,20 +77,30 @@ class BatchFolder:
             parts = []
             for part in reversed(self._listed()):
                 superseded = parts and parts[0].first_batch <= part.first_batch
-                if not superseded and filesystem.exists(self.spark, f"{self._folder(part)}/_SUCCESS"):
+                if not superseded and filesystem.exists(self.spark, f"{self._folder(part)}/{_COMPLETE}"):
                     parts.insert(0, part)
-        return [part for part in parts if before is None or part.first_batch < before]
-
-    def _save(self, writer: DataFrameWriter, first_batch: int, level: int = 0) -> None:
-        current = self._parts()
+        if before is None:
+            return parts
+        if any(part.first_batch < before <= part.last_batch for part in parts):
+            raise ValueError(f"batch {before} of {self.path} was merged with earlier ones and cannot be repeated")
+        return [part for part in parts if part.last_batch < before]
+
+    @contextmanager
+    def _new_part(self, first_batch: int, last_batch: int) -> Iterator[str]:
+        """The folder of a new part, which the block must fill and mark as complete."""
+        kept = self._parts(before=first_batch)
         known = self._written or self._listed()
-        part = _Part(known[-1].sequence + 1 if known else 0, first_batch, level)
+        part = _Part(known[-1].sequence + 1 if known else 0, first_batch, last_batch)
         self._written = None
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self._folder(part))
-        self._written = [*(old for old in current if old.first_batch < first_batch), part]
+        yield self._folder(part)
+        self._written = [*kept, part]
         self._own.add(part)
         self._retire(self._own.difference(self._written))
 
+    def _save(self, writer: DataFrameWriter, first_batch: int, last_batch: int) -> None:
+        with self._new_part(first_batch, last_batch) as folder:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+
     def _retire(self, superseded: set[_Part]) -> None:
         now = time.monotonic()
         self._own -= superseded
@@ -100,7 +120,8 @@ class BatchText(BatchFolder):
         A subfolder's files, taken by name, hold its lines in ``order``. Many tasks share a large one.
         """
         ordered = lines.repartitionByRange(*divide_by, *order).sortWithinPartitions(*divide_by, *order)
-        self._save(ordered.select(*divide_by, "line").write.partitionBy(*divide_by).format("text"), batch_no)
+        writer = ordered.select(*divide_by, "line").write.partitionBy(*divide_by).format("text")
+        self._save(writer, batch_no, batch_no)
 
 
 class BatchTable(BatchFolder):
@@ -108,7 +129,7 @@ class BatchTable(BatchFolder):
 
     ``merge`` reduces rows to one per key, and must give the same result however they are grouped or
     ordered. It is applied on reading, so a write costs only as much as the batch. Small parts are merged
-    into larger ones along the way, which keeps their number logarithmic in the number of batches.
+    into larger ones along the way, so that a reader never has many to open.
     """
 
     def __init__(
@@ -121,11 +142,12 @@ class BatchTable(BatchFolder):
         super().__init__(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._merge = merge
+        self._sizes: dict[_Part, int] = {}
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch in place of any earlier attempt at it. With a ``merge``, give one row per key."""
         self._compact(before=batch_no)
-        self._save_rows(rows, batch_no, level=0)
+        self._save(rows.to(self._schema).write.format("parquet"), batch_no, batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The contents, or what they were ``before`` a batch. Later writes don't change the result."""
@@ -135,9 +157,6 @@ class BatchTable(BatchFolder):
         """The rows of the newest write alone."""
         return self._combine(self._parts()[-1:])
 
-    def _save_rows(self, rows: DataFrame, first_batch: int, level: int) -> None:
-        self._save(rows.to(self._schema).write.format("parquet"), first_batch, level)
-
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self._schema)
@@ -146,11 +165,16 @@ class BatchTable(BatchFolder):
 
     def _compact(self, before: int) -> None:
         """Merge earlier batches only: they are final, while the one about to be written may be repeated."""
-        while True:
-            parts = self._parts(before)[-PARTS_PER_LEVEL:]
-            if len(parts) < PARTS_PER_LEVEL or parts[0].level != parts[-1].level:
+        parts = self._parts(before)
+        if len(parts) < MERGE_PARTS:
+            return
+        sizes = [self._sizes.get(part) or filesystem.size_in_bytes(self.spark, self._folder(part)) for part in parts]
+        self._sizes = dict(zip(parts, sizes, strict=True))
+        for start in range(len(parts) - MERGE_PARTS + 1):
+            if sum(sizes[start:]) >= MERGE_GROWTH * max(sizes[start:]):
+                merged = self._combine(parts[start:])
+                self._save(merged.write.format("parquet"), parts[start].first_batch, parts[-1].last_batch)
                 return
-            self._save_rows(self._combine(parts), parts[0].first_batch, parts[0].level + 1)
 
 
 class SnapshotTable(BatchTable):

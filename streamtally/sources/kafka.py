@@ -10,8 +10,10 @@ from streamtally.functions.cells import parse_decimal
 from streamtally.functions.text import decode_utf8, encode_utf8
 from streamtally.operators.cells import EARLIEST, LATEST
 from streamtally.operators.records import Subscription, records_from
-from streamtally.schemas import PARTITION
+from streamtally.schemas import NEXT_OFFSET, PARTITION
+from streamtally.sources.tables import no_rows
 
+CONNECTOR = "kafka"
 SEQ_HEADER = "send_seq"
 
 # Full acknowledgement and no retries, in batches of 16 KiB that linger for 1 ms in a buffer of 32 MiB.
@@ -79,21 +81,22 @@ class KafkaLog:
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def follow(
-        self, subscription: Subscription, starts: DataFrame, tail_ms: int | None = None, cap: int | None = None
+        self, subscription: Subscription, starts: DataFrame, at_tail: bool = False, cap: int | None = None
     ) -> DataFrame:
-        """See ``Log.follow``. The tail is taken when the stream starts, whatever time ``tail_ms`` names.
-
-        The connector caps a batch's total, so a partition may use the room that others leave.
-        """
+        """See ``Log.follow``. The connector caps a batch's total, so a partition may use room that others leave."""
         assigned = self._assignment(subscription)
-        unstored = EARLIEST if tail_ms is None else LATEST
+        unstored = LATEST if at_tail else EARLIEST
         options = {"startingOffsets": self._starting_offsets(assigned, starts, unstored)}
         if cap is not None:
             options["maxOffsetsPerTrigger"] = str(cap * sum(map(len, assigned.values())))
-        rows = self.spark.readStream.format("kafka").options(**self._reading(subscription, options)).load()
+        rows = self.spark.readStream.format(CONNECTOR).options(**self._reading(subscription, options)).load()
         # A checkpoint overrides startingOffsets and may repeat a batch whose offsets were saved already.
         return records_from(from_kafka(rows, F.unix_millis(F.current_timestamp())), starts)
 
+    def tail(self, subscription: Subscription, moment_ms: int) -> DataFrame:
+        """See ``Log.tail``. Only the connector learns the tail, when the stream starts."""
+        return no_rows(self.spark, NEXT_OFFSET)
+
     def reachable(self, subscription: Subscription, starts: DataFrame) -> DataFrame:
         """See ``Log.reachable``. The connector checks the starts itself, as ``failOnDataLoss`` says."""
         return starts
@@ -103,7 +106,7 @@ class KafkaLog:
         options = {}
         if since_ms is not None:
             options = {"startingTimestamp": str(since_ms), "startingOffsetsByTimestampStrategy": "latest"}
-        return from_kafka(self.spark.read.format("kafka").options(**self._reading(subscription, options)).load())
+        return from_kafka(self.spark.read.format(CONNECTOR).options(**self._reading(subscription, options)).load())
 
     def send(self, messages: DataFrame, in_order: bool = False) -> None:
         """Send messages to their partitions. A retried task may send some of them twice.
@@ -113,7 +116,7 @@ class KafkaLog:
         """
         if in_order:
             messages = messages.repartition(*PARTITION).sortWithinPartitions("seq")
-        to_kafka(messages).write.format("kafka").options(**(PRODUCER_OPTIONS | self._options)).mode("append").save()
+        to_kafka(messages).write.format(CONNECTOR).options(**(PRODUCER_OPTIONS | self._options)).mode("append").save()
 
     def _assignment(self, subscription: Subscription) -> dict[str, list[int]]:
         topics = self._partition_counts if subscription.topics is None else subscription.topics

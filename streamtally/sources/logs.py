@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from streamtally import filesystem
 from streamtally.operators.offsets import end_positions, furthest_positions, partition_bounds, tail_positions
-from streamtally.operators.positions import fall_back
 from streamtally.operators.records import Subscription, records_from
 from streamtally.schemas import NEXT_OFFSET, PARTITION, POSITION, RECORD
 from streamtally.sources.batches import BatchTable
 from streamtally.sources.tables import no_rows, stream_files
 
+# The folder in which Spark puts a topic with an empty name. It reads the name back as null.
+_UNNAMED_TOPIC = "topic=__HIVE_DEFAULT_PARTITION__"
+
 
 class Log(Protocol):
     """What a reading job needs of a log."""
@@ -21,14 +23,17 @@ class Log(Protocol):
     spark: SparkSession
 
     def follow(
-        self, subscription: Subscription, starts: DataFrame, tail_ms: int | None = None, cap: int | None = None
+        self, subscription: Subscription, starts: DataFrame, at_tail: bool = False, cap: int | None = None
     ) -> DataFrame:
         """The subscribed records as a stream, from each partition's ``next_offset`` in ``starts``.
 
-        A partition without a start is read whole or, given ``tail_ms``, from its tail at that time.
-        ``cap`` is a hint at how many offsets of a partition to fetch at once.
+        A partition without a start is read whole, unless ``at_tail`` is set and ``tail`` could not tell
+        where it ends. ``cap`` is a hint at how many offsets of a partition to fetch at once.
         """
 
+    def tail(self, subscription: Subscription, moment_ms: int) -> DataFrame:
+        """The starts that skip all that arrived before a moment, as far as they are known beforehand."""
+
     def reachable(self, subscription: Subscription, starts: DataFrame) -> DataFrame:
         """The starts, less those known to lie before their partition's first record."""
 
@@ -37,11 +42,16 @@ class FolderLog:
     """A log in a Parquet file or folder. It only ever grows, and has one writer at a time.
 
     Appended records lie under ``topic=.../partition_no=...``, where any Parquet reader can use them.
+
+    Files promise no order, so a stream takes all new ones in each micro-batch. That way no offset below
+    one that a reader saves is still waiting in another file. Set ``files_per_batch`` to bound the batches
+    only if the files' modification times follow their offsets.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._files_per_batch = files_per_batch
         self._schema = StructType.fromDDL(RECORD)
         self._remembered_ends = BatchTable(spark, f"{path}/_ends", NEXT_OFFSET, merge=furthest_positions)
 
@@ -54,20 +64,18 @@ class FolderLog:
         return self.read() if filesystem.exists(self.spark, self.path) else no_rows(self.spark, self._schema)
 
     def follow(
-        self, subscription: Subscription, starts: DataFrame, tail_ms: int | None = None, cap: int | None = None
+        self, subscription: Subscription, starts: DataFrame, at_tail: bool = False, cap: int | None = None
     ) -> DataFrame:
-        """See ``Log.follow``.
-
-        Files promise no order, so every micro-batch takes all new ones, whatever the ``cap``. That way
-        no offset below one that a reader has seen is still waiting in another file.
-        """
-        if tail_ms is not None:
-            starts = fall_back(starts, tail_positions(subscription.select(self.read()), tail_ms))
+        """See ``Log.follow``. A folder's tail is always known, and files are fetched whole."""
         # Columns that come from folder names are delivered last, also if the folder is still empty now.
         as_delivered = StructType(sorted(self._schema.fields, key=lambda field: field.name in PARTITION))
-        records = self._restore(stream_files(self.spark, self.path, as_delivered, files_per_batch=None))
+        records = self._restore(stream_files(self.spark, self.path, as_delivered, self._files_per_batch))
         return records_from(subscription.select(records), starts)
 
+    def tail(self, subscription: Subscription, moment_ms: int) -> DataFrame:
+        """See ``Log.tail``."""
+        return tail_positions(subscription.select(self.read()), moment_ms)
+
     def reachable(self, subscription: Subscription, starts: DataFrame) -> DataFrame:
         """See ``Log.reachable``."""
         bounded = starts.join(partition_bounds(subscription.select(self.read())), list(PARTITION), "left")
@@ -93,4 +101,8 @@ class FolderLog:
         self.append(records.join(held, list(POSITION), "left_anti"))
 
     def _restore(self, scanned: DataFrame) -> DataFrame:
-        return scanned.select(*self._schema.names)
+        records = scanned.select(*self._schema.names)
+        is_folder = not filesystem.is_file(self.spark, self.path)
+        if is_folder and filesystem.exists(self.spark, f"{self.path}/{_UNNAMED_TOPIC}"):
+            return records.fillna("", ["topic"])
+        return records

@@ -1,6 +1,7 @@
 """Durable stores for consumer groups' positions. Both keep every write, and the newest one wins."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.cells import ROW_KEY_SEPARATOR
 from streamtally.functions.clock import now_ms
-from streamtally.operators.cells import from_cells, malformed_cells, parse_cells, to_cells
+from streamtally.operators.cells import CELL_ADDRESS, from_cells, malformed_cells, parse_cells, to_cells
 from streamtally.operators.positions import committed_positions
 from streamtally.operators.records import Subscription
 from streamtally.schemas import CELL, COMMIT, PARTITION, READER
@@ -71,37 +72,36 @@ class OffsetStore(ABC):
         """The version of a group's last save, or 0."""
         return self._highest_version(self._history_of(group, subscription))
 
+    @abstractmethod
+    def positions(self, group: str, subscription: Subscription) -> DataFrame:
+        """A group's ``next_offset`` in each subscribed partition in which it has one."""
+
+    @abstractmethod
     def save(self, positions: DataFrame) -> int:
         """Write positions, all or none, so that they win over all earlier ones. Returns their version."""
-        if self._last_version is None:
-            self._last_version = self._highest_version(self.history())
-        floor, self._last_version = self._last_version, None
-        self._table.write(self._encode(positions, floor + 1), self._table.next_batch_no())
-        self._last_version = max(floor, self._highest_version(self._table.last_write()))
-        return self._last_version
 
+    @abstractmethod
     def last_saved(self) -> DataFrame:
         """The positions of the last save, read back."""
-        return self._decode(self._table.last_write()).select(*READER, "next_offset")
-
-    @abstractmethod
-    def positions(self, group: str, subscription: Subscription) -> DataFrame:
-        """A group's ``next_offset`` in each subscribed partition in which it has one."""
-
-    def _highest_version(self, rows: DataFrame) -> int:
-        return rows.agg(F.greatest(F.max(self._version_column), F.lit(0))).first()[0]
 
     @abstractmethod
     def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
         """The rows of one group."""
 
-    @abstractmethod
-    def _encode(self, positions: DataFrame, version: int) -> DataFrame:
-        """Positions as rows of the store, with versions of at least ``version``."""
+    def _next_version(self) -> int:
+        if self._last_version is None:
+            self._last_version = self._highest_version(self.history())
+        return self._last_version + 1
 
-    @abstractmethod
-    def _decode(self, rows: DataFrame) -> DataFrame:
-        """The reverse of ``_encode``."""
+    def _append(self, rows: DataFrame) -> int:
+        """Add rows with versions from ``_next_version`` on, and return the highest."""
+        before, self._last_version = self._next_version() - 1, None
+        self._table.write(rows, self._table.next_batch_no())
+        self._last_version = max(before, self._highest_version(self._table.last_write()))
+        return self._last_version
+
+    def _highest_version(self, rows: DataFrame) -> int:
+        return rows.agg(F.greatest(F.max(self._version_column), F.lit(0))).first()[0]
 
 
 class CellStore(OffsetStore):
@@ -114,14 +114,31 @@ class CellStore(OffsetStore):
         """See ``OffsetStore.positions``. Raises ``MalformedOffsetsError`` for a malformed current cell."""
         return subscription.select(checked_positions(parse_cells(self._history_of(group, subscription))))
 
-    def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
-        return group_cells(self.history(), group, subscription)
+    def put(self, cells: DataFrame) -> int:
+        """Write new versions of exactly these cells, and return the version."""
+        return self._append(cells.withColumn("cell_version", F.lit(max(self._next_version(), now_ms()))))
+
+    def save(self, positions: DataFrame) -> int:
+        """See ``OffsetStore.save``.
+
+        Qualifiers such as ``00`` are the only ones that sort after the plain spelling of their partition
+        and would hide it, so where a row has them they are written too.
+        """
+        cells = to_cells(positions)
+        zeros = cells.where(F.col("qualifier") == "0").drop("qualifier")
+        return self.put(cells.unionByName(zeros.join(self._padded_zeros, ["row_key", "cell_family"])))
+
+    def last_saved(self) -> DataFrame:
+        """See ``OffsetStore.last_saved``."""
+        written = from_cells(self._table.last_write())
+        return written.where(~F.col("qualifier").startswith("00")).select(*READER, "next_offset")
 
-    def _encode(self, positions: DataFrame, version: int) -> DataFrame:
-        return to_cells(positions, F.lit(max(version, now_ms())).alias("cell_version"))
+    @cached_property
+    def _padded_zeros(self) -> DataFrame:
+        return self.history().where(F.col("qualifier").rlike(r"\A00+\z")).select(*CELL_ADDRESS).distinct()
 
-    def _decode(self, rows: DataFrame) -> DataFrame:
-        return from_cells(rows)
+    def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
+        return group_cells(self.history(), group, subscription)
 
 
 class CommitStore(OffsetStore):
@@ -134,13 +151,15 @@ class CommitStore(OffsetStore):
         """See ``OffsetStore.positions``."""
         return committed_positions(self._history_of(group, subscription)).select(*PARTITION, "next_offset")
 
-    def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
-        return group_commits(self.history(), group, subscription)
-
-    def _encode(self, positions: DataFrame, version: int) -> DataFrame:
+    def save(self, positions: DataFrame) -> int:
+        """See ``OffsetStore.save``."""
         # A save has one row per reader, so its ids need only be distinct; their order has no bearing.
-        commit_id = version + F.monotonically_increasing_id()
-        return positions.select(commit_id.alias("commit_id"), *READER, "next_offset", F.lit(now_ms()).alias("commit_ms"))
+        commit_id = self._next_version() + F.monotonically_increasing_id()
+        return self._append(positions.withColumns({"commit_id": commit_id, "commit_ms": F.lit(now_ms())}))
+
+    def last_saved(self) -> DataFrame:
+        """See ``OffsetStore.last_saved``."""
+        return self._table.last_write().select(*READER, "next_offset")
 
-    def _decode(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
+        return group_commits(self.history(), group, subscription)

@@ -1,13 +1,13 @@
 """Live views of each topic's most frequent words."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.clock import SECOND_MS
-from streamtally.operators.counting import BATCH_COUNTS, TOP_WORDS, add_counts, count_by_batch, count_words, top_words
+from streamtally.operators.counting import BATCH_COUNTS, add_counts, count_by_batch, count_words
 from streamtally.operators.ordered import last_rows
 from streamtally.operators.records import spread
-from streamtally.operators.sketches import FREQUENT_SUMMARY, frequent_words, update_frequent
+from streamtally.operators.sketches import FREQUENT_SUMMARY, advance_totals, frequent_words, update_frequent
+from streamtally.operators.sliding import SlidingTop
 from streamtally.sources.batches import BatchTable, SnapshotTable, within_span
 from streamtally.streaming.job import DEFAULT_INTERVAL_S, StreamJob
 from streamtally.workspace import cached
@@ -19,22 +19,17 @@ def _latest_places(rows: DataFrame) -> DataFrame:
     return last_rows(rows, ["end_ms", "topic", "word_rank"], ["revision"])
 
 
-class SlidingTopWords(StreamJob):
-    """Each topic's top words in a window of ``window_s`` that ends every ``slide_s``.
+class SlidingBoard(StreamJob):
+    """Keeps each topic's top words of every sliding window.
 
-    A record is counted once, into the pane of one slide that it arrived in. Each batch then ranks only
-    the windows over the panes that it changed, so a late record corrects just its own windows.
+    A record is counted once, into the pane that it arrived in. Each batch then ranks only the windows
+    over the panes that it changed, so a late record corrects just its own windows.
     """
 
-    def __init__(
-        self, records: DataFrame, folder: str, window_s: int = 30, slide_s: int = 6, size: int = TOP_WORDS
-    ) -> None:
-        super().__init__(slide_s, f"{folder}/checkpoint")
-        if window_s <= 0 or window_s % slide_s:
-            raise ValueError(f"a window of {window_s} s is not a whole number of slides of {slide_s} s")
+    def __init__(self, records: DataFrame, folder: str, top: SlidingTop | None = None) -> None:
+        self._top = top or SlidingTop()
+        super().__init__(self._top.slide_s, f"{folder}/checkpoint")
         self._records = records
-        self._size = size
-        self._reach_ms = (window_s - slide_s) * SECOND_MS
         self._panes = BatchTable(records.sparkSession, f"{folder}/panes", BATCH_COUNTS, add_counts)
         self._board = BatchTable(records.sparkSession, f"{folder}/board", _BOARD, _latest_places)
 
@@ -48,20 +43,11 @@ class SlidingTopWords(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._panes.write(count_by_batch(spread(batch), self.interval_s), batch_id)
         changed = self._panes.last_write().select("topic", "batch_ms")
-        windows = changed.distinct().select("topic", self._window_ends()).distinct()
-        # Panes are shuffled by word before they are copied into their windows, not after.
-        counts = add_counts(
-            within_span(self._panes.read(), changed, "batch_ms", self._reach_ms)
-            .repartition("word", "topic")
-            .select("topic", "word", "cnt", self._window_ends())
-        )
-        ranked = top_words(counts, ["end_ms", "topic"], self._size).join(windows, ["end_ms", "topic"], "left_semi")
-        self._board.write(ranked.withColumn("revision", F.lit(batch_id)), batch_id)
-
-    def _window_ends(self) -> Column:
-        pane_end = F.col("batch_ms")
-        ends = (pane_end + later for later in range(0, self._reach_ms + 1, self.interval_s * SECOND_MS))
-        return F.explode(F.array(*ends)).alias("end_ms")
+        windows = changed.distinct().select("topic", self._top.window_ends())
+        panes = within_span(self._panes.read(), changed, "batch_ms", self._top.reach_ms)
+        with cached(self._top.entry_bars(panes)) as bars:
+            places = self._top.rank(panes, bars).join(windows, ["end_ms", "topic"], "left_semi")
+            self._board.write(places.withColumn("revision", F.lit(batch_id)), batch_id)
 
 
 class FrequentWords(StreamJob):
@@ -80,5 +66,6 @@ class FrequentWords(StreamJob):
         return self._records.select("topic", "msg_value")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(count_words(spread(batch), "topic")) as counts:
-            self.summary.write(update_frequent(self.summary.read(before=batch_id), counts), batch_id)
+        summary = self.summary.read(before=batch_id)
+        with cached(count_words(spread(batch), "topic")) as counts, cached(advance_totals(summary, counts)) as totals:
+            self.summary.write(update_frequent(summary, counts, totals), batch_id)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.clock import batch_time, now_ms
 from streamtally.operators.counting import add_counts, batch_previews, count_words
+from streamtally.operators.ordered import last_rows
 from streamtally.operators.pacing import DEFAULT_RATE, PACE, Cadence
 from streamtally.operators.positions import committed_positions, fall_back
 from streamtally.operators.records import Subscription, spread
-from streamtally.schemas import NEXT_OFFSET, PARTITION, POSITION
-from streamtally.sources.batches import BatchTable, BatchText, SnapshotTable, within_span
+from streamtally.schemas import PARTITION, POSITION
+from streamtally.sources.batches import BatchFolder, BatchTable, SnapshotTable, within_span
 from streamtally.sources.logs import Log
 from streamtally.sources.offset_stores import OffsetStore, group_commits
 from streamtally.sources.tables import no_rows
@@ -25,33 +26,37 @@ from streamtally.workspace import cached, materialize
 
 Show = Callable[[str], object]
 
-_COUNTED_COLUMNS = (*POSITION, "ts_ms", "msg_value")
+_COUNTS = "batch_ms BIGINT, word STRING, cnt BIGINT"
+_PREVIEWS = "batch_ms BIGINT, preview STRING, revision BIGINT"
+
+
+def _latest_previews(rows: DataFrame) -> DataFrame:
+    return last_rows(rows, ["batch_ms"], ["revision"])
 
 
 class CountOutput:
-    """A counting job's folder: the table ``counts``, and ``previews`` of each batch's top words as text.
+    """A counting job's folder, with the tables ``counts`` and ``previews``: each batch's time and top words.
 
-    ``show``, such as ``print``, is also called with each preview. A batch that late records add to is
+    ``show``, such as ``print``, is called with each preview in turn. A batch that late records add to is
     previewed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, show: Show | None = None) -> None:
         self.folder = folder
-        self.counts = BatchTable(spark, f"{folder}/counts", "batch_ms BIGINT, word STRING, cnt BIGINT", add_counts)
-        self.previews = BatchText(spark, f"{folder}/previews")
+        self.counts = BatchTable(spark, f"{folder}/counts", _COUNTS, add_counts)
+        self.previews = BatchTable(spark, f"{folder}/previews", _PREVIEWS, _latest_previews)
         self._show = show
 
     def write(self, records: DataFrame, batch_no: int) -> None:
         """Count records by their ``batch_ms``, and preview the batches that they belong to."""
         self.counts.write(count_words(records, "batch_ms"), batch_no)
         touched = self.counts.last_write().select("batch_ms")
-        counts = within_span(self.counts.read(), touched, "batch_ms")
-        previews = batch_previews(counts).join(touched.distinct(), "batch_ms", "left_semi")
-        with cached(previews.withColumnRenamed("preview", "line")) as lines:
-            self.previews.write(lines, batch_no, order=["batch_ms"])
-            if self._show is not None:
-                for preview in lines.orderBy("batch_ms").toLocalIterator():
-                    self._show(preview.line)
+        previews = batch_previews(within_span(self.counts.read(), touched, "batch_ms"))
+        changed = previews.join(touched.distinct(), "batch_ms", "left_semi")
+        self.previews.write(changed.withColumn("revision", F.lit(batch_no)), batch_no)
+        if self._show is not None:
+            for row in self.previews.last_write().orderBy("batch_ms").toLocalIterator():
+                self._show(row.preview)
 
 
 class TailCount(StreamJob):
@@ -69,7 +74,8 @@ class TailCount(StreamJob):
 
     def source(self) -> DataFrame:
         self._started_ms = now_ms() if self._start_ms is None else self._start_ms
-        records = self._log.follow(self._subscription, no_rows(self._log.spark, NEXT_OFFSET), self._started_ms)
+        tail = self._log.tail(self._subscription, self._started_ms)
+        records = self._log.follow(self._subscription, tail, at_tail=True)
         return records.select(batch_time(F.col("ts_ms"), self.interval_s).alias("batch_ms"), "msg_value")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -101,12 +107,15 @@ class GroupCount(GroupReader):
     def follow(self, saved: DataFrame) -> DataFrame:
         started_ms = now_ms() if self._start_ms is None else self._start_ms
         batch_ms = batch_time(F.greatest("ts_ms", F.lit(started_ms)), self.interval_s)
-        records = self.log.follow(self.subscription, saved, tail_ms=started_ms)
+        records = self.follow_or_join(saved, started_ms)
         return records.select(*POSITION, batch_ms.alias("batch_ms"), "msg_value")
 
     def deliver(self, records: DataFrame, batch_no: int) -> None:
         self._output.write(spread(records), batch_no)
 
+    def outputs(self) -> list[BatchFolder]:
+        return [self._output.counts, self._output.previews]
+
 
 class ResumableCount(GroupReader):
     """Counts everything that a group has not read, at no more than ``rate`` offsets per second and partition.
@@ -145,11 +154,16 @@ class ResumableCount(GroupReader):
         earlier = self._paces.read(before=self._saved_version + 1)
         self._pace = materialize(starts.join(earlier, [*PARTITION, "next_offset"], "left"))
         starts = self._pace.select(*PARTITION, "next_offset")
-        return self.log.follow(self.subscription, starts, cap=self._cadence.cap).select(*_COUNTED_COLUMNS)
+        records = self.log.follow(self.subscription, starts, cap=self._cadence.cap)
+        return records.select(*POSITION, "ts_ms", "msg_value")
 
     def deliver(self, records: DataFrame, batch_no: int) -> None:
-        with cached(self._cadence.stretches(records, self._pace)) as stretches:
-            advanced = self._cadence.pace_after(stretches)
-            self._paces.write(advanced.unionByName(self._pace.join(advanced, list(PARTITION), "left_anti")), batch_no)
-            self._output.write(self._cadence.assign(records, stretches), batch_no)
+        cadence = self._cadence
+        with cached(cadence.outline(records)) as outline, cached(cadence.timetable(outline, self._pace)) as timetable:
+            self._output.write(cadence.assign(spread(records), timetable), batch_no)
+            paces = cadence.pace_after(timetable).unionByName(self._pace)
+            self._paces.write(last_rows(paces, PARTITION, ["next_offset"]), batch_no)
         self._pace = self._paces.read()
+
+    def outputs(self) -> list[BatchFolder]:
+        return [self._output.counts, self._output.previews]

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamtally.operators.offsets import end_positions, furthest_positions
+from streamtally.operators.offsets import furthest_positions
 from streamtally.operators.records import Subscription
 from streamtally.schemas import NEXT_OFFSET, PARTITION
+from streamtally.sources.batches import BatchFolder
 from streamtally.sources.logs import Log
 from streamtally.sources.offset_stores import OffsetStore
 from streamtally.sources.tables import no_rows
-from streamtally.workspace import cached, new_folder
+from streamtally.workspace import materialize, new_folder
 
 DEFAULT_INTERVAL_S = 5
 
@@ -55,8 +56,8 @@ class GroupReader(StreamJob):
     """Reads a log as a consumer group: each batch's output is written first, then its offsets are saved.
 
     The saved offsets alone say where a start resumes, and a batch's output is numbered after the save
-    that it follows. So the output of a batch that crashed before its save is replaced by the next start,
-    and every record is delivered exactly once.
+    that it follows. So a start can tell the output of a batch that crashed before its save, and replaces
+    it: every record is delivered exactly once.
 
     A ``checkpoint`` only spares a restart from opening old files again. Use a new one after rewinding
     the group, because the stream doesn't go back behind it.
@@ -85,19 +86,37 @@ class GroupReader(StreamJob):
 
     @abstractmethod
     def deliver(self, records: DataFrame, batch_no: int) -> None:
-        """Write a batch's output, in place of any written for this or a higher number."""
+        """Write a batch's output under a number."""
+
+    @abstractmethod
+    def outputs(self) -> list[BatchFolder]:
+        """The folders in which ``deliver`` leaves its results."""
+
+    def follow_or_join(self, saved: DataFrame, moment_ms: int) -> DataFrame:
+        """The records from the saved positions on, and from the tail at a moment where there are none.
+
+        The tail is saved at once, so that a later start doesn't skip what arrives in between.
+        """
+        joined = materialize(self.log.tail(self.subscription, moment_ms).join(saved, list(PARTITION), "left_anti"))
+        if not joined.isEmpty():
+            self._save(joined)
+        return self.log.follow(self.subscription, saved.unionByName(joined), at_tail=True)
 
     def source(self) -> DataFrame:
         self._saved_version = self.store.group_version(self.group, self.subscription)
         self._reached = self._reached.limit(0)
+        for output in self.outputs():
+            output.discard(self._saved_version + 1)
         return self.follow(self.store.positions(self.group, self.subscription))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as records:
-            if records.isEmpty():
-                return
-            self.deliver(records, self._saved_version + 1)
-            # A file that turns up late must not move a position back.
-            reached = furthest_positions(end_positions(records).unionByName(self._reached))
-            self._saved_version = self.store.save(reached.withColumn("group_id", F.lit(self.group)))
+        if batch.isEmpty():
+            return
+        self.deliver(batch, self._saved_version + 1)
+        # A file that turns up late must not move a position back.
+        passed = batch.select(*PARTITION, (F.col("log_offset") + 1).alias("next_offset"))
+        self._save(furthest_positions(passed.unionByName(self._reached)))
         self._reached = self.store.last_saved().select(*PARTITION, "next_offset")
+
+    def _save(self, positions: DataFrame) -> None:
+        self._saved_version = self.store.save(positions.withColumn("group_id", F.lit(self.group)))

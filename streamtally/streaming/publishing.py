@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from streamtally.functions.clock import now_ms
 from streamtally.functions.partitions import rotating_rule
 from streamtally.operators import publishing
-from streamtally.operators.offsets import end_positions, furthest_positions
 from streamtally.schemas import NEXT_OFFSET
 from streamtally.sources.batches import BatchTable, SnapshotTable
 from streamtally.sources.logs import FolderLog
@@ -50,11 +49,12 @@ class OutboxPublisher(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ends = self._ends.read(before=batch_id)
-        with cached(publishing.route(self._seen.admit(batch, batch_id), self._topics, self._rule)) as routed:
-            self.failures.write(publishing.failures(routed), batch_id)
-            with cached(publishing.assign_offsets(publishing.sendable(routed), ends, now_ms())) as records:
-                self._ends.write(furthest_positions(end_positions(records).unionByName(ends)), batch_id)
-                # Only the first batch after a restart can be one that was written before.
-                append = self._log.append_missing if self._may_repeat else self._log.append
-                append(records)
+        with cached(publishing.route(batch, self._topics, self._rule)) as routed:
+            fresh = self._seen.admit(routed, batch_id)
+            self.failures.write(publishing.failures(fresh), batch_id)
+            messages = publishing.sendable(fresh)
+            self._ends.write(publishing.ends_after(messages, ends), batch_id)
+            # Only the first batch after a restart can be one that was written before.
+            append = self._log.append_missing if self._may_repeat else self._log.append
+            append(publishing.as_records(publishing.in_send_order(messages), ends, now_ms()))
         self._may_repeat = False

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from streamtally.functions.clock import now_ms
 from streamtally.jobs.export import write_lines
 from streamtally.operators.records import Subscription, record_lines
-from streamtally.sources.batches import BatchTable, BatchText
+from streamtally.sources.batches import BatchFolder, BatchTable, BatchText
 from streamtally.sources.logs import Log
 from streamtally.sources.offset_stores import OffsetStore
 from streamtally.streaming.job import DEFAULT_INTERVAL_S, GroupReader
@@ -43,12 +43,15 @@ class PartitionDump(GroupReader):
 
     def follow(self, saved: DataFrame) -> DataFrame:
         started_ms = now_ms() if self._start_ms is None else self._start_ms
-        return record_lines(self.log.follow(self.subscription, saved, tail_ms=started_ms))
+        return record_lines(self.follow_or_join(saved, started_ms))
 
     def deliver(self, records: DataFrame, batch_no: int) -> None:
         write_lines(records, self.text, batch_no)
         self.lines.write(records, batch_no)
 
+    def outputs(self) -> list[BatchFolder]:
+        return [self.text, self.lines]
+
 
 class Relay(GroupReader):
     """Copies all that a group has not read into a table, unchanged, and saves its progress."""
@@ -71,3 +74,6 @@ class Relay(GroupReader):
 
     def deliver(self, records: DataFrame, batch_no: int) -> None:
         self._output.write(records, batch_no)
+
+    def outputs(self) -> list[BatchFolder]:
+        return [self._output]

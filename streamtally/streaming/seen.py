@@ -22,18 +22,13 @@ class SeenIds:
         self._table = BatchTable(spark, path, schema, self._merge)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Remember a batch's ids, and return one row for each that no earlier batch had."""
+        """Remember the ids of a batch that has each only once, and return the rows that no earlier batch had."""
         number = F.col(self._id)
         slotted = batch.withColumn("slot", bitmaps.slot_of(number))
         self._table.write(self._merge(slotted.withColumn("mask", bitmaps.mask_of(number))), batch_id)
         earlier = within_span(self._table.read(before=batch_id), self._table.last_write(), "slot")
-        return (
-            batch.dropDuplicates([self._id, *self._scope])
-            .withColumn("slot", bitmaps.slot_of(number))
-            .join(earlier, [*self._scope, "slot"], "left")
-            .where(~bitmaps.holds(F.col("mask"), number))
-            .select(*batch.columns)
-        )
+        unseen = ~bitmaps.holds(F.col("mask"), number)
+        return slotted.join(earlier, [*self._scope, "slot"], "left").where(unseen).select(*batch.columns)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._scope, "slot").agg(F.bit_or("mask").alias("mask"))

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.clock import MINUTE_MS, period_start
-from streamtally.operators.counting import explode_words
+from streamtally.operators.counting import explode_words, first_sightings
 from streamtally.operators.ordered import first_rows, last_rows
 from streamtally.operators.positions import latest_commits
 from streamtally.operators.records import spread
-from streamtally.schemas import PARTITION, RECORD
+from streamtally.schemas import ARRIVAL_ORDER, PARTITION, RECORD
 from streamtally.sources.batches import BatchTable
 from streamtally.streaming.job import DEFAULT_INTERVAL_S, StreamJob
 
-_ARRIVAL_ORDER = ("ts_ms", "partition_no", "log_offset")
-
 
 class UpsertJob(StreamJob):
     """Merges each batch of a stream into ``table`` in a folder, beside the job's ``checkpoint``."""
@@ -89,14 +87,14 @@ class EventTimeCounts(UpsertJob):
 class FirstSightings(UpsertJob):
     """Each topic's words, with the record in which they first arrived."""
 
-    reads = ("topic", *_ARRIVAL_ORDER, "msg_value")
+    reads = ("topic", *ARRIVAL_ORDER, "msg_value")
     schema = "topic STRING, word STRING, ts_ms BIGINT, partition_no INT, log_offset BIGINT"
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return explode_words(spread(batch), "topic", *_ARRIVAL_ORDER)
+        return first_sightings(spread(batch))
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return first_rows(rows, ["word", "topic"], _ARRIVAL_ORDER)
+        return first_rows(rows, ["word", "topic"], ARRIVAL_ORDER)
 
 
 class FirstDeliveries(UpsertJob):
@@ -108,7 +106,7 @@ class FirstDeliveries(UpsertJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         # Most records carry no send_seq, and pass without a shuffle.
         marked = F.col("send_seq").isNotNull()
-        return rows.where(~marked).unionByName(first_rows(rows.where(marked), ["send_seq", "topic"], _ARRIVAL_ORDER))
+        return rows.where(~marked).unionByName(first_rows(rows.where(marked), ["send_seq", "topic"], ARRIVAL_ORDER))
 
 
 class LatestByKey(UpsertJob):

@@ -9,6 +9,7 @@ from streamtally.schemas import POSITION
 from streamtally.sources.batches import BatchTable
 from streamtally.streaming.job import DEFAULT_INTERVAL_S, StreamJob
 from streamtally.streaming.seen import SeenIds
+from streamtally.workspace import cached
 
 
 class RawCount(StreamJob):
@@ -25,4 +26,5 @@ class RawCount(StreamJob):
         return self._raw.select(*POSITION, "ts_ms", decode_utf8(F.col("value_bytes")).alias("msg_value"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.write(count_by_batch(self._seen.admit(batch, batch_id), self.interval_s), batch_id)
+        with cached(batch.distinct()) as fetched:
+            self.counts.write(count_by_batch(self._seen.admit(fetched, batch_id), self.interval_s), batch_id)

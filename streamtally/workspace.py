@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +30,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Write rows to the shared folder, for as long as the application runs, and read them back.
 
     This cuts their lineage and fixes their values, whichever executors are lost afterwards. It also
     gives Spark their real size, which decides whether a later join broadcasts them.
@@ -36,14 +38,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
+    filesystem.remove_own_folder(spark, path, at_exit=True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the length of a block. Their lineage stays, so lost blocks are recomputed."""
+    """Compute rows and keep them for the length of a block, in which Spark also knows their real size.
+
+    Their lineage stays, so what a lost executor held is computed again.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
