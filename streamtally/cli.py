@@ -14,6 +14,7 @@ from streamtally.functions.partitions import constant_rule, key_rule, rotating_r
 from streamtally.jobs.publish import Publisher, publish_to_kafka
 from streamtally.operators.pacing import DEFAULT_RATE
 from streamtally.plans.defaults import COUNT_INTERVAL_S, RESUMABLE_INTERVAL_S
+from streamtally.session import session_builder
 from streamtally.sources.batches import save_result
 from streamtally.sources.kafka import KafkaLog
 from streamtally.sources.logs import FolderLog, Log
@@ -27,7 +28,8 @@ RULES = {"constant": constant_rule, "key": key_rule, "rotating": rotating_rule}
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions in ``streamtally.plans`` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(info.name) for info in found)
     return {
         name: function
         for module in modules
@@ -39,7 +41,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("streamtally").config("spark.ui.enabled", "false").getOrCreate()
+    return session_builder().getOrCreate()
 
 
 def _log(args: argparse.Namespace) -> Log:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import rewriting
 from streamtally.operators.records import records_from
-from streamtally.schemas import READER
+from streamtally.schemas import PARTITION, POSITION, READER
 from streamtally.sources.logs import FolderLog
 from streamtally.sources.offset_stores import OffsetStore
 from streamtally.workspace import materialize
@@ -28,9 +28,15 @@ def repartition_topic(records: DataFrame, topic: str, partition_count: int, path
     Each record keeps its old place as ``source_partition`` and ``source_offset``. The path must be new.
     """
     placed = rewriting.redistribute(records.where(F.col("topic") == topic), partition_count)
-    moved = placed.withColumnsRenamed({"partition_no": "source_partition", "log_offset": "source_offset"})
-    moved = moved.withColumnsRenamed({"new_partition": "partition_no", "new_offset": "log_offset"})
-    moved.sortWithinPartitions("topic", "partition_no", "log_offset").write.partitionBy("topic", "partition_no").parquet(path)
+    moved = placed.withColumnsRenamed(
+        {
+            "partition_no": "source_partition",
+            "log_offset": "source_offset",
+            "new_partition": "partition_no",
+            "new_offset": "log_offset",
+        }
+    )
+    moved.sortWithinPartitions(*POSITION).write.partitionBy(*PARTITION).parquet(path)
     return records.sparkSession.read.schema(moved.schema).parquet(path)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.clock import SECOND_MS
-from streamtally.operators.range_join import block_of, cut_ranges, join_pieces
+from streamtally.operators.ordered import last_rows
+from streamtally.operators.range_join import cut_ranges, join_pieces
 from streamtally.schemas import PARTITION
 
 # Offsets per second and partition.
@@ -76,48 +77,54 @@ class Cadence:
         number = _quotient(offset + F.col("shift"), self.cap) + 1
         return self.start_ms + number * (self.interval_s * SECOND_MS)
 
-    def outline(self, records: DataFrame) -> DataFrame:
-        """All that the timetable needs of records: the first and last offset per block and interval."""
-        fired = self._fired_by(F.col("ts_ms")).alias("fired")
-        return records.groupBy(*PARTITION, block_of(F.col("log_offset")).alias("block"), fired).agg(
-            F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("log_offset")
-        )
-
-    def timetable(self, outline: DataFrame, pace: DataFrame) -> DataFrame:
-        """The outlined records as pieces of offset ranges, each with the ``shift`` that holds in it.
+    def timetable(self, records: DataFrame, pace: DataFrame) -> DataFrame:
+        """Per partition and interval, the range of offsets that became readable and the ``shift`` in it.
 
         ``pace`` says where the partitions stood before these records; one that it doesn't name starts at
-        its first record. The windows hold one row per interval, however many records arrived in it.
+        its first record. ``overtaken`` marks intervals with a record that an earlier interval's range
+        covers. The windows hold one row per interval, however many records arrived in it.
         """
         partition = Window.partitionBy(*PARTITION)
         by_time = partition.orderBy("fired")
-        origin = F.col("origin")
+        origin, start = F.col("origin"), F.col("from_offset")
         earlier_end = F.max("until_offset").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-        waited = F.max(F.col("fired") * self.cap - F.col("from_offset")).over(by_time)
+        waited = F.max(F.when(start < F.col("until_offset"), F.col("fired") * self.cap - start)).over(by_time)
         carried = self._fired_by(F.col("batch_ms") - 1) * self.cap - F.col("batch_from")
-        shift = F.greatest(waited, F.when(origin == F.col("next_offset"), carried))
-        readable_together = (
-            outline.groupBy(*PARTITION, "fired")
-            .agg(F.min("first_offset").alias("first_offset"), (F.max("log_offset") + 1).alias("until_offset"))
+        return (
+            records.groupBy(*PARTITION, self._fired_by(F.col("ts_ms")).alias("fired"))
+            .agg(F.min("log_offset").alias("first_offset"), (F.max("log_offset") + 1).alias("until_offset"))
             .join(pace, list(PARTITION), "left")
             .withColumn("origin", F.least("next_offset", F.min("first_offset").over(partition)))
             .withColumn("from_offset", F.greatest(origin, earlier_end))
-            .where(F.col("from_offset") < F.col("until_offset"))
-            .select(*PARTITION, "from_offset", "until_offset", shift.alias("shift"))
+            .select(
+                *PARTITION,
+                "fired",
+                "from_offset",
+                "until_offset",
+                F.greatest(waited, F.when(origin == F.col("next_offset"), carried)).alias("shift"),
+                (F.col("first_offset") < start).alias("overtaken"),
+            )
         )
-        return cut_ranges(readable_together, outline)
 
     def assign(self, records: DataFrame, timetable: DataFrame) -> DataFrame:
-        """Add ``batch_ms``, the time of the batch that takes each record."""
-        timed = join_pieces(records, timetable)
+        """Add ``batch_ms``, the time of the batch that takes each record.
+
+        Where arrivals follow offsets, each record lies in the range of its own interval. That is the
+        usual case, and it takes only a lookup in the small timetable instead of a join by ranges.
+        """
+        if timetable.where("overtaken").isEmpty():
+            timed = records.withColumn("fired", self._fired_by(F.col("ts_ms"))).join(timetable, [*PARTITION, "fired"])
+        else:
+            timed = join_pieces(records, cut_ranges(timetable, records))
         return timed.select(*records.columns, self._batch_ms(F.col("log_offset")).alias("batch_ms"))
 
-    def pace_after(self, timetable: DataFrame) -> DataFrame:
-        """Where its partition stands after each piece of a timetable, in the shape of ``PACE``."""
+    def pace_after(self, timetable: DataFrame, pace: DataFrame) -> DataFrame:
+        """Where the partitions stand once a timetable is worked off, in the shape of ``PACE``."""
         last = F.col("until_offset") - 1
-        return timetable.select(
+        stations = timetable.where(F.col("from_offset") <= last).select(
             *PARTITION,
             F.col("until_offset").alias("next_offset"),
             self._batch_ms(last).alias("batch_ms"),
             (last - F.pmod(last + F.col("shift"), F.lit(self.cap))).alias("batch_from"),
         )
+        return last_rows(stations.unionByName(pace), PARTITION, ["next_offset"])

@@ -2,6 +2,7 @@
 
 TOPIC = "test"
 GROUP = "test"
+DUMPED_PARTITIONS = (1,)
 
 # The counting group whose past runs are audited.
 AUDITED_GROUP = "counter"

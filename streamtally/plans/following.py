@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamtally.operators.cells import current_cells
 from streamtally.operators.pacing import DEFAULT_RATE
 from streamtally.operators.records import Subscription
-from streamtally.plans.defaults import COUNT_INTERVAL_S, GROUP, RESUMABLE_INTERVAL_S, START_MS, TOPIC
+from streamtally.plans.defaults import COUNT_INTERVAL_S, DUMPED_PARTITIONS, GROUP, RESUMABLE_INTERVAL_S, START_MS, TOPIC
 from streamtally.plans.sql_terms import (
     COMMITTED_POSITIONS,
     PARTITION_BOUNDS,
@@ -126,7 +126,7 @@ def stream_partition_dump(
     spark: SparkSession,
     data_dir: str,
     topic: str = TOPIC,
-    partitions: Sequence[int] = (1,),
+    partitions: Sequence[int] = DUMPED_PARTITIONS,
     group: str = GROUP,
     start_ms: int = START_MS,
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from streamtally.jobs import export
 from streamtally.operators.offsets import tail_positions
 from streamtally.operators.positions import committed_positions, fall_back
 from streamtally.operators.records import Subscription, decode_records, encode_messages, records_from
-from streamtally.plans.defaults import GROUP, START_MS, TOPIC
+from streamtally.plans.defaults import DUMPED_PARTITIONS, GROUP, START_MS, TOPIC
 from streamtally.plans.sql_terms import (
     COMMITTED_POSITIONS,
     PAYLOAD_BYTES,
@@ -47,7 +47,7 @@ FROM outbox
 
 
 def partition_scan(
-    spark: SparkSession, data_dir: str, topic: str = TOPIC, partitions: Sequence[int] = (1,)
+    spark: SparkSession, data_dir: str, topic: str = TOPIC, partitions: Sequence[int] = DUMPED_PARTITIONS
 ) -> DataFrame:
     """All records of the chosen partitions of a topic."""
     return Subscription([topic], partitions).select(read_table(spark, data_dir, "topic_log")).select(*_CONTENT)

@@ -11,6 +11,8 @@ import time
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -28,6 +30,11 @@ MERGE_GROWTH = 4
 # How long a writer leaves its own superseded parts in place for readers that are still at work on them.
 READER_GRACE_S = 6 * 3600
 
+Merge = Callable[[DataFrame], DataFrame]
+
+# The keys of a batch are covered by about this many spans at most.
+_SPANS = 16
+
 _COMPLETE = "_SUCCESS"
 _PART_NAME = re.compile(r"write_(\d+)_batches_(-?\d+)_(-?\d+)")
 
@@ -132,13 +139,7 @@ class BatchTable(BatchFolder):
     into larger ones along the way, so that a reader never has many to open.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None) -> None:
         super().__init__(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._merge = merge
@@ -147,7 +148,7 @@ class BatchTable(BatchFolder):
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch in place of any earlier attempt at it. With a ``merge``, give one row per key."""
         self._compact(before=batch_no)
-        self._save(rows.to(self._schema).write.format("parquet"), batch_no, batch_no)
+        self._save(self._writer(rows), batch_no, batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The contents, or what they were ``before`` a batch. Later writes don't change the result."""
@@ -157,6 +158,9 @@ class BatchTable(BatchFolder):
         """The rows of the newest write alone."""
         return self._combine(self._parts()[-1:])
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.to(self._schema).write.format("parquet")
+
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self._schema)
@@ -173,10 +177,38 @@ class BatchTable(BatchFolder):
         for start in range(len(parts) - MERGE_PARTS + 1):
             if sum(sizes[start:]) >= MERGE_GROWTH * max(sizes[start:]):
                 merged = self._combine(parts[start:])
-                self._save(merged.write.format("parquet"), parts[start].first_batch, parts[-1].last_batch)
+                self._save(self._writer(merged), parts[start].first_batch, parts[-1].last_batch)
                 return
 
 
+class SortedTable(BatchTable):
+    """A merged table whose files are sorted by an integer key, such as a time, so that history can be skipped."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, sorted_by: str) -> None:
+        super().__init__(spark, path, schema, merge)
+        self._key = sorted_by
+
+    def read_near_last_write(self, margin: int = 0, before: int | None = None) -> DataFrame:
+        """At least the rows whose key is within ``margin`` of one in the last write.
+
+        They are chosen by a few literal spans, with which Parquet skips the rest. So a batch costs what
+        it touches, even if one late row of it lies far in the past.
+        """
+        stored = self.read(before)
+        if len(self._parts()) < 2:
+            return stored
+        key, written = F.col(self._key), self.last_write()
+        low, high = written.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return stored.limit(0)
+        zone = F.call_function("div", key, F.lit((high - low) // _SPANS + 1))
+        spans = written.groupBy(zone).agg(F.min(key), F.max(key)).collect()
+        return stored.where(reduce(or_, (key.between(first - margin, last + margin) for _, first, last in spans)))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.sortWithinPartitions(self._key))
+
+
 class SnapshotTable(BatchTable):
     """A small table that each batch replaces whole, such as the state that it hands to the next."""
 
@@ -197,12 +229,3 @@ def load_result(spark: SparkSession, path: str) -> DataFrame:
     if not folders:
         raise FileNotFoundError(f"no complete table at {path}")
     return spark.read.parquet(*folders)
-
-
-def within_span(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The stored rows whose ``column`` is within ``margin`` of the span of values that a batch has.
-
-    The bounds are literals, so Parquet skips the history that the batch cannot touch.
-    """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return stored.limit(0) if low is None else stored.where(F.col(column).between(low - margin, high + margin))

@@ -14,6 +14,7 @@ from streamtally.operators.positions import committed_positions
 from streamtally.operators.records import Subscription
 from streamtally.schemas import CELL, COMMIT, PARTITION, READER
 from streamtally.sources.batches import BatchTable
+from streamtally.workspace import materialize
 
 _REPORTED_CELLS = 5
 
@@ -56,12 +57,13 @@ class OffsetStore(ABC):
         self._last_version: int | None = None
 
     @classmethod
-    def copy_of(cls, history: DataFrame, path: str) -> Self:
-        """Create a store that starts out with the history of another."""
+    def copy_of(cls, history: DataFrame, path: str, exist_ok: bool = False) -> Self:
+        """Create a store that starts out with the history of another, or with ``exist_ok`` reopen it."""
         store = cls(history.sparkSession, path)
-        if store._table.folders():
+        if not store._table.folders():
+            store._table.write(history, batch_no=0)
+        elif not exist_ok:
             raise FileExistsError(f"there is an offset store at {path} already")
-        store._table.write(history, batch_no=0)
         return store
 
     def history(self) -> DataFrame:
@@ -135,7 +137,8 @@ class CellStore(OffsetStore):
 
     @cached_property
     def _padded_zeros(self) -> DataFrame:
-        return self.history().where(F.col("qualifier").rlike(r"\A00+\z")).select(*CELL_ADDRESS).distinct()
+        padded = self.history().where(F.col("qualifier").rlike(r"\A00+\z")).select(*CELL_ADDRESS)
+        return padded.limit(0) if padded.isEmpty() else materialize(padded.distinct())
 
     def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
         return group_cells(self.history(), group, subscription)

@@ -8,7 +8,7 @@ from streamtally.operators.ordered import last_rows
 from streamtally.operators.records import spread
 from streamtally.operators.sketches import FREQUENT_SUMMARY, advance_totals, frequent_words, update_frequent
 from streamtally.operators.sliding import SlidingTop
-from streamtally.sources.batches import BatchTable, SnapshotTable, within_span
+from streamtally.sources.batches import BatchTable, SnapshotTable, SortedTable
 from streamtally.streaming.job import DEFAULT_INTERVAL_S, StreamJob
 from streamtally.workspace import cached
 
@@ -30,8 +30,9 @@ class SlidingBoard(StreamJob):
         self._top = top or SlidingTop()
         super().__init__(self._top.slide_s, f"{folder}/checkpoint")
         self._records = records
-        self._panes = BatchTable(records.sparkSession, f"{folder}/panes", BATCH_COUNTS, add_counts)
-        self._board = BatchTable(records.sparkSession, f"{folder}/board", _BOARD, _latest_places)
+        spark = records.sparkSession
+        self._panes = SortedTable(spark, f"{folder}/panes", BATCH_COUNTS, add_counts, sorted_by="batch_ms")
+        self._board = BatchTable(spark, f"{folder}/board", _BOARD, _latest_places)
 
     def read(self) -> DataFrame:
         """The board of every window that has words, open ones included."""
@@ -42,9 +43,9 @@ class SlidingBoard(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._panes.write(count_by_batch(spread(batch), self.interval_s), batch_id)
-        changed = self._panes.last_write().select("topic", "batch_ms")
-        windows = changed.distinct().select("topic", self._top.window_ends())
-        panes = within_span(self._panes.read(), changed, "batch_ms", self._top.reach_ms)
+        changed = self._panes.last_write().select("topic", "batch_ms").distinct()
+        windows = changed.select("topic", self._top.window_ends())
+        panes = self._panes.read_near_last_write(margin=self._top.reach_ms)
         with cached(self._top.entry_bars(panes)) as bars:
             places = self._top.rank(panes, bars).join(windows, ["end_ms", "topic"], "left_semi")
             self._board.write(places.withColumn("revision", F.lit(batch_id)), batch_id)

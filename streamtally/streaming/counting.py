@@ -17,7 +17,7 @@ from streamtally.operators.pacing import DEFAULT_RATE, PACE, Cadence
 from streamtally.operators.positions import committed_positions, fall_back
 from streamtally.operators.records import Subscription, spread
 from streamtally.schemas import PARTITION, POSITION
-from streamtally.sources.batches import BatchFolder, BatchTable, SnapshotTable, within_span
+from streamtally.sources.batches import BatchFolder, BatchTable, SnapshotTable, SortedTable
 from streamtally.sources.logs import Log
 from streamtally.sources.offset_stores import OffsetStore, group_commits
 from streamtally.sources.tables import no_rows
@@ -43,17 +43,16 @@ class CountOutput:
 
     def __init__(self, spark: SparkSession, folder: str, show: Show | None = None) -> None:
         self.folder = folder
-        self.counts = BatchTable(spark, f"{folder}/counts", _COUNTS, add_counts)
+        self.counts = SortedTable(spark, f"{folder}/counts", _COUNTS, add_counts, sorted_by="batch_ms")
         self.previews = BatchTable(spark, f"{folder}/previews", _PREVIEWS, _latest_previews)
         self._show = show
 
     def write(self, records: DataFrame, batch_no: int) -> None:
         """Count records by their ``batch_ms``, and preview the batches that they belong to."""
         self.counts.write(count_words(records, "batch_ms"), batch_no)
-        touched = self.counts.last_write().select("batch_ms")
-        previews = batch_previews(within_span(self.counts.read(), touched, "batch_ms"))
-        changed = previews.join(touched.distinct(), "batch_ms", "left_semi")
-        self.previews.write(changed.withColumn("revision", F.lit(batch_no)), batch_no)
+        touched = self.counts.last_write().select("batch_ms").distinct()
+        previews = batch_previews(self.counts.read_near_last_write()).join(touched, "batch_ms", "left_semi")
+        self.previews.write(previews.withColumn("revision", F.lit(batch_no)), batch_no)
         if self._show is not None:
             for row in self.previews.last_write().orderBy("batch_ms").toLocalIterator():
                 self._show(row.preview)
@@ -158,11 +157,9 @@ class ResumableCount(GroupReader):
         return records.select(*POSITION, "ts_ms", "msg_value")
 
     def deliver(self, records: DataFrame, batch_no: int) -> None:
-        cadence = self._cadence
-        with cached(cadence.outline(records)) as outline, cached(cadence.timetable(outline, self._pace)) as timetable:
-            self._output.write(cadence.assign(spread(records), timetable), batch_no)
-            paces = cadence.pace_after(timetable).unionByName(self._pace)
-            self._paces.write(last_rows(paces, PARTITION, ["next_offset"]), batch_no)
+        with cached(self._cadence.timetable(records, self._pace)) as timetable:
+            self._output.write(self._cadence.assign(spread(records), timetable), batch_no)
+            self._paces.write(self._cadence.pace_after(timetable, self._pace), batch_no)
         self._pace = self._paces.read()
 
     def outputs(self) -> list[BatchFolder]:

@@ -1,7 +1,6 @@
 """Publishing an outbox as it grows."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from streamtally.functions.clock import now_ms
 from streamtally.functions.partitions import rotating_rule

@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions import bitmaps
-from streamtally.sources.batches import BatchTable, within_span
+from streamtally.sources.batches import SortedTable
 
 
 class SeenIds:
     """The values of an integer column seen so far, per ``scope`` (column names with their types).
 
-    They are stored as bitmaps, and a batch reads only the stretch of them that its own ids span.
+    They are stored as bitmaps, and a batch reads only those near its own: by id or, if the scopes'
+    ids have nothing to do with each other, by a time in the scope that ``sorted_by`` names.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_column: str, scope: Mapping[str, str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, id_column: str, scope: Mapping[str, str], sorted_by: str = "slot"
+    ) -> None:
         self._id = id_column
         self._scope = list(scope)
         schema = ", ".join([*(f"{name} {kind}" for name, kind in scope.items()), "slot BIGINT, mask BIGINT"])
-        self._table = BatchTable(spark, path, schema, self._merge)
+        self._table = SortedTable(spark, path, schema, self._merge, sorted_by)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Remember the ids of a batch that has each only once, and return the rows that no earlier batch had."""
         number = F.col(self._id)
         slotted = batch.withColumn("slot", bitmaps.slot_of(number))
         self._table.write(self._merge(slotted.withColumn("mask", bitmaps.mask_of(number))), batch_id)
-        earlier = within_span(self._table.read(before=batch_id), self._table.last_write(), "slot")
+        earlier = self._table.read_near_last_write(before=batch_id)
         unseen = ~bitmaps.holds(F.col("mask"), number)
         return slotted.join(earlier, [*self._scope, "slot"], "left").where(unseen).select(*batch.columns)
 

@@ -2,22 +2,25 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.clock import SECOND_MS
-from streamtally.sources.batches import BatchTable, SnapshotTable, within_span
+from streamtally.sources.batches import BatchTable, SnapshotTable, SortedTable
 from streamtally.streaming.job import DEFAULT_INTERVAL_S, StreamJob
 from streamtally.workspace import cached
 
 _MESSAGE = ("seq", "topic", "deadline_ms")
 _UNDECIDED = "seq BIGINT, topic STRING, deadline_ms BIGINT"
 _ALERT = f"{_UNDECIDED}, withdrawn BOOLEAN"
-_DELIVERY = "seq BIGINT, topic STRING, ts_ms BIGINT"
 
+# What is known of a seq in a topic: its deadline, if it was submitted, and its first arrival, if any.
+_FACT = f"{_UNDECIDED}, ts_ms BIGINT"
 
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("seq", "topic").agg(F.min("ts_ms").alias("ts_ms"))
+
+def _merge_facts(rows: DataFrame, *also: Column) -> DataFrame:
+    earliest = (F.min(column).alias(column) for column in ("deadline_ms", "ts_ms"))
+    return rows.groupBy("seq", "topic").agg(*earliest, *also)
 
 
 def _merge_alerts(rows: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ class DeliveryWatch(StreamJob):
         self._records = records
         self._timeout_ms = timeout_s * SECOND_MS
         self._clock = clock
-        self._deliveries = BatchTable(spark, f"{folder}/deliveries", _DELIVERY, _first_deliveries)
+        self._facts = SortedTable(spark, f"{folder}/facts", _FACT, _merge_facts, sorted_by="seq")
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERT, _merge_alerts)
         self.undecided = SnapshotTable(spark, f"{folder}/undecided", _UNDECIDED)
 
@@ -72,31 +75,20 @@ class DeliveryWatch(StreamJob):
         return submissions.unionByName(arrivals, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as events:
-            clock_ms = self._clock() if self._clock else events.agg(F.max("ts_ms")).first()[0]
-            self._deliveries.write(_first_deliveries(events.dropna(subset=["seq", "ts_ms"])), batch_id)
-            with cached(self._open_cases(events, batch_id)) as cases, cached(self._judge(cases)) as judged:
-                on_time, alerted = F.col("on_time"), F.col("alerted")
-                due = F.coalesce(F.col("deadline_ms") < F.lit(clock_ms), F.lit(False))
-                changed = judged.where(F.when(alerted, on_time).otherwise(due & ~on_time))
-                self._alerts.write(changed.withColumn("withdrawn", on_time), batch_id)
-                self.undecided.write(judged.where(~(on_time | alerted | due)), batch_id)
-
-    def _open_cases(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The messages whose verdict a batch may change: new ones, undecided ones, and alerts it has records for."""
-        alerts = self._alerts.read(before=batch_id)
-        delivered = self._deliveries.last_write()
-        reopened = within_span(alerts, delivered, "seq").join(delivered, ["seq", "topic"], "left_semi")
-        return (
-            events.where(F.col("deadline_ms").isNotNull())
-            .select(*_MESSAGE)
-            .unionByName(self.undecided.read(before=batch_id))
-            .unionByName(reopened, allowMissingColumns=True)
-            .groupBy(*_MESSAGE)
-            .agg((F.count("withdrawn") > 0).alias("alerted"))
-        )
-
-    def _judge(self, cases: DataFrame) -> DataFrame:
-        deliveries = within_span(self._deliveries.read(), cases, "seq")
+        with cached(_merge_facts(batch, F.max("ts_ms").alias("last_ms"))) as facts:
+            clock_ms = self._clock() if self._clock else facts.agg(F.max("last_ms")).first()[0]
+            self._facts.write(facts.where(F.col("seq").isNotNull()), batch_id)
+
         on_time = F.coalesce(F.col("ts_ms") <= F.col("deadline_ms"), F.lit(False))
-        return cases.join(deliveries, ["seq", "topic"], "left").withColumn("on_time", on_time)
+        due = F.coalesce(F.col("deadline_ms") < F.lit(clock_ms), F.lit(False))
+        with cached(self._open_cases(batch_id)) as cases:
+            withdrawn = cases.where(on_time).join(self._alerts.read(before=batch_id), "seq", "left_semi")
+            changed = cases.where(due & ~on_time).unionByName(withdrawn)
+            self._alerts.write(changed.withColumn("withdrawn", on_time), batch_id)
+            self.undecided.write(cases.where(~due & ~on_time), batch_id)
+
+    def _open_cases(self, batch_id: int) -> DataFrame:
+        """The facts of the messages whose verdict may change: those that the batch names, and the undecided."""
+        named = self._facts.read_near_last_write().join(self._facts.last_write(), "seq", "left_semi")
+        submitted = named.where(F.col("deadline_ms").isNotNull())
+        return _merge_facts(submitted.unionByName(self.undecided.read(before=batch_id), allowMissingColumns=True))

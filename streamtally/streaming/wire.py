@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.clock import MINUTE_MS, period_start
 from streamtally.functions.text import decode_utf8
 from streamtally.operators.counting import BATCH_COUNTS, add_counts, count_by_batch
 from streamtally.schemas import POSITION
@@ -11,6 +12,9 @@ from streamtally.streaming.job import DEFAULT_INTERVAL_S, StreamJob
 from streamtally.streaming.seen import SeenIds
 from streamtally.workspace import cached
 
+# A refetched record has the arrival time of the first fetch, so only that minute need be searched for it.
+_SEEN_SCOPE = {"topic": "STRING", "partition_no": "INT", "minute_ms": "BIGINT"}
+
 
 class RawCount(StreamJob):
     """Keeps ``counts`` per topic and batch of raw records. Bad bytes are replaced; a refetch counts once."""
@@ -19,11 +23,12 @@ class RawCount(StreamJob):
         super().__init__(interval_s, f"{folder}/checkpoint")
         spark = raw.sparkSession
         self._raw = raw
-        self._seen = SeenIds(spark, f"{folder}/seen", "log_offset", {"topic": "STRING", "partition_no": "INT"})
+        self._seen = SeenIds(spark, f"{folder}/seen", "log_offset", _SEEN_SCOPE, sorted_by="minute_ms")
         self.counts = BatchTable(spark, f"{folder}/counts", BATCH_COUNTS, add_counts)
 
     def source(self) -> DataFrame:
-        return self._raw.select(*POSITION, "ts_ms", decode_utf8(F.col("value_bytes")).alias("msg_value"))
+        minute = period_start(F.col("ts_ms"), MINUTE_MS).alias("minute_ms")
+        return self._raw.select(*POSITION, "ts_ms", minute, decode_utf8(F.col("value_bytes")).alias("msg_value"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as fetched:

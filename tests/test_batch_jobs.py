@@ -90,11 +90,8 @@ def test_a_scheduled_read_stops_at_a_malformed_cell_of_a_topic_that_it_reads(spa
 
 
 def test_loading_and_merging_report_the_cells_that_spoil_a_row(spark, folder):
-    cells = frame(
-        spark,
-        CELL,
-        [(key, "offset", qualifier, "1", 1) for key, qualifier in [("t:a", "0"), ("t:b", "0"), ("t:b", "x"), ("t", "0")]],
-    )
+    addresses = [("t:a", "0"), ("t:b", "0"), ("t:b", "x"), ("t", "0")]
+    cells = frame(spark, CELL, [(key, "offset", qualifier, "1", 1) for key, qualifier in addresses])
     commits = frame(spark, COMMIT, [(1, "t", "b", 0, 9, 0)])
     assert rows_of(ledger.load_ledger(cells, f"{folder}/loaded")) == [("t", "a", 0, 1, 1)]
     merged = ledger.merge_into_ledger(cells, commits, f"{folder}/merged")
@@ -211,7 +208,8 @@ def test_a_repartitioned_topic_is_a_log_and_never_replaces_one(spark, log):
 
 
 def test_offsets_of_an_emptied_partition_are_not_used_again(spark, log, topics, publisher):
-    source = records(spark, [record(41, ts=0), *(record(n, ts=ts, partition=1) for n, ts in enumerate([0, 900, 0, 1_000]))])
+    partly_expired = [record(offset, ts=ts, partition=1) for offset, ts in enumerate([0, 900, 0, 1_000])]
+    source = records(spark, [record(41, ts=0), *partly_expired])
     positions = committed_positions(frame(spark, COMMIT, [(1, "t", "a", 0, 41, 0), (2, "t", "b", 0, 42, 0)]))
     assert rows_of(rewrite.trim_log(source, topics, positions, log)) == [("t", 0, 42, 1, 0, 1), ("t", 1, 1, 1, 3, 0)]
     assert rows_of(log.read(), "partition_no", "log_offset") == [(1, 1), (1, 2), (1, 3)]

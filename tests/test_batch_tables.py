@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.counting import add_counts
 from streamtally.sources import batches
-from streamtally.sources.batches import BatchTable, BatchText, SnapshotTable, load_result, save_result, within_span
+from streamtally.sources.batches import BatchTable, BatchText, SnapshotTable, SortedTable, load_result, save_result
 from tests.support import frame, rows_of
 
 COUNTS = "word STRING, cnt BIGINT"
@@ -126,6 +126,11 @@ def test_text_files_taken_by_name_are_in_order(spark, folder):
     assert [int(line) for file in files for line in file.read_text().split()] == list(range(1_000))
 
 
-def test_within_span(spark):
-    assert rows_of(within_span(spark.range(10), spark.range(4, 6), "id", margin=1)) == [(3,), (4,), (5,), (6,)]
-    assert rows_of(within_span(spark.range(10), spark.range(0), "id")) == []
+def test_a_batch_with_one_late_row_reads_two_stretches_of_history(spark, folder):
+    table = SortedTable(spark, folder, "id BIGINT, cnt BIGINT", add_counts, sorted_by="id")
+    table.write(spark.range(1_000).withColumn("cnt", F.lit(1)), 0)
+    table.write(frame(spark, "id BIGINT, cnt BIGINT", [(5, 1), (999, 1)]), 1)
+    assert rows_of(table.read_near_last_write(margin=1)) == [(4, 1), (5, 2), (6, 1), (998, 1), (999, 2)]
+    assert rows_of(table.read_near_last_write(before=1)) == [(5, 1), (999, 1)]
+    table.write(table.read().limit(0), 2)
+    assert rows_of(table.read_near_last_write()) == []

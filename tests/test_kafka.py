@@ -22,12 +22,13 @@ from pyspark.sql.datasource import (
 from streamtally.functions.clock import now_ms
 from streamtally.jobs.publish import publish_to_kafka
 from streamtally.operators.records import Subscription
+from streamtally.plans.live_broker import live_broker_count, live_broker_publish
 from streamtally.schemas import CELL, MESSAGE, TOPIC
 from streamtally.sources.kafka import KafkaLog
 from streamtally.sources.offset_stores import CellStore, CommitStore
 from streamtally.streaming.counting import CountOutput, ResumableCount, TailCount
 from streamtally.streaming.readers import PartitionDump
-from tests.support import frame, message, rows_of
+from tests.support import frame, message, rows_of, write_tables
 
 CONNECTOR_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -98,8 +99,8 @@ def cluster(spark, tmp_path, monkeypatch):
 
 
 def hold(folder, *rows, stamped_by_broker=True):
-    stamp = datetime.fromtimestamp(1, UTC)
-    stored = [(None, value, "t", partition, offset, stamp, int(stamped_by_broker), None) for partition, offset, value in rows]
+    stamp = (datetime.fromtimestamp(1, UTC), int(stamped_by_broker))
+    stored = [(None, value, "t", partition, offset, *stamp, None) for partition, offset, value in rows]
     (folder / "held.rows").write_bytes(pickle.dumps(stored))
 
 
@@ -156,3 +157,21 @@ def test_receipts_come_from_reading_the_sent_records_back(spark, cluster, tmp_pa
 def test_a_topic_needs_its_partition_count(cluster):
     with pytest.raises(ValueError, match="absent"):
         cluster.read(Subscription(["absent"]))
+
+
+def test_all_live_jobs_read_what_was_published(spark, cluster, tmp_path, tmp_path_factory):
+    outbox = [message(1, "three one one one two two two", "test", partition_no=1)]
+    data_dir = write_tables(tmp_path_factory.mktemp("live"), {"outbox": outbox, "topics": [("test", 2, 99, None)]})
+    assert rows_of(live_broker_publish(spark, "broker.invalid:9092", data_dir), "receipt") == [("1---1",)]
+
+    shown = []
+    queries = live_broker_count(spark, "broker.invalid:9092", data_dir, f"{tmp_path}/jobs", show=shown.append)
+    try:
+        for query in queries.values():
+            query.processAllAvailable()
+    finally:
+        for query in queries.values():
+            query.stop()
+    assert [preview.splitlines()[3:] for preview in shown] == [["(one,3)", "(two,3)", "(three,1)"]] * 3
+    (text,) = (tmp_path / "jobs" / "dump").rglob("*.txt")
+    assert text.read_text() == "offset = 1, key = null, value = three one one one two two two\n"

@@ -28,7 +28,10 @@ def test_the_last_save_wins_and_leaves_other_positions_alone(spark, folder, stor
 
 @pytest.mark.parametrize(
     ("store_type", "schema", "row"),
-    [(CellStore, CELL, ("t:g", "offset", "0", "99", FAR_FUTURE)), (CommitStore, COMMIT, (FAR_FUTURE, "t", "g", 0, 99, 0))],
+    [
+        (CellStore, CELL, ("t:g", "offset", "0", "99", FAR_FUTURE)),
+        (CommitStore, COMMIT, (FAR_FUTURE, "t", "g", 0, 99, 0)),
+    ],
 )
 def test_a_save_wins_over_a_version_from_the_future(spark, folder, store_type, schema, row):
     history = frame(spark, schema, [row])

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from streamtally.operators.counting import BATCH_COUNTS, add_counts, count_words
 from streamtally.operators.ordered import integer_levels, number_rows
 from streamtally.operators.records import spread
 from streamtally.plans import audits, counting, estimates, lag, ledger, log_shape, publishing, records
-from streamtally.sources.batches import BatchTable, within_span
+from streamtally.sources.batches import SortedTable
 from streamtally.sources.tables import read_table
-from streamtally.operators.counting import BATCH_COUNTS, add_counts, count_words
 from tests.support import frame, physical_plan
 
 
@@ -63,10 +63,10 @@ def test_offset_questions_read_no_payload(spark, small_dir):
 
 
 def test_a_batch_reads_only_its_span_of_a_merged_table(spark, folder):
-    table = BatchTable(spark, folder, BATCH_COUNTS, add_counts)
+    table = SortedTable(spark, folder, BATCH_COUNTS, add_counts, sorted_by="batch_ms")
     for batch_no in range(2):
         table.write(frame(spark, BATCH_COUNTS, [("t", batch_no, "a", 1)]), batch_no)
-    plan = physical_plan(within_span(table.read(), table.last_write(), "batch_ms"))
+    plan = physical_plan(table.read_near_last_write())
     assert "GreaterThanOrEqual(batch_ms,1)" in plan
 
 

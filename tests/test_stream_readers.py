@@ -124,8 +124,8 @@ def test_the_rate_cap_gives_the_same_batches_across_cuts_a_crash_and_a_restart(s
         offsets = itertools.accumulate(chance.choices([1, 2, 45], [12, 3, 1], k=60), initial=20)
         arrivals = itertools.accumulate(chance.choices([0, 1_000, 40_000], [12, 5, 1], k=60), initial=-3_000)
         partitions.append([record(o, f"{number}/{o}", ts, number) for o, ts in zip(offsets, arrivals, strict=True)])
-    for cuts in ([0, 21, 0, 30, 0, 0], [21, 40, 30, 30, 0, 9], [40, 61, 30, 61, 9, 61]):
-        feed.add([row for number, rows in enumerate(partitions) for row in rows[cuts[2 * number] : cuts[2 * number + 1]]])
+    for starts, ends in itertools.pairwise([(0, 0, 0), (21, 30, 0), (40, 30, 9), (61, 61, 61)]):
+        feed.add([row for rows, start, end in zip(partitions, starts, ends, strict=True) for row in rows[start:end]])
     CellStore.copy_of(frame(spark, CELL, [("t:g", "offset", "0", "23", 1)]), f"{folder}/cells")
     commits = frame(spark, COMMIT, [(1, "t", "g", 0, 50, 0), (2, "t", "g", 1, 22, 0), (3, "t", "g", 2, 3, 0)])
 
