@@ -1,6 +1,7 @@
 """Every query that has an SQL statement beside it gives the same result as that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,9 +15,26 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, request, name, tables):
+def compare(spark, name, data_dir):
     query, statement = STATED[name]
-    data_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, started side by side: on tables this small, one query leaves most cores idle."""
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                compare, spark, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
