@@ -119,7 +119,11 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show its first rows."""
-    result = find_queries()[args.name](_session(), args.data)
+    query = find_queries()[args.name]
+    options = {} if args.folder is None else {"folder": args.folder}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} writes nothing, so it takes no --folder")
+    result = query(_session(), args.data, **options)
     (save_result(result, args.output) if args.output else result).show()
 
 
@@ -196,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME")
     query.add_argument("--data", required=True, metavar="PATH", help="the folder of tables")
+    query.add_argument("--folder", metavar="PATH", help="where a query that writes works; a later run goes on there")
     query.add_argument("--output", metavar="PATH", help="where to save the whole result")
 
     command("list", _list)

@@ -21,12 +21,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if the folder doesn't exist."""
+def grandchildren(spark: SparkSession, path: str) -> list[str]:
+    """The paths of everything two levels below a folder; none if the folder doesn't exist."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    return [status.getPath().toString() for status in system.listStatus(children)]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

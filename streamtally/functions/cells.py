@@ -24,6 +24,11 @@ def row_group(key: Column) -> Column:
     return F.get(F.split(key, ROW_KEY_SEPARATOR, 2), 1)
 
 
+def topic_before(key: Column, group: str) -> Column:
+    """The topic of a row key that is known to end in this group."""
+    return F.left(key, F.length(key) - len(ROW_KEY_SEPARATOR + group))
+
+
 def parse_decimal(text: Column, integer_type: str) -> Column:
     """Optionally signed ASCII digits as a number; null for any other text and for a number too large.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.cells import parse_cells
+from streamtally.operators.cells import as_group, parse_cells
 from streamtally.operators.offsets import end_positions
 from streamtally.operators.positions import committed_positions, fall_back
 from streamtally.operators.records import Subscription, record_lines, records_from
@@ -40,7 +40,7 @@ def consume_new(records: DataFrame, group: str, store: CellStore, commits: DataF
     numbered after the group's last save, so a run that crashed before saving is replaced by the next.
     """
     everything = Subscription()
-    cells = parse_cells(group_cells(store.history(), group, everything))
+    cells = as_group(parse_cells(group_cells(store.history(), group, everything)), group)
     stored = checked_positions(cells.join(records.select("topic").distinct(), "topic", "left_semi"))
     starts = fall_back(stored, committed_positions(group_commits(commits, group, everything)))
     unread = records_from(records, starts)

@@ -7,7 +7,7 @@ malformed cell must not start, so such a cell spoils its whole row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.cells import OFFSET_FAMILY, parse_decimal, row_group, row_key, row_topic
+from streamtally.functions.cells import OFFSET_FAMILY, parse_decimal, row_group, row_key, row_topic, topic_before
 from streamtally.functions.partitions import partition_numbers
 from streamtally.operators.neighbours import find_steps
 from streamtally.operators.offsets import partition_bounds
@@ -52,6 +52,11 @@ def parse_cells(cells: DataFrame) -> DataFrame:
     return from_cells(current).withColumn("problem", _syntax_problem())
 
 
+def as_group(parsed: DataFrame, group: str) -> DataFrame:
+    """Parsed cells from the rows of a known group, whose topics may then hold the separator too."""
+    return parsed.withColumns({"topic": topic_before(F.col("row_key"), group), "group_id": F.lit(group)})
+
+
 def malformed_cells(parsed: DataFrame) -> DataFrame:
     """The parsed cells that have a ``problem``, as they are stored."""
     return parsed.where(F.col("problem").isNotNull()).select("row_key", "qualifier", "cell_value", "problem")

@@ -100,7 +100,9 @@ def rank_keywords(
     pairs = materialize(neighbour_pairs(records))
     words = _number_words(pairs)
     hubs = _shard_hubs(words, links_per_shard)
-    links = _links(pairs, words, hubs, links_per_shard).repartition("sender")
+    # With their number given, the links' partitions are not merged and go on matching those of the scores.
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = _links(pairs, words, hubs, links_per_shard).repartition(partitions, "sender")
     relays = None if hubs.isEmpty() else hubs
 
     scores = words.select("node", F.lit(1.0).alias("score"))

@@ -12,8 +12,9 @@ from streamtally.functions.text import decode_utf8, encode_utf8, is_damaged, pay
 from streamtally.schemas import PARTITION, POSITION
 from streamtally.workspace import materialize
 
-# Up to this many start positions become a filter that the scan applies; more are joined instead.
-MAX_PUSHED_POSITIONS = 64
+# Up to this many start positions become a filter that the scan applies. More are joined instead, because
+# the code generated for a filter of twice the length is too large for the JVM to compile.
+MAX_PUSHED_POSITIONS = 24
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from streamtally.functions.clock import SECOND_MS
 from streamtally.operators.counting import TOP_WORDS, add_counts, top_words
 
 _PANE = ["batch_ms", "topic"]
+_WORD = ["word", "topic"]
 
 
 @dataclass(frozen=True)
@@ -45,18 +46,15 @@ class SlidingTop:
             *_PANE, F.ceil(F.col("cnt") / slides).alias("bar")
         )
 
-    def rank(self, panes: DataFrame, bars: DataFrame) -> DataFrame:
+    @staticmethod
+    def contenders(panes: DataFrame, bars: DataFrame) -> DataFrame:
+        """Each topic's words that reach the bar of some pane. In a busy topic they are a tiny minority."""
+        reached = panes.join(bars, _PANE, "left").where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
+        return reached.select(*_WORD).distinct()
+
+    def rank(self, panes: DataFrame, contenders: DataFrame) -> DataFrame:
         """The exact board of every window over the panes. The long tail of words is never added up."""
-        contenders = (
-            panes.join(bars, _PANE, "left")
-            .where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
-            .select("word", "topic")
-            .distinct()
-        )
         # Panes are shuffled by word before they are copied into their windows, not after.
-        counts = add_counts(
-            panes.repartition("word", "topic")
-            .join(contenders, ["word", "topic"], "left_semi")
-            .select("topic", "word", "cnt", self.window_ends())
-        )
+        by_word = panes.join(contenders, _WORD, "left_semi").repartition(*_WORD)
+        counts = add_counts(by_word.select("topic", "word", "cnt", self.window_ends()))
         return top_words(counts, ["end_ms", "topic"], self.size)

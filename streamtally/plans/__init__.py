@@ -1,6 +1,8 @@
 """Ready-made queries. Each takes a session and a data folder, and returns a DataFrame.
 
-A query that writes does so in a new folder under ``spark.checkpoint.dir``; its input is never changed.
+A query never changes its input. One that writes does so in ``folder``, where a later call goes on from
+what it finds; by default that is a new folder under ``spark.checkpoint.dir``.
+
 Where plain SQL can state a result, that SQL stands beside the query, in DuckDB's dialect. It is written
 for clarity rather than for scale, and the tests hold the query to it.
 """

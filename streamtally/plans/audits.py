@@ -20,9 +20,12 @@ def _journal_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_table(spark, data_dir, "batch_journal"), read_table(spark, data_dir, "topic_log")
 
 
-def batch_replay_counts(spark: SparkSession, data_dir: str, group: str = AUDITED_GROUP) -> DataFrame:
+def batch_replay_counts(
+    spark: SparkSession, data_dir: str, group: str = AUDITED_GROUP, folder: str | None = None
+) -> DataFrame:
     """Count the words of every batch that a group ever planned again, and write the counts to a table."""
-    return save_result(journal.replay_counts(*_journal_and_log(spark, data_dir), group), new_folder(spark, "replay"))
+    folder = folder or new_folder(spark, "replay")
+    return save_result(journal.replay_counts(*_journal_and_log(spark, data_dir), group), folder)
 
 
 BATCH_REPLAY_COUNTS_SQL = f"""
@@ -54,10 +57,13 @@ SELECT *, {over_log("count(*)", "r", _IN_RANGE)} AS record_count FROM ranges r
 """
 
 
-def count_repair(spark: SparkSession, data_dir: str, group: str = AUDITED_GROUP) -> DataFrame:
+def count_repair(
+    spark: SparkSession, data_dir: str, group: str = AUDITED_GROUP, folder: str | None = None
+) -> DataFrame:
     """Write the corrections that make a group's word totals count every claimed record exactly once."""
+    folder = folder or new_folder(spark, "corrections")
     corrections = journal.count_corrections(*_journal_and_log(spark, data_dir), group)
-    return save_result(corrections, new_folder(spark, "corrections"))
+    return save_result(corrections, folder)
 
 
 COUNT_REPAIR_SQL = f"""

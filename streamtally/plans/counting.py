@@ -39,10 +39,18 @@ FROM (SELECT *, {word_list()} AS words FROM topic_log)
 """
 
 
-def counts_by_interval(spark: SparkSession, data_dir: str, interval_s: int = COUNT_INTERVAL_S) -> DataFrame:
-    """Backfill the table of counts per topic and batch, and return it."""
-    table = IntervalCounts(spark, new_folder(spark, "interval-counts"), interval_s)
-    table.fill(read_table(spark, data_dir, "topic_log"))
+def counts_by_interval(
+    spark: SparkSession,
+    data_dir: str,
+    interval_s: int = COUNT_INTERVAL_S,
+    from_ms: int | None = None,
+    until_ms: int | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Backfill the table of counts per topic and batch, whole or for a range of batch times, and return it."""
+    folder = folder or new_folder(spark, "interval-counts")
+    table = IntervalCounts(spark, folder, interval_s)
+    table.fill(read_table(spark, data_dir, "topic_log"), from_ms, until_ms)
     return table.read()
 
 
@@ -67,10 +75,11 @@ FROM ({COUNTS_BY_INTERVAL_SQL}) QUALIFY word_rank <= 10
 """
 
 
-def counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def counts_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write one table of each topic's counts per minute, hour and day, and return it."""
+    folder = folder or new_folder(spark, "rollup")
     minutes = counting.count_by_minute(spread(read_table(spark, data_dir, "topic_log")))
-    return save_result(counting.roll_up(minutes), new_folder(spark, "rollup"))
+    return save_result(counting.roll_up(minutes), folder)
 
 
 COUNTS_ROLLUP_SQL = f"""

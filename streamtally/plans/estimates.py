@@ -17,23 +17,26 @@ from streamtally.streaming.boards import FrequentWords
 from streamtally.workspace import new_folder
 
 
-def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vocabulary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a sketch per topic and minute, and estimate the distinct words of minutes, hours and days."""
+    folder = folder or new_folder(spark, "vocabulary")
     minutes = sketches.sketch_vocabulary(spread(read_table(spark, data_dir, "topic_log")))
-    return sketches.estimate_vocabulary(save_result(minutes, new_folder(spark, "vocabulary")))
+    return sketches.estimate_vocabulary(save_result(minutes, folder))
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_words(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The words that make up a thousandth of their topic, tracked over a stream with bounded state."""
-    job = FrequentWords(stream_table(spark, data_dir, "topic_log"), new_folder(spark, "frequent-words"))
+    folder = folder or new_folder(spark, "frequent-words")
+    job = FrequentWords(stream_table(spark, data_dir, "topic_log"), folder)
     job.drain()
     return job.read()
 
 
-def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_word_lookup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a sketch of fixed size of the log's words, and look up the words of the outbox in it."""
+    folder = folder or new_folder(spark, "count-sketch")
     sketch = sketches.sketch_counts(spread(read_table(spark, data_dir, "topic_log")))
-    stored = save_result(sketch, new_folder(spark, "count-sketch"))
+    stored = save_result(sketch, folder)
     return sketches.look_up_counts(stored, explode_words(read_table(spark, data_dir, "outbox")))
 
 
@@ -63,10 +66,11 @@ SELECT word, neighbours, score FROM scores WHERE iteration = 20
 """
 
 
-def learned_topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_topic_route(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit and save a model of the log's topics, and propose a topic for every message that is still unsent."""
+    folder = folder or new_folder(spark, "topic-model")
     records = read_table(spark, data_dir, "topic_log")
-    model = save_result(fit_topic_model(spread(records)), new_folder(spark, "topic-model"))
+    model = save_result(fit_topic_model(spread(records)), folder)
     return propose_topics(undelivered(read_table(spark, data_dir, "outbox"), records), model)
 
 

@@ -35,7 +35,7 @@ def _log(spark: SparkSession, data_dir: str) -> FolderLog:
 def _commit_store(spark: SparkSession, data_dir: str, topic: str, group: str, folder: str) -> CommitStore:
     """A store of the job's own that starts out with the group's commits."""
     commits = group_commits(read_table(spark, data_dir, "group_commits"), group, Subscription([topic]))
-    return CommitStore.copy_of(commits, f"{folder}/commits")
+    return CommitStore.copy_of(commits, f"{folder}/commits", exist_ok=True)
 
 
 def stream_count_from_tail(
@@ -44,9 +44,11 @@ def stream_count_from_tail(
     topics: Sequence[str] = (TOPIC,),
     interval_s: int = COUNT_INTERVAL_S,
     start_ms: int = START_MS,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Count the words of each batch that follows a start at the tail."""
-    output = CountOutput(spark, new_folder(spark, "tail-count"))
+    """Count and preview the words of each batch that follows a start at the tail."""
+    folder = folder or new_folder(spark, "tail-count")
+    output = CountOutput(spark, folder)
     TailCount(_log(spark, data_dir), topics, output, interval_s, start_ms).drain()
     return output.counts.read()
 
@@ -64,9 +66,10 @@ def stream_count_as_group(
     group: str = GROUP,
     interval_s: int = COUNT_INTERVAL_S,
     start_ms: int = START_MS,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Count the words of each batch from a group's committed positions on, and commit the new ones."""
-    folder = new_folder(spark, "group-count")
+    """Count and preview the words of each batch from a group's committed positions on, and commit the new ones."""
+    folder = folder or new_folder(spark, "group-count")
     output = CountOutput(spark, folder)
     store = _commit_store(spark, data_dir, topic, group, folder)
     GroupCount(_log(spark, data_dir), [topic], group, store, output, interval_s, start_ms).drain()
@@ -87,12 +90,13 @@ def stream_count_resumable(
     interval_s: int = RESUMABLE_INTERVAL_S,
     rate: int = DEFAULT_RATE,
     start_ms: int = START_MS,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Count the words of each rate-capped batch from a group's stored offsets on, and save the new ones."""
-    folder = new_folder(spark, "resumable-count")
+    """Count and preview the words of each rate-capped batch from a group's stored offsets on, and save the new ones."""
+    folder = folder or new_folder(spark, "resumable-count")
     output = CountOutput(spark, folder)
     cells = group_cells(read_table(spark, data_dir, "offset_cells"), group, Subscription([topic]))
-    store = CellStore.copy_of(cells, f"{folder}/offsets")
+    store = CellStore.copy_of(cells, f"{folder}/offsets", exist_ok=True)
     commits = read_table(spark, data_dir, "group_commits")
     ResumableCount(_log(spark, data_dir), [topic], group, store, output, interval_s, rate, start_ms, commits).drain()
     return output.counts.read()
@@ -129,9 +133,10 @@ def stream_partition_dump(
     partitions: Sequence[int] = DUMPED_PARTITIONS,
     group: str = GROUP,
     start_ms: int = START_MS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Write the records of assigned partitions as lines of text while committing, and return the lines."""
-    folder = new_folder(spark, "partition-dump")
+    folder = folder or new_folder(spark, "partition-dump")
     store = _commit_store(spark, data_dir, topic, group, folder)
     job = PartitionDump(_log(spark, data_dir), topic, partitions, group, store, folder, start_ms)
     job.drain()
@@ -143,9 +148,9 @@ SELECT log_offset, {RECORD_LINE} AS line FROM {read_as_group(TOPIC, GROUP, START
 """
 
 
-def stream_offsets(spark: SparkSession, data_dir: str, group: str = "fresh") -> DataFrame:
+def stream_offsets(spark: SparkSession, data_dir: str, group: str = "fresh", folder: str | None = None) -> DataFrame:
     """Pass all topics on to a table as a new group, and return the cells in which it saved its progress."""
-    folder = new_folder(spark, "relay")
+    folder = folder or new_folder(spark, "relay")
     store = CellStore(spark, f"{folder}/offsets")
     Relay(_log(spark, data_dir), Subscription(), group, store, BatchTable(spark, f"{folder}/records", RECORD)).drain()
     return current_cells(store.history()).drop("cell_version")

@@ -21,17 +21,19 @@ from streamtally.sources.tables import read_table
 from streamtally.workspace import new_folder
 
 
-def offsets_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def offsets_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn the text cells into a typed ledger of current positions, setting unreadable rows aside."""
-    return ledger.load_ledger(read_table(spark, data_dir, "offset_cells"), new_folder(spark, "ledger"))
+    folder = folder or new_folder(spark, "ledger")
+    return ledger.load_ledger(read_table(spark, data_dir, "offset_cells"), folder)
 
 
 OFFSETS_LOAD_SQL = f"SELECT * FROM {STORED_POSITIONS}"
 
 
-def offsets_commit(spark: SparkSession, data_dir: str, group: str = GROUP) -> DataFrame:
+def offsets_commit(spark: SparkSession, data_dir: str, group: str = GROUP, folder: str | None = None) -> DataFrame:
     """Save the log's ends as a group's offsets in a copy of the cell store, and return its current cells."""
-    store = CellStore.copy_of(read_table(spark, data_dir, "offset_cells"), new_folder(spark, "cells"))
+    folder = folder or new_folder(spark, "cells")
+    store = CellStore.copy_of(read_table(spark, data_dir, "offset_cells"), folder, exist_ok=True)
     ledger.commit_ends(read_table(spark, data_dir, "topic_log"), group, store)
     return cells.current_cells(store.history()).drop("cell_version")
 
@@ -67,14 +69,15 @@ FROM readers LEFT JOIN listed USING (row_key)
 """
 
 
-def offset_cells_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_cells_validate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the cells that would abort a reader or that point outside the log to a quarantine table."""
+    folder = folder or new_folder(spark, "quarantine")
     faulty = cells.faulty_cells(
         read_table(spark, data_dir, "offset_cells"),
         read_table(spark, data_dir, "topics"),
         read_table(spark, data_dir, "topic_log"),
     )
-    return save_result(faulty, new_folder(spark, "quarantine"))
+    return save_result(faulty, folder)
 
 
 OFFSET_CELLS_VALIDATE_SQL = f"""
@@ -91,9 +94,10 @@ WHERE problem IS NOT NULL
 """
 
 
-def offsets_migrate_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def offsets_migrate_to_cells(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Insert committed positions into a copy of the cell store where it has none, and return the new cells."""
-    store = CellStore.copy_of(read_table(spark, data_dir, "offset_cells"), new_folder(spark, "cells"))
+    folder = folder or new_folder(spark, "cells")
+    store = CellStore.copy_of(read_table(spark, data_dir, "offset_cells"), folder, exist_ok=True)
     return ledger.migrate_commits(read_table(spark, data_dir, "group_commits"), store)
 
 
@@ -106,12 +110,13 @@ ANTI JOIN offset_cells USING (row_key, cell_family, qualifier) GROUP BY ALL
 """
 
 
-def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write one ledger of stored and committed positions, side by side so that disagreements show."""
+    folder = folder or new_folder(spark, "ledger")
     return ledger.merge_into_ledger(
         read_table(spark, data_dir, "offset_cells"),
         read_table(spark, data_dir, "group_commits"),
-        new_folder(spark, "ledger"),
+        folder,
     )
 
 
@@ -122,9 +127,12 @@ FROM {STORED_POSITIONS} s FULL JOIN {COMMITTED_POSITIONS} c USING (topic, group_
 """
 
 
-def offsets_rewind_to_time(spark: SparkSession, data_dir: str, moment_ms: int = START_MS) -> DataFrame:
+def offsets_rewind_to_time(
+    spark: SparkSession, data_dir: str, moment_ms: int = START_MS, folder: str | None = None
+) -> DataFrame:
     """Rewind every group to a moment in a copy of the commits, and show what each will read again."""
-    store = CommitStore.copy_of(read_table(spark, data_dir, "group_commits"), new_folder(spark, "commits"))
+    folder = folder or new_folder(spark, "commits")
+    store = CommitStore.copy_of(read_table(spark, data_dir, "group_commits"), folder, exist_ok=True)
     return ledger.rewind_groups(store, read_table(spark, data_dir, "topic_log"), moment_ms)
 
 

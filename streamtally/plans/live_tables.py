@@ -12,22 +12,24 @@ from streamtally.streaming.wire import RawCount
 from streamtally.workspace import new_folder
 
 
-def _caught_up(job_type: type[tables.UpsertJob], stream: DataFrame) -> DataFrame:
-    job = job_type(stream, new_folder(stream.sparkSession, job_type.__name__))
+def _caught_up(job_type: type[tables.UpsertJob], stream: DataFrame, folder: str) -> DataFrame:
+    job = job_type(stream, folder)
     job.drain()
     return job.read()
 
 
-def stream_count_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_from_wire(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Counts per topic and 5-second batch from raw fetches, despite bad bytes and refetched records."""
-    job = RawCount(stream_table(spark, data_dir, "wire_log"), new_folder(spark, "raw-count"), interval_s=5)
+    folder = folder or new_folder(spark, "raw-count")
+    job = RawCount(stream_table(spark, data_dir, "wire_log"), folder, interval_s=5)
     job.drain()
     return job.counts.read()
 
 
-def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each topic's running word totals, with the times at which a word was first and last seen."""
-    return _caught_up(tables.RunningTotals, stream_table(spark, data_dir, "topic_log"))
+    folder = folder or new_folder(spark, "running-totals")
+    return _caught_up(tables.RunningTotals, stream_table(spark, data_dir, "topic_log"), folder)
 
 
 STREAM_RUNNING_TOTALS_SQL = f"""
@@ -36,9 +38,10 @@ FROM {words_of("topic_log")} GROUP BY ALL
 """
 
 
-def stream_sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_top_words(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every 6 seconds, each topic's ten most frequent words of the last 30."""
-    job = SlidingBoard(stream_table(spark, data_dir, "topic_log"), new_folder(spark, "board"))
+    folder = folder or new_folder(spark, "board")
+    job = SlidingBoard(stream_table(spark, data_dir, "topic_log"), folder)
     job.drain()
     return job.read()
 
@@ -53,9 +56,10 @@ QUALIFY word_rank <= 10
 """
 
 
-def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Counts by the minute in which messages were created; late records correct earlier minutes."""
-    return _caught_up(tables.EventTimeCounts, stream_table(spark, data_dir, "topic_log"))
+    folder = folder or new_folder(spark, "event-time-counts")
+    return _caught_up(tables.EventTimeCounts, stream_table(spark, data_dir, "topic_log"), folder)
 
 
 STREAM_EVENT_TIME_COUNTS_SQL = f"""
@@ -65,9 +69,10 @@ FROM {words_of("timed")} GROUP BY ALL
 """
 
 
-def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_words(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each word of each topic once, with the record that introduced it."""
-    return _caught_up(tables.FirstSightings, stream_table(spark, data_dir, "topic_log"))
+    folder = folder or new_folder(spark, "first-sightings")
+    return _caught_up(tables.FirstSightings, stream_table(spark, data_dir, "topic_log"), folder)
 
 
 STREAM_NEW_WORDS_SQL = f"""
@@ -76,9 +81,10 @@ QUALIFY row_number() OVER (PARTITION BY topic, word ORDER BY ts_ms, partition_no
 """
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The log with only the first delivery of each message."""
-    kept = _caught_up(tables.FirstDeliveries, stream_table(spark, data_dir, "topic_log"))
+    folder = folder or new_folder(spark, "first-deliveries")
+    kept = _caught_up(tables.FirstDeliveries, stream_table(spark, data_dir, "topic_log"), folder)
     return kept.select(*POSITION, "send_seq", "msg_key", "msg_value")
 
 
@@ -89,17 +95,19 @@ QUALIFY send_seq IS NULL
 """
 
 
-def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every group's current position, kept from the stream of commits."""
-    return _caught_up(tables.CommitLedger, stream_table(spark, data_dir, "group_commits"))
+    folder = folder or new_folder(spark, "commit-ledger")
+    return _caught_up(tables.CommitLedger, stream_table(spark, data_dir, "group_commits"), folder)
 
 
 STREAM_LEDGER_UPSERT_SQL = f"SELECT * FROM {COMMITTED_POSITIONS}"
 
 
-def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_by_key(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The latest value of every key that has not been deleted."""
-    return _caught_up(tables.LatestByKey, stream_table(spark, data_dir, "topic_log"))
+    folder = folder or new_folder(spark, "latest-by-key")
+    return _caught_up(tables.LatestByKey, stream_table(spark, data_dir, "topic_log"), folder)
 
 
 STREAM_LATEST_BY_KEY_SQL = """
@@ -109,10 +117,11 @@ QUALIFY row_number() OVER (PARTITION BY topic, partition_no, msg_key ORDER BY lo
 """
 
 
-def stream_send_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_send_timeouts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An alert for each message that was not in its topic 30 seconds after it was created."""
+    folder = folder or new_folder(spark, "delivery-watch")
     messages, records = stream_table(spark, data_dir, "outbox"), stream_table(spark, data_dir, "topic_log")
-    watch = DeliveryWatch(messages, records, new_folder(spark, "delivery-watch"))
+    watch = DeliveryWatch(messages, records, folder)
     watch.drain()
     watch.close()
     return watch.alerts()

@@ -27,8 +27,7 @@ def _continuation(spark: SparkSession, data_dir: str, folder: str) -> FolderLog:
     return log
 
 
-def _publisher(spark: SparkSession, data_dir: str, rule: Column | None) -> Publisher:
-    folder = new_folder(spark, "publish")
+def _publisher(spark: SparkSession, data_dir: str, rule: Column | None, folder: str) -> Publisher:
     return Publisher(
         _continuation(spark, data_dir, folder),
         read_table(spark, data_dir, "topics"),
@@ -50,9 +49,13 @@ def _appended_sql(rule: str, pending: str = "true") -> str:
     WHERE partition_no BETWEEN 0 AND partition_count - 1 AND {PAYLOAD_BYTES} <= max_message_bytes)"""
 
 
-def publish_with_receipts(spark: SparkSession, data_dir: str, rule: Column | None = None) -> DataFrame:
+def publish_with_receipts(
+    spark: SparkSession, data_dir: str, rule: Column | None = None, folder: str | None = None
+) -> DataFrame:
     """Publish the whole outbox, by default to partition 0, and return a receipt for each message."""
-    return _publisher(spark, data_dir, rule).publish(read_table(spark, data_dir, "outbox"))
+    folder = folder or new_folder(spark, "publish")
+    publisher = _publisher(spark, data_dir, rule, folder)
+    return publisher.publish(read_table(spark, data_dir, "outbox"))
 
 
 PUBLISH_WITH_RECEIPTS_SQL = f"""
@@ -61,9 +64,12 @@ FROM (SELECT DISTINCT seq, topic FROM outbox) m LEFT JOIN {_appended_sql("0")} U
 """
 
 
-def publish_resume(spark: SparkSession, data_dir: str, rule: Column | None = None) -> DataFrame:
+def publish_resume(
+    spark: SparkSession, data_dir: str, rule: Column | None = None, folder: str | None = None
+) -> DataFrame:
     """Publish the part of the outbox that the log lacks, and return the new records."""
-    publisher = _publisher(spark, data_dir, rule)
+    folder = folder or new_folder(spark, "publish")
+    publisher = _publisher(spark, data_dir, rule, folder)
     appended = publisher.resume(read_table(spark, data_dir, "outbox"), read_table(spark, data_dir, "topic_log"))
     return appended.select("send_seq", *POSITION, "msg_key", "msg_value")
 
@@ -74,9 +80,9 @@ FROM {_appended_sql("0", "NOT EXISTS (SELECT 1 FROM topic_log WHERE send_seq = s
 """
 
 
-def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the outbox as a stream, dealt out over all partitions, and return the new records."""
-    folder = new_folder(spark, "stream-publish")
+    folder = folder or new_folder(spark, "stream-publish")
     log = _continuation(spark, data_dir, folder)
     OutboxPublisher(stream_table(spark, data_dir, "outbox"), read_table(spark, data_dir, "topics"), log, folder).drain()
     return log.read().select(F.col("send_seq").alias("seq"), *POSITION, "msg_key", "msg_value")
@@ -106,10 +112,12 @@ def publish_batch_counts(
     topic: str = TOPIC,
     counts_topic: str = "counts",
     interval_s: int = COUNT_INTERVAL_S,
+    folder: str | None = None,
 ) -> DataFrame:
     """Count a topic's words per batch, publish the counts in order as a new topic, and return it."""
+    folder = folder or new_folder(spark, "counts-topic")
     records = spread(Subscription([topic]).select(read_table(spark, data_dir, "topic_log")))
-    log = FolderLog(spark, new_folder(spark, "counts-topic"))
+    log = FolderLog(spark, folder)
     published = publish_counts(count_by_batch(records, interval_s), log, counts_topic)
     return published.select(*POSITION, F.col("created_ms").alias("batch_ms"), "msg_key", "msg_value")
 
@@ -142,7 +150,8 @@ def route_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_route(spark, data_dir, key_rule())
 
 
-def route_balance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_balance_plan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write a routing table that evens out the observed load without splitting a key, and return it."""
+    folder = folder or new_folder(spark, "routing-table")
     plan = balance_keys(read_table(spark, data_dir, "topic_log"), read_table(spark, data_dir, "topics"))
-    return save_result(plan, new_folder(spark, "routing-table"))
+    return save_result(plan, folder)

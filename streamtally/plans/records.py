@@ -79,14 +79,14 @@ def group_scan(
 GROUP_SCAN_SQL = f"SELECT {_CONTENT_SQL} FROM {read_as_group(TOPIC, GROUP, START_MS)}"
 
 
-def resume_scan(spark: SparkSession, data_dir: str, group: str = GROUP) -> DataFrame:
+def resume_scan(spark: SparkSession, data_dir: str, group: str = GROUP, folder: str | None = None) -> DataFrame:
     """Write out the records of all topics that a group has not read, save its offsets, and return them."""
-    folder = new_folder(spark, "resume-scan")
+    folder = folder or new_folder(spark, "resume-scan")
     cells = group_cells(read_table(spark, data_dir, "offset_cells"), group, Subscription())
     consumed = export.consume_new(
         read_table(spark, data_dir, "topic_log"),
         group,
-        CellStore.copy_of(cells, f"{folder}/offsets"),
+        CellStore.copy_of(cells, f"{folder}/offsets", exist_ok=True),
         read_table(spark, data_dir, "group_commits"),
         BatchTable(spark, f"{folder}/records", RECORD),
     )
@@ -101,9 +101,12 @@ WHERE log_offset >= coalesce(s.next_offset, c.next_offset, log_offset)
 """
 
 
-def topic_export(spark: SparkSession, data_dir: str, topics: Sequence[str] = EXPORTED_TOPICS) -> DataFrame:
+def topic_export(
+    spark: SparkSession, data_dir: str, topics: Sequence[str] = EXPORTED_TOPICS, folder: str | None = None
+) -> DataFrame:
     """Copy some topics into a folder that is divided by topic and partition, and return it as read back."""
-    target = FolderLog(spark, new_folder(spark, "export"))
+    folder = folder or new_folder(spark, "export")
+    target = FolderLog(spark, folder)
     export.export_topics(read_table(spark, data_dir, "topic_log"), Subscription(topics), target)
     return target.read().select(*_CONTENT, "ts_ms")
 
@@ -111,9 +114,10 @@ def topic_export(spark: SparkSession, data_dir: str, topics: Sequence[str] = EXP
 TOPIC_EXPORT_SQL = f"SELECT {_CONTENT_SQL}, ts_ms FROM topic_log WHERE topic IN {EXPORTED_TOPICS}"
 
 
-def record_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_dump(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the whole log as text, each partition in offset order, and return the lines."""
-    return export.dump_records(read_table(spark, data_dir, "topic_log"), new_folder(spark, "dump"))
+    folder = folder or new_folder(spark, "dump")
+    return export.dump_records(read_table(spark, data_dir, "topic_log"), folder)
 
 
 RECORD_DUMP_SQL = f"SELECT topic, partition_no, log_offset, {RECORD_LINE} AS line FROM topic_log"

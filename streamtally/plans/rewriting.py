@@ -13,10 +13,13 @@ from streamtally.sources.tables import read_table
 from streamtally.workspace import new_folder
 
 
-def topic_repartition(spark: SparkSession, data_dir: str, topic: str = TOPIC, partition_count: int = 64) -> DataFrame:
+def topic_repartition(
+    spark: SparkSession, data_dir: str, topic: str = TOPIC, partition_count: int = 64, folder: str | None = None
+) -> DataFrame:
     """Write a topic anew with more partitions, and return each record with its old and its new place."""
+    folder = folder or new_folder(spark, "repartitioned")
     records = read_table(spark, data_dir, "topic_log")
-    return rewrite.repartition_topic(records, topic, partition_count, new_folder(spark, "repartitioned")).select(
+    return rewrite.repartition_topic(records, topic, partition_count, folder).select(
         F.col("source_partition").alias("partition_no"),
         F.col("source_offset").alias("log_offset"),
         "msg_key",
@@ -26,9 +29,9 @@ def topic_repartition(spark: SparkSession, data_dir: str, topic: str = TOPIC, pa
     )
 
 
-def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_mirror(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copy the log into one without gaps, and return where each group goes on reading there."""
-    folder = new_folder(spark, "mirror")
+    folder = folder or new_folder(spark, "mirror")
     return rewrite.mirror_log(
         read_table(spark, data_dir, "topic_log"),
         committed_positions(read_table(spark, data_dir, "group_commits")),
@@ -44,13 +47,14 @@ FROM {COMMITTED_POSITIONS} p
 """
 
 
-def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_retention(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the log without its expired records, and report what went and which groups had not read it."""
+    folder = folder or new_folder(spark, "trimmed")
     return rewrite.trim_log(
         read_table(spark, data_dir, "topic_log"),
         read_table(spark, data_dir, "topics"),
         committed_positions(read_table(spark, data_dir, "group_commits")),
-        FolderLog(spark, new_folder(spark, "trimmed")),
+        FolderLog(spark, folder),
     )
 
 

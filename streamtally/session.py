@@ -8,6 +8,8 @@ SETTINGS = {
     # loader for all streams, each class is compiled once instead of in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Lets adaptive execution merge the near-empty partitions of a small cached table too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column costs more than planning such a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

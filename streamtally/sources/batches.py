@@ -36,7 +36,7 @@ Merge = Callable[[DataFrame], DataFrame]
 _SPANS = 16
 
 _COMPLETE = "_SUCCESS"
-_PART_NAME = re.compile(r"write_(\d+)_batches_(-?\d+)_(-?\d+)")
+_PART_PATH = re.compile(r"/write_(\d+)/batches_(-?\d+)_(-?\d+)$")
 
 
 class _Part(NamedTuple):
@@ -51,7 +51,7 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        # As the only writer, a handle that has written knows the parts without listing them again.
+        # The parts after this handle's last write. They spare it a listing until someone else writes.
         self._written: list[_Part] | None = None
         self._own: set[_Part] = set()
         self._retired: deque[tuple[float, _Part]] = deque()
@@ -71,21 +71,29 @@ class BatchFolder:
             with self._new_part(batch_no, batch_no) as folder:
                 filesystem.create_marker(self.spark, f"{folder}/{_COMPLETE}")
 
+    def _write_folder(self, sequence: int) -> str:
+        return f"{self.path}/write_{sequence:09d}"
+
     def _folder(self, part: _Part) -> str:
-        return f"{self.path}/write_{part.sequence:09d}_batches_{part.first_batch}_{part.last_batch}"
+        return f"{self._write_folder(part.sequence)}/batches_{part.first_batch}_{part.last_batch}"
 
     def _listed(self) -> list[_Part]:
-        matches = map(_PART_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
+        matches = map(_PART_PATH.search, filesystem.grandchildren(self.spark, self.path))
         return sorted(_Part(*map(int, match.groups())) for match in matches if match)
 
+    def _current(self) -> list[_Part]:
+        if self._written and not filesystem.exists(self.spark, self._write_folder(self._written[-1].sequence + 1)):
+            return self._written
+        self._written = None
+        parts: list[_Part] = []
+        for part in reversed(self._listed()):
+            superseded = parts and parts[0].first_batch <= part.first_batch
+            if not superseded and filesystem.exists(self.spark, f"{self._folder(part)}/{_COMPLETE}"):
+                parts.insert(0, part)
+        return parts
+
     def _parts(self, before: int | None = None) -> list[_Part]:
-        parts = self._written
-        if parts is None:
-            parts = []
-            for part in reversed(self._listed()):
-                superseded = parts and parts[0].first_batch <= part.first_batch
-                if not superseded and filesystem.exists(self.spark, f"{self._folder(part)}/{_COMPLETE}"):
-                    parts.insert(0, part)
+        parts = self._current()
         if before is None:
             return parts
         if any(part.first_batch < before <= part.last_batch for part in parts):
@@ -113,15 +121,13 @@ class BatchFolder:
         self._own -= superseded
         self._retired.extend((now + READER_GRACE_S, part) for part in superseded)
         while self._retired and self._retired[0][0] <= now:
-            filesystem.remove_own_folder(self.spark, self._folder(self._retired.popleft()[1]))
+            filesystem.remove_own_folder(self.spark, self._write_folder(self._retired.popleft()[1].sequence))
 
 
 class BatchText(BatchFolder):
     """Lines of UTF-8 text."""
 
-    def write(
-        self, lines: DataFrame, batch_no: int, order: Sequence[str], divide_by: Sequence[str] = ()
-    ) -> None:
+    def write(self, lines: DataFrame, batch_no: int, order: Sequence[str], divide_by: Sequence[str] = ()) -> None:
         """Write the column ``line``, in one subfolder per value of ``divide_by``.
 
         A subfolder's files, taken by name, hold its lines in ``order``. Many tasks share a large one.

@@ -1,6 +1,7 @@
 """Durable stores for consumer groups' positions. Both keep every write, and the newest one wins."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 from typing import Self
 
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.cells import ROW_KEY_SEPARATOR
 from streamtally.functions.clock import now_ms
-from streamtally.operators.cells import CELL_ADDRESS, from_cells, malformed_cells, parse_cells, to_cells
+from streamtally.operators.cells import CELL_ADDRESS, as_group, from_cells, malformed_cells, parse_cells, to_cells
 from streamtally.operators.positions import committed_positions
 from streamtally.operators.records import Subscription
-from streamtally.schemas import CELL, COMMIT, PARTITION, READER
+from streamtally.schemas import CELL, COMMIT, PARTITION
 from streamtally.sources.batches import BatchTable
 from streamtally.workspace import materialize
 
@@ -33,8 +34,7 @@ def group_cells(cells: DataFrame, group: str, subscription: Subscription) -> Dat
     suffix = ROW_KEY_SEPARATOR + group
     if subscription.topics is not None:
         return cells.where(F.col("row_key").isin([topic + suffix for topic in subscription.topics]))
-    candidates = from_cells(cells.where(F.col("row_key").endswith(suffix)))
-    return candidates.where(F.col("group_id") == group).select(*cells.columns)
+    return cells.where(F.col("row_key").endswith(suffix))
 
 
 def checked_positions(parsed: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ class OffsetStore(ABC):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = BatchTable(spark, path, self._schema)
-        self._last_version: int | None = None
+        # The highest version, and the number of saves after which that was so.
+        self._last_version, self._saves = 0, 0
 
     @classmethod
     def copy_of(cls, history: DataFrame, path: str, exist_ok: bool = False) -> Self:
@@ -83,23 +84,20 @@ class OffsetStore(ABC):
         """Write positions, all or none, so that they win over all earlier ones. Returns their version."""
 
     @abstractmethod
-    def last_saved(self) -> DataFrame:
-        """The positions of the last save, read back."""
+    def last_saved(self, group: str) -> DataFrame:
+        """The positions of the last save, read back. It must have been for this group alone."""
 
     @abstractmethod
     def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
         """The rows of one group."""
 
-    def _next_version(self) -> int:
-        if self._last_version is None:
-            self._last_version = self._highest_version(self.history())
-        return self._last_version + 1
-
-    def _append(self, rows: DataFrame) -> int:
-        """Add rows with versions from ``_next_version`` on, and return the highest."""
-        before, self._last_version = self._next_version() - 1, None
-        self._table.write(rows, self._table.next_batch_no())
+    def _append(self, rows_from: Callable[[int], DataFrame]) -> int:
+        """Add the rows that are built from the lowest unused version, and return the highest they use."""
+        saves = self._table.next_batch_no()
+        before = self._last_version if saves == self._saves else self._highest_version(self.history())
+        self._table.write(rows_from(before + 1), saves)
         self._last_version = max(before, self._highest_version(self._table.last_write()))
+        self._saves = saves + 1
         return self._last_version
 
     def _highest_version(self, rows: DataFrame) -> int:
@@ -114,11 +112,12 @@ class CellStore(OffsetStore):
 
     def positions(self, group: str, subscription: Subscription) -> DataFrame:
         """See ``OffsetStore.positions``. Raises ``MalformedOffsetsError`` for a malformed current cell."""
-        return subscription.select(checked_positions(parse_cells(self._history_of(group, subscription))))
+        parsed = as_group(parse_cells(self._history_of(group, subscription)), group)
+        return subscription.select(checked_positions(parsed))
 
     def put(self, cells: DataFrame) -> int:
         """Write new versions of exactly these cells, and return the version."""
-        return self._append(cells.withColumn("cell_version", F.lit(max(self._next_version(), now_ms()))))
+        return self._append(lambda unused: cells.withColumn("cell_version", F.lit(max(unused, now_ms()))))
 
     def save(self, positions: DataFrame) -> int:
         """See ``OffsetStore.save``.
@@ -130,10 +129,10 @@ class CellStore(OffsetStore):
         zeros = cells.where(F.col("qualifier") == "0").drop("qualifier")
         return self.put(cells.unionByName(zeros.join(self._padded_zeros, ["row_key", "cell_family"])))
 
-    def last_saved(self) -> DataFrame:
+    def last_saved(self, group: str) -> DataFrame:
         """See ``OffsetStore.last_saved``."""
-        written = from_cells(self._table.last_write())
-        return written.where(~F.col("qualifier").startswith("00")).select(*READER, "next_offset")
+        written = as_group(from_cells(self._table.last_write()), group)
+        return written.where(~F.col("qualifier").startswith("00")).select(*PARTITION, "next_offset")
 
     @cached_property
     def _padded_zeros(self) -> DataFrame:
@@ -156,13 +155,13 @@ class CommitStore(OffsetStore):
 
     def save(self, positions: DataFrame) -> int:
         """See ``OffsetStore.save``."""
+        stamped = positions.withColumn("commit_ms", F.lit(now_ms()))
         # A save has one row per reader, so its ids need only be distinct; their order has no bearing.
-        commit_id = self._next_version() + F.monotonically_increasing_id()
-        return self._append(positions.withColumns({"commit_id": commit_id, "commit_ms": F.lit(now_ms())}))
+        return self._append(lambda unused: stamped.withColumn("commit_id", unused + F.monotonically_increasing_id()))
 
-    def last_saved(self) -> DataFrame:
+    def last_saved(self, group: str) -> DataFrame:
         """See ``OffsetStore.last_saved``."""
-        return self._table.last_write().select(*READER, "next_offset")
+        return self._table.last_write().select(*PARTITION, "next_offset")
 
     def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
         return group_commits(self.history(), group, subscription)

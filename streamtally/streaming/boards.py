@@ -46,8 +46,8 @@ class SlidingBoard(StreamJob):
         changed = self._panes.last_write().select("topic", "batch_ms").distinct()
         windows = changed.select("topic", self._top.window_ends())
         panes = self._panes.read_near_last_write(margin=self._top.reach_ms)
-        with cached(self._top.entry_bars(panes)) as bars:
-            places = self._top.rank(panes, bars).join(windows, ["end_ms", "topic"], "left_semi")
+        with cached(self._top.entry_bars(panes)) as bars, cached(self._top.contenders(panes, bars)) as contenders:
+            places = self._top.rank(panes, contenders).join(windows, ["end_ms", "topic"], "left_semi")
             self._board.write(places.withColumn("revision", F.lit(batch_id)), batch_id)
 
 

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.clock import batch_time, now_ms
+from streamtally.functions.clock import SECOND_MS, batch_time, now_ms
 from streamtally.operators.counting import add_counts, batch_previews, count_words
 from streamtally.operators.ordered import last_rows
 from streamtally.operators.pacing import DEFAULT_RATE, PACE, Cadence
@@ -145,7 +145,10 @@ class ResumableCount(GroupReader):
         self._pace = no_rows(log.spark, PACE)
 
     def follow(self, saved: DataFrame) -> DataFrame:
-        self._cadence = replace(self._cadence, start_ms=now_ms() if self._start_ms is None else self._start_ms)
+        # Spark triggers at multiples of the interval. Starting at one keeps each batch in one micro-batch.
+        interval_ms = self.interval_s * SECOND_MS
+        start_ms = now_ms() // interval_ms * interval_ms if self._start_ms is None else self._start_ms
+        self._cadence = replace(self._cadence, start_ms=start_ms)
         if self._commits is not None:
             saved = fall_back(saved, committed_positions(group_commits(self._commits, self.group, self.subscription)))
         starts = self.log.reachable(self.subscription, saved)

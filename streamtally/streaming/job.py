@@ -116,7 +116,7 @@ class GroupReader(StreamJob):
         # A file that turns up late must not move a position back.
         passed = batch.select(*PARTITION, (F.col("log_offset") + 1).alias("next_offset"))
         self._save(furthest_positions(passed.unionByName(self._reached)))
-        self._reached = self.store.last_saved().select(*PARTITION, "next_offset")
+        self._reached = self.store.last_saved(self.group)
 
     def _save(self, positions: DataFrame) -> None:
         self._saved_version = self.store.save(positions.withColumn("group_id", F.lit(self.group)))

@@ -94,9 +94,17 @@ def test_a_writer_removes_only_superseded_parts_of_its_own(reopen, counts, folde
     monkeypatch.setattr(batches, "READER_GRACE_S", 0)
     earlier, later = reopen(), reopen()
     earlier.write(counts(a=1), 0)
+    foreign = earlier.folders()
     later.write(counts(a=2), 0)
     later.write(counts(a=3), 0)
-    assert sorted(map(str, Path(folder).iterdir())) == earlier.folders() + later.folders()
+    assert sorted(map(str, Path(folder).glob("*/*"))) == foreign + later.folders()
+
+
+def test_two_handles_can_take_turns(reopen, counts):
+    handles = [reopen(), reopen()]
+    for table in handles * 2:
+        table.write(counts(a=1), table.next_batch_no())
+    assert [rows_of(table.read()) for table in handles] == [[("a", 4)]] * 2
 
 
 def test_a_snapshot_is_its_last_batch_alone(spark, folder, counts):

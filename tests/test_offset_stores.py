@@ -21,9 +21,10 @@ def test_the_last_save_wins_and_leaves_other_positions_alone(spark, folder, stor
 
     reopened = store_type(spark, folder)
     assert rows_of(reopened.positions("g", TOPIC_T)) == [("t", 0, 40), ("t", 1, 20)]
-    assert rows_of(reopened.positions("g", Subscription(partitions=[0]))) == [("t", 0, 40), ("u", 0, 1)]
+    assert rows_of(reopened.positions("g", Subscription(["t", "u"], [0]))) == [("t", 0, 40), ("u", 0, 1)]
     assert reopened.group_version("x:g", TOPIC_T) < reopened.group_version("g", TOPIC_T) == version
     assert reopened.history().count() == 5
+    assert store.save(frame(spark, POSITIONS, [("t", "g", 1, 25)])) > version
 
 
 @pytest.mark.parametrize(
@@ -49,6 +50,13 @@ def test_a_save_wins_over_another_spelling_of_its_partition(spark, folder):
     assert rows_of(CellStore(spark, folder).positions("g", TOPIC_T)) == [("t", 0, 10), ("t", 7, 11)]
 
 
+@pytest.mark.parametrize("topics", [None, ["a:b"]])
+def test_separators_may_occur_in_both_topic_and_group(spark, folder, topics):
+    store = CellStore(spark, folder)
+    store.save(frame(spark, POSITIONS, [("a:b", "c:d", 0, 4)]))
+    assert rows_of(store.positions("c:d", Subscription(topics))) == rows_of(store.last_saved("c:d")) == [("a:b", 0, 4)]
+
+
 def test_a_null_commit_deletes_the_position(spark, folder):
     store = CommitStore(spark, folder)
     store.save(frame(spark, POSITIONS, [("t", "g", 0, 1), ("t", "g", 1, 1)]))

@@ -1,4 +1,7 @@
-"""Every query that has an SQL statement beside it gives the same result as that statement."""
+"""Every query that has an SQL statement beside it gives the same result as that statement.
+
+On the awkward tables, a query that writes is also run a second time in the same folder.
+"""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from streamtally.cli import find_queries
+from streamtally.workspace import new_folder
 from tests.support import assert_matches_sql
 
 STATED = {
@@ -14,10 +18,22 @@ STATED = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+# These return what they did rather than a state, so a second run has nothing to return.
+INCREMENTAL = {"offsets_migrate_to_cells", "publish_resume", "resume_scan"}
+
+# A second run of these is meant to give something else: the messages anew, and the rewound positions.
+UNREPEATED = {"publish_with_receipts", "offsets_rewind_to_time"}
+
 
-def compare(spark, name, data_dir):
+def compare(spark, name, data_dir, run_twice):
     query, statement = STATED[name]
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    if not run_twice or name in UNREPEATED or "folder" not in inspect.signature(query).parameters:
+        assert_matches_sql(query(spark, data_dir), statement, data_dir)
+        return
+    folder = new_folder(spark, name)
+    assert_matches_sql(query(spark, data_dir, folder=folder), statement, data_dir)
+    again = f"SELECT * FROM ({statement}) LIMIT 0" if name in INCREMENTAL else statement
+    assert_matches_sql(query(spark, data_dir, folder=folder), again, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +42,8 @@ def comparisons(spark, request):
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {
-            (case["name"], case["tables"]): pool.submit(
-                compare, spark, case["name"], request.getfixturevalue(case["tables"])
-            )
-            for case in selected
+            (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables), tables == "awkward_dir")
+            for name, tables in ((case["name"], case["tables"]) for case in selected)
         }
         pool.shutdown(cancel_futures=True)
 
