@@ -72,7 +72,11 @@ def spread(scanned: DataFrame) -> DataFrame:
     has more pieces than there are cores and is left as it is.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    pieces = scanned.rdd.getNumPartitions()
+    if cores / 2 < pieces <= cores and 0 < len(scanned.inputFiles()) < pieces:
+        # A file is split by its size, but a row group is read whole, so some of the pieces may be empty.
+        pieces = scanned.select(F.spark_partition_id()).distinct().count()
+    return scanned.repartition(cores) if pieces <= cores / 2 else scanned
 
 
 def decode_records(raw: DataFrame) -> DataFrame:

@@ -9,13 +9,12 @@ from streamtally.operators.pacing import DEFAULT_RATE
 from streamtally.operators.records import Subscription
 from streamtally.plans.defaults import COUNT_INTERVAL_S, DUMPED_PARTITIONS, GROUP, RESUMABLE_INTERVAL_S, START_MS, TOPIC
 from streamtally.plans.sql_terms import (
-    COMMITTED_POSITIONS,
     PARTITION_BOUNDS,
     RECORD_LINE,
-    STORED_POSITIONS,
     batch_of,
     over_log,
     read_as_group,
+    stored_starts,
     words_of,
 )
 from streamtally.schemas import RECORD
@@ -104,12 +103,8 @@ def stream_count_resumable(
 
 STREAM_COUNT_RESUMABLE_SQL = f"""
 WITH RECURSIVE starts AS (
-    SELECT topic, partition_no, end_offset,
-        greatest(coalesce(s.next_offset, c.next_offset), start_offset) AS next_offset
-    FROM {PARTITION_BOUNDS}
-    LEFT JOIN (SELECT * FROM {STORED_POSITIONS} WHERE group_id = '{GROUP}') s USING (topic, partition_no)
-    LEFT JOIN (SELECT * FROM {COMMITTED_POSITIONS} WHERE group_id = '{GROUP}') c USING (topic, partition_no)
-    WHERE topic = '{TOPIC}'),
+    SELECT topic, partition_no, end_offset, greatest(next_offset, start_offset) AS next_offset
+    FROM {stored_starts(GROUP)} WHERE topic = '{TOPIC}'),
 batches AS (
     SELECT topic, partition_no, end_offset, {START_MS} AS batch_ms,
         next_offset AS from_offset, next_offset AS until_offset

@@ -10,6 +10,8 @@ from streamtally.sources.tables import read_table
 
 STALL_MS = 5 * MINUTE_MS
 
+_OFFSET_LAG = "CASE WHEN end_offset < next_offset THEN 0 ELSE end_offset - next_offset END"
+
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's lag in every partition: in offsets, in records, and as its oldest unread arrival."""
@@ -19,7 +21,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONSUMER_LAG_SQL = f"""
 SELECT topic, group_id, partition_no, next_offset, end_offset,
-    greatest(end_offset - next_offset, 0) AS offset_lag,
+    {_OFFSET_LAG} AS offset_lag,
     {over_log("count(*)", "p", "l.log_offset >= next_offset")} AS unread_records,
     {over_log("min(l.ts_ms)", "p", "l.log_offset >= next_offset")} AS oldest_unread_ms
 FROM (
@@ -34,7 +36,7 @@ def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAG_HISTORY_SQL = f"""
 SELECT DISTINCT commit_id, topic, group_id, partition_no, commit_ms, end_offset,
-    CASE WHEN end_offset IS NOT NULL THEN greatest(end_offset - next_offset, 0) END AS offset_lag
+    {_OFFSET_LAG} AS offset_lag
 FROM (
     SELECT *, {over_log("max(l.log_offset) + 1", "c", "l.ts_ms <= c.commit_ms")} AS end_offset
     FROM group_commits c WHERE next_offset IS NOT NULL)

@@ -9,13 +9,7 @@ from streamtally.operators.offsets import tail_positions
 from streamtally.operators.positions import committed_positions, fall_back
 from streamtally.operators.records import Subscription, decode_records, encode_messages, records_from
 from streamtally.plans.defaults import DUMPED_PARTITIONS, GROUP, START_MS, TOPIC
-from streamtally.plans.sql_terms import (
-    COMMITTED_POSITIONS,
-    PAYLOAD_BYTES,
-    RECORD_LINE,
-    STORED_POSITIONS,
-    read_as_group,
-)
+from streamtally.plans.sql_terms import PAYLOAD_BYTES, RECORD_LINE, read_as_group, stored_starts
 from streamtally.schemas import POSITION, RECORD
 from streamtally.sources.batches import BatchTable
 from streamtally.sources.logs import FolderLog
@@ -94,10 +88,8 @@ def resume_scan(spark: SparkSession, data_dir: str, group: str = GROUP, folder:
 
 
 RESUME_SCAN_SQL = f"""
-SELECT {_CONTENT_SQL} FROM topic_log
-LEFT JOIN (SELECT * FROM {STORED_POSITIONS} WHERE group_id = '{GROUP}') s USING (topic, partition_no)
-LEFT JOIN (SELECT * FROM {COMMITTED_POSITIONS} WHERE group_id = '{GROUP}') c USING (topic, partition_no)
-WHERE log_offset >= coalesce(s.next_offset, c.next_offset, log_offset)
+SELECT {_CONTENT_SQL} FROM topic_log JOIN {stored_starts(GROUP)} USING (topic, partition_no)
+WHERE log_offset >= coalesce(next_offset, start_offset)
 """
 
 

@@ -83,6 +83,15 @@ JOURNAL = "(SELECT DISTINCT * FROM batch_journal)"
 COVERS = f"{same_partition('l', 'j')} AND l.log_offset >= j.from_offset AND l.log_offset < j.until_offset"
 
 
+def stored_starts(group: str) -> str:
+    """Per partition with records, a group's stored offset, else its commit, else null."""
+    return f"""(
+        SELECT b.*, coalesce(s.next_offset, c.next_offset) AS next_offset FROM {PARTITION_BOUNDS} b
+        LEFT JOIN {STORED_POSITIONS} s
+            ON s.topic || ':' || s.group_id = b.topic || ':{group}' AND s.partition_no = b.partition_no
+        LEFT JOIN {COMMITTED_POSITIONS} c ON c.group_id = '{group}' AND {same_partition("c", "b")})"""
+
+
 def read_as_group(topic: str, group: str | None, start_ms: int) -> str:
     """A topic's records from a group's commits, and from the tail where there is no commit or no group."""
     of_group = "false" if group is None else f"group_id = '{group}'"

@@ -63,6 +63,7 @@ def test_each_ill_formed_sequence_becomes_one_replacement(spark):
 
 
 def test_null_is_not_damaged_and_an_encoded_surrogate_is(spark):
+    # The ill-formed bytes are made up for the test.
     assert apply(spark, text.is_damaged, "BINARY", [None, b"\xed\xa0\x80"]) == [False, True]
 
 
