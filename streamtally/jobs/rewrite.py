@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import rewriting
 from streamtally.operators.records import records_from
-from streamtally.schemas import PARTITION, POSITION, READER
-from streamtally.sources.logs import FolderLog
+from streamtally.schemas import READER
+from streamtally.sources.logs import FolderLog, log_writer
 from streamtally.sources.offset_stores import OffsetStore
 from streamtally.workspace import materialize
 
@@ -36,7 +36,7 @@ def repartition_topic(records: DataFrame, topic: str, partition_count: int, path
             "new_offset": "log_offset",
         }
     )
-    moved.sortWithinPartitions(*POSITION).write.partitionBy(*PARTITION).parquet(path)
+    log_writer(moved).parquet(path)
     return records.sparkSession.read.schema(moved.schema).parquet(path)
 
 

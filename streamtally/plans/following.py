@@ -8,15 +8,7 @@ from streamtally.operators.cells import current_cells
 from streamtally.operators.pacing import DEFAULT_RATE
 from streamtally.operators.records import Subscription
 from streamtally.plans.defaults import COUNT_INTERVAL_S, DUMPED_PARTITIONS, GROUP, RESUMABLE_INTERVAL_S, START_MS, TOPIC
-from streamtally.plans.sql_terms import (
-    PARTITION_BOUNDS,
-    RECORD_LINE,
-    batch_of,
-    over_log,
-    read_as_group,
-    stored_starts,
-    words_of,
-)
+from streamtally.plans.sql_terms import PARTITION_BOUNDS, RECORD_LINE, batch_of, read_as_group, stored_starts, words_of
 from streamtally.schemas import RECORD
 from streamtally.sources.batches import BatchTable
 from streamtally.sources.logs import FolderLog
@@ -105,15 +97,18 @@ STREAM_COUNT_RESUMABLE_SQL = f"""
 WITH RECURSIVE starts AS (
     SELECT topic, partition_no, end_offset, greatest(next_offset, start_offset) AS next_offset
     FROM {stored_starts(GROUP)} WHERE topic = '{TOPIC}'),
+arrivals AS MATERIALIZED (
+    SELECT partition_no, {batch_of(f"greatest(ts_ms, {START_MS})", 5)} AS due_ms, max(log_offset) + 1 AS arrived
+    FROM topic_log WHERE topic = '{TOPIC}' GROUP BY ALL),
 batches AS (
-    SELECT topic, partition_no, end_offset, {START_MS} AS batch_ms,
+    SELECT topic, partition_no, end_offset, {START_MS} AS batch_ms, next_offset AS readable,
         next_offset AS from_offset, next_offset AS until_offset
     FROM starts
     UNION ALL
-    SELECT topic, partition_no, end_offset, batch_ms + 5000, until_offset, least(
-        until_offset + 50000,
-        greatest(until_offset, {over_log("max(l.log_offset) + 1", "b", "l.ts_ms < b.batch_ms + 5000")}))
-    FROM batches b WHERE until_offset < end_offset),
+    SELECT topic, b.partition_no, end_offset, batch_ms + 5000, greatest(readable, arrived),
+        until_offset, least(until_offset + 50000, greatest(readable, arrived))
+    FROM batches b LEFT JOIN arrivals a ON a.partition_no = b.partition_no AND due_ms = batch_ms + 5000
+    WHERE until_offset < end_offset),
 taken AS (
     SELECT batch_ms, msg_value FROM batches JOIN topic_log USING (topic, partition_no)
     WHERE log_offset >= from_offset AND log_offset < until_offset)

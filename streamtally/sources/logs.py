@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,18 @@ from streamtally.sources.tables import no_rows, stream_files
 # The folder in which Spark puts a topic with an empty name. It reads the name back as null.
 _UNNAMED_TOPIC = "topic=__HIVE_DEFAULT_PARTITION__"
 
+# A segment is a run of 2**19 offsets of one partition: some 50 MB of short messages.
+SEGMENT_BITS = 19
+
+
+def log_writer(records: DataFrame) -> DataFrameWriter:
+    """A writer that lays records out by topic and partition, in whole and sorted segments.
+
+    That takes a shuffle. Without it, every task would leave a sliver of a file in every partition.
+    """
+    segments = records.repartition(*PARTITION, F.shiftright("log_offset", SEGMENT_BITS))
+    return segments.sortWithinPartitions(*POSITION).write.partitionBy(*PARTITION)
+
 
 class Log(Protocol):
     """What a reading job needs of a log."""
@@ -92,8 +104,7 @@ class FolderLog:
 
     def append(self, records: DataFrame) -> None:
         """Add records at positions that are known to be free."""
-        ordered = records.to(self._schema).sortWithinPartitions(*POSITION)
-        ordered.write.mode("append").partitionBy(*PARTITION).parquet(self.path)
+        log_writer(records.to(self._schema)).mode("append").parquet(self.path)
 
     def append_missing(self, records: DataFrame) -> None:
         """Add the records whose positions are free. Repeating this, also after a crash, adds none twice."""

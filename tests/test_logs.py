@@ -24,6 +24,13 @@ def test_topic_names_and_values_survive_the_folders(spark, folder):
     assert Path(folder, "topic=t", "partition_no=0").is_dir()
 
 
+def test_records_from_many_tasks_make_one_file_per_partition(spark, folder):
+    scattered = records(spark, [record(offset, partition=offset % 2) for offset in range(80)]).repartition(8)
+    log = FolderLog(spark, folder)
+    log.append(scattered)
+    assert len(log.read().inputFiles()) == 2
+
+
 def test_a_missing_log_is_an_error_for_a_reader_and_empty_for_a_writer(spark, folder):
     log = FolderLog(spark, f"{folder}/absent")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
