@@ -12,7 +12,7 @@ from streamtally.operators.counting import count_words, explode_words
 from streamtally.operators.neighbours import find_runs
 from streamtally.operators.offsets import count_between_edges, range_edges, with_record_count
 from streamtally.operators.ordered import fold_preceding, highest, integer_levels, total
-from streamtally.operators.range_join import cut_ranges, join_pieces
+from streamtally.operators.range_join import cut_ranges, join_pieces, thin_ranges
 from streamtally.schemas import PARTITION, POSITION, READER
 from streamtally.workspace import materialize
 
@@ -157,12 +157,7 @@ def count_corrections(journal: DataFrame, records: DataFrame, group: str) -> Dat
 def record_latencies(journal: DataFrame, records: DataFrame, group: str) -> DataFrame:
     """Per processed record, ``latency_ms`` from its arrival until the group first finished with it."""
     ranges = journal.where((F.col("group_id") == group) & _finished()).select(*PARTITION, *_RANGE, "finished_ms")
-    # However many batches repeat a block, its records meet only the earliest of them.
-    pieces = (
-        cut_ranges(ranges.distinct(), records)
-        .groupBy(*PARTITION, *_RANGE)
-        .agg(F.min("finished_ms").alias("finished_ms"))
-    )
+    pieces = cut_ranges(thin_ranges(ranges, "finished_ms"), records)
     return (
         join_pieces(records.select(*POSITION, "ts_ms"), materialize(pieces))
         .groupBy(*POSITION, "ts_ms")

@@ -111,8 +111,8 @@ def fold_unread(positions: DataFrame, records: DataFrame, **folds: Fold) -> Data
     slot = [*PARTITION, "_slot"]
     offset = F.col("log_offset")
     positions = materialize(positions)
-    near = materialize(positions.groupBy(*PARTITION, bitmaps.slot_of(F.col("next_offset")).alias("_slot")).count())
-    slotted = records.withColumn("_slot", bitmaps.slot_of(offset)).join(near, slot, "left")
-    coarse = F.when(F.col("count").isNull(), bitmaps.slot_start(F.col("_slot"))).otherwise(offset)
+    near = positions.select(*PARTITION, bitmaps.slot_of(F.col("next_offset")).alias("_slot"), F.lit(True).alias("near"))
+    slotted = records.withColumn("_slot", bitmaps.slot_of(offset)).join(materialize(near.distinct()), slot, "left")
+    coarse = F.when(F.col("near"), offset).otherwise(bitmaps.slot_start(F.col("_slot")))
     # Flipping all bits reverses the order of integers and, unlike negation, cannot overflow.
     return fold_as_of(positions, slotted, PARTITION, F.bitwise_not("next_offset"), F.bitwise_not(coarse), **folds)

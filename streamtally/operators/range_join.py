@@ -8,7 +8,9 @@ pieces of their own block in an equi-join whose keys are all equally light.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.operators.ordered import fold_preceding, highest, integer_levels, lowest
 from streamtally.schemas import PARTITION
+from streamtally.workspace import materialize
 
 BLOCK_BITS = 10
 
@@ -72,3 +74,38 @@ def join_pieces(records: DataFrame, pieces: DataFrame) -> DataFrame:
         .where((offset >= F.col("from_offset")) & (offset < F.col("until_offset")))
         .drop("_block", "from_offset", "until_offset")
     )
+
+
+def thin_ranges(ranges: DataFrame, value: str) -> DataFrame:
+    """Ranges that give each offset the same lowest ``value`` as these do, but overlap at most 64 deep.
+
+    A reader in a crash loop claims the same offsets over and over, and its records must not meet every
+    one of those claims. Each range is split at its *pivot*, where it crosses a multiple of the
+    highest power of two. Halves with a common pivot are nested, so a running minimum from the outside
+    inwards makes them disjoint, and an offset lies beside at most one pivot per power of two.
+    """
+    first, last = F.col("from_offset"), F.col("until_offset") - 1
+    low_bits = F.length(F.bin(first.bitwiseXOR(last))) - 1
+    pivot, edge, upper = F.col("pivot"), F.col("edge"), F.col("upper")
+    edges = (
+        ranges.where(F.col("from_offset") < F.col("until_offset"))
+        .withColumn("pivot", F.call_function("shiftleft", F.call_function("shiftright", last, low_bits), low_bits))
+        .withColumn("upper", F.explode(F.lit([False, True])))
+        .withColumn("edge", F.explode(F.array(F.when(upper, F.col("until_offset")).otherwise(first), pivot)))
+        .groupBy(*PARTITION, pivot, upper, edge)
+        .agg(F.min(value).alias("own"))
+    )
+    inwards = fold_preceding(
+        materialize(edges),
+        [*PARTITION, "pivot", "upper"],
+        integer_levels(F.when(upper, F.bitwise_not(edge)).otherwise(edge)),
+        outer=lowest(F.col("own")),
+        edge_below=highest(edge),
+        edge_above=lowest(edge),
+    )
+    return inwards.where(F.col("outer").isNotNull()).select(
+        *PARTITION,
+        F.when(upper, edge).otherwise(F.col("edge_below")).alias("from_offset"),
+        F.when(upper, F.col("edge_above")).otherwise(edge).alias("until_offset"),
+        F.col("outer").alias(value),
+    )
