@@ -13,6 +13,8 @@ from streamtally import plans, schemas
 from streamtally.functions.partitions import constant_rule, key_rule, rotating_rule
 from streamtally.jobs.publish import Publisher, publish_to_kafka
 from streamtally.operators.pacing import DEFAULT_RATE
+from streamtally.operators.publishing import undelivered
+from streamtally.operators.records import Subscription
 from streamtally.plans.defaults import COUNT_INTERVAL_S, RESUMABLE_INTERVAL_S
 from streamtally.session import session_builder
 from streamtally.sources.batches import save_result
@@ -22,9 +24,19 @@ from streamtally.sources.offset_stores import CellStore, CommitStore
 from streamtally.streaming.counting import CountOutput, GroupCount, ResumableCount, TailCount
 from streamtally.streaming.job import StreamJob
 from streamtally.streaming.readers import PartitionDump
+from streamtally.workspace import materialize
 
 RULES = {"constant": constant_rule, "key": key_rule, "rotating": rotating_rule}
 
+_READERS = {
+    int: int,
+    int | None: int,
+    str: str,
+    str | None: str,
+    Sequence[str]: lambda text: text.split(","),
+    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
+}
+
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions in ``streamtally.plans`` that take a session and a data folder, by name."""
@@ -108,8 +120,11 @@ def _publish(args: argparse.Namespace) -> None:
     spark, log, rule = _session(), _log(args), RULES[args.rule]()
     messages = spark.read.schema(schemas.MESSAGE).parquet(args.messages)
     topics = spark.read.schema(schemas.TOPIC).parquet(args.topics)
+    if args.resume:
+        held = log.read(Subscription()) if isinstance(log, KafkaLog) else log.read_if_created()
+        messages = materialize(undelivered(messages, held))
     if isinstance(log, KafkaLog):
-        receipts = publish_to_kafka(messages, topics, log, rule)
+        receipts = publish_to_kafka(messages, topics, log, rule, args.in_order)
     else:
         receipts = Publisher(log, topics, f"{args.output}/failures", rule).publish(messages)
     saved = save_result(receipts, f"{args.output}/receipts")
@@ -117,13 +132,21 @@ def _publish(args: argparse.Namespace) -> None:
     print(f"{delivered} of {submitted} messages delivered")
 
 
+def _settings(query: Callable, pairs: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """A query's keyword arguments from their text, each read as the type that the query declares."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    readers = {each.name: _READERS[each.annotation] for each in parameters if each.annotation in _READERS}
+    unknown = sorted({name for name, _ in pairs} - readers.keys())
+    if unknown:
+        raise SystemExit(f"{query.__name__} has no setting {unknown[0]}; it has: {', '.join(readers) or 'none'}")
+    return {name: readers[name](text) for name, text in pairs}
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show its first rows."""
     query = find_queries()[args.name]
-    options = {} if args.folder is None else {"folder": args.folder}
-    if not options.keys() <= inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{args.name} writes nothing, so it takes no --folder")
-    result = query(_session(), args.data, **options)
+    settings = _settings(query, args.set)
+    result = query(_session(), args.data, **settings)
     (save_result(result, args.output) if args.output else result).show()
 
 
@@ -196,11 +219,15 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--messages", required=True, metavar="PATH", help="the messages, in Parquet")
     publish.add_argument("--topics", required=True, metavar="PATH", help="the topics and their limits, in Parquet")
     publish.add_argument("--rule", choices=RULES, default="constant", help="for messages that ask for no partition")
+    publish.add_argument("--resume", action="store_true", help="leave out the messages that the log holds already")
+    publish.add_argument("--in-order", action="store_true", help="with --kafka: one ordered sender per partition")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME")
     query.add_argument("--data", required=True, metavar="PATH", help="the folder of tables")
-    query.add_argument("--folder", metavar="PATH", help="where a query that writes works; a later run goes on there")
+    query.add_argument(
+        "--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="such as topic=notes or folder=out"
+    )
     query.add_argument("--output", metavar="PATH", help="where to save the whole result")
 
     command("list", _list)

@@ -100,37 +100,42 @@ def faulty_cells(cells: DataFrame, topics: DataFrame, records: DataFrame) -> Dat
     )
 
 
-def start_documents(cells: DataFrame, topics: DataFrame) -> DataFrame:
-    """Per known topic and group, the ``offsets_json`` that Spark's Kafka source takes as its start.
+def _stored_per_row(cells: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per row of a known topic, its number of ``problems`` and the offsets ``stored`` for real partitions.
 
-    It names every partition of the topic, with ``EARLIEST`` where nothing is stored, and is null for a
-    row with a malformed cell. A document has ``partition_count`` entries, however many cells there are.
+    The list has at most ``partition_count`` entries, however many cells the row has.
     """
-    parsed = parse_cells(cells)
+    key, partition = F.col("row_key"), F.col("partition_no")
     # A row counts even if it only has cells of other families.
-    rows = cells.select("row_key").distinct()
-    named = rows.select(row_topic(F.col("row_key")).alias("topic"), row_group(F.col("row_key")).alias("group_id"))
-    partition = F.col("partition_no")
-    in_range = (partition >= 0) & (partition < F.col("partition_count"))
-    gathered = (
-        parsed.unionByName(named, allowMissingColumns=True)
+    rows = cells.select(key).distinct().select(row_topic(key).alias("topic"), row_group(key).alias("group_id"))
+    exists = (partition >= 0) & (partition < F.col("partition_count"))
+    return (
+        parse_cells(cells)
+        .unionByName(rows, allowMissingColumns=True)
         .where(F.col("group_id").isNotNull())
         .groupBy(*READER)
         .agg(F.max_by("next_offset", "qualifier").alias("next_offset"), F.count("problem").alias("problems"))
         .join(topics, "topic")
         .groupBy("topic", "group_id", "partition_count")
         .agg(
-            F.collect_list(F.when(in_range, F.struct("partition_no", "next_offset"))).alias("stored"),
+            F.collect_list(F.when(exists, F.struct("partition_no", "next_offset"))).alias("stored"),
             F.sum("problems").alias("problems"),
         )
     )
-    unstored = F.transform(
-        F.array_except(partition_numbers(F.col("partition_count")), F.col("stored.partition_no")),
-        lambda number: F.struct(number.alias("partition_no"), F.lit(EARLIEST).cast("long").alias("next_offset")),
-    )
-    offsets = F.map_from_entries(F.sort_array(F.concat("stored", unstored)))
+
+
+def start_documents(cells: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per known topic and group, the ``offsets_json`` that Spark's Kafka source takes as its start.
+
+    It names every partition of the topic, with ``EARLIEST`` where nothing is stored, and is null for a
+    row with a malformed cell.
+    """
+    earliest = F.lit(EARLIEST).cast("long").alias("next_offset")
+    unstored = F.array_except(partition_numbers(F.col("partition_count")), F.col("stored.partition_no"))
+    defaults = F.transform(unstored, lambda number: F.struct(number.alias("partition_no"), earliest))
+    offsets = F.map_from_entries(F.sort_array(F.concat("stored", defaults)))
     document = F.when(F.col("problems") == 0, F.to_json(F.create_map("topic", offsets)))
-    return gathered.select("topic", "group_id", document.alias("offsets_json"))
+    return _stored_per_row(cells, topics).select("topic", "group_id", document.alias("offsets_json"))
 
 
 def find_rewinds(cells: DataFrame) -> DataFrame:

@@ -32,24 +32,31 @@ def _fill_idle_minutes(volumes: DataFrame, first_ms: int, last_ms: int) -> DataF
     return grid.join(volumes, ["topic", "minute_ms"], "left").fillna(0, ["record_count"])
 
 
-def _fit_cycles(series: DataFrame, observed_from_ms: int) -> DataFrame:
-    """Each minute once per cycle length, with that length's ``forecast`` and its ``recent_error``."""
-    in_time = Window.partitionBy("topic", "cycle").orderBy("minute_ms")
-    in_phase = Window.partitionBy("topic", "cycle", "phase").orderBy("minute_ms")
-    fitted = in_time.rowsBetween(-FITTED_MINUTES, -1)
-    cycle, seen, level, season = (F.col(name) for name in ("cycle", "seen", "level", "season"))
-    last_cycle = F.slice(F.reverse(F.col("recent")), 1, cycle)
-    gain = F.try_divide(F.sum(season * (seen - level)).over(fitted), F.sum(season * season).over(fitted))
-    forecast = F.greatest(level + F.coalesce(gain * season, F.lit(0.0)), F.lit(0.0))
+def _with_levels(series: DataFrame) -> DataFrame:
+    """Each minute once per ``cycle`` length, with the ``level``: the mean of what was seen in the last cycle."""
+    longest = Window.partitionBy("topic").orderBy("minute_ms").rowsBetween(-LONGEST_CYCLE_MINUTES, -1)
+    last_cycle = F.slice("newest_first", 1, F.col("cycle"))
+    level = F.try_divide(F.aggregate(last_cycle, F.lit(0.0), lambda total, seen: total + seen), F.size(last_cycle))
     return (
-        series.withColumn("seen", F.when(F.col("minute_ms") >= observed_from_ms, F.col("record_count")))
+        series.withColumn("newest_first", F.reverse(F.collect_list("seen").over(longest)))
         .withColumn("cycle", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_CYCLE_MINUTES))))
-        .withColumn("phase", F.pmod("minute_ms", cycle * MINUTE_MS))
-        .withColumn("recent", F.collect_list(seen).over(in_time.rowsBetween(-LONGEST_CYCLE_MINUTES, -1)))
-        .withColumn("level", F.try_divide(F.aggregate(last_cycle, F.lit(0.0), lambda a, b: a + b), F.size(last_cycle)))
-        .withColumn("season", F.avg(seen - level).over(in_phase.rowsBetween(-SEASON_CYCLES, -1)))
+        .select(*series.columns, "cycle", level.alias("level"))
+    )
+
+
+def _fit_cycles(levels: DataFrame) -> DataFrame:
+    """Add each cycle length's ``forecast``, and the ``recent_error`` of its forecasts before."""
+    same_phase = Window.partitionBy("topic", "cycle", F.pmod("minute_ms", F.col("cycle") * MINUTE_MS))
+    earlier_cycles = same_phase.orderBy("minute_ms").rowsBetween(-SEASON_CYCLES, -1)
+    fitted = Window.partitionBy("topic", "cycle").orderBy("minute_ms").rowsBetween(-FITTED_MINUTES, -1)
+
+    season, excess = F.col("season"), F.col("seen") - F.col("level")
+    gain = F.try_divide(F.sum(season * excess).over(fitted), F.sum(season * season).over(fitted))
+    forecast = F.greatest(F.col("level") + F.coalesce(gain * season, F.lit(0.0)), F.lit(0.0))
+    return (
+        levels.withColumn("season", F.avg(excess).over(earlier_cycles))
         .withColumn("forecast", forecast)
-        .withColumn("recent_error", F.sum(F.pow(seen - F.col("forecast"), 2)).over(fitted))
+        .withColumn("recent_error", F.sum(F.pow(F.col("seen") - F.col("forecast"), 2)).over(fitted))
     )
 
 
@@ -63,8 +70,10 @@ def forecast_volumes(records: DataFrame, tested_minutes: int = 30, ahead: bool =
     tested_from_ms = last_ms - (tested_minutes - 1) * MINUTE_MS
     series_from_ms = min(max(first_ms, tested_from_ms - _MEMORY_MINUTES * MINUTE_MS), tested_from_ms)
     series = _fill_idle_minutes(volumes, series_from_ms, last_ms + ahead * MINUTE_MS)
+    # Minutes before the log began were not idle but unobserved, and the model learns nothing from them.
+    seen = F.when(F.col("minute_ms") >= first_ms, F.col("record_count"))
     return (
-        _fit_cycles(series, first_ms)
+        _fit_cycles(_with_levels(series.withColumn("seen", seen)))
         .where(F.col("minute_ms") >= tested_from_ms)
         .groupBy("topic", "minute_ms", "record_count")
         .agg(F.min_by("forecast", F.struct("recent_error", "cycle")).alias("forecast"))

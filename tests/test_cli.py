@@ -4,7 +4,7 @@ import pytest
 
 from streamtally.cli import find_queries, main
 from streamtally.sources.batches import load_result
-from tests.support import message, rows_of, write_tables
+from tests.support import message, record, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +21,12 @@ def test_publish_writes_receipts(spark, published):
     assert rows_of(receipts, "seq", "receipt") == [(1, "0---0"), (2, "1---0"), (3, "send Fail")]
 
 
+def test_a_resumed_publish_sends_nothing_twice(published, folder, capsys):
+    inputs = f"--messages {published}/outbox.parquet --topics {published}/topics.parquet"
+    main(f"publish {inputs} --log {published}/log --output {folder} --resume".split())
+    assert capsys.readouterr().out == "0 of 1 messages delivered\n"
+
+
 @pytest.mark.parametrize("command", ["count-tail", "count-group", "count-resumable"])
 def test_counting_prints_what_was_published(published, folder, capsys, command):
     as_group = "" if command == "count-tail" else f"--group g --offsets {folder}/offsets"
@@ -41,6 +47,14 @@ def test_a_query_saves_its_whole_result(spark, published, folder):
     assert rows_of(load_result(spark, folder), "seq", "partition_no") == [(1, 0), (2, 1), (3, None)]
 
 
+def test_a_query_takes_settings_of_its_own_types(spark, tmp_path):
+    data = write_tables(tmp_path, {"topic_log": [record(0, topic="007", partition=number) for number in range(3)]})
+    main(f"query partition_scan --data {data} --set topic=007 --set partitions=0,2 --output {data}/result".split())
+    assert rows_of(load_result(spark, f"{data}/result"), "partition_no") == [(0,), (2,)]
+    with pytest.raises(SystemExit, match="no setting group; it has: topic, partitions"):
+        main(f"query partition_scan --data {data} --set group=g".split())
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
