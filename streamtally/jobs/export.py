@@ -46,7 +46,9 @@ def consume_new(records: DataFrame, group: str, store: CellStore, commits: DataF
     unread = records_from(records, starts)
     if unread.isEmpty():
         return unread.limit(0)
-    output.write(unread, store.group_version(group, everything) + 1)
+    batch_no = store.group_version(group) + 1
+    output.discard(batch_no)
+    output.write(unread, batch_no)
     consumed = output.last_write()
     store.save(end_positions(consumed).withColumn("group_id", F.lit(group)))
     return consumed

@@ -68,7 +68,7 @@ def publish_counts(counts: DataFrame, log: FolderLog, topic: str) -> DataFrame:
     placed = number_sorted(unsent.withColumns(address), PARTITION, ["created_ms", "msg_key"], "place").withColumns(
         {"msg_value": count_line(F.col("msg_key"), F.col("cnt")), "seq": F.lit(None).cast("long")}
     )
-    log.append(publishing.as_records(placed, materialize(log.ends()), now_ms()))
+    log.append(publishing.as_records(placed, materialize(log.ends()), now_ms()), contiguous=True)
     return log.read().where(in_topic)
 
 

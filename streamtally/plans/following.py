@@ -1,4 +1,8 @@
-"""Whole jobs that follow the log as a stream, each run until it has caught up."""
+"""Whole jobs that follow the log as a stream, each run until it has caught up.
+
+The counting jobs emit each batch's time and its ten most frequent words to the table ``previews`` in their
+folder, and to ``show``, such as ``print``, if that is given.
+"""
 
 from collections.abc import Sequence
 
@@ -14,7 +18,7 @@ from streamtally.sources.batches import BatchTable
 from streamtally.sources.logs import FolderLog
 from streamtally.sources.offset_stores import CellStore, CommitStore, group_cells, group_commits
 from streamtally.sources.tables import read_table, table_path
-from streamtally.streaming.counting import CountOutput, GroupCount, ResumableCount, TailCount
+from streamtally.streaming.counting import CountOutput, GroupCount, ResumableCount, Show, TailCount
 from streamtally.streaming.readers import PartitionDump, Relay
 from streamtally.workspace import new_folder
 
@@ -36,10 +40,11 @@ def stream_count_from_tail(
     interval_s: int = COUNT_INTERVAL_S,
     start_ms: int = START_MS,
     folder: str | None = None,
+    show: Show | None = None,
 ) -> DataFrame:
     """Count and preview the words of each batch that follows a start at the tail."""
     folder = folder or new_folder(spark, "tail-count")
-    output = CountOutput(spark, folder)
+    output = CountOutput(spark, folder, show)
     TailCount(_log(spark, data_dir), topics, output, interval_s, start_ms).drain()
     return output.counts.read()
 
@@ -58,10 +63,11 @@ def stream_count_as_group(
     interval_s: int = COUNT_INTERVAL_S,
     start_ms: int = START_MS,
     folder: str | None = None,
+    show: Show | None = None,
 ) -> DataFrame:
     """Count and preview the words of each batch from a group's committed positions on, and commit the new ones."""
     folder = folder or new_folder(spark, "group-count")
-    output = CountOutput(spark, folder)
+    output = CountOutput(spark, folder, show)
     store = _commit_store(spark, data_dir, topic, group, folder)
     GroupCount(_log(spark, data_dir), [topic], group, store, output, interval_s, start_ms).drain()
     return output.counts.read()
@@ -82,10 +88,11 @@ def stream_count_resumable(
     rate: int = DEFAULT_RATE,
     start_ms: int = START_MS,
     folder: str | None = None,
+    show: Show | None = None,
 ) -> DataFrame:
     """Count and preview the words of each rate-capped batch from a group's stored offsets on, and save the new ones."""
     folder = folder or new_folder(spark, "resumable-count")
-    output = CountOutput(spark, folder)
+    output = CountOutput(spark, folder, show)
     cells = group_cells(read_table(spark, data_dir, "offset_cells"), group, Subscription([topic]))
     store = CellStore.copy_of(cells, f"{folder}/offsets", exist_ok=True)
     commits = read_table(spark, data_dir, "group_commits")

@@ -66,8 +66,11 @@ class BatchFolder:
         return parts[-1].last_batch + 1 if parts else 0
 
     def discard(self, batch_no: int) -> None:
-        """Take a batch and all later ones out of the contents, by superseding them with nothing."""
-        if any(part.last_batch >= batch_no for part in self._parts()):
+        """Take an unfinished last batch, numbered ``batch_no`` or higher, out of the contents."""
+        unfinished = [part for part in self._parts() if part.last_batch >= batch_no]
+        if len(unfinished) > 1:
+            raise ValueError(f"{self.path} is several batches ahead of batch {batch_no}, which no crash explains")
+        if unfinished:
             with self._new_part(batch_no, batch_no) as folder:
                 filesystem.create_marker(self.spark, f"{folder}/{_COMPLETE}")
 

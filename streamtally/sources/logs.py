@@ -20,13 +20,15 @@ _UNNAMED_TOPIC = "topic=__HIVE_DEFAULT_PARTITION__"
 SEGMENT_BITS = 19
 
 
-def log_writer(records: DataFrame) -> DataFrameWriter:
-    """A writer that lays records out by topic and partition, in whole and sorted segments.
+def log_writer(records: DataFrame, contiguous: bool = False) -> DataFrameWriter:
+    """A writer that lays records out by topic and partition, in sorted files of neighbouring offsets.
 
-    That takes a shuffle. Without it, every task would leave a sliver of a file in every partition.
+    Unless each task's records are ``contiguous`` already, they are shuffled into whole segments. Without
+    that, every task would leave a sliver of a file in every partition.
     """
-    segments = records.repartition(*PARTITION, F.shiftright("log_offset", SEGMENT_BITS))
-    return segments.sortWithinPartitions(*POSITION).write.partitionBy(*PARTITION)
+    if not contiguous:
+        records = records.repartition(*PARTITION, F.shiftright("log_offset", SEGMENT_BITS))
+    return records.sortWithinPartitions(*POSITION).write.partitionBy(*PARTITION)
 
 
 class Log(Protocol):
@@ -102,9 +104,9 @@ class FolderLog:
         """Reserve all offsets below these, for records that have expired or that another log holds."""
         self._remembered_ends.write(ends, self._remembered_ends.next_batch_no())
 
-    def append(self, records: DataFrame) -> None:
-        """Add records at positions that are known to be free."""
-        log_writer(records.to(self._schema)).mode("append").parquet(self.path)
+    def append(self, records: DataFrame, contiguous: bool = False) -> None:
+        """Add records at positions that are known to be free. See ``log_writer`` for their layout."""
+        log_writer(records.to(self._schema), contiguous).mode("append").parquet(self.path)
 
     def append_missing(self, records: DataFrame) -> None:
         """Add the records whose positions are free. Repeating this, also after a crash, adds none twice."""

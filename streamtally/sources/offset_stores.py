@@ -71,9 +71,9 @@ class OffsetStore(ABC):
         """Everything written so far."""
         return self._table.read()
 
-    def group_version(self, group: str, subscription: Subscription) -> int:
-        """The version of a group's last save, or 0."""
-        return self._highest_version(self._history_of(group, subscription))
+    def group_version(self, group: str) -> int:
+        """The version of a group's last save in any topic, or 0."""
+        return self._highest_version(self._history_of(group, Subscription()))
 
     @abstractmethod
     def positions(self, group: str, subscription: Subscription) -> DataFrame:

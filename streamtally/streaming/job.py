@@ -103,7 +103,7 @@ class GroupReader(StreamJob):
         return self.log.follow(self.subscription, saved.unionByName(joined), at_tail=True)
 
     def source(self) -> DataFrame:
-        self._saved_version = self.store.group_version(self.group, self.subscription)
+        self._saved_version = self.store.group_version(self.group)
         self._reached = self._reached.limit(0)
         for output in self.outputs():
             output.discard(self._saved_version + 1)

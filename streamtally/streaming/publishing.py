@@ -5,12 +5,13 @@ from pyspark.sql import Column, DataFrame
 from streamtally.functions.clock import now_ms
 from streamtally.functions.partitions import rotating_rule
 from streamtally.operators import publishing
-from streamtally.schemas import NEXT_OFFSET
+from streamtally.operators.records import records_from
+from streamtally.schemas import NEXT_OFFSET, POSITION
 from streamtally.sources.batches import BatchTable, SnapshotTable
 from streamtally.sources.logs import FolderLog
 from streamtally.streaming.job import DEFAULT_INTERVAL_S, StreamJob
 from streamtally.streaming.seen import SeenIds
-from streamtally.workspace import cached
+from streamtally.workspace import cached, materialize
 
 
 class OutboxPublisher(StreamJob):
@@ -53,7 +54,17 @@ class OutboxPublisher(StreamJob):
             self.failures.write(publishing.failures(fresh), batch_id)
             messages = publishing.sendable(fresh)
             self._ends.write(publishing.ends_after(messages, ends), batch_id)
+            records = publishing.as_records(publishing.in_send_order(messages), ends, now_ms())
             # Only the first batch after a restart can be one that was written before.
-            append = self._log.append_missing if self._may_repeat else self._log.append
-            append(publishing.as_records(publishing.in_send_order(messages), ends, now_ms()))
+            if self._may_repeat:
+                self._complete(materialize(records), ends)
+            else:
+                self._log.append(records)
         self._may_repeat = False
+
+    def _complete(self, records: DataFrame, ends: DataFrame) -> None:
+        """Append what an earlier attempt at a batch left out. Nothing else may lie beyond the ``ends``."""
+        beyond = records_from(self._log.read_if_created(), ends)
+        if not beyond.join(records, [*POSITION, "send_seq"], "left_anti").isEmpty():
+            raise RuntimeError(f"{self._log.path} has another writer, or the routing changed after a crash")
+        self._log.append_missing(records)

@@ -96,6 +96,11 @@ class FirstSightings(UpsertJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         return first_rows(rows, ["word", "topic"], ARRIVAL_ORDER)
 
+    def newest(self) -> DataFrame:
+        """The words that the last batch introduced."""
+        known = self._table.read(before=self._table.next_batch_no() - 1)
+        return self._table.last_write().join(known, ["topic", "word"], "left_anti")
+
 
 class FirstDeliveries(UpsertJob):
     """The records without their resends: of those that share a topic and ``send_seq``, the first to arrive."""

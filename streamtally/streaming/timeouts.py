@@ -63,8 +63,10 @@ class DeliveryWatch(StreamJob):
 
     def close(self) -> None:
         """Declare that the input has ended, so that all deadlines have passed. A later batch undoes this."""
-        batch_no = self.undecided.next_batch_no()
         waiting = self.undecided.read()
+        if waiting.isEmpty():
+            return
+        batch_no = self.undecided.next_batch_no()
         self._alerts.write(waiting.withColumn("withdrawn", F.lit(False)), batch_no)
         self.undecided.write(waiting.limit(0), batch_no)
 

@@ -58,14 +58,16 @@ def test_files_without_the_mark_of_completion_are_ignored(reopen, counts):
     assert rows_of(reopen().read()) == [("a", 1)]
 
 
-def test_discarded_batches_are_gone_for_every_reader(reopen, counts):
+def test_only_the_last_batch_can_be_discarded_and_is_then_gone_for_every_reader(reopen, counts):
     table = reopen()
     for batch_no in (3, 7, 9):
         table.write(counts(a=batch_no), batch_no)
-    table.discard(5)
-    assert rows_of(reopen().read()) == [("a", 3)]
+    with pytest.raises(ValueError, match="several batches ahead"):
+        table.discard(5)
+    table.discard(8)
+    assert rows_of(reopen().read()) == [("a", 10)]
     parts = table.folders()
-    table.discard(6)
+    table.discard(9)
     assert table.folders() == parts
 
 

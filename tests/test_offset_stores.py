@@ -22,7 +22,7 @@ def test_the_last_save_wins_and_leaves_other_positions_alone(spark, folder, stor
     reopened = store_type(spark, folder)
     assert rows_of(reopened.positions("g", TOPIC_T)) == [("t", 0, 40), ("t", 1, 20)]
     assert rows_of(reopened.positions("g", Subscription(["t", "u"], [0]))) == [("t", 0, 40), ("u", 0, 1)]
-    assert reopened.group_version("x:g", TOPIC_T) < reopened.group_version("g", TOPIC_T) == version
+    assert reopened.group_version("x:g") < reopened.group_version("g") == version
     assert reopened.history().count() == 5
     assert store.save(frame(spark, POSITIONS, [("t", "g", 1, 25)])) > version
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamtally.operators.counting import add_counts
+from streamtally.operators.pacing import PACE, Cadence
 from streamtally.operators.records import Subscription
 from streamtally.schemas import CELL, COMMIT, RECORD
 from streamtally.sources.batches import BatchTable
@@ -147,6 +148,23 @@ def test_the_rate_cap_gives_the_same_batches_across_cuts_a_crash_and_a_restart(s
     assert rows_of(store.positions("g", Subscription())) == ends
 
 
+@pytest.mark.parametrize("rate", [1, 1_000])
+def test_the_rate_cap_holds_when_arrivals_dont_follow_offsets(spark, rate):
+    chance = random.Random(rate)
+    partitions = [
+        [
+            record(offset, f"{number}/{offset}", 400 * offset + chance.randint(-30_000, 30_000), number)
+            for offset in sorted(chance.sample(range(400), 50))
+        ]
+        for number in range(20)
+    ]
+    held = records(spark, itertools.chain(*partitions))
+    cadence = Cadence(start_ms=0, interval_s=5, rate=rate)
+    timed = cadence.assign(held, cadence.timetable(held, frame(spark, PACE, [])))
+    simulated = (simulate_batches(rows, rows[0]["log_offset"], cadence.cap) for rows in partitions)
+    assert rows_of(timed, "batch_ms", "msg_value") == sorted(itertools.chain(*simulated))
+
+
 def test_a_late_file_is_counted_and_moves_no_position_back(spark, feed, log, folder):
     feed.add([record(9, "high")])
     feed.add([record(3, "low")])
@@ -156,6 +174,16 @@ def test_a_late_file_is_counted_and_moves_no_position_back(spark, feed, log, fol
     assert rows_of(store.positions("g", Subscription())) == [("t", 0, 10)]
 
 
+def test_earlier_output_survives_a_change_of_topics_and_a_wrong_store(spark, feed, log, folder):
+    feed.add([record(0), record(0, topic="u")])
+    store, output = CellStore(spark, f"{folder}/cells"), BatchTable(spark, f"{folder}/output", RECORD)
+    for topic in ("t", "u"):
+        Relay(log, Subscription([topic]), "g", store, output).drain()
+    with pytest.raises(ValueError, match="several batches ahead"):
+        Relay(log, Subscription(), "g", CellStore(spark, f"{folder}/mistyped"), output).drain()
+    assert rows_of(output.read(), "topic") == [("t",), ("u",)]
+
+
 def test_a_malformed_offset_stops_the_job_before_it_reads(spark, feed, log, folder):
     feed.add([record(0)])
     store = CellStore.copy_of(frame(spark, CELL, [("t:g", "offset", "0", "", 1)]), f"{folder}/cells")

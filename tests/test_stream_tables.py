@@ -10,6 +10,7 @@ from streamtally.operators import sketches
 from streamtally.operators.sliding import SlidingTop
 from streamtally.plans import live_tables
 from streamtally.schemas import MESSAGE, POSITION, RAW_RECORD, TOPIC
+from streamtally.sources.batches import MERGE_PARTS
 from streamtally.sources.logs import FolderLog
 from streamtally.sources.tables import SCHEMAS
 from streamtally.streaming import tables
@@ -32,10 +33,10 @@ def in_thirds(spark, folder, data_dir, name):
     return feed_of(spark, f"{folder}/{name}", SCHEMAS[name], rows[0::3], rows[1::3], rows[2::3])
 
 
-def across_a_crash(new_job):
-    """Let a job fail when its second batch is written but not yet committed, and finish with a new one."""
+def across_a_crash(new_job, after=2):
+    """Let a job fail when a batch is written but not yet committed, and finish with a new one."""
     crashing = new_job()
-    crash_after(crashing, "process", calls=2)
+    crash_after(crashing, "process", calls=after)
     with pytest.raises(StreamingQueryException, match="planned crash"):
         crashing.drain()
     job = new_job()
@@ -61,6 +62,21 @@ def test_a_table_equals_one_undisturbed_pass(spark, folder, awkward_dir, job_typ
     assert_matches_sql(job.read(), statement, awkward_dir)
 
 
+def test_a_word_is_new_only_once(spark, folder):
+    feed = feed_of(spark, f"{folder}/log", SCHEMAS["topic_log"], [record(5, "a b", ts=9)], [record(1, "b c", ts=2)])
+    job = tables.FirstSightings(feed.stream(), f"{folder}/job")
+    job.drain()
+    assert rows_of(job.newest(), "word") == [("c",)]
+    assert rows_of(job.read(), "word", "log_offset") == [("a", 5), ("b", 1), ("c", 1)]
+
+
+def test_totals_survive_a_crash_just_after_earlier_batches_were_merged(spark, folder):
+    batches = MERGE_PARTS + 2
+    feed = feed_of(spark, f"{folder}/log", SCHEMAS["topic_log"], *([record(n, "a", ts=n)] for n in range(batches)))
+    job = across_a_crash(lambda: tables.RunningTotals(feed.stream(), f"{folder}/job"), after=MERGE_PARTS + 1)
+    assert rows_of(job.read()) == [("t", "a", batches, 0, batches - 1)]
+
+
 def test_resends_are_dropped_however_far_apart(spark, folder, awkward_dir):
     feed = in_thirds(spark, folder, awkward_dir, "topic_log")
     kept = across_a_crash(lambda: tables.FirstDeliveries(feed.stream(), f"{folder}/job")).read()
@@ -146,6 +162,17 @@ def test_an_outbox_is_published_once_with_unbroken_offsets(spark, folder, crash)
     assert rows_of(job.failures.read(), "seq", "reason") == [(9, "unknown_topic")]
 
 
+def test_a_publisher_stops_rather_than_lose_a_message_to_another_writer(spark, folder):
+    feed = feed_of(spark, f"{folder}/outbox", MESSAGE, [message(1)])
+    log = FolderLog(spark, f"{folder}/log")
+    job = OutboxPublisher(feed.stream(), frame(spark, TOPIC, [("t", 1, 9, None)]), log, f"{folder}/job")
+    job.drain()
+    log.append(records(spark, [record(1, "foreign")]))
+    feed.add([message(2)])
+    with pytest.raises(StreamingQueryException, match="another writer"):
+        job.drain()
+
+
 def test_alerts_dont_depend_on_how_the_streams_interleave(spark, folder, awkward_dir):
     outbox, log = (in_thirds(spark, folder, awkward_dir, name) for name in ("outbox", "topic_log"))
     watch = across_a_crash(lambda: DeliveryWatch(outbox.stream(), log.stream(), f"{folder}/job"))
@@ -168,6 +195,19 @@ def test_a_message_waits_for_its_deadline_and_a_timely_record_withdraws_the_aler
     assert after(record(0, ts=29_000, partition=1, send_seq=3)) == [[], [2]]
 
 
+def test_a_batch_after_closing_reopens_the_undecided_messages(spark, folder):
+    outbox = feed_of(spark, f"{folder}/outbox", MESSAGE, [message(1, created_ms=0), message(2, created_ms=0)])
+    log = Feed(spark, f"{folder}/log")
+    watch = DeliveryWatch(outbox.stream(), log.stream(), f"{folder}/job")
+    watch.drain()
+    for _ in range(MERGE_PARTS + 1):
+        watch.close()
+    assert rows_of(watch.alerts(), "seq") == [(1,), (2,)]
+    log.add([record(0, send_seq=1)])
+    watch.drain()
+    assert (rows_of(watch.alerts()), rows_of(watch.undecided.read(), "seq")) == ([], [(2,)])
+
+
 def test_the_wall_clock_raises_alerts_while_the_log_is_silent(spark, folder):
     outbox = feed_of(spark, f"{folder}/outbox", MESSAGE, [message(1, created_ms=0), message(2, created_ms=50_000)])
     watch = DeliveryWatch(outbox.stream(), Feed(spark, f"{folder}/log").stream(), f"{folder}/job", clock=lambda: 60_000)
