@@ -102,8 +102,8 @@ def top_words_per_key(records: DataFrame, size: int = TOP_WORDS) -> DataFrame:
     window would take a busy sender's whole vocabulary through one task.
     """
     counts = count_words(records, "topic", "msg_key")
-    totals = counts.groupBy(F.col("topic").alias("_topic"), F.col("msg_key").alias("_key")).agg(
-        F.sum("cnt").alias("key_words")
+    totals = records.groupBy(F.col("topic").alias("_topic"), F.col("msg_key").alias("_key")).agg(
+        F.sum(F.size(split_words(F.col("msg_value")))).alias("key_words")
     )
     same_sender = F.col("topic").eqNullSafe(F.col("_topic")) & F.col("msg_key").eqNullSafe(F.col("_key"))
     return (

@@ -39,51 +39,56 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(forward, backward)), "weight")
 
 
-def _number_words(pairs: DataFrame) -> DataFrame:
-    """Each word with its ``neighbours``, their total weight ``strength``, and a ``node`` that stands for it."""
-    words = _both_ways(pairs).groupBy(F.col("source").alias("word"))
-    return materialize(
-        words.agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
+def _shard_words(pairs: DataFrame, links_per_shard: int) -> DataFrame:
+    """One row per ``shard`` of each word. Only a *hub*, a word with too many links, has several ``shards``.
 
-def _shard_hubs(words: DataFrame, links_per_shard: int) -> DataFrame:
-    """One row per ``shard`` of each word with too many links, with a ``sender`` number that no node has."""
-    shards = F.ceil(F.col("neighbours") / links_per_shard)
-    return materialize(
-        words.where(shards > 1)
-        .select("node", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+    ``node`` stands for the word and ``sender`` for the shard; in shard 0 they are equal. ``strength`` is the
+    total weight of the links to the word's ``neighbours``.
+    """
+    words = materialize(
+        _both_ways(pairs)
+        .groupBy(F.col("source").alias("word"))
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumns({"node": F.monotonically_increasing_id(), "shards": F.ceil(F.col("neighbours") / links_per_shard)})
+    )
+    further_shards = materialize(
+        words.where(F.col("shards") > 1)
+        .withColumn("shard", F.explode(F.sequence(F.lit(1), F.col("shards") - 1)))
         .withColumn("sender", -1 - F.monotonically_increasing_id())
     )
+    return words.withColumns({"shard": F.lit(0), "sender": F.col("node")}).unionByName(further_shards)
 
 
-def _links(pairs: DataFrame, words: DataFrame, hubs: DataFrame, links_per_shard: int) -> DataFrame:
-    """The ``share`` of its word's score that each ``sender``, a node or a hub's shard, gives to a ``target``."""
-    targets = words.select(F.col("word").alias("target"), F.col("node").alias("target_node"))
-    shard = F.pmod(F.hash("target_node"), F.ceil(F.col("neighbours") / links_per_shard))
-    return (
-        _both_ways(pairs)
-        .join(targets, "target")
-        .join(words.withColumnRenamed("word", "source"), "source")
-        .withColumn("shard", shard)
-        .join(hubs, ["node", "shard"], "left")
-        .select(
-            F.coalesce("sender", "node").alias("sender"),
-            F.col("target_node").alias("target"),
-            (F.col("weight") / F.col("strength")).alias("share"),
-        )
-    )
+def _links(pairs: DataFrame, shards: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The ``share`` of its word's score that each ``sender`` gives to a ``target`` node."""
+    shard_counts = hubs.where(F.col("shard") == 0).select("word", "shards")
+
+    def look_up(edges: DataFrame, end: str, other_end: str) -> DataFrame:
+        """Join one end of each edge to its word, salted by the other end so that a hub's edges spread out."""
+        salt = F.pmod(F.hash(other_end), F.coalesce("shards", F.lit(1)))
+        salted = edges.withColumnRenamed(end, "word").join(shard_counts, "word", "left").withColumn("shard", salt)
+        return salted.drop("shards").join(shards, ["word", "shard"])
+
+    to_nodes = look_up(_both_ways(pairs), "target", "source").select("source", F.col("node").alias("target"), "weight")
+    share = F.col("weight") / F.col("strength")
+    return look_up(to_nodes, "source", "target").select("sender", "target", share.alias("share"))
+
+
+def _link_partitions(pairs: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a graph so small that most would be nearly empty."""
+    spark = pairs.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, 2 * pairs.count() // LINKS_PER_SHARD)
+    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _pass_scores(scores: DataFrame, links: DataFrame, hubs: DataFrame | None) -> DataFrame:
+def _pass_scores(scores: DataFrame, links: DataFrame, hubs: DataFrame | None, partitions: int) -> DataFrame:
     """One iteration: every word shares its score among its neighbours, in proportion to the weights."""
     if hubs is None:
         offers = scores.withColumnRenamed("node", "sender")
     else:
         offers = scores.join(hubs, "node", "left").select(F.coalesce("sender", "node").alias("sender"), "score")
     return (
-        links.join(offers.hint("shuffle_hash"), "sender")
+        links.join(offers.repartition(partitions, "sender").hint("shuffle_hash"), "sender")
         .groupBy(F.col("target").alias("node"))
         .agg((1 - DAMPING + DAMPING * F.sum(F.col("score") * F.col("share"))).alias("score"))
     )
@@ -98,17 +103,16 @@ def rank_keywords(
     afterwards, in one shuffle per iteration, or in two if there are hubs.
     """
     pairs = materialize(neighbour_pairs(records))
-    words = _number_words(pairs)
-    hubs = _shard_hubs(words, links_per_shard)
-    # With their number given, the links' partitions are not merged and go on matching those of the scores.
-    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = _links(pairs, words, hubs, links_per_shard).repartition(partitions, "sender")
+    shards = _shard_words(pairs, links_per_shard)
+    words = shards.where(F.col("shard") == 0)
+    hubs = materialize(shards.where(F.col("shards") > 1))
     relays = None if hubs.isEmpty() else hubs
+    partitions = _link_partitions(pairs)
 
     scores = words.select("node", F.lit(1.0).alias("score"))
-    with cached(links):
+    with cached(_links(pairs, shards, hubs).repartition(partitions, "sender")) as links:
         for done in range(1, iterations + 1):
-            scores = _pass_scores(scores, links, relays)
+            scores = _pass_scores(scores, links, relays, partitions)
             if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
                 scores = materialize(scores)
     return words.join(scores, "node").select("word", "neighbours", "score")
