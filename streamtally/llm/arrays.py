@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finalizer."""
@@ -84,6 +86,31 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    eights = octets(data)
+
+    def block(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eights[at] & _LOW_BYTES[np.minimum(left, 8)]
+
+    hashes = mix(block(starts, lengths)) + lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    counts = (lengths[longer] - 1) // 8
+    span, within = np.repeat(longer, counts), 8 * ranges(1, counts)
+    further = mix(block(starts[span] + within, lengths[span] - within) ^ mix(within.view(np.uint64)))
+    hashes[longer] += np.add.reduceat(further, offsets_of(counts)[:-1])
+    return mix(hashes)
+
+
+def gram_hashes(hashes: np.ndarray, count: int, step: int = 1) -> np.ndarray:
+    """For each position, a hash of ``count`` hashes that lie ``step`` apart from there on, as far as there are any."""
+    combined = np.zeros(len(hashes), np.uint64)
+    for number, factor in enumerate(odd_constants(count)):
+        later = hashes[number * step :]
+        combined[: len(later)] += later * factor
+    return combined
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries and their offsets. A null is empty."""
     values = pc.fill_null(values.cast(pa.large_binary()), b"")
@@ -105,6 +132,13 @@ def struct_lists(offsets: np.ndarray, **fields: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs)
 
 
+def flat_structs(lists: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """For the structs in lists, the number of the list that each is in, and their fields. A null list is empty."""
+    structs = lists.flatten()
+    fields = {field.name: structs.field(field.name).to_numpy(zero_copy_only=False) for field in structs.type}
+    return owners(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()), fields
+
+
 def bounded_cuts(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of sequences with at most ``limit`` elements; a longer sequence stands alone."""
     first = 0
@@ -122,18 +156,32 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
             yield batch.slice(first, end - first)
 
 
+def large_batches(batches: Batches, min_rows: int) -> Batches:
+    """The same rows in batches of at least ``min_rows``, but for the last."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= min_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Cut batches that are sorted by a long ``key`` anew, so that no key is divided between two."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch[key].to_numpy()
+        continued = int(np.searchsorted(keys, waiting[0][key][0].as_py(), "right")) if waiting else 0
         last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group:
-            yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
-            waiting = []
-        elif waiting and waiting[0][key][0].as_py() != keys[0]:
-            yield pa.concat_batches(waiting)
-            waiting = []
-        waiting.append(batch.slice(last_group))
+        if continued == len(keys):
+            waiting.append(batch)
+            continue
+        if waiting:
+            yield pa.concat_batches([*waiting, batch.slice(0, continued)])
+        if last_group > continued:
+            yield batch.slice(continued, last_group - continued)
+        waiting = [batch.slice(last_group)]
     if waiting:
         yield pa.concat_batches(waiting)

@@ -10,15 +10,20 @@ KEY = ["doc_no", "doc_version"]
 _LAST_ID = 2**63 - 1
 
 
+def _bytes_or_empty(text: Column) -> Column:
+    return F.coalesce(text.cast("binary"), F.lit(b""))
+
+
 def key_columns(doc_id: Column, text: Column) -> list[Column]:
     """The columns of ``KEY``. Documents without an id come last, and texts under one id in the order of a hash."""
-    version = F.shiftleft(F.xxhash64(text), 1).bitwiseOR(doc_id.isNull().cast("long"))
+    digest = F.shiftrightunsigned(F.xxhash64(_bytes_or_empty(text)), 1)
+    version = F.when(doc_id.isNull(), digest).otherwise(-1 - digest)
     return [F.coalesce(doc_id.cast("long"), F.lit(_LAST_ID)).alias("doc_no"), version.alias("doc_version")]
 
 
-def doc_id_of_key() -> Column:
-    """The ``doc_id`` from which the columns of ``KEY`` were made."""
-    return F.when(F.col("doc_version").bitwiseAND(1) == 0, F.col("doc_no")).alias("doc_id")
+def doc_id_of(key: Column) -> Column:
+    """The ``doc_id`` from which a struct with the fields of ``KEY`` was made."""
+    return F.when(key["doc_version"] < 0, key["doc_no"])
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -33,8 +38,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only the ``KEY`` and the ``text`` as bytes, which are empty for null."""
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return docs.select(*key_columns(F.col("doc_id"), text), text.alias("text"))
+    text = F.col("text")
+    return docs.select(*key_columns(F.col("doc_id"), text), _bytes_or_empty(text).alias("text"))
+
+
+def with_lists(texts: DataFrame, rows: DataFrame, name: str, how: str) -> DataFrame:
+    """Join to each text, as the list ``name``, the rows that share its ``KEY``."""
+    fields = F.struct(*(column for column in rows.columns if column not in KEY))
+    return texts.join(rows.groupBy(*KEY).agg(F.collect_list(fields).alias(name)), KEY, how)
 
 
 def corpus_bytes(docs: DataFrame) -> int:
