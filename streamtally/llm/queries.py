@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import bpe, line_dedup, packing, quality, secret_scan
+from streamtally.llm import (
+    bpe,
+    embedding_dedup,
+    jaccard_join,
+    line_dedup,
+    packing,
+    paragraph_dedup,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    toxicity,
+)
 from streamtally.sources.tables import table_path
 from streamtally.workspace import new_folder
 
@@ -88,3 +99,46 @@ def cross_site_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that ten or more sources share."""
     cleaned = line_dedup.remove_boilerplate(read_corpus_table(spark, sf_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how much goes with the 100-byte strings that occurred before, and a digest of the rest."""
+    return suffix_dedup.remove_repeated_bytes(read_corpus_table(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def paragraph_minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages of 50 words or more that it repeats."""
+    return paragraph_dedup.remove_repeated_passages(read_corpus_table(spark, sf_dir))
+
+
+def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.8 on five-word shingles."""
+    return jaccard_join.similar_groups(read_corpus_table(spark, sf_dir))
+
+
+def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of them are ``held_out``, to measure the model by.
+
+    The other labels name the confirmed toxic documents and give the prior. None is used as a negative.
+    """
+    docs, held_out = read_corpus_table(spark, sf_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out)
+    toxic = docs.join(labels.where(F.col("toxic") == 1), "doc_id", "left_semi")
+    model = toxicity.train_classifier(toxic, docs, prior=labels.agg(F.avg("toxic")).first()[0] or 0)
+    return model.score(docs).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
