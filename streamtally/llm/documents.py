@@ -43,9 +43,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_lists(texts: DataFrame, rows: DataFrame, name: str, how: str) -> DataFrame:
-    """Join to each text, as the list ``name``, the rows that share its ``KEY``."""
+    """Join to each text, as the list ``name``, the rows that share its ``KEY``.
+
+    The lists grow with the corpus, so they are never broadcast; hashing them spares a sort of the texts.
+    """
     fields = F.struct(*(column for column in rows.columns if column not in KEY))
-    return texts.join(rows.groupBy(*KEY).agg(F.collect_list(fields).alias(name)), KEY, how)
+    return texts.join(rows.groupBy(*KEY).agg(F.collect_list(fields).alias(name)).hint("shuffle_hash"), KEY, how)
 
 
 def corpus_bytes(docs: DataFrame) -> int:

@@ -144,7 +144,7 @@ class BlobLedger:
         typed = F.transform("hits", ranked).cast("array<struct<start: long, rank: int, end: long>>")
         current = F.transform(F.sort_array(F.filter(typed, lambda hit: hit.rank > 0)), finding)
         found = stage(self._table.read().where(F.size("hits") > 0).select("blob", current.alias("findings")))
-        joined = boxed(versions).select("row", _address("row.text")).join(found, "blob", "left")
+        joined = boxed(versions).select("row", _address("row.text")).join(found.hint("shuffle_hash"), "blob", "left")
         return unboxed(joined.withColumn("findings", F.coalesce("findings", F.array())), "blob", "findings")
 
 
