@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +114,7 @@ def _index_slice(
         "size": np.diff(offsets),
         # Sets that leave room for the largest partners have the fewest tokens of their own.
         "rank": -1000 * np.array([sizes.max(initial=0) for sizes in limits]) // np.maximum(np.diff(offsets), 1),
-        "text": pc.if_else(counts > 0, docs["text"], None),
+        "text": docs["text"].take(pa.array(np.arange(len(docs)), mask=counts == 0)),
         "buckets": pa.ListArray.from_arrays(bounds, np.concatenate(buckets).view(np.int64)),
         "limits": pa.ListArray.from_arrays(bounds, np.concatenate(limits)),
     }
