@@ -101,6 +101,22 @@ def cross_site_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+CROSS_SITE_LINE_DEDUP_SQL = f"""
+WITH docs AS (SELECT *, row_number() OVER () AS doc, string_split(text, chr(10)) AS parts FROM documents),
+numbered AS (SELECT doc, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM docs),
+lines AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM numbered),
+spread AS (
+    SELECT content, content <> '' AND count(DISTINCT source) >= {line_dedup.MIN_SITES} AS shared
+    FROM lines GROUP BY content),
+cleaned AS (
+    SELECT doc, count(*) AS n_lines, count(*) FILTER (shared) AS n_removed_lines,
+        coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT shared), '') AS text
+    FROM lines JOIN spread USING (content) GROUP BY doc)
+SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed_lines, 0) AS n_removed_lines, cleaned.text
+FROM docs LEFT JOIN cleaned USING (doc)
+"""
+
+
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how much goes with the 100-byte strings that occurred before, and a digest of the rest."""
     return suffix_dedup.remove_repeated_bytes(read_corpus_table(spark, sf_dir)).select(
