@@ -98,12 +98,12 @@ def roll_up(minute_counts: DataFrame) -> DataFrame:
 def top_words_per_key(records: DataFrame, size: int = TOP_WORDS) -> DataFrame:
     """Each sender's most frequent words, with ``key_words``, the number of all its words.
 
-    A topic's keyless records count as one sender. The totals are an aggregate of their own, because a
+    A topic's keyless records count as one sender. The totals are a second aggregate over the same shuffle; a
     window would take a busy sender's whole vocabulary through one task.
     """
     counts = count_words(records, "topic", "msg_key")
-    totals = records.groupBy(F.col("topic").alias("_topic"), F.col("msg_key").alias("_key")).agg(
-        F.sum(F.size(split_words(F.col("msg_value")))).alias("key_words")
+    totals = counts.groupBy(F.col("topic").alias("_topic"), F.col("msg_key").alias("_key")).agg(
+        F.sum("cnt").alias("key_words")
     )
     same_sender = F.col("topic").eqNullSafe(F.col("_topic")) & F.col("msg_key").eqNullSafe(F.col("_key"))
     return (

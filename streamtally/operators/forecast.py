@@ -6,18 +6,27 @@ fitted for every cycle length, and the one with the least recent error makes the
 ends at the minute before, so each forecast is one that could have been made at the time.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.clock import MINUTE_MS, period_start
 from streamtally.workspace import materialize
 
-LONGEST_CYCLE_MINUTES = 30
-SEASON_CYCLES = 4
-FITTED_MINUTES = 60
 
-# No forecast looks further back than this: the choice of cycle rests on gains, and those on seasons.
-_MEMORY_MINUTES = 2 * FITTED_MINUTES + (SEASON_CYCLES + 1) * LONGEST_CYCLE_MINUTES
+@dataclass(frozen=True)
+class Horizons:
+    """The model's windows: the longest cycle that it tries, the cycles in a season, and the minutes that it fits."""
+
+    longest_cycle_minutes: int = 30
+    season_cycles: int = 4
+    fitted_minutes: int = 60
+
+    @property
+    def memory_minutes(self) -> int:
+        """No forecast looks further back: the choice of cycle rests on gains, and those on seasons."""
+        return 2 * self.fitted_minutes + (self.season_cycles + 1) * self.longest_cycle_minutes
 
 
 def minute_volumes(records: DataFrame) -> DataFrame:
@@ -32,23 +41,23 @@ def _fill_idle_minutes(volumes: DataFrame, first_ms: int, last_ms: int) -> DataF
     return grid.join(volumes, ["topic", "minute_ms"], "left").fillna(0, ["record_count"])
 
 
-def _with_levels(series: DataFrame) -> DataFrame:
+def _with_levels(series: DataFrame, horizons: Horizons) -> DataFrame:
     """Each minute once per ``cycle`` length, with the ``level``: the mean of what was seen in the last cycle."""
-    longest = Window.partitionBy("topic").orderBy("minute_ms").rowsBetween(-LONGEST_CYCLE_MINUTES, -1)
+    longest = Window.partitionBy("topic").orderBy("minute_ms").rowsBetween(-horizons.longest_cycle_minutes, -1)
     last_cycle = F.slice("newest_first", 1, F.col("cycle"))
     level = F.try_divide(F.aggregate(last_cycle, F.lit(0.0), lambda total, seen: total + seen), F.size(last_cycle))
     return (
         series.withColumn("newest_first", F.reverse(F.collect_list("seen").over(longest)))
-        .withColumn("cycle", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_CYCLE_MINUTES))))
+        .withColumn("cycle", F.explode(F.sequence(F.lit(1), F.lit(horizons.longest_cycle_minutes))))
         .select(*series.columns, "cycle", level.alias("level"))
     )
 
 
-def _fit_cycles(levels: DataFrame) -> DataFrame:
+def _fit_cycles(levels: DataFrame, horizons: Horizons) -> DataFrame:
     """Add each cycle length's ``forecast``, and the ``recent_error`` of its forecasts before."""
     same_phase = Window.partitionBy("topic", "cycle", F.pmod("minute_ms", F.col("cycle") * MINUTE_MS))
-    earlier_cycles = same_phase.orderBy("minute_ms").rowsBetween(-SEASON_CYCLES, -1)
-    fitted = Window.partitionBy("topic", "cycle").orderBy("minute_ms").rowsBetween(-FITTED_MINUTES, -1)
+    earlier_cycles = same_phase.orderBy("minute_ms").rowsBetween(-horizons.season_cycles, -1)
+    fitted = Window.partitionBy("topic", "cycle").orderBy("minute_ms").rowsBetween(-horizons.fitted_minutes, -1)
 
     season, excess = F.col("season"), F.col("seen") - F.col("level")
     gain = F.try_divide(F.sum(season * excess).over(fitted), F.sum(season * season).over(fitted))
@@ -60,7 +69,9 @@ def _fit_cycles(levels: DataFrame) -> DataFrame:
     )
 
 
-def forecast_volumes(records: DataFrame, tested_minutes: int = 30, ahead: bool = False) -> DataFrame:
+def forecast_volumes(
+    records: DataFrame, tested_minutes: int = 30, ahead: bool = False, horizons: Horizons = Horizons()
+) -> DataFrame:
     """Each topic's ``record_count`` and ``forecast`` for the log's last ``tested_minutes``.
 
     With ``ahead``, the minute after the log's last is included too: the forecast that is yet to come true.
@@ -68,12 +79,12 @@ def forecast_volumes(records: DataFrame, tested_minutes: int = 30, ahead: bool =
     volumes = materialize(minute_volumes(records))
     first_ms, last_ms = volumes.agg(F.min("minute_ms"), F.max("minute_ms")).fillna(0).first()
     tested_from_ms = last_ms - (tested_minutes - 1) * MINUTE_MS
-    series_from_ms = min(max(first_ms, tested_from_ms - _MEMORY_MINUTES * MINUTE_MS), tested_from_ms)
+    series_from_ms = min(max(first_ms, tested_from_ms - horizons.memory_minutes * MINUTE_MS), tested_from_ms)
     series = _fill_idle_minutes(volumes, series_from_ms, last_ms + ahead * MINUTE_MS)
     # Minutes before the log began were not idle but unobserved, and the model learns nothing from them.
     seen = F.when(F.col("minute_ms") >= first_ms, F.col("record_count"))
     return (
-        _fit_cycles(_with_levels(series.withColumn("seen", seen)))
+        _fit_cycles(_with_levels(series.withColumn("seen", seen), horizons), horizons)
         .where(F.col("minute_ms") >= tested_from_ms)
         .groupBy("topic", "minute_ms", "record_count")
         .agg(F.min_by("forecast", F.struct("recent_error", "cycle")).alias("forecast"))

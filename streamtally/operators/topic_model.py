@@ -19,6 +19,11 @@ SMOOTHING = 5.0
 # A model of up to this many rows, some 100 MB in memory, is broadcast. A larger one is shuffled.
 MAX_BROADCAST_WEIGHTS = 2_000_000
 
+# When the model is shuffled, each of the most common features is spread over many join keys. No other
+# feature can then have more than one in _COMMON_FEATURES of all rows.
+_COMMON_FEATURES = 1024
+_SALTS = 64
+
 # Every text has this feature, whose weights are the topics' priors.
 _PRIOR = -1
 
@@ -26,13 +31,13 @@ _PRIOR = -1
 _WEIGHT_SCALE = 1_000_000
 
 
-def _features(rows: DataFrame, *keep: str) -> DataFrame:
+def _features(rows: DataFrame, word_features: int, *keep: str) -> DataFrame:
     """One row per ``feature`` of each ``msg_value``: the prior, its length class and its distinct words."""
     words, term = F.col("words"), F.col("term")
     # No word holds a space, so these two terms are never taken for one.
     prior = F.lit(" prior")
     length_class = F.concat(F.lit(" length "), F.floor(2 * F.log2(F.size(words) + 1)).cast("string"))
-    feature = F.when(term == prior, _PRIOR).otherwise(F.pmod(F.hash(term), F.lit(WORD_FEATURES)))
+    feature = F.when(term == prior, _PRIOR).otherwise(F.pmod(F.hash(term), F.lit(word_features)))
     return (
         rows.select(*keep, split_words(F.col("msg_value")).alias("words"))
         .select(*keep, F.explode(F.array_union(F.array(prior, length_class), words)).alias("term"))
@@ -40,10 +45,11 @@ def _features(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def fit_topic_model(records: DataFrame) -> DataFrame:
-    """The model for the records' values, with their topics as labels."""
+def fit_topic_model(records: DataFrame, word_features: int = WORD_FEATURES) -> DataFrame:
+    """The model for the records' values, with their topics as labels and words hashed to ``word_features``."""
     is_prior = F.col("feature") == _PRIOR
-    counts = materialize(_features(records, "topic").groupBy("feature", "topic").agg(F.count("*").alias("cnt")))
+    features = _features(records, word_features, "topic")
+    counts = materialize(features.groupBy("feature", "topic").agg(F.count("*").alias("cnt")))
     sizes = materialize(counts.where(~is_prior).groupBy("topic").agg(F.sum("cnt").alias("size")))
     whole = sizes.agg(F.sum("size")).first()[0]
     evidence = F.log1p(F.col("cnt") / (SMOOTHING * F.col("size") / F.lit(whole)))
@@ -57,14 +63,21 @@ def _best_candidate() -> Column:
     return F.min(F.struct(-F.col("score"), "candidate"))["candidate"]
 
 
-def propose_topics(messages: DataFrame, model: DataFrame) -> DataFrame:
-    """Each message's ``proposed_topic``, from its value alone. Ties go to the first topic by name."""
+def with_weights(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Each row of a ``seq`` and a ``feature`` with every ``candidate`` topic that has a ``weight`` for it."""
     weights = model.select("feature", F.col("topic").alias("candidate"), "weight")
     if weights.count() <= MAX_BROADCAST_WEIGHTS:
-        weights = F.broadcast(weights)
+        return features.join(F.broadcast(weights), "feature")
+    ranked = features.groupBy("feature").count().orderBy(F.desc("count"))
+    salts = F.when(F.col("feature").isin([row.feature for row in ranked.take(_COMMON_FEATURES)]), _SALTS).otherwise(1)
+    spread = weights.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return features.withColumn("salt", F.pmod(F.hash("seq"), salts)).join(spread, ["feature", "salt"]).drop("salt")
+
+
+def propose_topics(messages: DataFrame, model: DataFrame, word_features: int = WORD_FEATURES) -> DataFrame:
+    """Each message's ``proposed_topic``, from its value alone. Ties go to the first topic by name."""
     return (
-        _features(messages, "seq", "topic")
-        .join(weights, "feature")
+        with_weights(_features(messages, word_features, "seq", "topic"), model)
         .groupBy("seq", "topic", "candidate")
         .agg(F.sum("weight").alias("score"))
         .groupBy("seq", "topic")
