@@ -74,7 +74,12 @@ class DeliveryWatch(StreamJob):
         deadline = (F.col("created_ms") + self._timeout_ms).alias("deadline_ms")
         submissions = self._messages.where(F.col("created_ms").isNotNull()).select("seq", "topic", deadline)
         arrivals = self._records.select(F.col("send_seq").alias("seq"), "topic", "ts_ms")
-        return submissions.unionByName(arrivals, allowMissingColumns=True)
+        facts = submissions.unionByName(arrivals, allowMissingColumns=True)
+        if self._clock is None:
+            return facts
+        # A micro-batch runs only when some source has a new row. This one has an empty row every second.
+        ticks = facts.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+        return facts.unionByName(ticks.select(F.lit(None).cast("long").alias("seq")), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_merge_facts(batch, F.max("ts_ms").alias("last_ms"))) as facts:

@@ -213,3 +213,17 @@ def test_the_wall_clock_raises_alerts_while_the_log_is_silent(spark, folder):
     watch = DeliveryWatch(outbox.stream(), Feed(spark, f"{folder}/log").stream(), f"{folder}/job", clock=lambda: 60_000)
     watch.drain()
     assert rows_of(watch.alerts()) == [(1, "t", 30_000)]
+
+
+def test_a_deadline_passes_while_both_streams_are_idle(spark, folder):
+    outbox, clock_ms = feed_of(spark, f"{folder}/outbox", MESSAGE, [message(1, created_ms=0)]), iter([0])
+    silent = Feed(spark, f"{folder}/log").stream()
+    watch = DeliveryWatch(outbox.stream(), silent, f"{folder}/job", interval_s=1, clock=lambda: next(clock_ms, 60_000))
+    query = watch.start()
+    try:
+        for _ in range(600):
+            if len(query.recentProgress) > 1 or query.awaitTermination(0.1):
+                break
+        assert rows_of(watch.alerts()) == [(1, "t", 30_000)]
+    finally:
+        query.stop()
