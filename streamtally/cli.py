@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally import plans, schemas
+from streamtally import filesystem, plans, schemas
 from streamtally.functions.partitions import constant_rule, key_rule, rotating_rule
 from streamtally.jobs.publish import Publisher, publish_to_kafka
 from streamtally.operators.pacing import DEFAULT_RATE
@@ -17,14 +17,13 @@ from streamtally.operators.publishing import undelivered
 from streamtally.operators.records import Subscription
 from streamtally.plans.defaults import COUNT_INTERVAL_S, RESUMABLE_INTERVAL_S
 from streamtally.session import session_builder
-from streamtally.sources.batches import save_result
 from streamtally.sources.kafka import KafkaLog
 from streamtally.sources.logs import FolderLog, Log
 from streamtally.sources.offset_stores import CellStore, CommitStore
 from streamtally.streaming.counting import CountOutput, GroupCount, ResumableCount, TailCount
 from streamtally.streaming.job import StreamJob
 from streamtally.streaming.readers import PartitionDump
-from streamtally.workspace import materialize
+from streamtally.workspace import materialize, persisted
 
 RULES = {"constant": constant_rule, "key": key_rule, "rotating": rotating_rule}
 
@@ -58,8 +57,7 @@ def _session() -> SparkSession:
 
 def _log(args: argparse.Namespace) -> Log:
     if args.kafka:
-        counts = {topic: int(count) for topic, count in args.partition_count}
-        return KafkaLog(_session(), args.kafka, counts, dict(args.kafka_option))
+        return KafkaLog(_session(), args.kafka, dict(args.kafka_option))
     return FolderLog(_session(), args.log)
 
 
@@ -116,7 +114,7 @@ def _dump(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Publish a table of messages and write a receipt for each."""
+    """Publish a table of messages and add a receipt for each to the output folder."""
     spark, log, rule = _session(), _log(args), RULES[args.rule]()
     messages = spark.read.schema(schemas.MESSAGE).parquet(args.messages)
     topics = spark.read.schema(schemas.TOPIC).parquet(args.topics)
@@ -127,8 +125,9 @@ def _publish(args: argparse.Namespace) -> None:
         receipts = publish_to_kafka(messages, topics, log, rule, args.in_order)
     else:
         receipts = Publisher(log, topics, f"{args.output}/failures", rule).publish(messages)
-    saved = save_result(receipts, f"{args.output}/receipts")
-    submitted, delivered = saved.agg(F.count("*"), F.count("log_offset")).first()
+    with persisted(receipts):
+        receipts.write.mode("append").parquet(f"{args.output}/receipts")
+        submitted, delivered = receipts.agg(F.count("*"), F.count("log_offset")).first()
     print(f"{delivered} of {submitted} messages delivered")
 
 
@@ -146,8 +145,14 @@ def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show its first rows."""
     query = find_queries()[args.name]
     settings = _settings(query, args.set)
-    result = query(_session(), args.data, **settings)
-    (save_result(result, args.output) if args.output else result).show()
+    spark = _session()
+    if args.output and filesystem.exists(spark, args.output):
+        raise SystemExit(f"{args.output} exists already; give a new path")
+    result = query(spark, args.data, **settings)
+    if args.output:
+        result.write.parquet(args.output)
+        result = spark.read.parquet(args.output)
+    result.show()
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -167,9 +172,9 @@ def _log_options(parser: argparse.ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--log", metavar="PATH", help="a log in Parquet")
     where.add_argument("--kafka", metavar="SERVERS", help="a cluster's bootstrap servers")
-    pairs = {"type": _pair, "action": "append", "default": []}
-    parser.add_argument("--partition-count", metavar="TOPIC=N", help="with --kafka: once for each topic", **pairs)
-    parser.add_argument("--kafka-option", metavar="NAME=VALUE", help="passed on to the connector", **pairs)
+    parser.add_argument(
+        "--kafka-option", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="for the connector"
+    )
     parser.add_argument("--output", required=True, metavar="PATH", help="the job's own folder")
 
 
@@ -228,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument(
         "--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="such as topic=notes or folder=out"
     )
-    query.add_argument("--output", metavar="PATH", help="where to save the whole result")
+    query.add_argument("--output", metavar="PATH", help="a new Parquet folder for the whole result")
 
     command("list", _list)
     return parser

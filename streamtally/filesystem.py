@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names of everything in a folder."""
+    system, location = _locate(spark, path)
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
 def grandchildren(spark: SparkSession, path: str) -> list[str]:
     """The paths of everything two levels below a folder; none if the folder doesn't exist."""
     system, location = _locate(spark, path)

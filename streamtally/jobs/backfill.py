@@ -1,19 +1,26 @@
 """Rebuilding batch counts from the stored log, one stretch of time at a time."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.clock import SECOND_MS
-from streamtally.operators.counting import count_by_batch
+from streamtally import filesystem
+from streamtally.functions.clock import SECOND_MS, period_start
+from streamtally.operators.counting import BATCH_COUNTS, count_by_batch
+from streamtally.operators.ordered import last_rows
 from streamtally.operators.records import spread
 from streamtally.sources.batches import BatchTable
+from streamtally.sources.tables import no_rows
+
+_HOUR_MS = 3600 * SECOND_MS
 
-_COUNTS = "topic STRING, batch_ms BIGINT, word STRING, cnt BIGINT, fill_no BIGINT"
-_FILLS = "batch_ms BIGINT, fill_no BIGINT"
+# The fill that holds an hour's counts, or null if it has none any more.
+_CLAIMS = "hour_ms BIGINT, fill STRING, fill_no BIGINT"
 
 
-def _newest_fills(fills: DataFrame) -> DataFrame:
-    return fills.groupBy("batch_ms").agg(F.max("fill_no").alias("fill_no"))
+def _newest_claims(claims: DataFrame) -> DataFrame:
+    return last_rows(claims, ["hour_ms"], ["fill_no"])
 
 
 def _in_range(column: str, low: int | None, high: int | None) -> Column:
@@ -24,31 +31,50 @@ def _in_range(column: str, low: int | None, high: int | None) -> Column:
 class IntervalCounts:
     """A table of word counts per topic and batch, in which any range of batches can be replaced.
 
-    Each fill appends its counts, and then claims its batches in a second table that has one row per
-    batch. Counts that were not claimed last are ignored, so a fill takes effect whole or not at all.
+    The table is divided by hours. A fill writes the hours that it touches anew, and then claims them in a
+    second table, so it takes effect whole or not at all. A read opens only the folders that were claimed
+    last, and so no replaced row; the others can be deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval_s: int) -> None:
+        self._spark = spark
         self._interval_s = interval_s
-        self._counts = BatchTable(spark, f"{folder}/counts", _COUNTS)
-        self._fills = BatchTable(spark, f"{folder}/fills", _FILLS, merge=_newest_fills)
+        self._counts_path = f"{folder}/counts"
+        self._claims = BatchTable(spark, f"{folder}/claims", _CLAIMS, merge=_newest_claims)
 
     def fill(self, records: DataFrame, from_ms: int | None = None, until_ms: int | None = None) -> None:
         """Replace the batches with ``from_ms <= batch_ms < until_ms``; an open end takes all on that side."""
-        fill_no = self._fills.next_batch_no()
         arrived = records.where(_in_range("ts_ms", self._first_arrival(from_ms), self._first_arrival(until_ms)))
-        counts = count_by_batch(spread(arrived), self._interval_s)
-        self._counts.write(counts.withColumn("fill_no", F.lit(fill_no)), fill_no)
+        touched = self._claims.read().where(_in_range("hour_ms", from_ms and from_ms // _HOUR_MS * _HOUR_MS, until_ms))
+        staying = self._read(touched).where(~_in_range("batch_ms", from_ms, until_ms))
+        counts = count_by_batch(spread(arrived), self._interval_s).unionByName(staying)
+        fill, fill_no = uuid.uuid4().hex, self._claims.next_batch_no()
+        by_hour = counts.withColumn("hour_ms", period_start(F.col("batch_ms"), _HOUR_MS))
+        by_hour.write.partitionBy("hour_ms").parquet(f"{self._counts_path}/{fill}")
 
-        # Batches that have no words any more are claimed too, which empties them.
-        replaced = self._fills.read().where(_in_range("batch_ms", from_ms, until_ms)).select("batch_ms")
-        claimed = self._counts.last_write().select("batch_ms").union(replaced).distinct()
-        self._fills.write(claimed.withColumn("fill_no", F.lit(fill_no)), fill_no)
+        names = filesystem.children(self._spark, f"{self._counts_path}/{fill}")
+        hours = f"[{','.join(name.removeprefix('hour_ms=') for name in names if name.startswith('hour_ms='))}]"
+        written = self._spark.range(1, numPartitions=1).select(
+            F.explode(F.from_json(F.lit(hours), "ARRAY<BIGINT>")).alias("hour_ms"), F.lit(fill).alias("fill")
+        )
+        claims = touched.select("hour_ms").join(written, "hour_ms", "full")
+        self._claims.write(claims.withColumn("fill_no", F.lit(fill_no)), fill_no)
 
     def read(self) -> DataFrame:
         """The current counts."""
-        current = self._counts.read().join(self._fills.read(), ["batch_ms", "fill_no"], "left_semi")
-        return current.select("topic", "batch_ms", "word", "cnt")
+        return self._read(self._claims.read())
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the current counts, one per hour."""
+        return self._folders(self._claims.read())
+
+    def _folders(self, claims: DataFrame) -> list[str]:
+        return sorted(f"{self._counts_path}/{claim.fill}/hour_ms={claim.hour_ms}" for claim in claims.dropna().collect())
+
+    def _read(self, claims: DataFrame) -> DataFrame:
+        if folders := self._folders(claims):
+            return self._spark.read.schema(BATCH_COUNTS).parquet(*folders)
+        return no_rows(self._spark, BATCH_COUNTS)
 
     def _first_arrival(self, moment_ms: int | None) -> int | None:
         """The earliest arrival whose batch fires at or after a moment. A scan can filter on arrivals."""

@@ -1,16 +1,15 @@
 """Getting records out of a log: into another log, into text files, or to a scheduled consumer."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from streamtally.operators.cells import as_group, parse_cells
 from streamtally.operators.offsets import end_positions
-from streamtally.operators.positions import committed_positions, fall_back
-from streamtally.operators.records import Subscription, record_lines, records_from
+from streamtally.operators.positions import committed_positions
+from streamtally.operators.records import Subscription, record_lines
+from streamtally.operators.seeking import SEGMENT, records_between, to_positions
 from streamtally.schemas import PARTITION
 from streamtally.sources.batches import BatchTable, BatchText
 from streamtally.sources.logs import FolderLog
-from streamtally.sources.offset_stores import CellStore, checked_positions, group_cells, group_commits
+from streamtally.sources.offset_stores import CellStore, group_commits
 
 
 def export_topics(records: DataFrame, subscription: Subscription, target: FolderLog) -> None:
@@ -39,16 +38,17 @@ def consume_new(records: DataFrame, group: str, store: CellStore, commits: DataF
     A partition is read from its stored offset, else from the group's commit, else whole. The batch is
     numbered after the group's last save, so a run that crashed before saving is replaced by the next.
     """
-    everything = Subscription()
-    cells = as_group(parse_cells(group_cells(store.history(), group, everything)), group)
-    stored = checked_positions(cells.join(records.select("topic").distinct(), "topic", "left_semi"))
-    starts = fall_back(stored, committed_positions(group_commits(commits, group, everything)))
-    unread = records_from(records, starts)
+
+    def existing(topics: list[str]) -> list[str]:
+        return [topic for (topic,) in Subscription(topics).select(records).select("topic").distinct().collect()]
+
+    stored, version = store.load(group, Subscription(), existing)
+    committed = to_positions(committed_positions(group_commits(commits, group, Subscription())))
+    unread = records_between(records, committed | stored).drop(SEGMENT)
     if unread.isEmpty():
         return unread.limit(0)
-    batch_no = store.group_version(group) + 1
-    output.discard(batch_no)
-    output.write(unread, batch_no)
+    output.discard(version + 1)
+    output.write(unread, version + 1)
     consumed = output.last_write()
-    store.save(end_positions(consumed).withColumn("group_id", F.lit(group)))
+    store.advance(group, to_positions(end_positions(consumed)))
     return consumed

@@ -1,24 +1,25 @@
 """Publishing tables of messages."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.clock import MINUTE_MS, now_ms
+from streamtally.functions.clock import now_ms
 from streamtally.functions.lines import count_line
 from streamtally.functions.partitions import constant_rule
 from streamtally.operators import publishing
 from streamtally.operators.ordered import number_sorted
-from streamtally.operators.records import Subscription, records_from
+from streamtally.operators.records import Subscription
+from streamtally.operators.seeking import positions_frame, to_positions
 from streamtally.schemas import PARTITION
 from streamtally.sources.batches import save_result
 from streamtally.sources.kafka import KafkaLog
 from streamtally.sources.logs import FolderLog
-from streamtally.workspace import materialize
-
-# How far the clocks that stamp sent records may lag behind the one that starts the job.
-CLOCK_SKEW_MS = 5 * MINUTE_MS
+from streamtally.workspace import materialize, persisted
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,7 +33,8 @@ class Publisher:
 
     def publish(self, messages: DataFrame) -> DataFrame:
         """Append every valid message, whether or not the log holds it already, and return the receipts."""
-        return publishing.receipts(*self._append(messages))
+        with self.validated(messages) as (valid, failed):
+            return publishing.receipts(self.send(valid), failed)
 
     def resume(self, messages: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
         """Append the valid messages that neither the log nor the records in ``delivered`` carry.
@@ -42,33 +44,49 @@ class Publisher:
         held = self.log.read_if_created().select("send_seq")
         if delivered is not None:
             held = held.union(delivered.select("send_seq"))
-        appended, _ = self._append(materialize(publishing.undelivered(messages, held)))
-        return appended
+        with self.validated(materialize(publishing.undelivered(messages, held))) as (valid, _):
+            return self.send(valid)
+
+    @contextmanager
+    def validated(self, messages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The messages that are ready to ``send``, and the stored failures, from one scan of the messages."""
+        with persisted(publishing.route(messages, self.topics, self.rule)) as routed:
+            yield publishing.sendable(routed), save_result(publishing.failures(routed), self.failures_path)
+
+    def send(self, valid: DataFrame) -> DataFrame:
+        """Append validated messages, and return their records as read back: the proof that they are stored.
+
+        None of the log's earlier files is opened.
+        """
+        ends = self.log.ends()
+        self.log.append(publishing.as_records(publishing.in_send_order(valid), ends, now_ms()))
+        return self.log.read(to_positions(ends))
+
 
-    def _append(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The new records and the failures, both as read back: the acknowledgement that they are stored."""
-        routed = publishing.route(messages, self.topics, self.rule)
-        failed = save_result(publishing.failures(routed), self.failures_path)
-        ends = materialize(self.log.ends())
-        placed = publishing.in_send_order(publishing.sendable(routed))
-        self.log.append(publishing.as_records(placed, ends, now_ms()))
-        return records_from(self.log.read(), ends), failed
+def _batch_digests(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("created_ms").agg(F.count("*"), F.bit_xor(F.xxhash64("msg_value")))
 
 
 def publish_counts(counts: DataFrame, log: FolderLog, topic: str) -> DataFrame:
     """Publish counts per ``batch_ms`` and word to partition 0 of a topic, in that order; return the topic.
 
-    A record's key is the word, its value the printed pair and its ``created_ms`` the batch's time. Counts
-    that the topic holds already are left out, so pass only batches that are complete.
+    A record's key is the word, its value the printed pair and its ``created_ms`` the batch's time. A batch
+    is published whole and once. Readers have seen what is published, so if any given batch up to the last
+    published one differs from the topic's, this raises ``ValueError`` and adds nothing.
     """
-    in_topic = F.col("topic") == topic
-    address = {"topic": F.lit(topic), "partition_no": F.lit(0)}
-    keyed = counts.select(F.col("batch_ms").alias("created_ms"), F.col("word").alias("msg_key"), "cnt")
-    unsent = keyed.join(log.read_if_created().where(in_topic), ["created_ms", "msg_key"], "left_anti")
-    placed = number_sorted(unsent.withColumns(address), PARTITION, ["created_ms", "msg_key"], "place").withColumns(
-        {"msg_value": count_line(F.col("msg_key"), F.col("cnt")), "seq": F.lit(None).cast("long")}
-    )
-    log.append(publishing.as_records(placed, materialize(log.ends()), now_ms()), contiguous=True)
+    in_topic, batch_ms, settled = F.col("topic") == topic, F.col("created_ms"), log.settled_ends()
+    line = count_line(F.col("word"), F.col("cnt"))
+    with persisted(counts.select("batch_ms", "word", line).toDF("created_ms", "msg_key", "msg_value")) as messages:
+        published = log.read_if_created(ends=settled).where(in_topic)
+        last_ms = published.agg(F.max(batch_ms)).first()[0]
+        if last_ms is not None:
+            changed = _batch_digests(messages.where(batch_ms <= last_ms)).subtract(_batch_digests(published)).first()
+            if changed:
+                raise ValueError(f"batch {changed.created_ms} has changed since {topic} was published up to {last_ms}")
+            messages = messages.where(batch_ms > last_ms)
+        address = {"topic": F.lit(topic), "partition_no": F.lit(0), "seq": F.lit(None).cast("long")}
+        placed = number_sorted(messages.withColumns(address), PARTITION, ["created_ms", "msg_key"], "place")
+        log.append_missing(publishing.as_records(placed, positions_frame(log.spark, settled), now_ms()))
     return log.read().where(in_topic)
 
 
@@ -77,9 +95,11 @@ def publish_to_kafka(
 ) -> DataFrame:
     """Send the valid messages to a cluster and return a receipt for every message.
 
-    Spark's Kafka sink reports no offsets, so the receipts come from reading the new records back.
+    Spark's Kafka sink reports no offsets. So the receipts come from reading back what lies beyond the
+    partitions' earlier ends and carries this run's tag; no clock is involved.
     """
-    started_ms = now_ms()
-    routed = publishing.route(messages, topics, constant_rule() if rule is None else rule)
-    cluster.send(publishing.sendable(routed), in_order)
-    return publishing.reconcile(messages, cluster.read(Subscription(), since_ms=started_ms - CLOCK_SKEW_MS))
+    run, everything = uuid.uuid4().hex, Subscription()
+    ends = cluster.extent(everything).ends
+    routed = materialize(publishing.route(messages, topics, constant_rule() if rule is None else rule))
+    cluster.send(publishing.sendable(routed), run, in_order)
+    return publishing.reconcile(routed, cluster.read(everything, ends, run))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators import rewriting
-from streamtally.operators.records import records_from
-from streamtally.schemas import READER
+from streamtally.operators.seeking import SEGMENT, records_between, records_from, to_positions
+from streamtally.schemas import READER, RECORD
 from streamtally.sources.logs import FolderLog, log_writer
 from streamtally.sources.offset_stores import OffsetStore
 from streamtally.workspace import materialize
@@ -14,10 +14,17 @@ from streamtally.workspace import materialize
 def mirror_log(records: DataFrame, positions: DataFrame, mirror: FolderLog, ledger: OffsetStore) -> DataFrame:
     """Copy records into a log without gaps, and save where each group resumes there. Returns the positions.
 
-    A later run adds only new records, as long as the source has dropped none in between.
+    Each mirrored record keeps its ``source_offset``. A later run goes on after the last of them, whatever
+    the source has dropped in between.
     """
-    mirror.append_missing(rewriting.close_gaps(records))
-    translated = materialize(rewriting.translate_positions(positions, records))
+    mirror = FolderLog(mirror.spark, mirror.path, schema=f"{RECORD}, source_offset BIGINT")
+    ends = mirror.settled_ends()
+    newest = mirror.read_if_created({partition: end - 1 for partition, end in ends.items()}, ends)
+    copied = to_positions(newest.withColumn("next_offset", F.col("source_offset") + 1))
+    if copied.keys() != ends.keys():
+        raise ValueError(f"{mirror.path} holds records that were not mirrored into it")
+    mirror.append_missing(rewriting.close_gaps(records_between(records, copied).drop(SEGMENT), ends))
+    translated = materialize(rewriting.translate_positions(positions, records, mirror.read()))
     ledger.save(translated.select(*READER, F.col("mirror_offset").alias("next_offset")))
     return translated
 
@@ -37,7 +44,7 @@ def repartition_topic(records: DataFrame, topic: str, partition_count: int, path
         }
     )
     log_writer(moved).parquet(path)
-    return records.sparkSession.read.schema(moved.schema).parquet(path)
+    return records.sparkSession.read.schema(moved.schema).parquet(path).drop(SEGMENT)
 
 
 def trim_log(

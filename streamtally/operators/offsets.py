@@ -32,11 +32,6 @@ def tail_positions(records: DataFrame, moment_ms: int) -> DataFrame:
     return end_positions(records.where(F.col("ts_ms") < moment_ms))
 
 
-def furthest_positions(positions: DataFrame) -> DataFrame:
-    """Per partition, the largest ``next_offset``."""
-    return positions.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
-
-
 def batch_ranges(records: DataFrame, interval_s: int) -> DataFrame:
     """The half-open range of offsets that each batch covers in each partition that it has records of."""
     return records.groupBy(*PARTITION, batch_time(F.col("ts_ms"), interval_s).alias("batch_ms")).agg(

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.clock import SECOND_MS
 from streamtally.operators.ordered import last_rows
-from streamtally.operators.range_join import cut_ranges, join_pieces
+from streamtally.operators.range_join import BLOCK_BITS, cut_ranges, join_pieces
+from streamtally.operators.seeking import Step, offset_in
 from streamtally.schemas import PARTITION
 
 # Offsets per second and partition.
 DEFAULT_RATE = 10_000
 
+# How many batches of a backlog are worked off together.
+DEFAULT_STEP_BATCHES = 60
+
+# The blocks of offsets in one interval are dealt over up to this many join keys.
+_LANES = 1024
+
 # Where a partition stands, and when and where the batch that got it there began.
 PACE = "topic STRING, partition_no INT, next_offset BIGINT, batch_ms BIGINT, batch_from BIGINT"
 
@@ -28,6 +35,13 @@ def offsets_per_batch(rate: int, interval_s: int) -> int:
     return rate * interval_s
 
 
+def within_step(timetable: DataFrame, step: Step) -> DataFrame:
+    """A timetable with its ranges cut to those of a step."""
+    start, end = offset_in(step.starts), offset_in(step.ends)
+    cut = {"from_offset": F.greatest("from_offset", start), "until_offset": F.least("until_offset", end)}
+    return timetable.where(end.isNotNull()).withColumns(cut)
+
+
 def cut_backlog(records: DataFrame, bounds: DataFrame, cap: int) -> DataFrame:
     """Cut each partition, from its start in ``bounds``, into numbered ranges of ``cap`` offsets.
 
@@ -110,14 +124,28 @@ class Cadence:
         """Add ``batch_ms``, the time of the batch that takes each record.
 
         Where arrivals follow offsets, each record lies in the range of its own interval. That is the
-        usual case, and it takes only a lookup in the small timetable instead of a join by ranges.
+        usual case, and it takes only a lookup in the small timetable instead of a join by ranges. A whole
+        backlog falls into one interval, so the lookup is by blocks of offsets too.
         """
         if timetable.where("overtaken").isEmpty():
-            timed = records.withColumn("fired", self._fired_by(F.col("ts_ms"))).join(timetable, [*PARTITION, "fired"])
+            first, last = F.shiftright("from_offset", BLOCK_BITS), F.shiftright(F.col("until_offset") - 1, BLOCK_BITS)
+            blocks = F.explode(F.sequence(first, F.least(last, first + _LANES - 1)))
+            lanes = timetable.where(first <= last).withColumn("lane", blocks).withColumn("lane", F.pmod("lane", _LANES))
+            lane = F.pmod(F.shiftright("log_offset", BLOCK_BITS), _LANES)
+            keyed = records.withColumns({"fired": self._fired_by(F.col("ts_ms")), "lane": lane})
+            timed = keyed.join(lanes, [*PARTITION, "fired", "lane"])
         else:
             timed = join_pieces(records, cut_ranges(timetable, records))
         return timed.select(*records.columns, self._batch_ms(F.col("log_offset")).alias("batch_ms"))
 
+    def progress(self, timetable: DataFrame) -> DataFrame:
+        """The ``next_offset`` of each partition after each batch that moves it."""
+        start, end, shift = F.col("from_offset"), F.col("until_offset"), F.col("shift")
+        numbers = F.sequence(_quotient(start + shift, self.cap), _quotient(end - 1 + shift, self.cap))
+        reached = F.least(end, (F.col("number") + 1) * self.cap - shift)
+        batches = timetable.where(start < end).withColumn("number", F.explode(numbers))
+        return batches.groupBy(*PARTITION, "number").agg(F.max(reached).alias("next_offset")).drop("number")
+
     def pace_after(self, timetable: DataFrame, pace: DataFrame) -> DataFrame:
         """Where the partitions stand once a timetable is worked off, in the shape of ``PACE``."""
         last = F.col("until_offset") - 1

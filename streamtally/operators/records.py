@@ -1,20 +1,14 @@
 """Choosing records from a log, and turning them into bytes, text and lines."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.lines import record_line
 from streamtally.functions.text import decode_utf8, encode_utf8, is_damaged, payload_bytes
-from streamtally.schemas import PARTITION, POSITION
-from streamtally.workspace import materialize
-
-# Up to this many start positions become a filter that the scan applies. More are joined instead, because
-# the code generated for a filter of twice the length is too large for the JVM to compile.
-MAX_PUSHED_POSITIONS = 24
+from streamtally.schemas import POSITION
 
 
 @dataclass(frozen=True)
@@ -37,34 +31,6 @@ class Subscription:
         return rows
 
 
-def _not_before(starts: Sequence[Row]) -> Column:
-    """The condition that a record is not before the start of its partition, in terms that Parquet can apply."""
-    bounds = defaultdict(list)
-    for start in starts:
-        bounds[start.topic].append(f"(partition_no != {start.partition_no:d} OR log_offset >= {start.next_offset:d})")
-    condition = F.lit(True)
-    for topic, clauses in bounds.items():
-        condition &= (F.col("topic") != topic) | F.expr(" AND ".join(clauses))
-    return condition
-
-
-def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """The records at or after their partition's ``next_offset``. A partition without one is read whole.
-
-    The starts are fixed when this is called, so ``records`` may be a stream. A few starts become literal
-    bounds, with which Parquet skips the row groups that were consumed already.
-    """
-    starts = starts.select(*PARTITION, "next_offset").where(F.col("next_offset").isNotNull())
-    few = starts.limit(MAX_PUSHED_POSITIONS + 1).collect()
-    if len(few) <= MAX_PUSHED_POSITIONS:
-        return records.where(_not_before(few))
-    return (
-        records.join(materialize(starts), list(PARTITION), "left")
-        .where(F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset")))
-        .select(*records.columns)
-    )
-
-
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal freshly read rows out over all cores if they come in too few pieces to keep them busy.
 
@@ -73,9 +39,9 @@ def spread(scanned: DataFrame) -> DataFrame:
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     pieces = scanned.rdd.getNumPartitions()
-    if cores / 2 < pieces <= cores and 0 < len(scanned.inputFiles()) < pieces:
-        # A file is split by its size, but a row group is read whole, so some of the pieces may be empty.
-        pieces = scanned.select(F.spark_partition_id()).distinct().count()
+    if cores / 2 < pieces <= cores:
+        # A file is split by its size, but a row group is read whole, so only one piece of each is sure to have rows.
+        pieces = min(pieces, len(scanned.inputFiles()) or pieces)
     return scanned.repartition(cores) if pieces <= cores / 2 else scanned
 
 

@@ -4,21 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.partitions import key_rule
-from streamtally.operators.offsets import with_records_below
+from streamtally.operators.offsets import partition_bounds, with_records_below
 from streamtally.operators.ordered import integer_levels, number_rows
+from streamtally.operators.seeking import Positions, offset_in
 from streamtally.schemas import PARTITION, READER
 from streamtally.workspace import materialize
 
+_BEYOND_ALL = 2**63 - 1
 
-def close_gaps(records: DataFrame) -> DataFrame:
-    """The records in the same order, with each partition numbered from 0 without gaps."""
-    return number_rows(records, PARTITION, integer_levels(F.col("log_offset")), "log_offset")
 
+def close_gaps(records: DataFrame, starts: Positions) -> DataFrame:
+    """The records in the same order, each partition numbered without gaps from its start, or else from 0.
 
-def translate_positions(positions: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``mirror_offset``: where a position lies once ``close_gaps`` has renumbered the records."""
-    offset = F.col("next_offset")
-    return with_records_below(positions.select(*READER, offset), records, offset, "mirror_offset")
+    Each keeps its old offset as ``source_offset``.
+    """
+    traced = records.withColumn("source_offset", F.col("log_offset"))
+    numbered = number_rows(traced, PARTITION, integer_levels(F.col("source_offset")), "log_offset")
+    return numbered.withColumn("log_offset", F.col("log_offset") + F.coalesce(offset_in(starts), F.lit(0)))
+
+
+def translate_positions(positions: DataFrame, records: DataFrame, mirrored: DataFrame) -> DataFrame:
+    """Add ``mirror_offset``: where the records from a position on lie among those that ``close_gaps`` renumbered.
+
+    The mirror may still hold records that the source has dropped. No position leads back to those.
+    """
+    bounded = positions.select(*READER, "next_offset").join(partition_bounds(records), list(PARTITION), "left")
+    unread = F.greatest("next_offset", F.coalesce("start_offset", F.lit(_BEYOND_ALL)))
+    sources = mirrored.select(*PARTITION, F.col("source_offset").alias("log_offset"))
+    return with_records_below(bounded, sources, unread, "mirror_offset").select(*READER, "next_offset", "mirror_offset")
 
 
 def redistribute(records: DataFrame, partition_count: int) -> DataFrame:

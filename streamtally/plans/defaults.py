@@ -10,6 +10,9 @@ AUDITED_GROUP = "counter"
 # 2024-03-04 23:30:00 UTC.
 START_MS = 1_709_595_000_000
 
+# A quarter of an hour later, when the group that rejoins stops.
+STOP_MS = 1_709_595_900_000
+
 # The batch intervals of the plain counting jobs and of the resumable one.
 COUNT_INTERVAL_S = 6
 RESUMABLE_INTERVAL_S = 5

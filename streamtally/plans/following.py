@@ -7,32 +7,44 @@ folder, and to ``show``, such as ``print``, if that is given.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.operators.cells import current_cells
-from streamtally.operators.pacing import DEFAULT_RATE
+from streamtally.operators.pacing import DEFAULT_RATE, DEFAULT_STEP_BATCHES
 from streamtally.operators.records import Subscription
-from streamtally.plans.defaults import COUNT_INTERVAL_S, DUMPED_PARTITIONS, GROUP, RESUMABLE_INTERVAL_S, START_MS, TOPIC
+from streamtally.plans.defaults import (
+    COUNT_INTERVAL_S,
+    DUMPED_PARTITIONS,
+    GROUP,
+    RESUMABLE_INTERVAL_S,
+    START_MS,
+    STOP_MS,
+    TOPIC,
+)
 from streamtally.plans.sql_terms import PARTITION_BOUNDS, RECORD_LINE, batch_of, read_as_group, stored_starts, words_of
 from streamtally.schemas import RECORD
 from streamtally.sources.batches import BatchTable
-from streamtally.sources.logs import FolderLog
+from streamtally.sources.logs import table_log
 from streamtally.sources.offset_stores import CellStore, CommitStore, group_cells, group_commits
-from streamtally.sources.tables import read_table, table_path
+from streamtally.sources.tables import read_table
+from streamtally.streaming.catch_up import FETCH, CatchUp
 from streamtally.streaming.counting import CountOutput, GroupCount, ResumableCount, Show, TailCount
-from streamtally.streaming.readers import PartitionDump, Relay
+from streamtally.streaming.readers import COMMIT_OFFSETS, PartitionDump, Relay, RelayUntil, join_at_tail
 from streamtally.workspace import new_folder
 
 
-def _log(spark: SparkSession, data_dir: str) -> FolderLog:
-    return FolderLog(spark, table_path(data_dir, "topic_log"))
-
-
 def _commit_store(spark: SparkSession, data_dir: str, topic: str, group: str, folder: str) -> CommitStore:
     """A store of the job's own that starts out with the group's commits."""
     commits = group_commits(read_table(spark, data_dir, "group_commits"), group, Subscription([topic]))
     return CommitStore.copy_of(commits, f"{folder}/commits", exist_ok=True)
 
 
+def _cell_store(spark: SparkSession, data_dir: str, topic: str, group: str, folder: str) -> CellStore:
+    """A store of the job's own that starts out with the group's cells."""
+    cells = group_cells(read_table(spark, data_dir, "offset_cells"), group, Subscription([topic]))
+    return CellStore.copy_of(cells, f"{folder}/offsets", exist_ok=True)
+
+
 def stream_count_from_tail(
     spark: SparkSession,
     data_dir: str,
@@ -45,7 +57,7 @@ def stream_count_from_tail(
     """Count and preview the words of each batch that follows a start at the tail."""
     folder = folder or new_folder(spark, "tail-count")
     output = CountOutput(spark, folder, show)
-    TailCount(_log(spark, data_dir), topics, output, interval_s, start_ms).drain()
+    TailCount(table_log(spark, data_dir), topics, output, interval_s, start_ms).drain()
     return output.counts.read()
 
 
@@ -69,7 +81,7 @@ def stream_count_as_group(
     folder = folder or new_folder(spark, "group-count")
     output = CountOutput(spark, folder, show)
     store = _commit_store(spark, data_dir, topic, group, folder)
-    GroupCount(_log(spark, data_dir), [topic], group, store, output, interval_s, start_ms).drain()
+    GroupCount(table_log(spark, data_dir), [topic], group, store, output, interval_s, start_ms).drain()
     return output.counts.read()
 
 
@@ -89,14 +101,16 @@ def stream_count_resumable(
     start_ms: int = START_MS,
     folder: str | None = None,
     show: Show | None = None,
+    step_batches: int = DEFAULT_STEP_BATCHES,
 ) -> DataFrame:
     """Count and preview the words of each rate-capped batch from a group's stored offsets on, and save the new ones."""
     folder = folder or new_folder(spark, "resumable-count")
     output = CountOutput(spark, folder, show)
-    cells = group_cells(read_table(spark, data_dir, "offset_cells"), group, Subscription([topic]))
-    store = CellStore.copy_of(cells, f"{folder}/offsets", exist_ok=True)
+    log, store = table_log(spark, data_dir), _cell_store(spark, data_dir, topic, group, folder)
     commits = read_table(spark, data_dir, "group_commits")
-    ResumableCount(_log(spark, data_dir), [topic], group, store, output, interval_s, rate, start_ms, commits).drain()
+    ResumableCount(
+        log, [topic], group, store, output, interval_s, rate, start_ms, commits, step_batches=step_batches
+    ).drain()
     return output.counts.read()
 
 
@@ -131,11 +145,13 @@ def stream_partition_dump(
     group: str = GROUP,
     start_ms: int = START_MS,
     folder: str | None = None,
+    step_offsets: int = COMMIT_OFFSETS,
 ) -> DataFrame:
     """Write the records of assigned partitions as lines of text while committing, and return the lines."""
     folder = folder or new_folder(spark, "partition-dump")
     store = _commit_store(spark, data_dir, topic, group, folder)
-    job = PartitionDump(_log(spark, data_dir), topic, partitions, group, store, folder, start_ms)
+    log = table_log(spark, data_dir)
+    job = PartitionDump(log, topic, partitions, group, store, folder, start_ms, step_offsets=step_offsets)
     job.drain()
     return job.lines.read().select("log_offset", "line")
 
@@ -149,7 +165,7 @@ def stream_offsets(spark: SparkSession, data_dir: str, group: str = "fresh", fol
     """Pass all topics on to a table as a new group, and return the cells in which it saved its progress."""
     folder = folder or new_folder(spark, "relay")
     store = CellStore(spark, f"{folder}/offsets")
-    Relay(_log(spark, data_dir), Subscription(), group, store, BatchTable(spark, f"{folder}/records", RECORD)).drain()
+    Relay(table_log(spark, data_dir), Subscription(), group, store, BatchTable(spark, f"{folder}/records", RECORD)).drain()
     return current_cells(store.history()).drop("cell_version")
 
 
@@ -158,3 +174,85 @@ SELECT topic || ':fresh' AS row_key, 'offset' AS cell_family, partition_no::VARC
     end_offset::VARCHAR AS cell_value
 FROM {PARTITION_BOUNDS}
 """
+
+
+def stream_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = TOPIC,
+    group: str = GROUP,
+    interval_s: int = RESUMABLE_INTERVAL_S,
+    rate: int = DEFAULT_RATE,
+    step_batches: int = DEFAULT_STEP_BATCHES,
+    folder: str | None = None,
+) -> DataFrame:
+    """Copy a group's backlog in rate-capped batches while saving its offsets, and return the journal of them."""
+    folder = folder or new_folder(spark, "catch-up")
+    log, store = table_log(spark, data_dir), _cell_store(spark, data_dir, topic, group, folder)
+    output, journal = BatchTable(spark, f"{folder}/records", RECORD), BatchTable(spark, f"{folder}/journal", FETCH)
+    commits = read_table(spark, data_dir, "group_commits")
+    CatchUp(log, topic, group, store, output, journal, interval_s, rate, commits, step_batches).drain()
+    return journal.read()
+
+
+CATCH_UP_JOURNAL_SQL = f"""
+WITH starts AS (
+    SELECT *, greatest(next_offset, start_offset) AS origin FROM {stored_starts(GROUP)} WHERE topic = '{TOPIC}'),
+batches AS (SELECT *, unnest(range(origin, end_offset, 50000)) AS from_offset FROM starts)
+SELECT (from_offset - origin) // 50000 AS batch_no, b.partition_no, from_offset,
+    least(from_offset + 50000, end_offset) AS until_offset, count(log_offset) AS record_count,
+    CASE WHEN from_offset = origin THEN coalesce(origin - next_offset, 0) ELSE 0 END AS expired_offsets
+FROM batches b LEFT JOIN topic_log r
+    ON r.topic = b.topic AND r.partition_no = b.partition_no AND log_offset - from_offset BETWEEN 0 AND 49999
+GROUP BY ALL
+"""
+
+
+def stream_group_rejoin(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = TOPIC,
+    group: str = "fresh",
+    start_ms: int = START_MS,
+    stop_ms: int = STOP_MS,
+) -> DataFrame:
+    """Let a new group join at the tail, stop, and come back; return its positions and what each run delivered."""
+    folder, log, subscription = new_folder(spark, "rejoin"), table_log(spark, data_dir), Subscription([topic])
+    store, output = CommitStore(spark, f"{folder}/commits"), BatchTable(spark, f"{folder}/records", RECORD)
+
+    def state(moment: str) -> DataFrame:
+        """The saved positions and the written records, as they are now."""
+        saved = store.positions(group, subscription).select("partition_no", "next_offset", F.lit(0).alias("records"))
+        written = output.read().select("partition_no", F.lit(1).alias("records"))
+        return saved.unionByName(written, allowMissingColumns=True).withColumn("moment", F.lit(moment))
+
+    join_at_tail(log, subscription, group, store, read_table(spark, data_dir, "topics"), start_ms)
+    joined = state("join")
+    RelayUntil(log, subscription, group, store, output, stop_ms).drain()
+    stopped = state("stop")
+    Relay(log, subscription, group, store, output).drain()
+    states = joined.union(stopped).union(state("next")).groupBy("partition_no").pivot("moment", ["join", "stop", "next"])
+    totals = states.agg(F.max("next_offset").alias("offset"), F.sum("records").alias("records")).fillna(0)
+    return totals.select(
+        "partition_no",
+        "join_offset",
+        "stop_offset",
+        "next_offset",
+        F.col("stop_records").alias("first_run_records"),
+        (F.col("next_records") - F.col("stop_records")).alias("second_run_records"),
+    )
+
+
+STREAM_GROUP_REJOIN_SQL = f"""
+WITH records AS (
+    SELECT partition_no, log_offset, ts_ms FROM topic_log WHERE topic = '{TOPIC}'
+    UNION ALL SELECT unnest(range(partition_count))::INTEGER, NULL, NULL FROM topics WHERE topic = '{TOPIC}'),
+ends AS (
+    SELECT partition_no, coalesce(max(log_offset + 1) FILTER (ts_ms < {START_MS}), 0) AS join_offset,
+        coalesce(max(log_offset + 1) FILTER (ts_ms < {STOP_MS}), 0) AS stop_offset,
+        coalesce(max(log_offset + 1), 0) AS next_offset
+    FROM records GROUP BY ALL)
+SELECT ends.*, count(*) FILTER (log_offset >= join_offset AND log_offset < stop_offset) AS first_run_records,
+    count(*) FILTER (log_offset >= stop_offset) AS second_run_records
+FROM ends JOIN records USING (partition_no) GROUP BY ALL
+"""

@@ -12,16 +12,6 @@ from streamtally.sources.tables import read_table
 from streamtally.streaming.counting import CountOutput, GroupCount, ResumableCount, Show, TailCount
 from streamtally.streaming.readers import PartitionDump
 
-# The connector takes its topics as one option, so their names have to be collected.
-MAX_TOPICS = 10_000
-
-
-def _cluster(topics: DataFrame, servers: str) -> KafkaLog:
-    counts = topics.select("topic", "partition_count").take(MAX_TOPICS + 1)
-    if len(counts) > MAX_TOPICS:
-        raise ValueError(f"one job cannot address more than {MAX_TOPICS} topics")
-    return KafkaLog(topics.sparkSession, servers, dict(counts))
-
 
 def live_broker_count(
     spark: SparkSession,
@@ -38,7 +28,7 @@ def live_broker_count(
     from there when it is started again.
     """
     subscription = Subscription([topic])
-    cluster = _cluster(subscription.select(read_table(spark, data_dir, "topics")), servers)
+    cluster = KafkaLog(spark, servers)
     commits = group_commits(read_table(spark, data_dir, "group_commits"), group, subscription)
     cells = group_cells(read_table(spark, data_dir, "offset_cells"), group, subscription)
 
@@ -61,4 +51,4 @@ def live_broker_count(
 def live_broker_publish(spark: SparkSession, servers: str, data_dir: str, rule: Column | None = None) -> DataFrame:
     """Send the outbox with full acknowledgement and no retries, and return a receipt for each message."""
     topics = read_table(spark, data_dir, "topics")
-    return publish_to_kafka(read_table(spark, data_dir, "outbox"), topics, _cluster(topics, servers), rule)
+    return publish_to_kafka(read_table(spark, data_dir, "outbox"), topics, KafkaLog(spark, servers), rule)

@@ -17,6 +17,7 @@ from streamtally.sources.batches import save_result
 from streamtally.sources.logs import FolderLog
 from streamtally.sources.tables import read_table, stream_table
 from streamtally.streaming.publishing import OutboxPublisher
+from streamtally.streaming.round_trip import DEFAULT_INSTALMENTS, PartitionCount, publish_and_count
 from streamtally.workspace import new_folder
 
 
@@ -94,6 +95,26 @@ SELECT * FROM {_appended_sql("((seq % nullif(partition_count, 0)) + partition_co
 """
 
 
+def stream_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = TOPIC,
+    rule: Column | None = None,
+    instalments: int = DEFAULT_INSTALMENTS,
+    messages: DataFrame | None = None,
+) -> DataFrame:
+    """Publish messages, by default the outbox, while a counter follows a topic; return its counts per partition."""
+    folder = new_folder(spark, "round-trip")
+    publisher = _publisher(spark, data_dir, rule, folder)
+    messages = read_table(spark, data_dir, "outbox") if messages is None else messages
+    return publish_and_count(messages, publisher, PartitionCount(publisher.log, topic, folder), instalments)
+
+
+STREAM_ROUND_TRIP_SQL = f"""
+SELECT partition_no, word, count(*) AS cnt FROM {words_of(_appended_sql("0"))} WHERE topic = '{TOPIC}' GROUP BY ALL
+"""
+
+
 def receipts_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for each message from what the log holds, which shows the missing and the repeated ones."""
     return publishing.reconcile(read_table(spark, data_dir, "outbox"), read_table(spark, data_dir, "topic_log"))

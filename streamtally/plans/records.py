@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.jobs import export
-from streamtally.operators.offsets import tail_positions
-from streamtally.operators.positions import committed_positions, fall_back
-from streamtally.operators.records import Subscription, decode_records, encode_messages, records_from
+from streamtally.operators.positions import committed_positions
+from streamtally.operators.records import Subscription, decode_records, encode_messages
+from streamtally.operators.seeking import to_positions
 from streamtally.plans.defaults import DUMPED_PARTITIONS, GROUP, START_MS, TOPIC
 from streamtally.plans.sql_terms import PAYLOAD_BYTES, RECORD_LINE, read_as_group, stored_starts
 from streamtally.schemas import POSITION, RECORD
 from streamtally.sources.batches import BatchTable
-from streamtally.sources.logs import FolderLog
+from streamtally.sources.logs import FolderLog, table_log
 from streamtally.sources.offset_stores import CellStore, group_cells, group_commits
 from streamtally.sources.tables import read_table
 from streamtally.workspace import new_folder
@@ -52,8 +52,8 @@ PARTITION_SCAN_SQL = f"SELECT {_CONTENT_SQL} FROM topic_log WHERE topic = '{TOPI
 
 def topic_tail(spark: SparkSession, data_dir: str, topic: str = TOPIC, start_ms: int = START_MS) -> DataFrame:
     """The records that a reader gets who joins a topic at ``start_ms`` and skips its backlog."""
-    records = Subscription([topic]).select(read_table(spark, data_dir, "topic_log"))
-    return records_from(records, tail_positions(records, start_ms)).select(*_CONTENT)
+    log, subscription = table_log(spark, data_dir), Subscription([topic])
+    return subscription.select(log.read(log.tail(subscription, start_ms))).select(*_CONTENT)
 
 
 TOPIC_TAIL_SQL = f"SELECT {_CONTENT_SQL} FROM {read_as_group(TOPIC, None, START_MS)}"
@@ -63,11 +63,10 @@ def group_scan(
     spark: SparkSession, data_dir: str, topic: str = TOPIC, group: str = GROUP, start_ms: int = START_MS
 ) -> DataFrame:
     """What a group would read if it started at ``start_ms``, without moving its positions."""
-    subscription = Subscription([topic])
-    records = subscription.select(read_table(spark, data_dir, "topic_log"))
+    log, subscription = table_log(spark, data_dir), Subscription([topic])
     commits = group_commits(read_table(spark, data_dir, "group_commits"), group, subscription)
-    starts = fall_back(committed_positions(commits), tail_positions(records, start_ms))
-    return records_from(records, starts).select(*_CONTENT)
+    starts = log.tail(subscription, start_ms) | to_positions(committed_positions(commits))
+    return subscription.select(log.read(starts)).select(*_CONTENT)
 
 
 GROUP_SCAN_SQL = f"SELECT {_CONTENT_SQL} FROM {read_as_group(TOPIC, GROUP, START_MS)}"
@@ -78,7 +77,7 @@ def resume_scan(spark: SparkSession, data_dir: str, group: str = GROUP, folder:
     folder = folder or new_folder(spark, "resume-scan")
     cells = group_cells(read_table(spark, data_dir, "offset_cells"), group, Subscription())
     consumed = export.consume_new(
-        read_table(spark, data_dir, "topic_log"),
+        table_log(spark, data_dir).settled(),
         group,
         CellStore.copy_of(cells, f"{folder}/offsets", exist_ok=True),
         read_table(spark, data_dir, "group_commits"),

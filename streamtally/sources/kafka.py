@@ -1,20 +1,24 @@
 """A log on a Kafka cluster. It needs Spark's ``spark-sql-kafka-0-10`` connector on the class path."""
 
 import json
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.cells import parse_decimal
 from streamtally.functions.text import decode_utf8, encode_utf8
-from streamtally.operators.cells import EARLIEST, LATEST
-from streamtally.operators.records import Subscription, records_from
-from streamtally.schemas import NEXT_OFFSET, PARTITION
-from streamtally.sources.tables import no_rows
+from streamtally.operators.cells import EARLIEST
+from streamtally.operators.records import Subscription
+from streamtally.operators.seeking import Positions, Step, records_between
+from streamtally.schemas import PARTITION
+from streamtally.sources.logs import Reading
+from streamtally.workspace import persisted
 
 CONNECTOR = "kafka"
 SEQ_HEADER = "send_seq"
+RUN_HEADER = "send_run"
 
 # Full acknowledgement and no retries, in batches of 16 KiB that linger for 1 ms in a buffer of 32 MiB.
 PRODUCER_OPTIONS = {
@@ -30,6 +34,39 @@ _CREATE_TIME = 0
 _LOG_APPEND_TIME = 1
 
 
+def broker_offsets(
+    spark: SparkSession, options: Mapping[str, str], topics: Sequence[str] | None, moment_ms: int | None = None
+) -> Step:
+    """The first offset of each partition of some topics, or of all, and its end now or at a moment.
+
+    They come from the Java client that the connector brings along. It joins no group and fetches no record.
+    """
+    kafka, settings = spark._jvm.org.apache.kafka, spark._jvm.java.util.Properties()
+    settings.putAll({name.removeprefix("kafka."): value for name, value in options.items() if name.startswith("kafka.")})
+    raw = kafka.common.serialization.ByteArrayDeserializer()
+    consumer = kafka.clients.consumer.KafkaConsumer(settings, raw, raw)
+    try:
+        listed = consumer.listTopics()
+        names = [name for name in listed if (not name.startswith("__") if topics is None else name in topics)]
+        keys = [(name, info.partition()) for name in names for info in listed[name]]
+        partitions = {key: kafka.common.TopicPartition(*key) for key in keys}
+        asked = list(partitions.values())
+        firsts, lasts = consumer.beginningOffsets(asked), consumer.endOffsets(asked)
+        ends = {key: lasts[partition] for key, partition in partitions.items()}
+        if moment_ms is not None:
+            # Py4J would pass a smaller number as an Integer. No record is that old.
+            later = consumer.offsetsForTimes(dict.fromkeys(asked, max(moment_ms, 2**31)))
+            ends |= {key: later[each].offset() for key, each in partitions.items() if later[each] is not None}
+        return Step({key: firsts[partition] for key, partition in partitions.items()}, ends)
+    finally:
+        consumer.close()
+
+
+def _header(name: str) -> Column:
+    last = F.try_element_at(F.filter("headers", lambda header: header["key"] == name), F.lit(-1))
+    return decode_utf8(last["value"])
+
+
 def from_kafka(rows: DataFrame, fetched_ms: Column | None = None) -> DataFrame:
     """The rows of Spark's Kafka source as records.
 
@@ -38,7 +75,6 @@ def from_kafka(rows: DataFrame, fetched_ms: Column | None = None) -> DataFrame:
     """
     stamp, kind = F.unix_millis("timestamp"), F.col("timestampType")
     arrival = stamp if fetched_ms is None else F.when(kind == _LOG_APPEND_TIME, stamp).otherwise(fetched_ms)
-    seq_header = F.try_element_at(F.filter("headers", lambda header: header["key"] == SEQ_HEADER), F.lit(-1))
     return rows.select(
         "topic",
         F.col("partition").alias("partition_no"),
@@ -47,101 +83,83 @@ def from_kafka(rows: DataFrame, fetched_ms: Column | None = None) -> DataFrame:
         decode_utf8(F.col("value")).alias("msg_value"),
         arrival.alias("ts_ms"),
         F.when(kind == _CREATE_TIME, stamp).alias("created_ms"),
-        parse_decimal(decode_utf8(seq_header["value"]), "bigint").alias("send_seq"),
+        parse_decimal(_header(SEQ_HEADER), "bigint").alias("send_seq"),
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Sendable messages as rows for Spark's Kafka sink, each with its ``seq`` in a header."""
-    seq = F.struct(F.lit(SEQ_HEADER).alias("key"), encode_utf8(F.col("seq").cast("string")).alias("value"))
+def to_kafka(messages: DataFrame, run: str) -> DataFrame:
+    """Sendable messages as rows for Spark's Kafka sink, with their ``seq`` and the name of the run as headers."""
+    texts = {SEQ_HEADER: F.col("seq").cast("string"), RUN_HEADER: F.lit(run)}
+    headers = [F.struct(F.lit(name).alias("key"), encode_utf8(text).alias("value")) for name, text in texts.items()]
     return messages.select(
         "topic",
         F.col("partition_no").alias("partition"),
         encode_utf8(F.col("msg_key")).alias("key"),
         encode_utf8(F.col("msg_value")).alias("value"),
-        F.array(seq).alias("headers"),
+        F.array(headers).alias("headers"),
     )
 
 
-class KafkaLog:
-    """The topics of a cluster, given with their numbers of partitions.
+def _compact_json(document: object) -> str:
+    return json.dumps(document, separators=(",", ":"))
 
-    ``options`` are passed on to the connector, for credentials or ``minPartitions`` for example.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        partition_counts: Mapping[str, int],
-        options: Mapping[str, str] | None = None,
-    ) -> None:
+class KafkaLog:
+    """The topics of a cluster. ``options`` go to the connector, for credentials or ``minPartitions`` for example."""
+
+    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None) -> None:
         self.spark = spark
-        self._partition_counts = dict(partition_counts)
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def follow(
-        self, subscription: Subscription, starts: DataFrame, at_tail: bool = False, cap: int | None = None
-    ) -> DataFrame:
+    def follow(self, subscription: Subscription, starts: Positions, cap: int | None = None) -> Reading:
         """See ``Log.follow``. The connector caps a batch's total, so a partition may use room that others leave."""
-        assigned = self._assignment(subscription)
-        unstored = LATEST if at_tail else EARLIEST
-        options = {"startingOffsets": self._starting_offsets(assigned, starts, unstored)}
-        if cap is not None:
-            options["maxOffsetsPerTrigger"] = str(cap * sum(map(len, assigned.values())))
-        rows = self.spark.readStream.format(CONNECTOR).options(**self._reading(subscription, options)).load()
+        options = self._reading(subscription, starts, cap)
+        rows = self.spark.readStream.format(CONNECTOR).options(**options).load()
         # A checkpoint overrides startingOffsets and may repeat a batch whose offsets were saved already.
-        return records_from(from_kafka(rows, F.unix_millis(F.current_timestamp())), starts)
+        return Reading(records_between(from_kafka(rows, F.unix_millis(F.current_timestamp())), starts), persisted)
 
-    def tail(self, subscription: Subscription, moment_ms: int) -> DataFrame:
-        """See ``Log.tail``. Only the connector learns the tail, when the stream starts."""
-        return no_rows(self.spark, NEXT_OFFSET)
+    def tail(self, subscription: Subscription, moment_ms: int) -> Positions:
+        """See ``Log.tail``. Idle and empty partitions have one too."""
+        return self._offsets(subscription, moment_ms).ends
 
-    def reachable(self, subscription: Subscription, starts: DataFrame) -> DataFrame:
-        """See ``Log.reachable``. The connector checks the starts itself, as ``failOnDataLoss`` says."""
-        return starts
+    def extent(self, subscription: Subscription) -> Step:
+        """See ``Log.extent``."""
+        return self._offsets(subscription)
 
-    def read(self, subscription: Subscription, since_ms: int | None = None) -> DataFrame:
-        """The subscribed records that the cluster holds now, optionally only from a time stamp on."""
-        options = {}
-        if since_ms is not None:
-            options = {"startingTimestamp": str(since_ms), "startingOffsetsByTimestampStrategy": "latest"}
-        return from_kafka(self.spark.read.format(CONNECTOR).options(**self._reading(subscription, options)).load())
+    def read(self, subscription: Subscription, starts: Positions | None = None, run: str | None = None) -> DataFrame:
+        """The subscribed records that the cluster holds now, optionally from some starts on and of one run."""
+        rows = self.spark.read.format(CONNECTOR).options(**self._reading(subscription, starts or {})).load()
+        return from_kafka(rows if run is None else rows.where(_header(RUN_HEADER) == run))
 
-    def send(self, messages: DataFrame, in_order: bool = False) -> None:
-        """Send messages to their partitions. A retried task may send some of them twice.
+    def send(self, messages: DataFrame, run: str, in_order: bool = False) -> None:
+        """Send messages to their partitions, tagged with a ``run``. A retried task may send some of them twice.
 
         ``in_order`` keeps each partition in ``seq`` order. A broker can only do that for a single sender,
         so it gives up parallelism within a partition; otherwise readers get the order from the header.
         """
         if in_order:
             messages = messages.repartition(*PARTITION).sortWithinPartitions("seq")
-        to_kafka(messages).write.format(CONNECTOR).options(**(PRODUCER_OPTIONS | self._options)).mode("append").save()
+        writer = to_kafka(messages, run).write.format(CONNECTOR)
+        writer.options(**(PRODUCER_OPTIONS | self._options)).mode("append").save()
 
-    def _assignment(self, subscription: Subscription) -> dict[str, list[int]]:
-        topics = self._partition_counts if subscription.topics is None else subscription.topics
-        unknown = sorted(set(topics) - set(self._partition_counts))
-        if unknown:
-            raise ValueError(f"no partition count was given for the topics {unknown}")
+    def _offsets(self, subscription: Subscription, moment_ms: int | None = None) -> Step:
         chosen = subscription.partitions
-        return {
-            topic: [number for number in range(self._partition_counts[topic]) if chosen is None or number in chosen]
-            for topic in topics
-        }
-
-    def _reading(self, subscription: Subscription, options: dict[str, str]) -> dict[str, str]:
-        assigned = self._assignment(subscription)
+        sides = broker_offsets(self.spark, self._options, subscription.topics, moment_ms)
+        return Step(*({key: at for key, at in side.items() if chosen is None or key[1] in chosen} for side in sides))
+
+    def _reading(self, subscription: Subscription, starts: Positions, cap: int | None = None) -> dict[str, str]:
+        """The connector's options. A start that is missing, or that retention has passed, becomes the earliest."""
+        firsts, offsets = self.extent(subscription).starts, defaultdict(dict)
+        if not firsts:
+            raise ValueError(f"the cluster has no partition of {subscription}")
+        for (topic, number), first in sorted(firsts.items()):
+            start = starts.get((topic, number), first)
+            offsets[topic][number] = start if start > first else EARLIEST
+        options = {"includeHeaders": "true", "startingOffsets": _compact_json(offsets)}
         if subscription.partitions is None:
-            choice = {"subscribe": ",".join(assigned)}
+            options["subscribe"] = ",".join(subscription.topics or offsets)
         else:
-            choice = {"assign": json.dumps(assigned, separators=(",", ":"))}
-        return {"includeHeaders": "true"} | choice | options | self._options
-
-    @staticmethod
-    def _starting_offsets(assigned: dict[str, list[int]], starts: DataFrame, unstored: int) -> str:
-        """The connector's start document. Only the assigned partitions' starts are collected for it."""
-        document = {topic: dict.fromkeys(numbers, unstored) for topic, numbers in assigned.items()}
-        names = [f"{number}:{topic}" for topic, numbers in assigned.items() for number in numbers]
-        for start in starts.where(F.concat_ws(":", "partition_no", "topic").isin(names)).dropna().collect():
-            document[start.topic][start.partition_no] = start.next_offset if start.next_offset >= 0 else EARLIEST
-        return json.dumps(document, separators=(",", ":"))
+            options["assign"] = _compact_json({topic: list(numbers) for topic, numbers in offsets.items()})
+        if cap is not None:
+            options["maxOffsetsPerTrigger"] = str(cap * len(firsts))
+        return options | self._options

@@ -1,34 +1,59 @@
 """Partitioned logs of records, and the one that is kept as Parquet files."""
 
-from typing import Protocol
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtally import filesystem
-from streamtally.operators.offsets import end_positions, furthest_positions, partition_bounds, tail_positions
-from streamtally.operators.records import Subscription, records_from
-from streamtally.schemas import NEXT_OFFSET, PARTITION, POSITION, RECORD
+from streamtally.operators.offsets import partition_bounds, tail_positions
+from streamtally.operators.records import Subscription
+from streamtally.operators.seeking import (
+    SEGMENT,
+    SEGMENT_BITS,
+    Positions,
+    Step,
+    furthest,
+    positions_frame,
+    records_between,
+    to_positions,
+)
+from streamtally.schemas import PARTITION, POSITION, RECORD
 from streamtally.sources.batches import BatchTable
-from streamtally.sources.tables import no_rows, stream_files
+from streamtally.sources.tables import no_rows, stream_files, table_path
 
 # The folder in which Spark puts a topic with an empty name. It reads the name back as null.
 _UNNAMED_TOPIC = "topic=__HIVE_DEFAULT_PARTITION__"
 
-# A segment is a run of 2**19 offsets of one partition: some 50 MB of short messages.
-SEGMENT_BITS = 19
+_BOUNDS = "topic STRING, partition_no INT, start_offset BIGINT, end_offset BIGINT"
 
 
-def log_writer(records: DataFrame, contiguous: bool = False) -> DataFrameWriter:
-    """A writer that lays records out by topic and partition, in sorted files of neighbouring offsets.
+def log_writer(records: DataFrame) -> DataFrameWriter:
+    """A writer that lays records out by topic, partition and segment, each segment in one sorted file."""
+    segment = Window.partitionBy(*PARTITION, F.shiftright("log_offset", SEGMENT_BITS))
+    labelled = records.withColumn(SEGMENT, F.max("log_offset").over(segment))
+    return labelled.sortWithinPartitions(*PARTITION, SEGMENT, "log_offset").write.partitionBy(*PARTITION, SEGMENT)
+
+
+def _widest(bounds: DataFrame) -> DataFrame:
+    extremes = F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset")
+    return bounds.groupBy(*PARTITION).agg(*extremes)
+
+
+def _extent(bounds: DataFrame) -> Step:
+    rows = {(row.topic, row.partition_no): row for row in bounds.collect()}
+    starts = {key: row.end_offset if row.start_offset is None else row.start_offset for key, row in rows.items()}
+    return Step(starts, {key: row.end_offset for key, row in rows.items()})
 
-    Unless each task's records are ``contiguous`` already, they are shuffled into whole segments. Without
-    that, every task would leave a sliver of a file in every partition.
-    """
-    if not contiguous:
-        records = records.repartition(*PARTITION, F.shiftright("log_offset", SEGMENT_BITS))
-    return records.sortWithinPartitions(*POSITION).write.partitionBy(*PARTITION)
+
+class Reading(NamedTuple):
+    """A stream that follows a log, and the way from each of its micro-batches to the records that have arrived."""
+
+    stream: DataFrame
+    arrivals: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext
 
 
 class Log(Protocol):
@@ -36,86 +61,139 @@ class Log(Protocol):
 
     spark: SparkSession
 
-    def follow(
-        self, subscription: Subscription, starts: DataFrame, at_tail: bool = False, cap: int | None = None
-    ) -> DataFrame:
-        """The subscribed records as a stream, from each partition's ``next_offset`` in ``starts``.
+    def follow(self, subscription: Subscription, starts: Positions, cap: int | None = None) -> Reading:
+        """The subscribed records from these starts on. A partition without one is read whole.
 
-        A partition without a start is read whole, unless ``at_tail`` is set and ``tail`` could not tell
-        where it ends. ``cap`` is a hint at how many offsets of a partition to fetch at once.
+        Where a micro-batch must be fetched whole, it takes about ``cap`` offsets per partition. Elsewhere
+        only what the reader selects of it is fetched.
         """
 
-    def tail(self, subscription: Subscription, moment_ms: int) -> DataFrame:
-        """The starts that skip all that arrived before a moment, as far as they are known beforehand."""
+    def tail(self, subscription: Subscription, moment_ms: int) -> Positions:
+        """The starts that skip all that arrived before a moment."""
 
-    def reachable(self, subscription: Subscription, starts: DataFrame) -> DataFrame:
-        """The starts, less those known to lie before their partition's first record."""
+    def extent(self, subscription: Subscription) -> Step:
+        """The first offset and the end of each subscribed partition."""
 
 
 class FolderLog:
-    """A log in a Parquet file or folder. It only ever grows, and has one writer at a time.
+    """A log in a Parquet file or folder. Its partitions only grow at their ends, by one writer at a time.
 
-    Appended records lie under ``topic=.../partition_no=...``, where any Parquet reader can use them.
+    Appended records lie under ``topic=.../partition_no=.../last_offset=...``, where any Parquet reader can use
+    them. Each append ends by recording the partitions' bounds, and a job reads only up to those, so it
+    never passes over a file that has yet to appear.
 
-    Files promise no order, so a stream takes all new ones in each micro-batch. That way no offset below
-    one that a reader saves is still waiting in another file. Set ``files_per_batch`` to bound the batches
-    only if the files' modification times follow their offsets.
+    Files that another program wrote have no such record. A job follows them as they appear, and takes
+    all new ones as one micro-batch. Set ``files_per_batch`` only if their modification times follow their
+    offsets. ``schema`` may add columns to those of a record.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, files_per_batch: int | None = None, schema: str = RECORD
+    ) -> None:
         self.spark = spark
         self.path = path
         self._files_per_batch = files_per_batch
-        self._schema = StructType.fromDDL(RECORD)
-        self._remembered_ends = BatchTable(spark, f"{path}/_ends", NEXT_OFFSET, merge=furthest_positions)
+        self._schema = StructType.fromDDL(schema)
+        # Columns that come from folder names are delivered last, also if the folder is still empty now.
+        self._stored = StructType(sorted(self._schema, key=lambda field: field.name in PARTITION)).add(SEGMENT, "long")
+        self._bounds = BatchTable(spark, f"{path}/_bounds", _BOUNDS, merge=_widest)
 
-    def read(self) -> DataFrame:
-        """The records that the log holds now."""
-        return self._restore(self.spark.read.schema(self._schema).parquet(self.path))
+    def read(self, starts: Positions | None = None, ends: Positions | None = None) -> DataFrame:
+        """The records that the log holds now, as ``records_between`` selects them."""
+        return records_between(self.scan(), starts or {}, ends).drop(SEGMENT)
 
-    def read_if_created(self) -> DataFrame:
+    def read_if_created(self, starts: Positions | None = None, ends: Positions | None = None) -> DataFrame:
         """Like ``read``, for a writer: a log that doesn't exist yet is empty."""
-        return self.read() if filesystem.exists(self.spark, self.path) else no_rows(self.spark, self._schema)
+        exists = filesystem.exists(self.spark, self.path)
+        return self.read(starts, ends) if exists else no_rows(self.spark, self._schema)
 
-    def follow(
-        self, subscription: Subscription, starts: DataFrame, at_tail: bool = False, cap: int | None = None
-    ) -> DataFrame:
-        """See ``Log.follow``. A folder's tail is always known, and files are fetched whole."""
-        # Columns that come from folder names are delivered last, also if the folder is still empty now.
-        as_delivered = StructType(sorted(self._schema.fields, key=lambda field: field.name in PARTITION))
-        records = self._restore(stream_files(self.spark, self.path, as_delivered, self._files_per_batch))
-        return records_from(subscription.select(records), starts)
+    def scan(self) -> DataFrame:
+        """All records with their ``SEGMENT``, by which later selections between positions skip files."""
+        return self._restore(self.spark.read.schema(self._stored).parquet(self.path))
 
-    def tail(self, subscription: Subscription, moment_ms: int) -> DataFrame:
+    def settled(self) -> DataFrame:
+        """Like ``scan``, without the records of an append that is not complete."""
+        return records_between(self.scan(), {}, self.settled_ends() if self._has_bounds() else None)
+
+    def follow(self, subscription: Subscription, starts: Positions, cap: int | None = None) -> Reading:
+        """See ``Log.follow``."""
+        if not self._has_bounds():
+            files = self._restore(stream_files(self.spark, self.path, self._stored, self._files_per_batch))
+            return Reading(records_between(subscription.select(files), starts))
+        reached = dict(starts)
+
+        @contextmanager
+        def arrivals(bounds: DataFrame) -> Iterator[DataFrame]:
+            ends = _extent(_widest(bounds)).ends
+            yield records_between(self.scan(), reached, ends)
+            reached.update(furthest(reached, ends))
+
+        return Reading(subscription.select(stream_files(self.spark, f"{self._bounds.path}/*/*", _BOUNDS)), arrivals)
+
+    def tail(self, subscription: Subscription, moment_ms: int) -> Positions:
         """See ``Log.tail``."""
-        return tail_positions(subscription.select(self.read()), moment_ms)
+        return to_positions(tail_positions(subscription.select(self.settled()), moment_ms))
+
+    def extent(self, subscription: Subscription) -> Step:
+        """See ``Log.extent``."""
+        return _extent(subscription.select(self._bounds.read() if self._has_bounds() else partition_bounds(self.scan())))
 
-    def reachable(self, subscription: Subscription, starts: DataFrame) -> DataFrame:
-        """See ``Log.reachable``."""
-        bounded = starts.join(partition_bounds(subscription.select(self.read())), list(PARTITION), "left")
-        first = F.col("start_offset")
-        return bounded.where(first.isNull() | (F.col("next_offset") >= first)).select(*starts.columns)
+    def settled_ends(self) -> Positions:
+        """Where the last complete append left each partition."""
+        return _extent(self._bounds.read()).ends
 
     def ends(self) -> DataFrame:
         """Per partition that has or once had records, the ``next_offset`` to write."""
-        return furthest_positions(end_positions(self.read_if_created()).unionByName(self._remembered_ends.read()))
+        settled = self.settled_ends()
+        return positions_frame(self.spark, settled | _extent(partition_bounds(self.read_if_created(settled))).ends)
 
     def remember_ends(self, ends: DataFrame) -> None:
         """Reserve all offsets below these, for records that have expired or that another log holds."""
-        self._remembered_ends.write(ends, self._remembered_ends.next_batch_no())
+        self._adopt()
+        self._record(ends.select(*PARTITION, F.lit(None).alias("start_offset"), ends["next_offset"].alias("end_offset")))
 
-    def append(self, records: DataFrame, contiguous: bool = False) -> None:
-        """Add records at positions that are known to be free. See ``log_writer`` for their layout."""
-        log_writer(records.to(self._schema), contiguous).mode("append").parquet(self.path)
+    def append(self, records: DataFrame) -> None:
+        """Add records at positions from the partitions' ``ends`` on."""
+        self._adopt()
+        log_writer(records.to(self._schema)).mode("append").parquet(self.path)
+        self._record(partition_bounds(self.read(self.settled_ends())))
 
     def append_missing(self, records: DataFrame) -> None:
-        """Add the records whose positions are free. Repeating this, also after a crash, adds none twice."""
-        held = self.read_if_created().select(*POSITION)
-        self.append(records.join(held, list(POSITION), "left_anti"))
+        """Add the records that lie beyond the settled ends. Repeating this, also after a crash, adds none twice.
+
+        Only what an interrupted append left is compared with them, and it must be among them.
+        """
+        self._adopt()
+        settled = self.settled_ends()
+        fresh, left_over = records_between(records, settled), self.read_if_created(settled)
+        if not left_over.isEmpty():
+            content = [name for name in self._schema.names if name != "ts_ms"]
+            if not left_over.select(content).exceptAll(fresh.select(content)).isEmpty():
+                raise RuntimeError(f"{self.path} holds part of another append, which must be completed first")
+            fresh = fresh.join(left_over, list(POSITION), "left_anti")
+        self.append(fresh)
+
+    def _has_bounds(self) -> bool:
+        return not filesystem.is_file(self.spark, self.path) and filesystem.exists(self.spark, self._bounds.path)
+
+    def _adopt(self) -> None:
+        """Begin the record of bounds before the first file appears, with what the folder holds already."""
+        if not filesystem.exists(self.spark, self.path):
+            filesystem.create_marker(self.spark, f"{self._bounds.path}/_created")
+        elif not self._has_bounds():
+            self._record(partition_bounds(self.scan()))
+
+    def _record(self, bounds: DataFrame) -> None:
+        self._bounds.write(bounds, self._bounds.next_batch_no())
 
     def _restore(self, scanned: DataFrame) -> DataFrame:
-        records = scanned.select(*self._schema.names)
+        records = scanned.select(*self._schema.names, SEGMENT)
         is_folder = not filesystem.is_file(self.spark, self.path)
         if is_folder and filesystem.exists(self.spark, f"{self.path}/{_UNNAMED_TOPIC}"):
             return records.fillna("", ["topic"])
         return records
+
+
+def table_log(spark: SparkSession, data_dir: str) -> FolderLog:
+    """The table ``topic_log`` of a data folder."""
+    return FolderLog(spark, table_path(data_dir, "topic_log"))

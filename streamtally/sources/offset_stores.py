@@ -1,19 +1,21 @@
 """Durable stores for consumer groups' positions. Both keep every write, and the newest one wins."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.cells import ROW_KEY_SEPARATOR
+from streamtally.functions.cells import ROW_KEY_SEPARATOR, topic_before
 from streamtally.functions.clock import now_ms
-from streamtally.operators.cells import CELL_ADDRESS, as_group, from_cells, malformed_cells, parse_cells, to_cells
+from streamtally.operators.cells import CELL_ADDRESS, as_group, parse_cells, to_cells
 from streamtally.operators.positions import committed_positions
 from streamtally.operators.records import Subscription
-from streamtally.schemas import CELL, COMMIT, PARTITION
+from streamtally.operators.seeking import Positions, positions_frame, to_positions
+from streamtally.schemas import CELL, COMMIT, PARTITION, READER
 from streamtally.sources.batches import BatchTable
 from streamtally.workspace import materialize
 
@@ -30,20 +32,24 @@ def group_commits(commits: DataFrame, group: str, subscription: Subscription) ->
 
 
 def group_cells(cells: DataFrame, group: str, subscription: Subscription) -> DataFrame:
-    """The cells in one group's rows for the subscribed topics."""
+    """The cells in one group's rows for the subscribed topics.
+
+    Without topics, these are all that may be the group's: ``t:other:g`` is a row of ``g`` if there is a
+    topic ``t:other``, and of the group ``other:g`` otherwise.
+    """
     suffix = ROW_KEY_SEPARATOR + group
     if subscription.topics is not None:
         return cells.where(F.col("row_key").isin([topic + suffix for topic in subscription.topics]))
     return cells.where(F.col("row_key").endswith(suffix))
 
 
-def checked_positions(parsed: DataFrame) -> DataFrame:
-    """The positions in one group's parsed cells. Raises ``MalformedOffsetsError`` if any is malformed."""
-    malformed = malformed_cells(parsed).take(_REPORTED_CELLS)
-    if malformed:
+def _checked_positions(parsed: DataFrame) -> Positions:
+    """The positions in one group's current cells. Raises ``MalformedOffsetsError`` if any is malformed."""
+    cells = sorted(parsed.collect(), key=lambda cell: cell.qualifier)
+    if malformed := [cell for cell in cells if cell.problem][:_REPORTED_CELLS]:
         listing = "; ".join(f"{cell.row_key!r} {cell.qualifier!r} = {cell.cell_value!r}" for cell in malformed)
         raise MalformedOffsetsError(f"malformed offset cells: {listing}")
-    return parsed.groupBy(*PARTITION).agg(F.max_by("next_offset", "qualifier").alias("next_offset"))
+    return {(cell.topic, cell.partition_no): cell.next_offset for cell in cells}
 
 
 class OffsetStore(ABC):
@@ -71,33 +77,65 @@ class OffsetStore(ABC):
         """Everything written so far."""
         return self._table.read()
 
-    def group_version(self, group: str) -> int:
-        """The version of a group's last save in any topic, or 0."""
-        return self._highest_version(self._history_of(group, Subscription()))
+    def load(
+        self, group: str, subscription: Subscription, existing: Callable[[list[str]], Collection[str]]
+    ) -> tuple[Positions, int]:
+        """A group's subscribed positions, and the version of its last save in any topic, or 0.
+
+        ``existing`` tells which of some topics the log has. It settles which rows a subscription to all
+        topics stands for, and whose row it is where a name holds the separator.
+        """
+        versions = dict(self._topic_versions(group).collect())
+        everything = subscription.topics is None
+        doubtful = [topic for topic in versions if everything or ROW_KEY_SEPARATOR in topic]
+        confirmed = set(existing(doubtful) if doubtful else ())
+        own = (version for topic, version in versions.items() if ROW_KEY_SEPARATOR not in topic or topic in confirmed)
+        subscription = replace(subscription, topics=sorted(confirmed)) if everything else subscription
+        return to_positions(self.positions(group, subscription)) if versions else {}, max([0, *own])
 
     @abstractmethod
     def positions(self, group: str, subscription: Subscription) -> DataFrame:
         """A group's ``next_offset`` in each subscribed partition in which it has one."""
 
-    @abstractmethod
     def save(self, positions: DataFrame) -> int:
         """Write positions, all or none, so that they win over all earlier ones. Returns their version."""
+        return self._append(lambda first: self._versioned(positions, first))
+
+    def advance(self, group: str, positions: Positions) -> int:
+        """Like ``save``, for at least one position of one group."""
+        rows = positions_frame(self._table.spark, positions).withColumn("group_id", F.lit(group))
+        return self._append(lambda first: self._versioned(rows, first), self._versions_for(len(positions)))
+
+    def save_progress(self, positions: DataFrame) -> int:
+        """Like ``save``, for readers that passed several positions in turn. Each is kept, and the furthest wins."""
+        return self._append(lambda first: self._versioned(positions, first, in_turn=True))
+
+    @abstractmethod
+    def _topic_versions(self, group: str) -> DataFrame:
+        """The topics in which a group may have saved, each with the highest version there."""
 
     @abstractmethod
-    def last_saved(self, group: str) -> DataFrame:
-        """The positions of the last save, read back. It must have been for this group alone."""
+    def _versioned(self, positions: DataFrame, first: int, in_turn: bool = False) -> DataFrame:
+        """Positions as stored rows with versions from ``first`` on, which rise with the offsets if ``in_turn``."""
 
     @abstractmethod
-    def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
-        """The rows of one group."""
+    def _versions_for(self, positions: int) -> int:
+        """How many versions a save of so many positions, in one piece, takes."""
 
-    def _append(self, rows_from: Callable[[int], DataFrame]) -> int:
-        """Add the rows that are built from the lowest unused version, and return the highest they use."""
+    def _first_version(self, unused: int) -> int:
+        return unused
+
+    def _append(self, rows_from: Callable[[int], DataFrame], versions: int | None = None) -> int:
+        """Add the rows that are built from a first version, and return the highest they use.
+
+        Unless their number of ``versions`` is given, that is read back.
+        """
         saves = self._table.next_batch_no()
         before = self._last_version if saves == self._saves else self._highest_version(self.history())
-        self._table.write(rows_from(before + 1), saves)
-        self._last_version = max(before, self._highest_version(self._table.last_write()))
-        self._saves = saves + 1
+        first = self._first_version(before + 1)
+        self._table.write(rows_from(first), saves)
+        highest = first + versions - 1 if versions else self._highest_version(self._table.last_write())
+        self._last_version, self._saves = max(before, highest), saves + 1
         return self._last_version
 
     def _highest_version(self, rows: DataFrame) -> int:
@@ -112,36 +150,36 @@ class CellStore(OffsetStore):
 
     def positions(self, group: str, subscription: Subscription) -> DataFrame:
         """See ``OffsetStore.positions``. Raises ``MalformedOffsetsError`` for a malformed current cell."""
-        parsed = as_group(parse_cells(self._history_of(group, subscription)), group)
-        return subscription.select(checked_positions(parsed))
+        parsed = as_group(parse_cells(group_cells(self.history(), group, subscription)), group)
+        return subscription.select(positions_frame(self._table.spark, _checked_positions(parsed)))
 
     def put(self, cells: DataFrame) -> int:
         """Write new versions of exactly these cells, and return the version."""
-        return self._append(lambda unused: cells.withColumn("cell_version", F.lit(max(unused, now_ms()))))
+        return self._append(lambda first: cells.withColumn("cell_version", F.lit(first)))
 
-    def save(self, positions: DataFrame) -> int:
-        """See ``OffsetStore.save``.
+    def _topic_versions(self, group: str) -> DataFrame:
+        cells = group_cells(self.history(), group, Subscription())
+        return cells.groupBy(topic_before(F.col("row_key"), group)).agg(F.max("cell_version"))
 
-        Qualifiers such as ``00`` are the only ones that sort after the plain spelling of their partition
-        and would hide it, so where a row has them they are written too.
-        """
-        cells = to_cells(positions)
+    def _versioned(self, positions: DataFrame, first: int, in_turn: bool = False) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(*READER).orderBy("next_offset")) - 1 if in_turn else F.lit(0)
+        cells = to_cells(positions, (F.lit(first).cast("long") + turn).alias("cell_version"))
+        # Qualifiers such as 00 are the only ones that sort after the plain spelling of their partition and
+        # would hide it, so where a row has them they are written too.
         zeros = cells.where(F.col("qualifier") == "0").drop("qualifier")
-        return self.put(cells.unionByName(zeros.join(self._padded_zeros, ["row_key", "cell_family"])))
+        return cells.unionByName(zeros.join(self._padded_zeros, ["row_key", "cell_family"]))
+
+    def _versions_for(self, positions: int) -> int:
+        return 1
 
-    def last_saved(self, group: str) -> DataFrame:
-        """See ``OffsetStore.last_saved``."""
-        written = as_group(from_cells(self._table.last_write()), group)
-        return written.where(~F.col("qualifier").startswith("00")).select(*PARTITION, "next_offset")
+    def _first_version(self, unused: int) -> int:
+        return max(unused, now_ms())
 
     @cached_property
     def _padded_zeros(self) -> DataFrame:
         padded = self.history().where(F.col("qualifier").rlike(r"\A00+\z")).select(*CELL_ADDRESS)
         return padded.limit(0) if padded.isEmpty() else materialize(padded.distinct())
 
-    def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
-        return group_cells(self.history(), group, subscription)
-
 
 class CommitStore(OffsetStore):
     """Positions as a sequence of commits, as a broker keeps them. Saving a null offset deletes one."""
@@ -151,17 +189,15 @@ class CommitStore(OffsetStore):
 
     def positions(self, group: str, subscription: Subscription) -> DataFrame:
         """See ``OffsetStore.positions``."""
-        return committed_positions(self._history_of(group, subscription)).select(*PARTITION, "next_offset")
+        return committed_positions(group_commits(self.history(), group, subscription)).select(*PARTITION, "next_offset")
 
-    def save(self, positions: DataFrame) -> int:
-        """See ``OffsetStore.save``."""
-        stamped = positions.withColumn("commit_ms", F.lit(now_ms()))
-        # A save has one row per reader, so its ids need only be distinct; their order has no bearing.
-        return self._append(lambda unused: stamped.withColumn("commit_id", unused + F.monotonically_increasing_id()))
+    def _topic_versions(self, group: str) -> DataFrame:
+        return group_commits(self.history(), group, Subscription()).groupBy("topic").agg(F.max("commit_id"))
 
-    def last_saved(self, group: str) -> DataFrame:
-        """See ``OffsetStore.last_saved``."""
-        return self._table.last_write().select(*PARTITION, "next_offset")
+    def _versioned(self, positions: DataFrame, first: int, in_turn: bool = False) -> DataFrame:
+        # Ids need only be distinct, and in order for each reader.
+        ordered = positions.repartition(*READER).sortWithinPartitions("next_offset") if in_turn else positions
+        return ordered.withColumns({"commit_ms": F.lit(now_ms()), "commit_id": first + F.monotonically_increasing_id()})
 
-    def _history_of(self, group: str, subscription: Subscription) -> DataFrame:
-        return group_commits(self.history(), group, subscription)
+    def _versions_for(self, positions: int) -> int:
+        return positions

@@ -19,6 +19,10 @@ SCHEMAS = {
 # Bounds the work that one failure can cost while a stream catches up on a large table.
 DEFAULT_FILES_PER_BATCH = 10_000
 
+# Spark skips a new file that is this much older than the newest. A restored or copied file keeps its old
+# modification time, so the limit lies beyond any.
+_MAX_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -34,7 +38,7 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """A Parquet file, or a growing folder of them, as a stream. ``None`` takes all new files at once."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.is_file(spark, path):

@@ -4,7 +4,7 @@ A record's batch is decided by its arrival time, not by the micro-batch that hap
 that catches up on a backlog therefore gives the same counts as one that was running all along.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from streamtally.functions.clock import SECOND_MS, batch_time, now_ms
 from streamtally.operators.counting import add_counts, batch_previews, count_words
 from streamtally.operators.ordered import last_rows
-from streamtally.operators.pacing import DEFAULT_RATE, PACE, Cadence
-from streamtally.operators.positions import committed_positions, fall_back
+from streamtally.operators.pacing import DEFAULT_RATE, DEFAULT_STEP_BATCHES, PACE, Cadence, within_step
 from streamtally.operators.records import Subscription, spread
+from streamtally.operators.seeking import Positions, Step, furthest, positions_frame
 from streamtally.schemas import PARTITION, POSITION
 from streamtally.sources.batches import BatchFolder, BatchTable, SnapshotTable, SortedTable
-from streamtally.sources.logs import Log
-from streamtally.sources.offset_stores import OffsetStore, group_commits
-from streamtally.sources.tables import no_rows
-from streamtally.streaming.job import GroupReader, StreamJob
-from streamtally.workspace import cached, materialize
+from streamtally.sources.logs import Log, Reading
+from streamtally.sources.offset_stores import OffsetStore
+from streamtally.streaming.job import DEFAULT_STEP_OFFSETS, GroupReader, StreamJob
+from streamtally.workspace import persisted
 
 Show = Callable[[str], object]
 
@@ -59,7 +58,11 @@ class CountOutput:
 
 
 class TailCount(StreamJob):
-    """Counts what arrives from ``start_ms`` on, by default from each start. It stores no position."""
+    """Counts what arrives from ``start_ms`` on, by default from each start. It stores no position.
+
+    A start replaces the output of starts at the same or a later time, and adds to that of earlier ones. If
+    those have counted beyond its own time, it raises ``ValueError`` rather than count their records again.
+    """
 
     def __init__(
         self, log: Log, topics: Sequence[str], output: CountOutput, interval_s: int = 6, start_ms: int | None = None
@@ -70,16 +73,21 @@ class TailCount(StreamJob):
         self._output = output
         self._start_ms = start_ms
         self._started_ms = 0
+        self._reading: Reading | None = None
 
     def source(self) -> DataFrame:
         self._started_ms = now_ms() if self._start_ms is None else self._start_ms
-        tail = self._log.tail(self._subscription, self._started_ms)
-        records = self._log.follow(self._subscription, tail, at_tail=True)
-        return records.select(batch_time(F.col("ts_ms"), self.interval_s).alias("batch_ms"), "msg_value")
+        # A live start shares no record with the run before it, even if it shares that run's last batch.
+        last_free_ms = self._started_ms + (self.interval_s * SECOND_MS if self._start_ms is None else 0)
+        if not self._output.counts.read(before=self._started_ms).where(F.col("batch_ms") > last_free_ms).isEmpty():
+            raise ValueError(f"{self._output.folder} already counts batches after {self._started_ms}; use a new folder")
+        self._reading = self._log.follow(self._subscription, self._log.tail(self._subscription, self._started_ms))
+        return self._reading.stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Numbered from the start time, a later start adds to the output and a repeated one replaces its own.
-        self._output.write(spread(batch), self._started_ms + batch_id)
+        with self._reading.arrivals(batch) as records:
+            timed = records.select(batch_time(F.col("ts_ms"), self.interval_s).alias("batch_ms"), "msg_value")
+            self._output.write(spread(timed), self._started_ms + batch_id)
 
 
 class GroupCount(GroupReader):
@@ -98,19 +106,20 @@ class GroupCount(GroupReader):
         interval_s: int = 6,
         start_ms: int | None = None,
         checkpoint: str | None = None,
+        step_offsets: int = DEFAULT_STEP_OFFSETS,
     ) -> None:
-        super().__init__(log, Subscription(topics), group, store, interval_s, checkpoint)
+        super().__init__(log, Subscription(topics), group, store, interval_s, checkpoint, step_offsets)
         self._output = output
         self._start_ms = start_ms
+        self._started_ms = 0
 
-    def follow(self, saved: DataFrame) -> DataFrame:
-        started_ms = now_ms() if self._start_ms is None else self._start_ms
-        batch_ms = batch_time(F.greatest("ts_ms", F.lit(started_ms)), self.interval_s)
-        records = self.follow_or_join(saved, started_ms)
-        return records.select(*POSITION, batch_ms.alias("batch_ms"), "msg_value")
+    def follow(self, saved: Positions) -> Reading:
+        self._started_ms = now_ms() if self._start_ms is None else self._start_ms
+        return super().follow(self.or_tail(saved, self._started_ms))
 
-    def deliver(self, records: DataFrame, batch_no: int) -> None:
-        self._output.write(spread(records), batch_no)
+    def deliver(self, records: DataFrame, step: Step, batch_no: int) -> None:
+        batch_ms = batch_time(F.greatest("ts_ms", F.lit(self._started_ms)), self.interval_s)
+        self._output.write(spread(records.select(batch_ms.alias("batch_ms"), "msg_value")), batch_no)
 
     def outputs(self) -> list[BatchFolder]:
         return [self._output.counts, self._output.previews]
@@ -121,6 +130,9 @@ class ResumableCount(GroupReader):
 
     A partition starts at its saved offset, else at the group's position in ``commits``, else at its first
     record. Batches fire every interval after ``start_ms``, by default the time of each start.
+
+    A step takes as many offsets as ``step_batches`` full batches may. It counts its batches in one pass, and
+    then saves the positions after every one of them in one write.
     """
 
     def __init__(
@@ -135,35 +147,48 @@ class ResumableCount(GroupReader):
         start_ms: int | None = None,
         commits: DataFrame | None = None,
         checkpoint: str | None = None,
+        step_batches: int = DEFAULT_STEP_BATCHES,
     ) -> None:
-        super().__init__(log, Subscription(topics), group, store, interval_s, checkpoint)
+        self._cadence = Cadence(0, interval_s, rate)
+        step_offsets = step_batches * self._cadence.cap
+        super().__init__(log, Subscription(topics), group, store, interval_s, checkpoint, step_offsets)
         self._output = output
         self._start_ms = start_ms
         self._commits = commits
-        self._cadence = Cadence(0, interval_s, rate)
         self._paces = SnapshotTable(log.spark, f"{output.folder}/pace", PACE)
-        self._pace = no_rows(log.spark, PACE)
+        self._pace: DataFrame | None = None
+        self._timetable: DataFrame | None = None
 
-    def follow(self, saved: DataFrame) -> DataFrame:
+    def follow(self, saved: Positions) -> Reading:
         # Spark triggers at multiples of the interval. Starting at one keeps each batch in one micro-batch.
         interval_ms = self.interval_s * SECOND_MS
         start_ms = now_ms() // interval_ms * interval_ms if self._start_ms is None else self._start_ms
         self._cadence = replace(self._cadence, start_ms=start_ms)
-        if self._commits is not None:
-            saved = fall_back(saved, committed_positions(group_commits(self._commits, self.group, self.subscription)))
-        starts = self.log.reachable(self.subscription, saved)
+        starts = furthest(self.or_commits(saved, self._commits), self.log.extent(self.subscription).starts)
         # An earlier run's pace holds only where the group still stands where that run left it.
         earlier = self._paces.read(before=self._saved_version + 1)
-        self._pace = materialize(starts.join(earlier, [*PARTITION, "next_offset"], "left"))
-        starts = self._pace.select(*PARTITION, "next_offset")
-        records = self.log.follow(self.subscription, starts, cap=self._cadence.cap)
-        return records.select(*POSITION, "ts_ms", "msg_value")
-
-    def deliver(self, records: DataFrame, batch_no: int) -> None:
-        with cached(self._cadence.timetable(records, self._pace)) as timetable:
-            self._output.write(self._cadence.assign(spread(records), timetable), batch_no)
-            self._paces.write(self._cadence.pace_after(timetable, self._pace), batch_no)
+        self._pace = positions_frame(self.log.spark, starts).join(earlier, [*PARTITION, "next_offset"], "left")
+        return self.log.follow(self.subscription, starts, self._cadence.cap)
+
+    def steps(self, arrived: DataFrame) -> Iterator[Step]:
+        # A record can make lower offsets readable, so the timetable is that of all steps together.
+        with persisted(self._cadence.timetable(arrived, self._pace)) as timetable:
+            for step in super().steps(arrived):
+                self._timetable = within_step(timetable, step)
+                yield step
+
+    def deliver(self, records: DataFrame, step: Step, batch_no: int) -> None:
+        needed = spread(records.select(*POSITION, "ts_ms", "msg_value"))
+        self._output.write(self._cadence.assign(needed, self._timetable), batch_no)
+        self._paces.write(self._cadence.pace_after(self._timetable, self._pace), batch_no)
         self._pace = self._paces.read()
 
+    def complete(self, step: Step, reached: Positions) -> None:
+        progress = self._cadence.progress(self._timetable)
+        if overtaken := {partition: offset for partition, offset in reached.items() if offset > step.ends[partition]}:
+            ahead = positions_frame(self.log.spark, overtaken)
+            progress = progress.join(ahead, list(PARTITION), "left_anti").unionByName(ahead)
+        self._saved_version = self.store.save_progress(progress.withColumn("group_id", F.lit(self.group)))
+
     def outputs(self) -> list[BatchFolder]:
         return [self._output.counts, self._output.previews]

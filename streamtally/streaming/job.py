@@ -1,22 +1,24 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamtally.operators.offsets import furthest_positions
+from streamtally.operators.positions import committed_positions
 from streamtally.operators.records import Subscription
-from streamtally.schemas import NEXT_OFFSET, PARTITION
+from streamtally.operators.seeking import Positions, Step, furthest, plan_steps, records_between, to_positions
 from streamtally.sources.batches import BatchFolder
-from streamtally.sources.logs import Log
-from streamtally.sources.offset_stores import OffsetStore
-from streamtally.sources.tables import no_rows
-from streamtally.workspace import materialize, new_folder
+from streamtally.sources.logs import Log, Reading
+from streamtally.sources.offset_stores import OffsetStore, group_commits
+from streamtally.workspace import new_folder
 
 DEFAULT_INTERVAL_S = 5
 
+# How many offsets of each partition a reader works off before it saves, and so the most that a crash repeats.
+DEFAULT_STEP_OFFSETS = 3_000_000
+
 
 class StreamJob(ABC):
     """A stream and what to do with each of its micro-batches.
@@ -53,11 +55,11 @@ class StreamJob(ABC):
 
 
 class GroupReader(StreamJob):
-    """Reads a log as a consumer group: each batch's output is written first, then its offsets are saved.
+    """Reads a log as a consumer group, in steps of at most ``step_offsets`` of each partition.
 
-    The saved offsets alone say where a start resumes, and a batch's output is numbered after the save
-    that it follows. So a start can tell the output of a batch that crashed before its save, and replaces
-    it: every record is delivered exactly once.
+    A step's output is written first, then its offsets are saved. The saved offsets alone say where a start
+    resumes, and a step's output is numbered after the save that it follows. So a start can tell the output
+    of a step that crashed before its save, and replaces it: every record is delivered exactly once.
 
     A ``checkpoint`` only spares a restart from opening old files again. Use a new one after rewinding
     the group, because the stream doesn't go back behind it.
@@ -71,52 +73,73 @@ class GroupReader(StreamJob):
         store: OffsetStore,
         interval_s: int,
         checkpoint: str | None,
+        step_offsets: int = DEFAULT_STEP_OFFSETS,
     ) -> None:
         super().__init__(interval_s, checkpoint)
         self.log = log
         self.subscription = subscription
         self.group = group
         self.store = store
+        self.step_offsets = step_offsets
         self._saved_version = 0
-        self._reached = no_rows(log.spark, NEXT_OFFSET)
-
-    @abstractmethod
-    def follow(self, saved: DataFrame) -> DataFrame:
-        """The records to read, given the group's saved positions."""
+        self._reached: Positions = {}
+        self._reading: Reading | None = None
 
     @abstractmethod
-    def deliver(self, records: DataFrame, batch_no: int) -> None:
-        """Write a batch's output under a number."""
+    def deliver(self, records: DataFrame, step: Step, batch_no: int) -> None:
+        """Write the output of a step's records under a number."""
 
     @abstractmethod
     def outputs(self) -> list[BatchFolder]:
         """The folders in which ``deliver`` leaves its results."""
 
-    def follow_or_join(self, saved: DataFrame, moment_ms: int) -> DataFrame:
-        """The records from the saved positions on, and from the tail at a moment where there are none.
+    def follow(self, saved: Positions) -> Reading:
+        """Open the log, given the group's saved positions."""
+        return self.log.follow(self.subscription, saved, self.step_offsets)
+
+    def or_tail(self, saved: Positions, moment_ms: int) -> Positions:
+        """The saved positions, and the tail at a moment where there are none.
 
         The tail is saved at once, so that a later start doesn't skip what arrives in between.
         """
-        joined = materialize(self.log.tail(self.subscription, moment_ms).join(saved, list(PARTITION), "left_anti"))
-        if not joined.isEmpty():
-            self._save(joined)
-        return self.log.follow(self.subscription, saved.unionByName(joined), at_tail=True)
+        joined = {key: end for key, end in self.log.tail(self.subscription, moment_ms).items() if key not in saved}
+        self.save(joined)
+        return saved | joined
+
+    def or_commits(self, saved: Positions, commits: DataFrame | None) -> Positions:
+        """The saved positions, and the group's positions in ``commits`` where there are none."""
+        if commits is None:
+            return saved
+        return to_positions(committed_positions(group_commits(commits, self.group, self.subscription))) | saved
+
+    def save(self, positions: Positions) -> None:
+        """Make these the group's positions."""
+        if positions:
+            self._saved_version = self.store.advance(self.group, positions)
 
     def source(self) -> DataFrame:
-        self._saved_version = self.store.group_version(self.group)
-        self._reached = self._reached.limit(0)
+        saved, self._saved_version = self.store.load(self.group, self.subscription, self._existing_topics)
+        self._reached = {}
         for output in self.outputs():
             output.discard(self._saved_version + 1)
-        return self.follow(self.store.positions(self.group, self.subscription))
+        self._reading = self.follow(saved)
+        return self._reading.stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        self.deliver(batch, self._saved_version + 1)
-        # A file that turns up late must not move a position back.
-        passed = batch.select(*PARTITION, (F.col("log_offset") + 1).alias("next_offset"))
-        self._save(furthest_positions(passed.unionByName(self._reached)))
-        self._reached = self.store.last_saved(self.group)
-
-    def _save(self, positions: DataFrame) -> None:
-        self._saved_version = self.store.save(positions.withColumn("group_id", F.lit(self.group)))
+        with self._reading.arrivals(batch) as arrived:
+            for step in self.steps(arrived):
+                self.deliver(records_between(arrived, *step), step, self._saved_version + 1)
+                # A file that turns up late must not move a position back.
+                self._reached = furthest(self._reached, step.ends)
+                self.complete(step, {partition: self._reached[partition] for partition in step.ends})
+
+    def steps(self, arrived: DataFrame) -> Iterator[Step]:
+        """The steps in which to work off what has arrived."""
+        return plan_steps(arrived, self.step_offsets)
+
+    def complete(self, step: Step, reached: Positions) -> None:
+        """Save the positions that a delivered step has reached."""
+        self.save(reached)
+
+    def _existing_topics(self, topics: list[str]) -> set[str]:
+        return {topic for topic, _ in self.log.extent(Subscription(topics)).ends}

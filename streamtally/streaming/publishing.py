@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from streamtally.functions.clock import now_ms
 from streamtally.functions.partitions import rotating_rule
 from streamtally.operators import publishing
-from streamtally.operators.records import records_from
+from streamtally.operators.seeking import to_positions
 from streamtally.schemas import NEXT_OFFSET, POSITION
 from streamtally.sources.batches import BatchTable, SnapshotTable
 from streamtally.sources.logs import FolderLog
@@ -64,7 +64,7 @@ class OutboxPublisher(StreamJob):
 
     def _complete(self, records: DataFrame, ends: DataFrame) -> None:
         """Append what an earlier attempt at a batch left out. Nothing else may lie beyond the ``ends``."""
-        beyond = records_from(self._log.read_if_created(), ends)
+        beyond = self._log.read_if_created(to_positions(ends))
         if not beyond.join(records, [*POSITION, "send_seq"], "left_anti").isEmpty():
             raise RuntimeError(f"{self._log.path} has another writer, or the routing changed after a crash")
         self._log.append_missing(records)

@@ -1,19 +1,26 @@
 """Consumer groups that pass records on rather than count them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamtally.functions.clock import now_ms
 from streamtally.jobs.export import write_lines
 from streamtally.operators.records import Subscription, record_lines
+from streamtally.operators.seeking import Positions, Step, records_between, to_positions
+from streamtally.schemas import POSITION
 from streamtally.sources.batches import BatchFolder, BatchTable, BatchText
-from streamtally.sources.logs import Log
+from streamtally.sources.logs import Log, Reading
 from streamtally.sources.offset_stores import OffsetStore
-from streamtally.streaming.job import DEFAULT_INTERVAL_S, GroupReader
+from streamtally.streaming.job import DEFAULT_INTERVAL_S, DEFAULT_STEP_OFFSETS, GroupReader
+from streamtally.workspace import persisted
 
 COMMIT_INTERVAL_S = 1
 
+# About as many records of a partition as are written out within the commit interval.
+COMMIT_OFFSETS = 100_000
+
 _LINE = "topic STRING, partition_no INT, log_offset BIGINT, line STRING"
 
 
@@ -22,7 +29,7 @@ class PartitionDump(GroupReader):
 
     The lines go to ``text`` in the folder for people, and to the table ``lines`` for programs, since a
     value may hold line breaks. A partition without a position is read from its tail at ``start_ms``, by
-    default the time of each start.
+    default the time of each start. In a backlog, a commit follows every ``step_offsets``.
     """
 
     def __init__(
@@ -35,26 +42,30 @@ class PartitionDump(GroupReader):
         folder: str,
         start_ms: int | None = None,
         checkpoint: str | None = None,
+        step_offsets: int = COMMIT_OFFSETS,
     ) -> None:
-        super().__init__(log, Subscription([topic], partitions), group, store, COMMIT_INTERVAL_S, checkpoint)
+        subscription = Subscription([topic], partitions)
+        super().__init__(log, subscription, group, store, COMMIT_INTERVAL_S, checkpoint, step_offsets)
         self.text = BatchText(log.spark, f"{folder}/text")
         self.lines = BatchTable(log.spark, f"{folder}/lines", _LINE)
         self._start_ms = start_ms
 
-    def follow(self, saved: DataFrame) -> DataFrame:
-        started_ms = now_ms() if self._start_ms is None else self._start_ms
-        return record_lines(self.follow_or_join(saved, started_ms))
+    def follow(self, saved: Positions) -> Reading:
+        return super().follow(self.or_tail(saved, now_ms() if self._start_ms is None else self._start_ms))
 
-    def deliver(self, records: DataFrame, batch_no: int) -> None:
-        write_lines(records, self.text, batch_no)
-        self.lines.write(records, batch_no)
+    def deliver(self, records: DataFrame, step: Step, batch_no: int) -> None:
+        self.lines.write(record_lines(records), batch_no)
+        write_lines(self.lines.last_write(), self.text, batch_no)
 
     def outputs(self) -> list[BatchFolder]:
         return [self.text, self.lines]
 
 
 class Relay(GroupReader):
-    """Copies all that a group has not read into a table, unchanged, and saves its progress."""
+    """Copies all that a group has not read into a table, unchanged, and saves its progress.
+
+    The table's files, taken by name, hold each partition in offset order.
+    """
 
     def __init__(
         self,
@@ -65,15 +76,43 @@ class Relay(GroupReader):
         output: BatchTable,
         interval_s: int = DEFAULT_INTERVAL_S,
         checkpoint: str | None = None,
+        step_offsets: int = DEFAULT_STEP_OFFSETS,
     ) -> None:
-        super().__init__(log, subscription, group, store, interval_s, checkpoint)
+        super().__init__(log, subscription, group, store, interval_s, checkpoint, step_offsets)
         self._output = output
 
-    def follow(self, saved: DataFrame) -> DataFrame:
-        return self.log.follow(self.subscription, saved)
-
-    def deliver(self, records: DataFrame, batch_no: int) -> None:
-        self._output.write(records, batch_no)
+    def deliver(self, records: DataFrame, step: Step, batch_no: int) -> None:
+        with persisted(records):
+            self._output.write(records.orderBy(*POSITION), batch_no)
 
     def outputs(self) -> list[BatchFolder]:
         return [self._output]
+
+
+class RelayUntil(Relay):
+    """A relay that goes no further than where the partitions ended at ``stop_ms``."""
+
+    def __init__(
+        self, log: Log, subscription: Subscription, group: str, store: OffsetStore, output: BatchTable, stop_ms: int
+    ) -> None:
+        super().__init__(log, subscription, group, store, output)
+        self._stop_ms = stop_ms
+
+    def steps(self, arrived: DataFrame) -> Iterator[Step]:
+        return super().steps(records_between(arrived, {}, self.log.tail(self.subscription, self._stop_ms)))
+
+
+def join_at_tail(
+    log: Log, subscription: Subscription, group: str, store: OffsetStore, topics: DataFrame, moment_ms: int
+) -> None:
+    """Give a new group its positions: the tail at a moment, and 0 in the other partitions that ``topics`` lists.
+
+    Whatever arrives later is then read, even in a partition that was empty and while no job is running. A
+    group that has any position is left as it is.
+    """
+    if not store.positions(group, subscription).isEmpty():
+        return
+    numbers = F.explode(F.sequence(F.lit(0), F.col("partition_count") - 1)).alias("partition_no")
+    listed = topics.where(F.col("partition_count") > 0).select("topic", numbers, F.lit(0).alias("next_offset"))
+    if positions := to_positions(subscription.select(listed)) | log.tail(subscription, moment_ms):
+        store.advance(group, positions)

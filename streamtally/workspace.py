@@ -43,14 +43,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows and keep them for the length of a block, in which Spark also knows their real size.
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows from their first use to the end of a block.
 
     Their lineage stays, so what a lost executor held is computed again.
     """
-    rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``persisted``, but computed at once, so that Spark knows the rows' real size throughout the block."""
+    with persisted(rows):
+        rows.count()
+        yield rows

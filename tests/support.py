@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally import schemas
 from streamtally.sources.tables import SCHEMAS, stream_files, table_path
@@ -114,8 +115,8 @@ class Feed:
         self._stamps = itertools.count(int(time.time()) - 3600)
         os.makedirs(path)
 
-    def add(self, rows: Rows) -> None:
-        stamp = next(self._stamps)
+    def add(self, rows: Rows, days_old: int = 0) -> None:
+        stamp = next(self._stamps) - days_old * 86_400
         hidden, visible = f"{self.path}/.{stamp}", f"{self.path}/{stamp}.parquet"
         pq.write_table(arrow_table(self._schema, rows), hidden)
         os.utime(hidden, (stamp, stamp))
@@ -143,5 +144,23 @@ def crash_after(target: object, method: str, calls: int = 1) -> None:
     setattr(target, method, failing)
 
 
+def spoil_files(log_path: str) -> None:
+    """Make a log's data files unreadable, so that whatever opens one of them fails."""
+    for file in Path(log_path).glob("topic=*/**/*.parquet"):
+        file.write_bytes(b"not Parquet any more")
+
+
+def without_rebalancing(spark: SparkSession) -> SparkSession:
+    """A session in which every join is shuffled and each task gets just what the keys send it."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def task_loads(result: DataFrame) -> list[int]:
+    return [load for _, load in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -13,12 +13,13 @@ from streamtally.jobs.publish import Publisher, publish_counts
 from streamtally.operators.counting import count_by_batch
 from streamtally.operators.keys import apply_routing_table, balance_keys
 from streamtally.operators.positions import committed_positions
-from streamtally.operators.records import Subscription, records_from
+from streamtally.operators.records import Subscription
+from streamtally.operators.seeking import records_from
 from streamtally.schemas import CELL, COMMIT, MESSAGE, POSITION, RECORD, TOPIC
 from streamtally.sources.batches import BatchTable, BatchText, load_result
 from streamtally.sources.logs import FolderLog
 from streamtally.sources.offset_stores import CellStore, CommitStore, MalformedOffsetsError
-from tests.support import PlannedCrash, crash_after, frame, message, record, records, rows_of
+from tests.support import PlannedCrash, crash_after, frame, message, record, records, rows_of, spoil_files
 
 
 @pytest.fixture
@@ -45,11 +46,25 @@ def test_a_backfill_replaces_only_the_batches_of_its_range(spark, folder):
         assert counts == [(6_000, "old", 1), (12_000, "new", 2), (24_000, "old", 1)]
 
 
+def test_a_read_after_three_fills_scans_only_live_rows(spark, folder):
+    table, hour_ms = IntervalCounts(spark, folder, 6), 3_600_000
+    held = records(spark, [record(number, ts=number * hour_ms // 2) for number in range(6)])
+    table.fill(held)
+    table.fill(held)
+    before = table.folders()
+    table.fill(held.where("log_offset = 3"), from_ms=hour_ms + 60_000)
+    assert table.read().count() == spark.read.parquet(*table.read().inputFiles()).count() == 4
+    assert [path for path in table.folders() if path in before] == [before[0]]
+
+
 def test_an_export_adds_only_what_is_new(spark, log):
     old = [record(0), record(0, topic="t2")]
     export.export_topics(records(spark, old), Subscription(["t", "unused"]), log)
     export.export_topics(records(spark, [*old, record(1)]), Subscription(["t", "unused"]), log)
     assert rows_of(log.read(), *POSITION) == [("t", 0, 0), ("t", 0, 1)]
+    spoil_files(log.path)
+    export.export_topics(records(spark, [*old, record(1), record(2)]), Subscription(["t"]), log)
+    assert rows_of(log.read({("t", 0): 2}), *POSITION) == [("t", 0, 2)]
 
 
 def test_a_dump_has_each_partitions_lines_in_order(spark, folder):
@@ -140,6 +155,16 @@ def test_publishing_goes_on_after_existing_records_and_sets_failures_aside(spark
     assert rows_of(failures, "seq", "reason") == [(1, "unknown_partition"), (2, "unknown_topic"), (4, "too_large")]
 
 
+def test_a_publish_opens_no_old_file_and_scans_the_outbox_once(spark, publisher, log):
+    log.append(records(spark, [record(6), record(2, partition=1)]))
+    spoil_files(log.path)
+    scanned = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda seq: scanned.add(1) or seq, "long").asNondeterministic()
+    messages = frame(spark, MESSAGE, [message(1), message(2, topic="absent")]).withColumn("seq", counted("seq"))
+    assert rows_of(publisher.publish(messages), "receipt") == [("0---7",), ("send Fail",)]
+    assert scanned.value == 2
+
+
 def test_the_routing_rule_can_be_replaced(spark, log, topics, folder):
     messages = frame(spark, MESSAGE, [message(-1), message(1), message(4), message(7, partition_no=0)])
     receipts = Publisher(log, topics, f"{folder}/failures", rotating_rule()).publish(messages)
@@ -166,6 +191,15 @@ def test_published_counts_are_in_order_and_never_repeated(spark, log):
     ]
 
 
+@pytest.mark.parametrize("late", [record(1, "a b", ts=6_000), record(1, "earlier", ts=0)])
+def test_a_published_batch_is_never_added_to_or_overtaken(spark, log, late):
+    first = [record(0, "b b", ts=6_000)]
+    publish_counts(count_by_batch(records(spark, first), 6), log, "counts")
+    with pytest.raises(ValueError, match="has changed"):
+        publish_counts(count_by_batch(records(spark, [*first, late]), 6), log, "counts")
+    assert rows_of(log.read(), "msg_value") == [("(b,2)",)]
+
+
 @pytest.mark.parametrize("keyed", [True, False])
 def test_the_key_rule_is_even_also_for_regularly_spaced_ids(spark, keyed):
     key = F.concat(F.lit("user-"), "seq") if keyed else F.lit(None).cast("string")
@@ -199,6 +233,15 @@ def test_a_group_reads_the_same_messages_in_the_mirror(spark, log, folder):
     assert rows_of(resumed, "msg_value") == rows_of(records_from(source, positions), "msg_value")
 
 
+def test_a_mirror_goes_on_after_the_source_has_dropped_records(spark, log, folder):
+    positions = committed_positions(frame(spark, COMMIT, [(1, "t", "g", 0, 3, 0), (2, "t", "slow", 0, 0, 0)]))
+    for held in (range(3), range(2, 5)):
+        source = records(spark, [record(offset, str(offset)) for offset in held])
+        translated = rewrite.mirror_log(source, positions, log, CommitStore(spark, f"{folder}/ledger"))
+    assert rows_of(log.read(), "log_offset", "msg_value") == [(offset, str(offset)) for offset in range(5)]
+    assert rows_of(translated, "group_id", "mirror_offset") == [("g", 3), ("slow", 2)]
+
+
 def test_a_repartitioned_topic_is_a_log_and_never_replaces_one(spark, log):
     source = records(spark, [record(offset, str(offset), msg_key="k") for offset in (3, 9)])
     rewrite.repartition_topic(source, "t", 4, log.path)

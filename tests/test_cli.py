@@ -3,7 +3,6 @@
 import pytest
 
 from streamtally.cli import find_queries, main
-from streamtally.sources.batches import load_result
 from tests.support import message, record, rows_of, write_tables
 
 
@@ -17,7 +16,7 @@ def published(spark, tmp_path_factory):
 
 
 def test_publish_writes_receipts(spark, published):
-    receipts = load_result(spark, f"{published}/published/receipts")
+    receipts = spark.read.parquet(f"{published}/published/receipts")
     assert rows_of(receipts, "seq", "receipt") == [(1, "0---0"), (2, "1---0"), (3, "send Fail")]
 
 
@@ -42,15 +41,18 @@ def test_settings_can_come_from_a_file(published, tmp_path):
     assert text.read_text() == "offset = 0, key = null, value = bye\n"
 
 
-def test_a_query_saves_its_whole_result(spark, published, folder):
-    main(f"query topic_route --data {published} --output {folder}".split())
-    assert rows_of(load_result(spark, folder), "seq", "partition_no") == [(1, 0), (2, 1), (3, None)]
+def test_a_query_saves_its_whole_result_as_plain_parquet(spark, published, folder):
+    command = f"query topic_route --data {published} --output {folder}/result".split()
+    main(command)
+    with pytest.raises(SystemExit, match="exists already"):
+        main(command)
+    assert rows_of(spark.read.parquet(f"{folder}/result"), "seq", "partition_no") == [(1, 0), (2, 1), (3, None)]
 
 
 def test_a_query_takes_settings_of_its_own_types(spark, tmp_path):
     data = write_tables(tmp_path, {"topic_log": [record(0, topic="007", partition=number) for number in range(3)]})
     main(f"query partition_scan --data {data} --set topic=007 --set partitions=0,2 --output {data}/result".split())
-    assert rows_of(load_result(spark, f"{data}/result"), "partition_no") == [(0,), (2,)]
+    assert rows_of(spark.read.parquet(f"{data}/result"), "partition_no") == [(0,), (2,)]
     with pytest.raises(SystemExit, match="no setting group; it has: topic, partitions"):
         main(f"query partition_scan --data {data} --set group=g".split())
 

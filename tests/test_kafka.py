@@ -22,6 +22,7 @@ from pyspark.sql.datasource import (
 from streamtally.functions.clock import now_ms
 from streamtally.jobs.publish import publish_to_kafka
 from streamtally.operators.records import Subscription
+from streamtally.operators.seeking import Step
 from streamtally.plans.live_broker import live_broker_count, live_broker_publish
 from streamtally.schemas import CELL, MESSAGE, TOPIC
 from streamtally.sources.kafka import KafkaLog
@@ -92,10 +93,23 @@ def stand_in(folder: Path) -> type[DataSource]:
 
 
 @pytest.fixture
-def cluster(spark, tmp_path, monkeypatch):
+def extents(monkeypatch):
+    """The first offset and the end that the client reports for each partition."""
+    reported = {(topic, number): (0, 0) for topic, count in {"t": 3, "test": 2}.items() for number in range(count)}
+
+    def broker_offsets(spark, options, topics, moment_ms=None):
+        chosen = [key for key in reported if topics is None or key[0] in topics]
+        return Step(*({key: reported[key][side] for key in chosen} for side in (0, 1)))
+
+    monkeypatch.setattr("streamtally.sources.kafka.broker_offsets", broker_offsets)
+    return reported
+
+
+@pytest.fixture
+def cluster(spark, tmp_path, monkeypatch, extents):
     monkeypatch.setattr("streamtally.sources.kafka.CONNECTOR", "stand_in")
     spark.dataSource.register(stand_in(tmp_path))
-    return KafkaLog(spark, "broker.invalid:9092", {"t": 3}, {"minPartitions": "8"})
+    return KafkaLog(spark, "broker.invalid:9092", {"minPartitions": "8"})
 
 
 def hold(folder, *rows, stamped_by_broker=True):
@@ -126,22 +140,54 @@ def test_a_resumable_count_names_every_partition_and_caps_the_fetch(spark, clust
     }
 
 
-def test_records_stamped_by_their_sender_fall_into_wall_clock_batches(spark, cluster, tmp_path):
+def test_records_stamped_by_their_sender_fall_into_wall_clock_batches(spark, cluster, extents, tmp_path):
+    extents["t", 1] = (0, 8)
     hold(tmp_path, (0, 0, b"a"), stamped_by_broker=False)
     output = CountOutput(spark, f"{tmp_path}/output")
     started_ms = now_ms()
     TailCount(cluster, ["t"], output).drain()
     assert started_ms < output.counts.read().first().batch_ms <= now_ms() + 6_000
-    assert options(tmp_path, "stream")["startingoffsets"] == '{"t":{"0":-1,"1":-1,"2":-1}}'
+    assert options(tmp_path, "stream")["startingoffsets"] == '{"t":{"0":-2,"1":8,"2":-2}}'
 
 
-def test_a_dump_is_assigned_its_partition(spark, cluster, tmp_path):
+def test_a_dump_is_assigned_its_partition(spark, cluster, extents, tmp_path):
+    extents["t", 1] = (0, 7)
     hold(tmp_path, (1, 7, None))
     job = PartitionDump(cluster, "t", [1], "g", CommitStore(spark, f"{tmp_path}/commits"), f"{tmp_path}/output")
     job.drain()
     assert rows_of(job.lines.read(), "line") == [("offset = 7, key = null, value = null",)]
     asked = options(tmp_path, "stream")
-    assert (asked["assign"], asked["startingoffsets"]) == ('{"t":[1]}', '{"t":{"1":-1}}')
+    assert (asked["assign"], asked["startingoffsets"]) == ('{"t":[1]}', '{"t":{"1":7}}')
+
+
+def test_an_expired_offset_falls_back_on_the_first_record(spark, cluster, extents, tmp_path):
+    extents["t", 0] = (50, 51)
+    hold(tmp_path, (0, 50, b"oldest"))
+    store = CellStore.copy_of(frame(spark, CELL, [("t:g", "offset", "0", "40", 1)]), f"{tmp_path}/cells")
+    output = CountOutput(spark, f"{tmp_path}/output")
+    ResumableCount(cluster, ["t"], "g", store, output, start_ms=0).drain()
+    assert options(tmp_path, "stream")["startingoffsets"] == '{"t":{"0":-2,"1":-2,"2":-2}}'
+    assert rows_of(output.counts.read()) == [(5_000, "oldest", 1)]
+
+
+def test_a_group_that_joins_keeps_the_tail_of_idle_partitions(spark, cluster, extents, tmp_path):
+    store = CommitStore(spark, f"{tmp_path}/commits")
+    for end in (4, 9):
+        extents["t", 1] = (0, end)
+        PartitionDump(cluster, "t", [0, 1], "g", store, f"{tmp_path}/output").drain()
+    assert rows_of(store.positions("g", Subscription())) == [("t", 0, 0), ("t", 1, 4)]
+    assert options(tmp_path, "stream")["startingoffsets"] == '{"t":{"0":-2,"1":4}}'
+
+
+def test_a_second_publish_gets_no_receipt_of_the_first(spark, cluster, extents, tmp_path):
+    topics = frame(spark, TOPIC, [("t", 3, 10, None)])
+    publish_to_kafka(frame(spark, MESSAGE, [message(5)]), topics, cluster)
+    extents["t", 0] = (0, 6)
+    receipts = publish_to_kafka(frame(spark, MESSAGE, [message(5, partition_no=1)]), topics, cluster)
+    assert rows_of(receipts, "copies", "receipt") == [(1, "1---5")]
+    asked = options(tmp_path, "read")
+    assert json.loads(asked["startingoffsets"])["t"]["0"] == 6
+    assert "startingtimestamp" not in asked
 
 
 @pytest.mark.parametrize("in_order", [False, True])
@@ -155,7 +201,7 @@ def test_receipts_come_from_reading_the_sent_records_back(spark, cluster, tmp_pa
     assert (asked["kafka.acks"], asked["kafka.retries"]) == ("all", "0")
 
 
-def test_a_topic_needs_its_partition_count(cluster):
+def test_a_topic_that_the_cluster_lacks_is_an_error(cluster):
     with pytest.raises(ValueError, match="absent"):
         cluster.read(Subscription(["absent"]))
 

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from streamtally.operators.records import MAX_PUSHED_POSITIONS, Subscription, records_from
+from streamtally.operators.records import Subscription
+from streamtally.operators.seeking import SEGMENT_BITS, records_from
 from streamtally.schemas import NEXT_OFFSET, POSITION
-from streamtally.sources.logs import FolderLog
-from tests.support import frame, record, records, rows_of
+from streamtally.sources.logs import FolderLog, log_writer
+from tests.support import frame, record, records, rows_of, spoil_files
 
 
 def test_topic_names_and_values_survive_the_folders(spark, folder):
@@ -45,7 +46,7 @@ def test_a_partition_ends_after_its_records_or_where_it_was_remembered_to(spark,
     assert rows_of(FolderLog(spark, folder).ends()) == [("t", 0, 8), ("t", 1, 9), ("t", 2, 1)]
 
 
-@pytest.mark.parametrize("partitions", [2, MAX_PUSHED_POSITIONS + 1])
+@pytest.mark.parametrize("partitions", [2, 200])
 def test_reading_from_few_or_many_positions(spark, partitions):
     topic = "it's \\ odd"
     log = records(
@@ -62,6 +63,34 @@ def test_reading_from_few_or_many_positions(spark, partitions):
     ]
 
 
+@pytest.mark.parametrize("partitions", [3, 64])
+def test_consumed_files_are_not_opened(spark, folder, partitions):
+    log = FolderLog(spark, folder)
+    log.append(records(spark, [record(7 * number, partition=number) for number in range(partitions)]))
+    spoil_files(folder)
+    starts = {("t", number): 7 * number + 1 for number in range(partitions)}
+    log.append(records(spark, [record(offset, "new", partition=number) for (_, number), offset in starts.items()]))
+    assert rows_of(log.read(starts), "msg_value") == [("new",)] * partitions
+
+
+def test_segments_beyond_a_step_are_not_opened(spark, folder):
+    log = FolderLog(spark, folder)
+    log.append(records(spark, [record(0), record(1), record(2**SEGMENT_BITS)]))
+    (later,) = Path(folder).rglob(f"last_offset={2**SEGMENT_BITS}/*.parquet")
+    later.write_bytes(b"not Parquet any more")
+    assert rows_of(log.read({}, {("t", 0): 1}), "log_offset") == [(0,)]
+
+
+def test_an_interrupted_append_must_be_completed_with_the_same_records(spark, folder):
+    log = FolderLog(spark, folder)
+    log.append(records(spark, [record(0)]))
+    log_writer(records(spark, [record(2, "b")])).mode("append").parquet(folder)
+    with pytest.raises(RuntimeError, match="another append"):
+        log.append_missing(records(spark, [record(1, "a"), record(2, "other")]))
+    log.append_missing(records(spark, [record(1, "a"), record(2, "b")]))
+    assert rows_of(log.settled(), "log_offset", "msg_value") == [(0, "x"), (1, "a"), (2, "b")]
+
+
 def test_a_subscription_refuses_a_name_in_place_of_a_list():
     with pytest.raises(TypeError):
         Subscription("test")

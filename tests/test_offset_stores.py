@@ -22,7 +22,8 @@ def test_the_last_save_wins_and_leaves_other_positions_alone(spark, folder, stor
     reopened = store_type(spark, folder)
     assert rows_of(reopened.positions("g", TOPIC_T)) == [("t", 0, 40), ("t", 1, 20)]
     assert rows_of(reopened.positions("g", Subscription(["t", "u"], [0]))) == [("t", 0, 40), ("u", 0, 1)]
-    assert reopened.group_version("x:g") < reopened.group_version("g") == version
+    versions = {group: reopened.load(group, TOPIC_T, {"t", "u"}.intersection)[1] for group in ("g", "x:g")}
+    assert versions["x:g"] < versions["g"] == version
     assert reopened.history().count() == 5
     assert store.save(frame(spark, POSITIONS, [("t", "g", 1, 25)])) > version
 
@@ -54,7 +55,17 @@ def test_a_save_wins_over_another_spelling_of_its_partition(spark, folder):
 def test_separators_may_occur_in_both_topic_and_group(spark, folder, topics):
     store = CellStore(spark, folder)
     store.save(frame(spark, POSITIONS, [("a:b", "c:d", 0, 4)]))
-    assert rows_of(store.positions("c:d", Subscription(topics))) == rows_of(store.last_saved("c:d")) == [("a:b", 0, 4)]
+    assert rows_of(store.positions("c:d", Subscription(topics))) == [("a:b", 0, 4)]
+    assert store.load("c:d", Subscription(topics), {"a:b"}.intersection)[0] == {("a:b", 0): 4}
+
+
+@pytest.mark.parametrize("store_type", [CellStore, CommitStore])
+def test_progress_keeps_every_position_and_known_versions_are_the_stored_ones(spark, folder, store_type):
+    store = store_type(spark, folder)
+    store.save_progress(frame(spark, POSITIONS, [("t", "g", 0, offset) for offset in (20, 100, 9)]))
+    version = store.advance("g", {("t", 1): 5, ("t", 2): 6})
+    assert store.load("g", TOPIC_T, set) == ({("t", 0): 100, ("t", 1): 5, ("t", 2): 6}, version)
+    assert store.history().count() == 5
 
 
 def test_a_null_commit_deletes_the_position(spark, folder):

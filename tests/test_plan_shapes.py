@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from streamtally.operators import topic_model
 from streamtally.operators.counting import BATCH_COUNTS, add_counts, count_words
 from streamtally.operators.ordered import integer_levels, number_rows
+from streamtally.operators.pacing import PACE, Cadence
 from streamtally.operators.records import spread
 from streamtally.plans import audits, counting, estimates, lag, ledger, log_shape, publishing, records
 from streamtally.sources.batches import SortedTable
 from streamtally.sources.tables import read_table
-from tests.support import frame, physical_plan
+from tests.support import frame, physical_plan, task_loads, without_rebalancing
 
 
 @pytest.mark.parametrize(
@@ -81,6 +83,22 @@ def test_one_large_group_is_numbered_by_many_tasks(spark):
     assert max(load for _, load in loads) < size / 4
 
 
+def test_the_backlog_of_one_partition_gets_its_batches_in_many_tasks(spark):
+    session, cadence = without_rebalancing(spark), Cadence(start_ms=9, interval_s=5)
+    backlog = session.range(200_000).selectExpr("'t' topic", "0 partition_no", "id log_offset", "id % 9 ts_ms")
+    loads = task_loads(cadence.assign(backlog, cadence.timetable(backlog, frame(session, PACE, []))))
+    assert max(loads) < sum(loads) / 4 == 50_000
+
+
+def test_common_features_meet_a_large_model_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(topic_model, "MAX_BROADCAST_WEIGHTS", 0)
+    session = without_rebalancing(spark)
+    features = session.range(20_000).selectExpr("id seq", "if(id % 10 = 0, id, -1) feature")
+    model = session.range(-1, 20_000).selectExpr("id feature", "'t' topic", "1 weight")
+    loads = task_loads(topic_model.with_weights(features, model))
+    assert max(loads) < sum(loads) / 4 == 5_000
+
+
 def test_only_input_in_few_pieces_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores

@@ -4,19 +4,22 @@ import itertools
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamtally.operators.counting import add_counts
 from streamtally.operators.pacing import PACE, Cadence
 from streamtally.operators.records import Subscription
-from streamtally.schemas import CELL, COMMIT, RECORD
+from streamtally.plans.following import CATCH_UP_JOURNAL_SQL, stream_catch_up
+from streamtally.schemas import CELL, COMMIT, RECORD, TOPIC
 from streamtally.sources.batches import BatchTable
-from streamtally.sources.logs import FolderLog
+from streamtally.sources.logs import FolderLog, log_writer
 from streamtally.sources.offset_stores import CellStore, CommitStore, MalformedOffsetsError
+from streamtally.streaming.catch_up import FETCH, CatchUp
 from streamtally.streaming.counting import CountOutput, GroupCount, ResumableCount, TailCount
-from streamtally.streaming.readers import PartitionDump, Relay
-from tests.support import Feed, crash_after, frame, record, records, rows_of, tally
+from streamtally.streaming.readers import PartitionDump, Relay, join_at_tail
+from tests.support import Feed, assert_matches_sql, crash_after, frame, record, records, rows_of, tally
 
 RULE = "-" * 43
 
@@ -76,6 +79,25 @@ def test_every_start_from_the_tail_skips_its_backlog(spark, feed, folder):
     assert totals(output) == {"first": 1, "second": 1}
 
 
+def test_a_start_from_the_tail_refuses_to_count_batches_again(spark, feed, log, folder):
+    output = CountOutput(spark, folder)
+    feed.add([record(0, "early", ts=100), record(1, "late", ts=700_000)])
+    TailCount(log, ["t"], output, start_ms=0).drain()
+    with pytest.raises(ValueError, match="already counts"):
+        TailCount(log, ["t"], output, start_ms=600_000).drain()
+    assert totals(output) == {"early": 1, "late": 1}
+
+
+def test_a_file_that_arrives_eight_days_old_is_counted(spark, feed, folder):
+    store, output = CellStore(spark, f"{folder}/cells"), CountOutput(spark, folder)
+    job = GroupCount(FolderLog(spark, feed.path), ["t"], "g", store, output, start_ms=0, checkpoint=f"{folder}/state")
+    feed.add([record(0, "new")])
+    job.drain()
+    feed.add([record(1, "restored")], days_old=8)
+    job.drain()
+    assert totals(output) == {"new": 1, "restored": 1}
+
+
 def test_a_group_goes_on_where_it_stopped_or_joined(spark, feed, log, folder):
     store = CommitStore.copy_of(frame(spark, COMMIT, [(1, "t", "g", 0, 1, 0)]), f"{folder}/commits")
     output = CountOutput(spark, folder)
@@ -148,6 +170,29 @@ def test_the_rate_cap_gives_the_same_batches_across_cuts_a_crash_and_a_restart(s
     assert rows_of(store.positions("g", Subscription())) == ends
 
 
+def test_a_backlog_in_one_file_is_worked_off_in_steps_and_a_crash_repeats_only_its_own(spark, feed, log, folder):
+    arrivals = {0: 0, 9: 0, 12: 0, 25: 90_000, 31: 30_000, 47: 21_000, 10**9: 0}
+    feed.add([record(offset, str(offset), ts) for offset, ts in reversed(arrivals.items())])
+    store = CellStore(spark, f"{folder}/cells")
+
+    def run(output):
+        ResumableCount(log, ["t"], "g", store, output, rate=2, start_ms=0, step_batches=2).drain()
+        return output
+
+    def saved():
+        return [int(value) for _, value in rows_of(store.history(), "cell_version", "cell_value")]
+
+    crashing, shown = CountOutput(spark, folder), []
+    crash_after(crashing, "write", calls=2)
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        run(crashing)
+    assert saved() == [10, 13]
+    output = run(CountOutput(spark, folder, shown.append))
+    assert [preview.splitlines()[3] for preview in shown] == [f"({offset},1)" for offset in (25, 31, 47, 10**9)]
+    assert saved() == [10, 13, 30, 32, 48, 10**9 + 1]
+    assert rows_of(output.counts.read()) == sorted((5_000 * (at // 10 + 1), str(at), 1) for at in arrivals)
+
+
 @pytest.mark.parametrize("rate", [1, 1_000])
 def test_the_rate_cap_holds_when_arrivals_dont_follow_offsets(spark, rate):
     chance = random.Random(rate)
@@ -232,3 +277,67 @@ def test_a_relay_passes_records_on_unchanged_from_a_log_that_starts_empty(spark,
     job.drain()
     assert rows_of(output.read()) == rows_of(log.read())
     assert rows_of(store.positions("g", Subscription())) == [("t", 0, 6), ("u", 0, 1)]
+
+
+def test_a_dump_commits_as_it_works_off_a_backlog(spark, feed, log, folder):
+    feed.add([record(offset) for offset in (4, 0, 3, 1)])
+    store = CommitStore(spark, f"{folder}/commits")
+    job = PartitionDump(log, "t", [0], "g", store, folder, start_ms=0, step_offsets=2)
+    job.drain()
+    assert rows_of(store.history(), "commit_id", "next_offset") == [(1, 2), (2, 4), (3, 5)]
+    assert job.lines.read().count() == 4
+
+
+def test_a_relay_keeps_offset_order_and_ignores_a_group_of_a_similar_name(spark, feed, log, folder):
+    feed.add([record(offset) for offset in random.Random(0).sample(range(50), 50)])
+    # The malformed cell is made up for the test.
+    store = CellStore.copy_of(frame(spark, CELL, [("t:other:g", "offset", "0", "broken", 1)]), f"{folder}/cells")
+    Relay(log, Subscription(), "g", store, BatchTable(spark, f"{folder}/output", RECORD), step_offsets=30).drain()
+    files = sorted(Path(folder, "output").rglob("*.parquet"))
+    assert [offset for file in files for offset in pq.read_table(file)["log_offset"].to_pylist()] == list(range(50))
+
+
+def test_a_read_during_an_unfinished_append_loses_nothing(spark, folder):
+    log, output = FolderLog(spark, f"{folder}/log"), BatchTable(spark, f"{folder}/output", RECORD)
+    job = Relay(log, Subscription(), "g", CellStore(spark, f"{folder}/cells"), output)
+    log.append(records(spark, [record(0)]))
+    log_writer(records(spark, [record(9)])).mode("append").parquet(log.path)
+    job.drain()
+    assert rows_of(output.read(), "log_offset") == [(0,)]
+    log.append_missing(records(spark, [record(3), record(9)]))
+    job.drain()
+    assert rows_of(output.read(), "log_offset") == [(0,), (3,), (9,)]
+
+
+def test_a_group_that_joined_reads_what_arrives_in_idle_empty_and_new_partitions(spark, feed, folder):
+    log, store = FolderLog(spark, feed.path), CommitStore(spark, f"{folder}/commits")
+    joining = (log, Subscription(["t"]), "g", store, frame(spark, TOPIC, [("t", 2, 9, None)]))
+    feed.add([record(4, "backlog")])
+    join_at_tail(*joining, moment_ms=10)
+    feed.add([record(5, "idle", 20), record(0, "empty", 20, 1), record(7, "new", 20, 2)])
+    join_at_tail(*joining, moment_ms=99)
+    assert rows_of(store.positions("g", Subscription())) == [("t", 0, 5), ("t", 1, 0)]
+    output = BatchTable(spark, f"{folder}/output", RECORD)
+    Relay(log, Subscription(["t"]), "g", store, output).drain()
+    assert rows_of(output.read(), "msg_value") == [("empty",), ("idle",), ("new",)]
+
+
+def test_catching_up_journals_gaps_and_expired_offsets_across_a_crash(spark, feed, log, folder):
+    feed.add([*(record(offset) for offset in (100, 109, 110, 175)), record(3, None, partition=1), record(1, partition=2)])
+    cells = [("t:g", "offset", "0", "93", 1), ("t:g", "offset", "2", "8", 1)]
+    store = CellStore.copy_of(frame(spark, CELL, cells), f"{folder}/cells")
+    output, journal = BatchTable(spark, f"{folder}/output", RECORD), BatchTable(spark, f"{folder}/journal", FETCH)
+    crash_after(journal, "write", calls=2)
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        CatchUp(log, "t", "g", store, output, journal, rate=2, step_batches=2).drain()
+    CatchUp(log, "t", "g", store, output, journal, rate=2, step_batches=2).drain()
+    gap = [(number, 0, 100 + 10 * number, 110 + 10 * number, 0, 0) for number in range(2, 7)]
+    first_step = [(0, 0, 100, 110, 2, 7), (0, 1, 3, 4, 1, 0), (1, 0, 110, 120, 1, 0)]
+    assert rows_of(journal.read()) == [*first_step, *gap, (7, 0, 170, 176, 1, 0)]
+    assert rows_of(output.read(), "log_offset") == [(3,), (100,), (109,), (110,), (175,)]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "empty_dir"])
+def test_the_journal_of_catching_up_equals_its_sql(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(stream_catch_up(spark, data_dir, step_batches=16), CATCH_UP_JOURNAL_SQL, data_dir)
