@@ -29,7 +29,12 @@ MAX_FEATURES = 2048
 
 SHARD_DOCUMENTS = 50_000
 
+# A feature must occur in this many positives, favour them by this log-likelihood ratio, and suggest that this
+# share of the texts that have it are toxic.
 _MIN_SUPPORT = 3
+_MIN_EVIDENCE = 6
+_MIN_PRECISION = 0.7
+
 _STEM_BYTES = (4, 6)
 _SLICE_BYTES = 1 << 20
 _FILTER_BITS = 22
@@ -194,12 +199,16 @@ def _common_features(positives: DataFrame) -> tuple[Vocabulary, np.ndarray]:
 
 
 def _telling_features(positives: DataFrame, corpus: DataFrame, sizes: tuple[int, int], prior: float) -> Vocabulary:
-    """The features of which, allowing for chance, clearly more than the prior's share of texts are toxic."""
+    """The features that most surely mark toxic text. ``sizes`` are the numbers of positives and of all texts."""
     candidates, confirmed = _common_features(positives)
     overall = np.maximum(candidates.document_counts(corpus), confirmed)
-    precision = prior * ((confirmed - 2 * np.sqrt(confirmed)) / sizes[0]) / (overall / sizes[1])
-    best = np.argsort(-precision, kind="stable")[:MAX_FEATURES]
-    return Vocabulary(candidates.hashes[best[precision[best] > prior]])
+    # The share of confirmed ones among all texts, among those with each feature, and among toxic texts.
+    usual = min(sizes[0] / sizes[1], prior)
+    share, at_most = confirmed / overall, min(usual / prior, 1 - 1e-9)
+    likeliest = np.clip(share, usual, at_most)
+    evidence = confirmed * np.log(likeliest / usual) + (overall - confirmed) * np.log((1 - likeliest) / (1 - usual))
+    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (share >= _MIN_PRECISION * at_most))
+    return Vocabulary(candidates.hashes[telling[np.argsort(-evidence[telling], kind="stable")[:MAX_FEATURES]]])
 
 
 def train_classifier(
