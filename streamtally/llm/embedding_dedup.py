@@ -173,7 +173,7 @@ def near_duplicate_vectors(
         found = scratch.stage(tiles.mapInArrow(search, "node long, links long, unit long, root long"))
         labels = connected_components(found.selectExpr("unit AS node", "root AS component"), scratch)
 
-        units = nodes.groupBy(F.col("unit").alias("node")).agg(F.sum("weight").alias("size"), F.min("least_id").alias("id"))
+        units = nodes.groupBy("unit").agg(F.sum("weight"), F.min("least_id")).toDF("node", "size", "id")
         units = with_component(units, labels).withColumnRenamed("node", "unit")
         least = scratch.stage(units.groupBy("component").agg(F.min("id").alias("component_id")))
         outer_links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -62,7 +62,8 @@ def _tile_links(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
             others = first + np.flatnonzero(answers[tile] & fitting & (merged[tile] != merged[probe]))
             if not len(others):
                 continue
-            own, theirs = shingles[offsets[probe] : offsets[probe + 1]], shingles[ranges(offsets[others], sizes[others])]
+            own = shingles[offsets[probe] : offsets[probe + 1]]
+            theirs = shingles[ranges(offsets[others], sizes[others])]
             shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
             overlaps = np.add.reduceat(shared, offsets_of(sizes[others])[:-1])
             similar = 100 * overlaps >= similarity.percent * (sizes[probe] + sizes[others] - overlaps)

@@ -127,7 +127,10 @@ def _cut(batches: Batches, length: int) -> Batches:
         )
 
 
-def _merge_shards(texts: DataFrame, contested: DataFrame, length: int, crowded_runs: int, scratch: Scratch) -> DataFrame:
+def _merge_shards(
+    texts: DataFrame, contested: DataFrame, length: int, crowded_runs: int, scratch: Scratch
+) -> DataFrame:
+    """The windows of contested runs that occurred before, as runs."""
     crowds = contested.groupBy("anchor").count().where(F.col("count") > crowded_runs)
     marked = contested.join(scratch.stage(crowds), "anchor", "left")
     wanted = marked.select(*KEY, "start", "windows", "anchor", F.col("count").isNotNull().alias("crowded"))

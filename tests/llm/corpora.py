@@ -63,7 +63,8 @@ def least_connected(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
 
 def similarity_groups(sets: Sequence[set], percent: int = 80) -> list[int]:
     pairs = combinations(enumerate(sets), 2)
-    return least_connected(len(sets), ((i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)))
+    links = ((i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b))
+    return least_connected(len(sets), links)
 
 
 def sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:

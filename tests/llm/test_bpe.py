@@ -69,7 +69,8 @@ def test_the_query_digests_the_ids_of_the_library(spark, small_dir, byte_level):
         ids = np.array(byte_level[1].encode(doc["text"], add_special_tokens=False).ids, "<u4")
         return doc["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, doc["text"].encode()))
 
-    assert sorted_rows(bpe_round_trip(spark, small_dir)) == sorted_rows(map(expected, load_rows(small_dir, "documents")))
+    docs = load_rows(small_dir, "documents")
+    assert sorted_rows(bpe_round_trip(spark, small_dir)) == sorted_rows(map(expected, docs))
 
 
 def test_a_file_that_splits_words_differently_is_refused(tokenizer_dir, tmp_path):

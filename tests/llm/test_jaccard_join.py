@@ -8,7 +8,16 @@ from hypothesis import strategies as st
 from streamtally.llm import linking
 from streamtally.llm.jaccard_join import drop_near_duplicates, prefix_signatures, similar_groups
 from streamtally.llm.linking import Similarity
-from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_words, prose, shingles_of, similarity_groups, sorted_rows
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    lower_words,
+    prose,
+    shingles_of,
+    similarity_groups,
+    sorted_rows,
+)
 
 
 @settings(deadline=None, max_examples=600)
@@ -68,13 +77,15 @@ def test_groups_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
     monkeypatch.setattr(linking, "_MANY_PAIRS", 10)
     monkeypatch.setattr(linking, "_SCOUTS", 1)
     docs, similarity = mixed_corpus(), Similarity(4, 85)
-    groups = similar_groups(documents(spark, docs), similarity, class_limits=(2, 9), shard_bytes=40_000, tile_shingles=4000)
+    tuning = {"class_limits": (2, 9), "shard_bytes": 40_000, "tile_shingles": 4000}
+    groups = similar_groups(documents(spark, docs), similarity, **tuning)
     assert sorted_rows(groups) == brute_force(docs, similarity)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base, other = prose(1, 200), prose(2, 200)
-    docs = documents(spark, [(3, base), (2, edited(base, 1, 1)), (None, base), (5, other), (5, other), (6, None), (7, "")])
+    copies = [(3, base), (2, edited(base, 1, 1)), (None, base)]
+    docs = documents(spark, [*copies, (5, other), (5, other), (6, None), (7, "")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted_rows(kept.select("doc_id", "kept", "row")) == [(doc_id, "mine", "mine") for doc_id in (2, 5, 6, 7)]

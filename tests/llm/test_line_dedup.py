@@ -21,9 +21,8 @@ def test_only_the_spread_over_distinct_sites_counts(spark):
         ((4, "e", ""), "", 1, 0),
     ]
     cleaned = remove_boilerplate(pages(spark, [row for row, *_ in cases]), min_sites=3)
-    assert sorted_rows(cleaned.select("doc_id", "source", "text", "n_lines", "n_removed_lines", "lines")) == sorted_rows(
-        (*row[:2], *expected, "mine") for row, *expected in cases
-    )
+    columns = ["doc_id", "source", "text", "n_lines", "n_removed_lines", "lines"]
+    assert sorted_rows(cleaned.select(columns)) == sorted_rows((*row[:2], *result, "mine") for row, *result in cases)
 
 
 def test_lines_near_the_threshold_are_counted_exactly_despite_a_coarse_sketch(spark):

@@ -37,13 +37,11 @@ def test_each_stage_takes_effect(spark, tokenizer_dir):
     }
 
 
-@pytest.mark.parametrize(
-    ("name", "rows"),
-    [("quality_rules", 2), ("line_dedup", 22), ("ngram_jaccard_join", 11), ("secret_scans", 22), ("best_fit_packing", 22)],
-)
-def test_each_stage_takes_odd_rows(spark, name, rows):
+@pytest.mark.parametrize(("number", "rows"), list(enumerate([2, 22, 11, 22, 22])))
+def test_each_stage_takes_odd_rows(spark, number, rows):
+    _, apply = corpus_pipeline.STAGES[number]
     docs = [(doc_id, None, text) for doc_id, text in [*enumerate([*ODD_TEXTS, prose(1, 30_000)]), (None, "no id")]] * 2
-    result = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, docs), "").collect()
+    result = apply(spark, corpus(spark, docs), "").collect()
     assert sum(row.asDict().get("piece", 0) == 0 for row in result) == rows
 
 

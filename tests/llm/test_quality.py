@@ -32,7 +32,8 @@ def test_measures_match_brute_force(spark):
 def test_lines_go_first_and_then_documents_that_lost_too_much(spark):
     junk = ["Home | News | Contact", "Read more...", "We use cookies to help you.", "BUY!! NOW!! $$$", "tags cats dogs"]
     good = [prose(1, 120), "", "It costs $5 & more! See example.org", '"Is it so?"', "東京です。"]
-    docs = [(1, "\n".join([junk[0], *good[:2], *junk[1:], *good[2:]])), (2, "\n".join([prose(2, 31), *junk])), (3, None)]
+    mixed = [junk[0], *good[:2], *junk[1:], *good[2:]]
+    docs = [(1, "\n".join(mixed)), (2, "\n".join([prose(2, 31), *junk])), (3, None)]
     cleaned = clean_documents(documents(spark, docs))
     removed = ["n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines"]
     assert sorted_rows(cleaned.select("doc_id", "base_failed", "kept", "clean_text", *removed, "lines")) == [

@@ -1,4 +1,6 @@
 import random
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -17,10 +19,7 @@ REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abab" * 5,
 def test_suffix_array_and_common_prefixes_match_sorting(text, cap):
     data = np.frombuffer(text, np.uint8)
     order = sorted(range(len(text)), key=lambda at: text[at:])
-    shared = [
-        max(size for size in range(cap + 1) if text[a : a + size] == text[b : b + size] and max(a, b) + size <= len(text))
-        for a, b in zip(order, order[1:], strict=False)
-    ]
+    shared = [min(cap, len(commonprefix([text[one:], text[other:]]))) for one, other in pairwise(order)]
     assert suffix_array(data).tolist() == order
     assert common_prefixes(data, np.array(order), cap).tolist() == [0, *shared]
 
