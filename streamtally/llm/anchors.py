@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from streamtally.llm.arrays import Batches, changes, mix, run_offsets, small_batches
-from streamtally.llm.documents import KEY
+from streamtally.llm.documents import KEY, Parts
 from streamtally.llm.exchange import PARCELS, by_part, from_parcels, part_of, to_parcels
 
 UNDECIDED, REPEATED, CONTESTED = range(3)
@@ -33,9 +33,6 @@ RUN = np.dtype(
     ]
 )
 
-# The runs of this much text are compared in one place, both before the shuffle and after it.
-PART_BYTES = 8 << 20
-
 
 def winnow(grams: np.ndarray, span: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Divide the ``wanted`` windows, of ``span`` grams each, into runs. Returns their starts, sizes and anchors."""
@@ -87,14 +84,15 @@ def _settle(runs: np.ndarray) -> np.ndarray:
     return np.concatenate([runs, notices])
 
 
-def compare_runs(texts: DataFrame, find_runs: Callable[[pa.RecordBatch], np.ndarray], parts: int) -> DataFrame:
+def compare_runs(texts: DataFrame, find_runs: Callable[[pa.RecordBatch], np.ndarray], parts: Parts) -> DataFrame:
     """The runs that are not new: their document's key, ``start``, ``windows``, ``anchor``, and if ``repeated``."""
 
     def send(batches: Batches) -> Batches:
-        for batch in small_batches(batches, "text", PART_BYTES):
+        for batch in small_batches(batches, "text", parts.text_bytes):
             runs = _settle(find_runs(batch))
             own_place = (runs["doc_no"] ^ runs["doc_version"]).view(np.uint64)
-            yield to_parcels(runs, part_of(mix(np.where(runs["state"] == UNDECIDED, runs["anchor"], own_place)), parts))
+            addresses = mix(np.where(runs["state"] == UNDECIDED, runs["anchor"], own_place))
+            yield to_parcels(runs, part_of(addresses, parts.count))
 
     def decide(parcels: pa.Table) -> pa.Table:
         runs = _settle(from_parcels(parcels, RUN))
@@ -103,4 +101,4 @@ def compare_runs(texts: DataFrame, find_runs: Callable[[pa.RecordBatch], np.ndar
         return pa.table(columns | {"anchor": runs["anchor"].astype(np.int64), "repeated": runs["state"] == REPEATED})
 
     schema = "doc_no long, doc_version long, start int, windows int, anchor long, repeated boolean"
-    return by_part(texts.mapInArrow(send, PARCELS), parts).applyInArrow(decide, schema)
+    return by_part(texts.mapInArrow(send, PARCELS), parts.count).applyInArrow(decide, schema)

@@ -1,5 +1,7 @@
 """How operators tell documents apart, and how they hand the caller's columns through."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +53,23 @@ def with_lists(texts: DataFrame, rows: DataFrame, name: str, how: str) -> DataFr
     return texts.join(rows.groupBy(*KEY).agg(F.collect_list(fields).alias(name)).hint("shuffle_hash"), KEY, how)
 
 
-def corpus_bytes(docs: DataFrame) -> int:
-    """The size of all texts, by which operators choose their number of shards."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+class Parts(NamedTuple):
+    """A division of a corpus into ``count`` parts with about ``text_bytes`` of text each, at most."""
+
+    count: int
+    text_bytes: int
+
+
+def divide(docs: DataFrame, text_bytes: int | None = None) -> Parts:
+    """As many parts as the texts fill, and at least one for every core.
+
+    By default a part is half of what the session lets a task scan, as its working arrays are several times
+    larger. So ``spark.sql.files.maxPartitionBytes`` trades the number of tasks against their memory.
+    """
+    spark = docs.sparkSession
+    text_bytes = text_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // 2
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return Parts(max(-(-total // text_bytes), spark.sparkContext.defaultParallelism), text_bytes)
 
 
 def boxed(docs: DataFrame) -> DataFrame:

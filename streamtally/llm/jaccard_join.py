@@ -18,17 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.arrays import mix, offsets_of, ranges, run_offsets, small_batches
-from streamtally.llm.documents import KEY, boxed, corpus_bytes, doc_id_of, key_columns, keyed_texts, unboxed
+from streamtally.llm.documents import KEY, boxed, divide, doc_id_of, key_columns, keyed_texts, unboxed
 from streamtally.llm.exchange import PARCELS, by_part, from_parcels, part_of, to_parcels
 from streamtally.llm.linking import ITEM, TILE_SHINGLES, Similarity, with_first_of_group
-from streamtally.llm.staging import Scratch, parts_for, stage
+from streamtally.llm.staging import Scratch, stage
 from streamtally.llm.words import set_digests, text_shingle_sets
 
 # Tokens in up to 32 documents are indexed singly, in up to 1,024 in pairs, and the others in triples.
 CLASS_LIMITS = (32, 1024)
 
-SHARD_BYTES = 8 << 20
-
 _SLICE_BYTES = 1 << 20
 
 # A token is counted under its part and its lower half. Tokens that agree in both share a count, which can
@@ -120,13 +118,15 @@ def _index_slice(
     }
 
 
-def _indexed(texts: DataFrame, similarity: Similarity, class_limits: Sequence[int], shard_bytes: int) -> DataFrame:
+def _indexed(
+    texts: DataFrame, similarity: Similarity, class_limits: Sequence[int], shard_bytes: int | None
+) -> DataFrame:
     """Documents with their signatures, under the frequencies of their tokens in the whole corpus.
 
     Each shard of documents reports each of its tokens once, so no token is a hot key, and is told the
     totals of those that occur more than once.
     """
-    parts = parts_for(texts.sparkSession, corpus_bytes(texts), shard_bytes)
+    parts = divide(texts, shard_bytes).count
 
     def sets_of(shard: pa.Table) -> list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         slices = small_batches(shard.to_batches(), "text", _SLICE_BYTES)
@@ -174,7 +174,7 @@ def _grouped(
     docs: DataFrame,
     similarity: Similarity,
     class_limits: Sequence[int] = CLASS_LIMITS,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     items = _indexed(keyed_texts(docs), similarity, class_limits, shard_bytes)

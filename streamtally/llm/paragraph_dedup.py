@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from streamtally.llm import anchors, arrays
 from streamtally.llm.arrays import Batches
-from streamtally.llm.documents import KEY, corpus_bytes, doc_id_of, keyed_texts, with_lists
+from streamtally.llm.documents import KEY, divide, doc_id_of, keyed_texts, with_lists
 from streamtally.llm.linking import ITEM, Similarity, with_first_of_group
-from streamtally.llm.staging import Scratch, parts_for, stage
+from streamtally.llm.staging import Scratch, stage
 from streamtally.llm.words import Words, set_digests, shingle_sets, split_words
 
 MIN_WORDS = 50
@@ -131,7 +131,7 @@ def _single_windows(docs: pa.RecordBatch, width: int) -> np.ndarray:
 
 def _pasted_passages(texts: DataFrame, width: int) -> DataFrame:
     """The stretches of windows that occurred before: their document's key, ``start`` and ``words``."""
-    parts, repeated = parts_for(texts.sparkSession, corpus_bytes(texts), 2 * anchors.PART_BYTES), F.col("repeated")
+    parts, repeated = divide(texts), F.col("repeated")
 
     def compared(rows: DataFrame, find: partial) -> DataFrame:
         def find_runs(batch: pa.RecordBatch) -> np.ndarray:

@@ -58,8 +58,3 @@ class Scratch:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``Scratch.stage``, for a table that a returned result still reads."""
     return Scratch(rows.sparkSession).stage(rows)
-
-
-def parts_for(spark: SparkSession, amount: int, per_part: int) -> int:
-    """Into how many parts to divide work so that each is bounded and every core has one."""
-    return max(-(-amount // per_part), spark.sparkContext.defaultParallelism)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from streamtally.llm import anchors, arrays
 from streamtally.llm.arrays import Batches
-from streamtally.llm.documents import KEY, corpus_bytes, doc_id_of, keyed_texts, with_lists
-from streamtally.llm.staging import Scratch, parts_for, stage
+from streamtally.llm.documents import KEY, divide, doc_id_of, keyed_texts, with_lists
+from streamtally.llm.staging import Scratch, stage
 from streamtally.llm.suffix_arrays import MAX_TEXT_BYTES, MergedWindows, later_copies
 
 MIN_LENGTH = 100
@@ -160,10 +160,9 @@ def remove_repeated_bytes(
     if min_length < 8 or not 0 < shard_bytes <= MAX_TEXT_BYTES - min_length:
         raise ValueError(f"min_length must be 8 or more, and together with shard_bytes at most {MAX_TEXT_BYTES}")
     spark, texts, repeated = docs.sparkSession, keyed_texts(docs), F.col("repeated")
-    parts = parts_for(spark, corpus_bytes(texts), anchors.PART_BYTES)
     with Scratch(spark) as scratch:
         find_runs = partial(_find_runs, length=min_length, shard_bytes=shard_bytes)
-        runs = scratch.stage(anchors.compare_runs(texts, find_runs, parts))
+        runs = scratch.stage(anchors.compare_runs(texts, find_runs, divide(texts)))
         merged = _merge_shards(texts, runs.where(~repeated), min_length, crowded_runs, scratch)
         repeats = stage(merged.unionByName(runs.where(repeated).select(merged.columns)))
     marked = with_lists(texts, repeats, "runs", "left")
