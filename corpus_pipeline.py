@@ -5,12 +5,15 @@ were given, with ``text`` and ``n_chars`` brought up to date and any others unto
 Any column may be null, ids may repeat, texts may be of any length, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm import jaccard_join, line_dedup, packing, quality, secret_scan
 from streamtally.llm.queries import read_corpus_table, training_pieces
 from streamtally.llm.staging import stage
+from streamtally.session import session_builder
 from streamtally.workspace import new_folder
 
 # Pieces carry their token ids here, so fewer of them than usual fill a task.
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="PATH", help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(session_builder().getOrCreate(), args.data).write.parquet(args.output)
