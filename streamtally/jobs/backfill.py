@@ -69,7 +69,8 @@ class IntervalCounts:
         return self._folders(self._claims.read())
 
     def _folders(self, claims: DataFrame) -> list[str]:
-        return sorted(f"{self._counts_path}/{claim.fill}/hour_ms={claim.hour_ms}" for claim in claims.dropna().collect())
+        filled = sorted(claims.dropna().collect())
+        return [f"{self._counts_path}/{claim.fill}/hour_ms={claim.hour_ms}" for claim in filled]
 
     def _read(self, claims: DataFrame) -> DataFrame:
         if folders := self._folders(claims):

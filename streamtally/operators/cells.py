@@ -18,7 +18,6 @@ CELL_ADDRESS = ("row_key", "cell_family", "qualifier")
 
 # What a start-position document says in place of an offset.
 EARLIEST = -2
-LATEST = -1
 
 
 def current_cells(cells: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def offset_in(positions: Positions) -> Column:
     arguments = []
     for topic, offsets in _by_topic(positions).items():
         entries = json.dumps([{"key": number, "value": offset} for number, offset in offsets.items()])
-        arguments += [F.lit(topic), F.map_from_entries(F.from_json(F.lit(entries), "ARRAY<STRUCT<key INT, value LONG>>"))]
+        parsed = F.from_json(F.lit(entries), "ARRAY<STRUCT<key INT, value BIGINT>>")
+        arguments += [F.lit(topic), F.map_from_entries(parsed)]
     return F.create_map(*arguments)[F.col("topic")][F.col("partition_no")]
 
 

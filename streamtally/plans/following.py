@@ -164,8 +164,8 @@ SELECT log_offset, {RECORD_LINE} AS line FROM {read_as_group(TOPIC, GROUP, START
 def stream_offsets(spark: SparkSession, data_dir: str, group: str = "fresh", folder: str | None = None) -> DataFrame:
     """Pass all topics on to a table as a new group, and return the cells in which it saved its progress."""
     folder = folder or new_folder(spark, "relay")
-    store = CellStore(spark, f"{folder}/offsets")
-    Relay(table_log(spark, data_dir), Subscription(), group, store, BatchTable(spark, f"{folder}/records", RECORD)).drain()
+    store, output = CellStore(spark, f"{folder}/offsets"), BatchTable(spark, f"{folder}/records", RECORD)
+    Relay(table_log(spark, data_dir), Subscription(), group, store, output).drain()
     return current_cells(store.history()).drop("cell_version")
 
 
@@ -231,8 +231,9 @@ def stream_group_rejoin(
     RelayUntil(log, subscription, group, store, output, stop_ms).drain()
     stopped = state("stop")
     Relay(log, subscription, group, store, output).drain()
-    states = joined.union(stopped).union(state("next")).groupBy("partition_no").pivot("moment", ["join", "stop", "next"])
-    totals = states.agg(F.max("next_offset").alias("offset"), F.sum("records").alias("records")).fillna(0)
+    states = joined.union(stopped).union(state("next"))
+    by_moment = states.groupBy("partition_no").pivot("moment", ["join", "stop", "next"])
+    totals = by_moment.agg(F.max("next_offset").alias("offset"), F.sum("records").alias("records")).fillna(0)
     return totals.select(
         "partition_no",
         "join_offset",

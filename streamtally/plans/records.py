@@ -65,7 +65,8 @@ def group_scan(
     """What a group would read if it started at ``start_ms``, without moving its positions."""
     log, subscription = table_log(spark, data_dir), Subscription([topic])
     commits = group_commits(read_table(spark, data_dir, "group_commits"), group, subscription)
-    starts = log.tail(subscription, start_ms) | to_positions(committed_positions(commits))
+    committed = to_positions(committed_positions(commits))
+    starts = committed | log.tail(subscription, start_ms, known=committed)
     return subscription.select(log.read(starts)).select(*_CONTENT)
 
 

@@ -42,7 +42,7 @@ def broker_offsets(
     They come from the Java client that the connector brings along. It joins no group and fetches no record.
     """
     kafka, settings = spark._jvm.org.apache.kafka, spark._jvm.java.util.Properties()
-    settings.putAll({name.removeprefix("kafka."): value for name, value in options.items() if name.startswith("kafka.")})
+    settings.putAll({key.removeprefix("kafka."): value for key, value in options.items() if key.startswith("kafka.")})
     raw = kafka.common.serialization.ByteArrayDeserializer()
     consumer = kafka.clients.consumer.KafkaConsumer(settings, raw, raw)
     try:
@@ -118,9 +118,10 @@ class KafkaLog:
         # A checkpoint overrides startingOffsets and may repeat a batch whose offsets were saved already.
         return Reading(records_between(from_kafka(rows, F.unix_millis(F.current_timestamp())), starts), persisted)
 
-    def tail(self, subscription: Subscription, moment_ms: int) -> Positions:
+    def tail(self, subscription: Subscription, moment_ms: int, known: Positions | None = None) -> Positions:
         """See ``Log.tail``. Idle and empty partitions have one too."""
-        return self._offsets(subscription, moment_ms).ends
+        ends = self._offsets(subscription, moment_ms).ends
+        return {partition: end for partition, end in ends.items() if partition not in (known or {})}
 
     def extent(self, subscription: Subscription) -> Step:
         """See ``Log.extent``."""

@@ -17,6 +17,7 @@ from streamtally.operators.seeking import (
     Positions,
     Step,
     furthest,
+    offset_in,
     positions_frame,
     records_between,
     to_positions,
@@ -68,8 +69,8 @@ class Log(Protocol):
         only what the reader selects of it is fetched.
         """
 
-    def tail(self, subscription: Subscription, moment_ms: int) -> Positions:
-        """The starts that skip all that arrived before a moment."""
+    def tail(self, subscription: Subscription, moment_ms: int, known: Positions | None = None) -> Positions:
+        """The starts that skip all that arrived before a moment, for the partitions whose start is not ``known``."""
 
     def extent(self, subscription: Subscription) -> Step:
         """The first offset and the end of each subscribed partition."""
@@ -130,13 +131,15 @@ class FolderLog:
 
         return Reading(subscription.select(stream_files(self.spark, f"{self._bounds.path}/*/*", _BOUNDS)), arrivals)
 
-    def tail(self, subscription: Subscription, moment_ms: int) -> Positions:
+    def tail(self, subscription: Subscription, moment_ms: int, known: Positions | None = None) -> Positions:
         """See ``Log.tail``."""
-        return to_positions(tail_positions(subscription.select(self.settled()), moment_ms))
+        unknown = subscription.select(self.settled()).where(offset_in(known or {}).isNull())
+        return to_positions(tail_positions(unknown, moment_ms))
 
     def extent(self, subscription: Subscription) -> Step:
         """See ``Log.extent``."""
-        return _extent(subscription.select(self._bounds.read() if self._has_bounds() else partition_bounds(self.scan())))
+        bounds = self._bounds.read() if self._has_bounds() else partition_bounds(self.scan())
+        return _extent(subscription.select(bounds))
 
     def settled_ends(self) -> Positions:
         """Where the last complete append left each partition."""
@@ -150,7 +153,7 @@ class FolderLog:
     def remember_ends(self, ends: DataFrame) -> None:
         """Reserve all offsets below these, for records that have expired or that another log holds."""
         self._adopt()
-        self._record(ends.select(*PARTITION, F.lit(None).alias("start_offset"), ends["next_offset"].alias("end_offset")))
+        self._record(ends.selectExpr(*PARTITION, "NULL AS start_offset", "next_offset AS end_offset"))
 
     def append(self, records: DataFrame) -> None:
         """Add records at positions from the partitions' ``ends`` on."""

@@ -82,16 +82,25 @@ class OffsetStore(ABC):
     ) -> tuple[Positions, int]:
         """A group's subscribed positions, and the version of its last save in any topic, or 0.
 
-        ``existing`` tells which of some topics the log has. It settles which rows a subscription to all
-        topics stands for, and whose row it is where a name holds the separator.
+        ``existing`` tells which of some topics the log has. It is asked only where that matters: whose row
+        it is if a name holds the separator, and whether a malformed row concerns a reader of all topics.
         """
         versions = dict(self._topic_versions(group).collect())
-        everything = subscription.topics is None
-        doubtful = [topic for topic in versions if everything or ROW_KEY_SEPARATOR in topic]
-        confirmed = set(existing(doubtful) if doubtful else ())
-        own = (version for topic, version in versions.items() if ROW_KEY_SEPARATOR not in topic or topic in confirmed)
-        subscription = replace(subscription, topics=sorted(confirmed)) if everything else subscription
-        return to_positions(self.positions(group, subscription)) if versions else {}, max([0, *own])
+        if doubtful := [topic for topic in versions if ROW_KEY_SEPARATOR in topic]:
+            foreign = set(doubtful).difference(existing(doubtful))
+            versions = {topic: version for topic, version in versions.items() if topic not in foreign}
+        topics = [topic for topic in versions if subscription.topics is None or topic in subscription.topics]
+
+        def positions_in(chosen: Collection[str]) -> Positions:
+            return to_positions(self.positions(group, replace(subscription, topics=list(chosen)))) if chosen else {}
+
+        try:
+            positions = positions_in(topics)
+        except MalformedOffsetsError:
+            if subscription.topics is not None:
+                raise
+            positions = positions_in(existing(topics))
+        return positions, max([0, *versions.values()])
 
     @abstractmethod
     def positions(self, group: str, subscription: Subscription) -> DataFrame:

@@ -68,7 +68,8 @@ class CatchUp(Relay):
         step_no = F.call_function("div", F.col("log_offset") - offset_in(origins), F.lit(self.step_offsets))
         starts = origins
         for (number,) in sorted(arrived.select(step_no).distinct().collect()):
-            step = Step(starts, {key: min(origins[key] + (number + 1) * self.step_offsets, ends[key]) for key in starts})
+            span = (number + 1) * self.step_offsets
+            step = Step(starts, {key: min(origins[key] + span, ends[key]) for key in starts})
             yield step
             self._next_batch += max(-((starts[key] - step.ends[key]) // self._cap) for key in starts)
             self._expired = {key: count for key, count in self._expired.items() if key not in starts}

@@ -102,7 +102,7 @@ class GroupReader(StreamJob):
 
         The tail is saved at once, so that a later start doesn't skip what arrives in between.
         """
-        joined = {key: end for key, end in self.log.tail(self.subscription, moment_ms).items() if key not in saved}
+        joined = self.log.tail(self.subscription, moment_ms, known=saved)
         self.save(joined)
         return saved | joined
 

@@ -323,7 +323,7 @@ def test_a_group_that_joined_reads_what_arrives_in_idle_empty_and_new_partitions
 
 
 def test_catching_up_journals_gaps_and_expired_offsets_across_a_crash(spark, feed, log, folder):
-    feed.add([*(record(offset) for offset in (100, 109, 110, 175)), record(3, None, partition=1), record(1, partition=2)])
+    feed.add([*map(record, (100, 109, 110, 175)), record(3, None, partition=1), record(1, partition=2)])
     cells = [("t:g", "offset", "0", "93", 1), ("t:g", "offset", "2", "8", 1)]
     store = CellStore.copy_of(frame(spark, CELL, cells), f"{folder}/cells")
     output, journal = BatchTable(spark, f"{folder}/output", RECORD), BatchTable(spark, f"{folder}/journal", FETCH)

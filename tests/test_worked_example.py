@@ -86,7 +86,11 @@ EXPECTED = {
     ],
     "rate_limited_batches": [("t", 0, 0, 10, 50_010, 4), ("t", 0, 1, 50_010, 60_011, 1), ("t", 1, 0, 0, 1, 1)],
     "log_gaps": [("t", 0, 12, 14, 4_999, 5_000), ("t", 0, 16, 60_010, 61_000, 62_000)],
-    "partition_skew": [("t", 0, 5, 19, 2, "k", 3, 2.5), ("t", 1, 1, 2, 1, "k", 1, 0.5), ("t", 2, 0, 0, 0, None, 0, 0.0)],
+    "partition_skew": [
+        ("t", 0, 5, 19, 2, "k", 3, 2.5),
+        ("t", 1, 1, 2, 1, "k", 1, 0.5),
+        ("t", 2, 0, 0, 0, None, 0, 0.0),
+    ],
     "split_keys": [("t", "k", 2, 4, 0, 1)],
     "starting_offsets": [("t", "bad", None), ("t", "g", '{"t":{"0":9,"1":2,"2":-2}}')],
     "offset_cells_validate": [
