@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.arrays import Batches, run_offsets, whole_groups
 from streamtally.llm.components import connected_components, local_roots, with_component
 from streamtally.llm.cross_polytope import HashTables, probes_meet
-from streamtally.llm.staging import Scratch, stage
+from streamtally.llm.staging import Scratch, bounded_sample, stage
 from streamtally.llm.tiles import by_tile, tiled
 
 THRESHOLD = 0.9
@@ -162,8 +162,9 @@ def near_duplicate_vectors(
     with Scratch(embeddings.sparkSession) as scratch:
         distinct = valid.groupBy("vector").agg(F.count("*").alias("weight"), F.min("vec_id").alias("least_id"))
         distinct = scratch.stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-        tables = HashTables.tuned(distinct.count(), threshold, recall, probes, TILE_VECTORS)
-        sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(centre_sample).toArrow()
+        count = distinct.count()
+        tables = HashTables.tuned(count, threshold, recall, probes, TILE_VECTORS)
+        sample = bounded_sample(distinct.select("vector"), count, centre_sample).toArrow()
         centres = _ball_centres(sample["vector"].combine_chunks(), within)
         index = partial(_index, tables=tables, centres=centres, within=within)
         nodes = scratch.stage(distinct.mapInArrow(index, f"{distinct.schema.toDDL()}, unit long, cells array<long>"))

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally import filesystem
 from streamtally.workspace import new_folder
@@ -58,3 +59,9 @@ class Scratch:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``Scratch.stage``, for a table that a returned result still reads."""
     return Scratch(rows.sparkSession).stage(rows)
+
+
+def bounded_sample(values: DataFrame, count: int, size: int) -> DataFrame:
+    """The at most ``size`` least by hash of ``count`` distinct rows. Only about twice as many leave their tasks."""
+    lot = F.shiftrightunsigned(F.xxhash64(*values.columns), 1)
+    return values.where(lot / 2.0**63 * count <= 2 * size).orderBy(lot).limit(size)

@@ -19,7 +19,7 @@ from streamtally.llm import arrays
 from streamtally.llm.arrays import Batches
 from streamtally.llm.documents import ids_and_texts
 from streamtally.llm.exchange import by_part
-from streamtally.llm.staging import Scratch
+from streamtally.llm.staging import Scratch, bounded_sample
 from streamtally.llm.words import lower_case, split_words
 
 # Bounds on what the model is made of, and so on what is collected and broadcast.
@@ -227,8 +227,8 @@ def train_classifier(
         raise ValueError("the prior is a share, from 0 to 1")
     spark, corpus = unlabelled.sparkSession, ids_and_texts(unlabelled)
     with Scratch(spark) as scratch:
-        distinct = ids_and_texts(toxic).select("text").distinct()
-        positives = scratch.stage(distinct.orderBy(F.xxhash64("text")).limit(max_positives).repartition("text"))
+        distinct = scratch.stage(ids_and_texts(toxic).select("text").distinct())
+        positives = scratch.stage(bounded_sample(distinct, distinct.count(), max_positives).repartition("text"))
         sizes = positives.count(), corpus.count()
         if not (all(sizes) and 0 < prior < 1):
             with np.errstate(divide="ignore"):
