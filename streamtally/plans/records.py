@@ -99,7 +99,7 @@ def topic_export(
     """Copy some topics into a folder that is divided by topic and partition, and return it as read back."""
     folder = folder or new_folder(spark, "export")
     target = FolderLog(spark, folder)
-    export.export_topics(read_table(spark, data_dir, "topic_log"), Subscription(topics), target)
+    export.export_topics(table_log(spark, data_dir).settled(), Subscription(topics), target)
     return target.read().select(*_CONTENT, "ts_ms")
 
 

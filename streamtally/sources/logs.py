@@ -184,6 +184,9 @@ class FolderLog:
         if not filesystem.exists(self.spark, self.path):
             filesystem.create_marker(self.spark, f"{self._bounds.path}/_created")
         elif not self._has_bounds():
+            # Spark cannot read files at different depths as one table, and would overlook some of them.
+            if not self.scan().where(F.col(SEGMENT).isNull()).isEmpty():
+                raise ValueError(f"{self.path} is not laid out in segments; export it to a new folder to append")
             self._record(partition_bounds(self.scan()))
 
     def _record(self, bounds: DataFrame) -> None:

@@ -91,6 +91,12 @@ def test_an_interrupted_append_must_be_completed_with_the_same_records(spark, fo
     assert rows_of(log.settled(), "log_offset", "msg_value") == [(0, "x"), (1, "a"), (2, "b")]
 
 
+def test_files_of_another_layout_are_not_appended_to(spark, folder):
+    records(spark, [record(0)]).write.parquet(f"{folder}/flat")
+    with pytest.raises(ValueError, match="not laid out in segments"):
+        FolderLog(spark, f"{folder}/flat").append(records(spark, [record(1)]))
+
+
 def test_a_subscription_refuses_a_name_in_place_of_a_list():
     with pytest.raises(TypeError):
         Subscription("test")
