@@ -1,10 +1,10 @@
 """Partitioned logs of records, and the one that is kept as Parquet files."""
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,7 +54,7 @@ class Reading(NamedTuple):
     """A stream that follows a log, and the way from each of its micro-batches to the records that have arrived."""
 
     stream: DataFrame
-    arrivals: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext
+    arrivals: Callable[[DataFrame], AbstractContextManager[DataFrame]]
 
 
 class Log(Protocol):
@@ -110,26 +110,19 @@ class FolderLog:
 
     def scan(self) -> DataFrame:
         """All records with their ``SEGMENT``, by which later selections between positions skip files."""
-        return self._restore(self.spark.read.schema(self._stored).parquet(self.path))
+        return self._restore(self._files())
 
     def settled(self) -> DataFrame:
         """Like ``scan``, without the records of an append that is not complete."""
         return records_between(self.scan(), {}, self.settled_ends() if self._has_bounds() else None)
 
     def follow(self, subscription: Subscription, starts: Positions, cap: int | None = None) -> Reading:
-        """See ``Log.follow``."""
-        if not self._has_bounds():
-            files = self._restore(stream_files(self.spark, self.path, self._stored, self._files_per_batch))
-            return Reading(records_between(subscription.select(files), starts))
-        reached = dict(starts)
-
-        @contextmanager
-        def arrivals(bounds: DataFrame) -> Iterator[DataFrame]:
-            ends = _extent(_widest(bounds)).ends
-            yield records_between(self.scan(), reached, ends)
-            reached.update(furthest(reached, ends))
+        """See ``Log.follow``.
 
-        return Reading(subscription.select(stream_files(self.spark, f"{self._bounds.path}/*/*", _BOUNDS)), arrivals)
+        Spark pushes nothing down into a micro-batch, so every use of one that held the records would decode
+        them all. The stream therefore only tells where they are, and the reader's own scans fetch them.
+        """
+        return (self._follow_bounds if self._has_bounds() else self._follow_files)(subscription, starts)
 
     def tail(self, subscription: Subscription, moment_ms: int, known: Positions | None = None) -> Positions:
         """See ``Log.tail``."""
@@ -176,6 +169,33 @@ class FolderLog:
             fresh = fresh.join(left_over, list(POSITION), "left_anti")
         self.append(fresh)
 
+    def _follow_bounds(self, subscription: Subscription, starts: Positions) -> Reading:
+        reached = dict(starts)
+
+        @contextmanager
+        def arrivals(bounds: DataFrame) -> Iterator[DataFrame]:
+            ends = _extent(_widest(bounds)).ends
+            yield records_between(self.scan(), reached, ends)
+            reached.update(furthest(reached, ends))
+
+        return Reading(subscription.select(stream_files(self.spark, f"{self._bounds.path}/*/*", _BOUNDS)), arrivals)
+
+    def _follow_files(self, subscription: Subscription, starts: Positions) -> Reading:
+        def unread(scanned: DataFrame) -> DataFrame:
+            located = self._restore(scanned, F.col("_metadata.file_path").alias("file"))
+            return records_between(subscription.select(located), starts)
+
+        @contextmanager
+        def arrivals(files: DataFrame) -> Iterator[DataFrame]:
+            is_new = F.col("file").isin([file for (file,) in files.distinct().collect()])
+            yield unread(self._files()).where(is_new).drop("file")
+
+        stream = stream_files(self.spark, self.path, self._stored, self._files_per_batch)
+        return Reading(unread(stream).select("file"), arrivals)
+
+    def _files(self) -> DataFrame:
+        return self.spark.read.schema(self._stored).parquet(self.path)
+
     def _has_bounds(self) -> bool:
         return not filesystem.is_file(self.spark, self.path) and filesystem.exists(self.spark, self._bounds.path)
 
@@ -192,8 +212,8 @@ class FolderLog:
     def _record(self, bounds: DataFrame) -> None:
         self._bounds.write(bounds, self._bounds.next_batch_no())
 
-    def _restore(self, scanned: DataFrame) -> DataFrame:
-        records = scanned.select(*self._schema.names, SEGMENT)
+    def _restore(self, scanned: DataFrame, *also: Column) -> DataFrame:
+        records = scanned.select(*self._schema.names, SEGMENT, *also)
         is_folder = not filesystem.is_file(self.spark, self.path)
         if is_folder and filesystem.exists(self.spark, f"{self.path}/{_UNNAMED_TOPIC}"):
             return records.fillna("", ["topic"])

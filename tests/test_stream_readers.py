@@ -19,7 +19,7 @@ from streamtally.sources.offset_stores import CellStore, CommitStore, MalformedO
 from streamtally.streaming.catch_up import FETCH, CatchUp
 from streamtally.streaming.counting import CountOutput, GroupCount, ResumableCount, TailCount
 from streamtally.streaming.readers import PartitionDump, Relay, join_at_tail
-from tests.support import Feed, assert_matches_sql, crash_after, frame, record, records, rows_of, tally
+from tests.support import Feed, assert_matches_sql, crash_after, frame, physical_plan, record, records, rows_of, tally
 
 RULE = "-" * 43
 
@@ -279,6 +279,26 @@ def test_a_relay_passes_records_on_unchanged_from_a_log_that_starts_empty(spark,
     assert rows_of(store.positions("g", Subscription())) == [("t", 0, 6), ("u", 0, 1)]
 
 
+def test_only_a_step_reads_payloads_and_its_range_reaches_the_scan(spark, feed, folder):
+    session, plans = spark.newSession(), {}
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+
+    class Watched(PartitionDump):
+        def steps(self, arrived):
+            plans["positions"] = physical_plan(arrived.select("log_offset"))
+            return super().steps(arrived)
+
+        def deliver(self, records, step, batch_no):
+            plans[step.ends["t", 0]] = physical_plan(records)
+
+    feed.add([record(0), record(7)])
+    job = Watched(FolderLog(session, feed.path), "t", [0], "g", CommitStore(session, folder), folder, 0, step_offsets=5)
+    assert "msg_value" not in job.source().columns
+    job.drain()
+    assert "FileScan" in plans["positions"] and "msg_value" not in plans["positions"]
+    assert "LessThan(log_offset,1)" in plans[1] and "GreaterThanOrEqual(log_offset,7)" in plans[8]
+
+
 def test_a_dump_commits_as_it_works_off_a_backlog(spark, feed, log, folder):
     feed.add([record(offset) for offset in (4, 0, 3, 1)])
     store = CommitStore(spark, f"{folder}/commits")
