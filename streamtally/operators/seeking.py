@@ -122,7 +122,10 @@ def plan_steps(records: DataFrame, width: int) -> Iterator[Step]:
     offset, stretches = F.col("log_offset"), defaultdict(list)
     occupied = records.groupBy(*PARTITION, offset - F.pmod(offset, F.lit(width))).agg(F.min(offset), F.max(offset))
     for topic, number, _, first, last in sorted(occupied.collect()):
-        stretches[topic, number].append(((topic, number), first, last + 1))
+        own = stretches[topic, number]
+        if own and last - own[-1][1] < width:
+            _, first, _ = own.pop()
+        own.append(((topic, number), first, last + 1))
     for due in zip_longest(*stretches.values()):
         ranges = list(filter(None, due))
         yield Step({key: first for key, first, _ in ranges}, {key: end for key, _, end in ranges})

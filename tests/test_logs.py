@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from streamtally.operators.records import Subscription
-from streamtally.operators.seeking import SEGMENT_BITS, records_from
+from streamtally.operators.seeking import SEGMENT_BITS, plan_steps, records_from
 from streamtally.schemas import NEXT_OFFSET, POSITION
 from streamtally.sources.logs import FolderLog, log_writer
 from tests.support import frame, record, records, rows_of, spoil_files
@@ -73,6 +73,12 @@ def test_consumed_files_are_not_opened(spark, folder, partitions):
     assert rows_of(log.read(starts), "msg_value") == [("new",)] * partitions
 
 
+def test_steps_are_bounded_and_pass_over_gaps(spark):
+    held = [*map(record, (8, 12, 25, 35, 10**12)), record(-3, partition=1)]
+    steps = [(list(step.starts.values()), list(step.ends.values())) for step in plan_steps(records(spark, held), 10)]
+    assert steps == [([8, -3], [13, -2]), ([25], [26]), ([35], [36]), ([10**12], [10**12 + 1])]
+
+
 def test_segments_beyond_a_step_are_not_opened(spark, folder):
     log = FolderLog(spark, folder)
     log.append(records(spark, [record(0), record(1), record(2**SEGMENT_BITS)]))

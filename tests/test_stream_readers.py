@@ -300,12 +300,12 @@ def test_only_a_step_reads_payloads_and_its_range_reaches_the_scan(spark, feed,
 
 
 def test_a_dump_commits_as_it_works_off_a_backlog(spark, feed, log, folder):
-    feed.add([record(offset) for offset in (4, 0, 3, 1)])
+    feed.add([record(offset) for offset in (4, 0, 3, 1, 5)])
     store = CommitStore(spark, f"{folder}/commits")
     job = PartitionDump(log, "t", [0], "g", store, folder, start_ms=0, step_offsets=2)
     job.drain()
-    assert rows_of(store.history(), "commit_id", "next_offset") == [(1, 2), (2, 4), (3, 5)]
-    assert job.lines.read().count() == 4
+    assert rows_of(store.history(), "commit_id", "next_offset") == [(1, 2), (2, 4), (3, 6)]
+    assert job.lines.read().count() == 5
 
 
 def test_a_relay_keeps_offset_order_and_ignores_a_group_of_a_similar_name(spark, feed, log, folder):
