@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm import jaccard_join, line_dedup, packing, quality, secret_scan
 from streamtally.llm.queries import read_corpus_table, training_pieces
-from streamtally.llm.staging import stage
+from streamtally.llm.staging import Scratch, stage
 from streamtally.session import session_builder
 from streamtally.workspace import new_folder
 
@@ -75,9 +75,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, writing each one's result to the shared folder."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *cleaning, last = (apply for _, apply in STAGES)
+    with Scratch(spark) as scratch:
+        for apply in cleaning:
+            docs = scratch.stage(apply(spark, docs, sf_dir))
+        return stage(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
