@@ -77,7 +77,8 @@ def remove_boilerplate(
 
     text, lines, removed = F.col("row.text"), F.col("lines"), F.col("removed")
     keyed = boxed(docs).select("row", *key_columns(F.col("row.doc_id"), text))
-    work = keyed.join(removals, KEY, "left").withColumn("lines", F.split(text, "\n"))
+    # The removals grow with the corpus, so they are never broadcast; hashing them spares a sort of the texts.
+    work = keyed.join(removals.hint("shuffle_hash"), KEY, "left").withColumn("lines", F.split(text, "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     rebuilt = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
     results = F.struct(
