@@ -115,7 +115,7 @@ def test_each_record_counts_once_across_a_crash(spark, feed, log, folder, crash,
     def run(checkpoint, crash=None):
         output, store = CountOutput(spark, f"{folder}/output"), CellStore(spark, f"{folder}/cells")
         if crash:
-            crash_after(*{"after_output": (output, "write"), "after_offsets": (store, "save")}[crash], calls=2)
+            crash_after(*{"after_output": (output, "write"), "after_offsets": (store, "advance")}[crash], calls=2)
         GroupCount(log, ["t"], "g", store, output, start_ms=0, checkpoint=checkpoint).drain()
         return output
 
