@@ -12,6 +12,7 @@ import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.arrays import Batches, bounded_cuts, offsets_of, ranges, run_offsets, whole_groups
+from streamtally.llm.arrays import Batches, bounded_cuts, offsets_of, owners, ranges, run_offsets, whole_groups
 from streamtally.llm.components import LINKS, connected_components, with_component
 from streamtally.llm.staging import Scratch
 from streamtally.llm.tiles import by_tile, tiled
@@ -49,26 +50,58 @@ class Similarity:
             raise ValueError("a shingle needs a word, and the threshold must be from 1 to 100 percent")
 
 
+def _parity_bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sets folded into a few bits per shingle. Two sets differ in at least as many shingles as these do in bits."""
+    width = len(shingles) // len(sizes) // 16 + 1
+    bitmaps = np.zeros(len(sizes) * width, np.uint64)
+    cells = owners(sizes) * width + (shingles >> np.uint64(6)).view(np.int64) % width
+    np.bitwise_xor.at(bitmaps, cells, np.uint64(1) << (shingles & np.uint64(63)))
+    return bitmaps.reshape(-1, width)
+
+
+class _Tile(NamedTuple):
+    """The rows of one tile."""
+
+    sizes: np.ndarray
+    limits: np.ndarray
+    asks: np.ndarray
+    answers: np.ndarray
+    components: np.ndarray
+
+    def connect(self, shingles: np.ndarray, percent: int) -> None:
+        """Merge the components of all similar pairs, in place."""
+        sizes, limits, asks, answers, components = self
+        offsets, probes = offsets_of(sizes), np.flatnonzero(asks)
+        bitmaps = _parity_bitmaps(shingles, sizes) if len(probes) > 1 else None
+        for probe in probes:
+            fitting = (sizes <= limits[probe]) & (limits >= sizes[probe])
+            others = np.flatnonzero(answers & fitting & (components != components[probe]))
+            if bitmaps is not None:
+                differing = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
+                others = others[(100 + percent) * differing <= (100 - percent) * (sizes[probe] + sizes[others])]
+            if len(others):
+                own = shingles[offsets[probe] : offsets[probe + 1]]
+                shared = _among(shingles[ranges(offsets[others], sizes[others])], own)
+                overlaps = np.add.reduceat(shared, offsets_of(sizes[others])[:-1])
+                similar = others[100 * overlaps >= percent * (sizes[probe] + sizes[others] - overlaps)]
+                joined = np.sort(components[np.append(similar, probe)])
+                components[_among(components, joined)] = joined[0]
+
+
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def _tile_links(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """Links that connect the components in whole tiles as far as their similar pairs do."""
     shingles, offsets = text_shingle_sets(rows["text"], similarity.shingle_words)
-    sizes, limits, known = np.diff(offsets), rows["limit"].to_numpy(), rows["component"].to_numpy()
-    asks, answers = (rows[name].to_numpy(zero_copy_only=False) for name in ("asks", "answers"))
+    known = rows["component"].to_numpy()
     merged = known.copy()
+    roles = (rows[name].to_numpy(zero_copy_only=False) for name in ("limit", "asks", "answers"))
+    columns = [np.diff(offsets), *roles, merged]
     for first, end in pairwise(run_offsets(rows["tile"].to_numpy()).tolist()):
-        tile = slice(first, end)
-        for probe in first + np.flatnonzero(asks[tile]):
-            fitting = (sizes[tile] <= limits[probe]) & (limits[tile] >= sizes[probe])
-            others = first + np.flatnonzero(answers[tile] & fitting & (merged[tile] != merged[probe]))
-            if not len(others):
-                continue
-            own = shingles[offsets[probe] : offsets[probe + 1]]
-            theirs = shingles[ranges(offsets[others], sizes[others])]
-            shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            overlaps = np.add.reduceat(shared, offsets_of(sizes[others])[:-1])
-            similar = 100 * overlaps >= similarity.percent * (sizes[probe] + sizes[others] - overlaps)
-            joined = np.sort(merged[np.append(others[similar], probe)])
-            merged[tile][joined.take(np.searchsorted(joined, merged[tile]), mode="clip") == merged[tile]] = joined[0]
+        tile = _Tile(*(column[first:end] for column in columns))
+        tile.connect(shingles[offsets[first] : offsets[end]], similarity.percent)
     return pa.record_batch({"node": known[merged != known], "component": merged[merged != known]})
 
 
