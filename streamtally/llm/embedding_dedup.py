@@ -10,7 +10,7 @@ the triangle inequality, so they are counted without being compared.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,9 @@ RECALL = 0.995
 PROBES = 6
 TILE_VECTORS = 1024
 
+# Each table shuffles every vector once. Searching a few at a time bounds the disk that this takes.
+_TABLES_PER_STEP = 3
+
 # The centres of balls are sought among this many vectors. They save work, and change no verdict.
 CENTRE_SAMPLE = 1024
 _BALL_SUPPORT = 3
@@ -41,13 +44,13 @@ def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     dimensions = pc.list_value_length(vectors).to_numpy()
     for dimension in np.unique(dimensions):
         rows = np.flatnonzero(dimensions == dimension)
-        yield rows, vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
+        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
+        # Scaling by a power of two is exact, and keeps the squares of extreme components in range.
+        yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
 def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two is exact, and keeps the squares of extreme components in range.
-    one, other = (np.ldexp(side, -np.frexp(np.abs(side).max(axis=1, keepdims=True))[1]) for side in (one, other))
-    return one @ other.T / np.sqrt(np.outer((one * one).sum(axis=1), (other * other).sum(axis=1)))
+    return one @ other.T / np.sqrt(np.vecdot(one, one)[:, None] * np.vecdot(other, other))
 
 
 def _ball_centres(sample: pa.Array, within: float) -> dict[int, np.ndarray]:
@@ -79,14 +82,20 @@ def _index(batches: Batches, tables: HashTables, centres: dict[int, np.ndarray],
 
 def _close_pairs(matrix: np.ndarray, probes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows, each once, of which one probes the other's bucket and whose cosine is high enough."""
-    homes, found = probes[:, 0], [np.empty((2, 0), np.int32)]
-    for bucket in np.intersect1d(homes, np.flatnonzero(np.bincount(probes.ravel()) > 1)):
-        visitors, residents = np.flatnonzero((probes == bucket).any(axis=1)), np.flatnonzero(homes == bucket)
-        visitor, resident = np.nonzero(_cosines(matrix[visitors], matrix[residents]) >= threshold)
-        one, other = visitors[visitor], residents[resident]
-        mutual = (probes[other] == homes[one, None]).any(axis=1)
-        found.append(np.array([one, other], np.int32)[:, (one < other) | ~mutual])
-    return tuple(np.concatenate(found, axis=1))
+    # Sorted by bucket, each bucket's residents come before its visitors.
+    buckets = probes.T.ravel()
+    order = np.argsort(buckets, kind="stable")
+    rows, bounds = (order % len(matrix)).astype(np.int32), run_offsets(buckets[order])
+    residents, found = np.add.reduceat(order < len(matrix), bounds[:-1]), [np.empty((0, 2), np.int32)]
+    for bucket in np.flatnonzero((residents > 0) & (np.diff(bounds) > 1)):
+        present = rows[bounds[bucket] : bounds[bucket + 1]]
+        vectors = matrix[present]
+        close = _cosines(vectors, vectors[: residents[bucket]]) >= threshold
+        if np.count_nonzero(close) > np.count_nonzero(close.diagonal()):
+            found.append(present[np.argwhere(close)])
+    one, other = np.concatenate(found).T
+    once = (one < other) | ~(probes[other] == probes[one, :1]).any(axis=1)
+    return one[once], other[once]
 
 
 def _tile_links(tile: pa.RecordBatch, tables: HashTables, threshold: float) -> pa.RecordBatch:
@@ -123,14 +132,25 @@ def _search(batches: Batches, tables: HashTables, threshold: float) -> Batches:
             yield pa.concat_batches([_tile_links(tile, tables, threshold) for tile in tiles])
 
 
-def _cell_tiles(nodes: DataFrame, tile_vectors: int, scratch: Scratch) -> DataFrame:
-    """Each node in its cell of each table. Members of a cell's largest ball need not meet each other."""
+def _cell_tiles(nodes: DataFrame, first_table: int, tile_vectors: int, scratch: Scratch) -> DataFrame:
+    """Each node in its cells of one step's tables. Members of a cell's largest ball need not meet each other."""
     members = nodes.select("node", "unit", "weight", "vector", F.posexplode("cells").alias("table", "block"))
+    members = members.where(F.col("table").between(first_table, first_table + _TABLES_PER_STEP - 1))
     largest = scratch.stage(members.where(F.col("unit") < 0).groupBy("block").agg(F.mode("unit").alias("ball")))
     marked = members.join(largest, "block", "left").withColumn("probe", ~F.col("unit").eqNullSafe(F.col("ball")))
     return by_tile(tiled(marked.drop("ball"), F.lit(1), tile_vectors, scratch))
 
 
+def _found_links(
+    nodes: DataFrame, tables: HashTables, threshold: float, tile_vectors: int, scratch: Scratch
+) -> DataFrame:
+    """The rows of ``_tile_links`` for all tables."""
+    search = partial(_search, tables=tables, threshold=threshold)
+    steps = (_cell_tiles(nodes, first, tile_vectors, scratch) for first in range(0, tables.tables, _TABLES_PER_STEP))
+    found = (scratch.stage(tiles.mapInArrow(search, "node long, links long, unit long, root long")) for tiles in steps)
+    return reduce(DataFrame.unionByName, found)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,
@@ -169,9 +189,7 @@ def near_duplicate_vectors(
         index = partial(_index, tables=tables, centres=centres, within=within)
         nodes = scratch.stage(distinct.mapInArrow(index, f"{distinct.schema.toDDL()}, unit long, cells array<long>"))
 
-        search = partial(_search, tables=tables, threshold=threshold)
-        tiles = _cell_tiles(nodes, tile_vectors, scratch)
-        found = scratch.stage(tiles.mapInArrow(search, "node long, links long, unit long, root long"))
+        found = _found_links(nodes, tables, threshold, tile_vectors, scratch)
         labels = connected_components(found.selectExpr("unit AS node", "root AS component"), scratch)
 
         units = nodes.groupBy("unit").agg(F.sum("weight"), F.min("least_id")).toDF("node", "size", "id")
