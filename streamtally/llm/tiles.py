@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.staging import Scratch
 
+# Few probes are cheap to repeat, so their block is cut finer: into tiles of this many times their weight.
+_WEIGHT_PER_PROBE = 8
+
 
 def tiled(members: DataFrame, weight: Column, tile_weight: int, scratch: Scratch) -> DataFrame:
     """Repeat rows so that each ``probe`` meets every row of its ``block`` in exactly one ``tile``.
@@ -14,9 +17,10 @@ def tiled(members: DataFrame, weight: Column, tile_weight: int, scratch: Scratch
     than its rows, however many they are. Rows are dealt by their ``node``.
     """
     probe, across, down = F.col("probe"), F.col("across"), F.col("down")
+    probing = F.sum(weight * probe.cast("int"))
+    side = F.least(F.lit(tile_weight), F.greatest(_WEIGHT_PER_PROBE * probing, F.lit(1)))
     shapes = members.groupBy("block").agg(
-        F.ceil(F.sum(weight) / tile_weight).alias("across"),
-        F.ceil(F.sum(weight * probe.cast("int")) / tile_weight).alias("down"),
+        F.ceil(F.sum(weight) / side).alias("across"), F.ceil(probing / tile_weight).alias("down")
     )
     large = scratch.stage(shapes.where(across > 1))
     shaped = members.join(large, "block", "left").fillna(1, ["across", "down"]).where(down > 0)
