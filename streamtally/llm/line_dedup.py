@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.documents import KEY, boxed, key_columns, unboxed
+from streamtally.llm.hot_keys import is_hot, salted_join
 from streamtally.llm.staging import Scratch, stage
 
 MIN_SITES = 10
@@ -32,32 +33,39 @@ def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
 
 
 def site_sketches(occurrences: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Per ``line_hash``, a HyperLogLog ``sketch`` of its sites.
+    """Per ``line_hash``, a HyperLogLog ``sketch`` of its sites, and ``n_occurrences``.
 
     Each task shuffles one sketch per line, however common the line is. Sketches of several crawls merge
     with ``hll_union_agg``.
     """
     # Sketches ignore the empty string, which is a site like any other here.
     site = F.when(F.col("site").isNotNull(), F.xxhash64("site"))
-    return occurrences.groupBy("line_hash").agg(F.hll_sketch_agg(site, sketch_bits).alias("sketch"))
+    return occurrences.groupBy("line_hash").agg(
+        F.hll_sketch_agg(site, sketch_bits).alias("sketch"), F.count("*").alias("n_occurrences")
+    )
 
 
-def boilerplate_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """The lines on at least ``min_sites`` sites: ``line_hash``, ``n_sites``, and whether that count is ``exact``."""
+def _line_spreads(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """Like ``boilerplate_lines``, but also with the lines that a few sites repeat so often that they need a salt."""
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2")
     margin = math.ceil(min_sites * _DOUBT_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
-    n_sites = F.col("n_sites")
-    estimates = site_sketches(occurrences, sketch_bits).select(
-        "line_hash", F.hll_sketch_estimate("sketch").alias("n_sites")
-    )
+    n_sites, line = F.col("n_sites"), ["line_hash", "n_occurrences"]
+    estimates = site_sketches(occurrences, sketch_bits).select(*line, F.hll_sketch_estimate("sketch").alias("n_sites"))
     with Scratch(occurrences.sparkSession) as scratch:
-        widespread = scratch.stage(estimates.where(n_sites >= min_sites - margin))
-        certain = n_sites >= min_sites + margin
-        doubtful = occurrences.join(widespread.where(~certain), "line_hash", "left_semi")
-        counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
-        decided = widespread.where(certain).withColumn("exact", F.lit(False))
-        return stage(decided.unionByName(counted.where(n_sites >= min_sites).withColumn("exact", F.lit(True))))
+        notable = scratch.stage(estimates.where((n_sites >= min_sites - margin) | is_hot("n_occurrences")))
+        in_doubt = n_sites.between(min_sites - margin, min_sites + margin - 1)
+        doubtful = salted_join(occurrences, notable, *line, matching=in_doubt)
+        counted = doubtful.groupBy(*line).agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
+        return stage(notable.where(~in_doubt).withColumn("exact", F.lit(False)).unionByName(counted))
+
+
+def boilerplate_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """The lines on at least ``min_sites`` sites.
+
+    Returns ``line_hash``, ``n_occurrences``, ``n_sites``, and whether that last count is ``exact``.
+    """
+    return _line_spreads(occurrences, min_sites, sketch_bits).where(F.col("n_sites") >= min_sites)
 
 
 def remove_boilerplate(
@@ -72,7 +80,8 @@ def remove_boilerplate(
     An empty table gives an empty result.
     """
     occurrences = line_occurrences(docs, site)
-    hits = occurrences.join(boilerplate_lines(occurrences, min_sites, sketch_bits), "line_hash", "left_semi")
+    spreads = _line_spreads(occurrences, min_sites, sketch_bits)
+    hits = salted_join(occurrences, spreads, "line_hash", "n_occurrences", matching=F.col("n_sites") >= min_sites)
     removals = stage(hits.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed")))
 
     text, lines, removed = F.col("row.text"), F.col("lines"), F.col("removed")
