@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.arrays import Batches
 from streamtally.llm.documents import boxed, text_or_empty, unboxed
+from streamtally.llm.hot_keys import is_hot, salted_join
 from streamtally.llm.staging import Scratch, releasing_shuffles, stage
 from streamtally.sources.batches import BatchTable
 
@@ -71,6 +72,11 @@ def _address(text: Column | str) -> Column:
     return F.unhex(F.sha2(text_or_empty(text), 256)).alias("blob")
 
 
+def _census(versions: DataFrame) -> DataFrame:
+    """Each ``blob`` with its number of ``copies``."""
+    return versions.groupBy(_address("text")).agg(F.count("*").alias("copies"))
+
+
 def _merge_entries(entries: DataFrame) -> DataFrame:
     merged = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("rules", "hits"))
     return entries.groupBy("blob").agg(*merged)
@@ -108,9 +114,12 @@ class BlobLedger:
 
     def update(self, versions: DataFrame) -> int:
         """Scan and record the pairs of a ``text`` and a rule that the ledger lacks. Returns how many they were."""
+        return self._record(versions, _census(versions))
+
+    def _record(self, versions: DataFrame, census: DataFrame) -> int:
         spark = versions.sparkSession
         current = F.lit([rule.version for rule in self._rules])
-        known = versions.select(_address("text")).distinct().join(self._table.read(), "blob", "left")
+        known = census.join(self._table.read(), "blob", "left")
         lacking = known.select("blob", F.coalesce(F.array_except(current, "rules"), current).alias("rules"))
         with Scratch(spark) as scratch, releasing_shuffles(spark):
             due = scratch.stage(lacking.where(F.size("rules") > 0))
@@ -131,7 +140,6 @@ class BlobLedger:
         in code points, ordered by start and then by rule. Texts are scanned whole, and a null one is empty.
         Repeated rows each get their findings. An empty table gives an empty result and records nothing.
         """
-        self.update(versions)
         order = F.lit([rule.version for rule in self._rules])
         kinds = F.lit([rule.kind for rule in self._rules])
 
@@ -143,8 +151,14 @@ class BlobLedger:
 
         typed = F.transform("hits", ranked).cast("array<struct<start: long, rank: int, end: long>>")
         current = F.transform(F.sort_array(F.filter(typed, lambda hit: hit.rank > 0)), finding)
-        found = stage(self._table.read().where(F.size("hits") > 0).select("blob", current.alias("findings")))
-        joined = boxed(versions).select("row", _address("row.text")).join(found.hint("shuffle_hash"), "blob", "left")
+        with Scratch(versions.sparkSession) as scratch:
+            census = scratch.stage(_census(versions))
+            self._record(versions, census)
+            found = self._table.read().where(F.size("hits") > 0).select("blob", current.alias("findings"))
+            notable = stage(census.join(found, "blob", "left").where(F.col("findings").isNotNull() | is_hot("copies")))
+        # Hashing the findings spares a sort of the texts.
+        addressed = boxed(versions).select("row", _address("row.text"))
+        joined = salted_join(addressed, notable, "blob", "copies", "left", strategy="shuffle_hash")
         return unboxed(joined.withColumn("findings", F.coalesce("findings", F.array())), "blob", "findings")
 
 
