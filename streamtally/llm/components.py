@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.arrays import Batches, large_batches, whole_groups
+from streamtally.llm.hot_keys import is_hot, salted_join
 from streamtally.llm.staging import Scratch
 
 LINKS = "node long, component long"
@@ -34,11 +35,17 @@ def _contract(batches: Batches) -> Batches:
         yield pa.record_batch({"node": nodes, "component": roots})
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node points to two others, or to one that points on."""
-    roles = links.selectExpr("stack(2, node, 1, 0, component, 0, 1) AS (id, points, is_target)")
-    clashes = roles.groupBy("id").agg((F.sum("points") + F.max("is_target")).alias("roles"))
-    return clashes.where(F.col("roles") > 1).count() == 0
+def _junctions(links: DataFrame) -> DataFrame:
+    """The nodes that keep the links from being stars, each with the least node that it points to as ``lower``.
+
+    Such a node points to two others, or points on although it has ``followers``. The centres of large stars
+    are listed too, without a ``lower`` node.
+    """
+    ends = links.selectExpr("stack(2, node, component, component, NULL) AS (component, target)")
+    nodes = ends.groupBy("component").agg(
+        F.min("target").alias("lower"), F.count_if(F.isnull("target")).alias("followers"), F.count("*").alias("ends")
+    )
+    return nodes.where((F.col("lower").isNotNull() & (F.col("ends") > 1)) | is_hot("followers"))
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,10 +59,11 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
         links = scratch.stage(by_node.mapInArrow(lambda batches: _contract(whole_groups(batches, "node")), LINKS))
-        if _are_stars(links):
+        junctions = scratch.stage(_junctions(links))
+        onward = junctions.where(F.col("lower").isNotNull())
+        if onward.isEmpty():
             return links
-        lowest = scratch.stage(links.groupBy("node").agg(F.min("component")).toDF("component", "lower"))
-        jumped = links.join(lowest, "component", "left")
+        jumped = salted_join(links, onward, junctions.select("component", "followers"), "left", by="node")
         links = jumped.select("node", F.coalesce("lower", "component").alias("component"))
 
 

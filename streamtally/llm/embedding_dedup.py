@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.arrays import Batches, run_offsets, whole_groups
 from streamtally.llm.components import connected_components, local_roots, with_component
 from streamtally.llm.cross_polytope import HashTables, probes_meet
+from streamtally.llm.hot_keys import is_hot, salted_join
 from streamtally.llm.staging import Scratch, bounded_sample, stage
 from streamtally.llm.tiles import by_tile, tiled
 
@@ -136,9 +137,13 @@ def _cell_tiles(nodes: DataFrame, first_table: int, tile_vectors: int, scratch:
     """Each node in its cells of one step's tables. Members of a cell's largest ball need not meet each other."""
     members = nodes.select("node", "unit", "weight", "vector", F.posexplode("cells").alias("table", "block"))
     members = members.where(F.col("table").between(first_table, first_table + _TABLES_PER_STEP - 1))
-    largest = scratch.stage(members.where(F.col("unit") < 0).groupBy("block").agg(F.mode("unit").alias("ball")))
-    marked = members.join(largest, "block", "left").withColumn("probe", ~F.col("unit").eqNullSafe(F.col("ball")))
-    return by_tile(tiled(marked.drop("ball"), F.lit(1), tile_vectors, scratch))
+    unit, ball = F.col("unit"), F.col("ball")
+    cells = members.groupBy("block").agg(F.mode(F.when(unit < 0, unit)).alias("ball"), F.count("*").alias("nodes"))
+    notable = scratch.stage(cells.where(ball.isNotNull() | is_hot("nodes")))
+    balls = notable.where(ball.isNotNull()).select("block", "ball")
+    marked = salted_join(members, balls, notable.select("block", "nodes"), "left", by="node")
+    marked = marked.withColumn("probe", ~unit.eqNullSafe(ball)).drop("ball")
+    return by_tile(tiled(marked, F.lit(1), tile_vectors, scratch))
 
 
 def _found_links(
@@ -151,6 +156,20 @@ def _found_links(
     return reduce(DataFrame.unionByName, found)
 
 
+def _verdicts(nodes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct ``vector`` with its ``weight``, ``n_links`` and ``component_id``."""
+    labels = connected_components(found.selectExpr("unit AS node", "root AS component"), scratch)
+    units = nodes.groupBy("unit").agg(F.sum("weight"), F.min("least_id")).toDF("node", "size", "id")
+    units = with_component(units, labels).withColumnRenamed("node", "unit")
+    least = units.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("units"))
+    least = scratch.stage(least)
+    units = scratch.stage(salted_join(units, least, least.select("component", "units"), by="unit"))
+    linked = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    judged = salted_join(linked, units, units.select("unit", "size"), by="node")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("size") - 1
+    return judged.select("vector", "weight", n_links.alias("n_links"), "component_id")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,
@@ -190,16 +209,9 @@ def near_duplicate_vectors(
         nodes = scratch.stage(distinct.mapInArrow(index, f"{distinct.schema.toDDL()}, unit long, cells array<long>"))
 
         found = _found_links(nodes, tables, threshold, tile_vectors, scratch)
-        labels = connected_components(found.selectExpr("unit AS node", "root AS component"), scratch)
-
-        units = nodes.groupBy("unit").agg(F.sum("weight"), F.min("least_id")).toDF("node", "size", "id")
-        units = with_component(units, labels).withColumnRenamed("node", "unit")
-        least = scratch.stage(units.groupBy("component").agg(F.min("id").alias("component_id")))
-        outer_links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        judged = nodes.join(outer_links, "node", "left").join(scratch.stage(units.join(least, "component")), "unit")
-        n_links = F.coalesce("links", F.lit(0)) + F.col("size") - 1
-        verdicts = stage(judged.select("vector", n_links.alias("n_links"), "component_id"))
+        verdicts = stage(_verdicts(nodes, found, scratch))
 
     alone = invalid.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id")})
-    result = valid.join(verdicts, "vector").unionByName(alone).select("vec_id", "n_links", "component_id")
+    judged = salted_join(valid, verdicts.drop("weight"), verdicts.select("vector", "weight"), by="vec_id")
+    result = judged.unionByName(alone).select("vec_id", "n_links", "component_id")
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -4,10 +4,12 @@ Adaptive execution splits a hot key only if nothing after the join relies on its
 sessions that allow it. A salt always does.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key gets one salt for every so many rows, so the copies of answers stay a small fraction of the rows.
+# A key gets about one salt for every so many rows, so the copies of answers stay a small fraction of the rows.
 SALT_ROWS = 128
 MAX_SALTS = 65_536
 
@@ -20,36 +22,37 @@ def is_hot(count: str) -> Column:
     return F.col(count) > SALT_ROWS
 
 
+def _salts_of_key(census: DataFrame) -> Column:
+    """How many salts a row's key has: a power of two, looked up in a few sets of the hottest keys' hashes."""
+    key, count = census.columns
+    frequent = census.where(is_hot(count)).select(F.xxhash64(key).alias("tag"), count)
+    tags_by_salts = defaultdict(list)
+    for tag, rows in frequent.orderBy(F.desc(count), "tag").limit(HOT_KEYS).collect():
+        tags_by_salts[min(1 << ((rows - 1) // SALT_ROWS).bit_length(), MAX_SALTS)].append(f"{tag}L")
+    # As SQL text, a set reaches the JVM in one call instead of one for each member.
+    cases = (F.when(F.expr(f"xxhash64(`{key}`) IN ({','.join(tags)})"), n) for n, tags in tags_by_salts.items())
+    return F.coalesce(*cases, F.lit(1))
+
+
 def salted_join(
     rows: DataFrame,
     answers: DataFrame,
-    key: str,
-    count: str,
+    census: DataFrame,
     how: str = "inner",
-    matching: Column | None = None,
-    strategy: str = "merge",
+    by: str | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
-    """The same as an inner, left or semi join on ``key``, with the rows of frequent keys spread over many tasks.
+    """The same as an inner, left or semi join on one key, with the rows of frequent keys spread over many tasks.
 
-    The column ``count`` of ``answers`` says about how many rows have the key; it shapes only the work.
-    A frequent key needs its salts even if it has no answer. So it may be listed all the same, and then kept
-    out of the join by the condition ``matching``.
+    ``census`` has two columns: the key, and about how many rows have it. It shapes only the work, and should
+    list a frequent key even if that has no answer. It is read at once, and the hashes of at most ``HOT_KEYS``
+    keys are collected.
 
-    ``answers`` is read twice, so it should be a stored table. Only the hashes of at most ``HOT_KEYS`` keys are
-    broadcast, with their numbers of salts. ``strategy`` is the hint for the join itself.
+    A key's rows are dealt by their column ``by``, or else by the partition that they come from. Unlike a random
+    salt, either is the same when a lost task runs again. ``strategy`` is a hint for the join; without one, Spark
+    broadcasts the answers if their size allows it.
     """
-    tag, salts = F.xxhash64(key), F.coalesce("salts", F.lit(1))
-    frequent = answers.where(is_hot(count)).select(tag.alias("hot_tag"), F.col(count).alias("hot_rows"))
-    hottest = frequent.orderBy(F.desc("hot_rows"), "hot_tag").limit(HOT_KEYS)
-    needed = F.least(F.ceil(F.max("hot_rows") / SALT_ROWS), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(hottest.groupBy("hot_tag").agg(needed.alias("salts")))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        tagged = side.withColumn("hot_tag", tag).join(hot, "hot_tag", "left")
-        return tagged.withColumn("salt", salt).drop("hot_tag", "salts")
-
-    # Unlike a random salt, the number of a row's partition is the same when a lost task runs again.
-    spread = with_salt(rows, F.spark_partition_id() % salts)
-    wanted = answers if matching is None else answers.where(matching)
-    copies = with_salt(wanted, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies.hint(strategy), [key, "salt"], how).drop("salt")
+    key, salts = census.columns[0], _salts_of_key(census)
+    spread = rows.withColumn("salt", F.pmod(F.xxhash64(by) if by else F.spark_partition_id(), salts).cast("int"))
+    copies = answers.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies.hint(strategy) if strategy else copies, [key, "salt"], how).drop("salt")

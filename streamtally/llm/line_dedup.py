@@ -55,7 +55,7 @@ def _line_spreads(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> D
     with Scratch(occurrences.sparkSession) as scratch:
         notable = scratch.stage(estimates.where((n_sites >= min_sites - margin) | is_hot("n_occurrences")))
         in_doubt = n_sites.between(min_sites - margin, min_sites + margin - 1)
-        doubtful = salted_join(occurrences, notable, *line, matching=in_doubt)
+        doubtful = salted_join(occurrences, notable.where(in_doubt), notable.select(line), strategy="merge")
         counted = doubtful.groupBy(*line).agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
         return stage(notable.where(~in_doubt).withColumn("exact", F.lit(False)).unionByName(counted))
 
@@ -81,7 +81,8 @@ def remove_boilerplate(
     """
     occurrences = line_occurrences(docs, site)
     spreads = _line_spreads(occurrences, min_sites, sketch_bits)
-    hits = salted_join(occurrences, spreads, "line_hash", "n_occurrences", matching=F.col("n_sites") >= min_sites)
+    shared = spreads.where(F.col("n_sites") >= min_sites)
+    hits = salted_join(occurrences, shared, spreads.select("line_hash", "n_occurrences"), strategy="merge")
     removals = stage(hits.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed")))
 
     text, lines, removed = F.col("row.text"), F.col("lines"), F.col("removed")

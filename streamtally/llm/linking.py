@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.arrays import Batches, bounded_cuts, offsets_of, owners, ranges, run_offsets, whole_groups
 from streamtally.llm.components import LINKS, connected_components, with_component
+from streamtally.llm.hot_keys import is_hot, salted_join
 from streamtally.llm.staging import Scratch
 from streamtally.llm.tiles import by_tile, tiled
 from streamtally.llm.words import text_shingle_sets
@@ -124,7 +125,8 @@ def _block_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
         F.min(size).alias("least_size"),
         F.max(limit).alias("top_limit"),
     )
-    met = entries.join(scratch.stage(buckets.where(F.col("population") > 1)), "bucket")
+    shared = scratch.stage(buckets.where(F.col("population") > 1))
+    met = salted_join(entries, shared, shared.select("bucket", "population"), by="node")
     hopeful = met.where((limit >= F.col("least_size")) & (size <= F.col("top_limit")))
     members = hopeful.groupBy("block", "node", "size").agg(
         F.max(limit).alias("limit"), (F.max("population") > 2).alias("meets_others")
@@ -133,14 +135,17 @@ def _block_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _divided_blocks(members: DataFrame) -> DataFrame:
-    """The blocks with several components: the ``main`` one, and how many nodes are ``outside`` it and in all."""
+    """The blocks with several components: the ``main`` one, and how many nodes are ``outside`` it and in ``total``.
+
+    Blocks that are large enough to need a salt are listed even if no node is outside.
+    """
     components = members.groupBy("block", "component").count()
     blocks = components.groupBy("block").agg(
         F.max_by("component", "count").alias("main"),
         (F.sum("count") - F.max("count")).alias("outside"),
         F.sum("count").alias("total"),
     )
-    return blocks.where(F.col("outside") > 0)
+    return blocks.where((F.col("outside") > 0) | is_hot("total"))
 
 
 def _components(nodes: DataFrame, similarity: Similarity, tile_shingles: int, scratch: Scratch) -> DataFrame:
@@ -163,8 +168,8 @@ def _components(nodes: DataFrame, similarity: Similarity, tile_shingles: int, sc
             return labels
         scouting = _MANY_PAIRS < pairs <= pairs_before / 2
         drawn = F.pmod(F.xxhash64("node", "outside"), F.col("outside")) < _SCOUTS if scouting else F.lit(True)
-        rows = labelled.join(blocks, "block").withColumn("probe", (F.col("component") != F.col("main")) & drawn)
-        rows = scratch.stage(rows)
+        rows = salted_join(labelled, blocks.where(F.col("outside") > 0), blocks.select("block", "total"), by="node")
+        rows = scratch.stage(rows.withColumn("probe", (F.col("component") != F.col("main")) & drawn))
         links = links_among(rows)
         if not links.isEmpty():
             labels = connected_components(labels.unionByName(links), scratch)
@@ -187,10 +192,13 @@ def with_first_of_group(
     """
     items = scratch.stage(items.withColumn("node", F.monotonically_increasing_id()))
     comparable = items.where(F.col("digest").isNotNull())
-    sets = scratch.stage(comparable.groupBy("digest").agg(F.min("node").alias("node"), F.min("place").alias("first")))
+    summary = F.min("node").alias("node"), F.min("place").alias("first"), F.count("*").alias("copies")
+    sets = scratch.stage(comparable.groupBy("digest").agg(*summary))
     nodes = comparable.where(F.size("buckets") > 0).join(sets, "node", "left_semi")
     labelled = with_component(sets, _components(nodes, similarity, tile_shingles, scratch))
-    firsts = scratch.stage(labelled.groupBy("component").agg(F.min("first").alias("first")))
-    grouped = comparable.join(labelled.select("digest", "component").join(firsts, "component"), "digest")
+    firsts = scratch.stage(labelled.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("sets")))
+    digests = labelled.select("digest", "component")
+    placed = salted_join(digests, firsts, firsts.select("component", "sets"), by="digest")
+    grouped = salted_join(comparable, placed, sets.select("digest", "copies"), by="node")
     alone = items.where(F.col("digest").isNull()).withColumn("first", F.col("place"))
     return grouped.select("place", "size", "first").unionByName(alone.select("place", "size", "first"))

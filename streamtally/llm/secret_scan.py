@@ -158,7 +158,7 @@ class BlobLedger:
             notable = stage(census.join(found, "blob", "left").where(F.col("findings").isNotNull() | is_hot("copies")))
         # Hashing the findings spares a sort of the texts.
         addressed = boxed(versions).select("row", _address("row.text"))
-        joined = salted_join(addressed, notable, "blob", "copies", "left", strategy="shuffle_hash")
+        joined = salted_join(addressed, notable, notable.select("blob", "copies"), "left", strategy="shuffle_hash")
         return unboxed(joined.withColumn("findings", F.coalesce("findings", F.array())), "blob", "findings")
 
 

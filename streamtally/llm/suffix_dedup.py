@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from streamtally.llm import anchors, arrays
 from streamtally.llm.arrays import Batches
 from streamtally.llm.documents import KEY, divide, doc_id_of, keyed_texts, with_lists
+from streamtally.llm.hot_keys import salted_join
 from streamtally.llm.staging import Scratch, stage
 from streamtally.llm.suffix_arrays import MAX_TEXT_BYTES, MergedWindows, later_copies
 
@@ -131,8 +132,8 @@ def _merge_shards(
     texts: DataFrame, contested: DataFrame, length: int, crowded_runs: int, scratch: Scratch
 ) -> DataFrame:
     """The windows of contested runs that occurred before, as runs."""
-    crowds = contested.groupBy("anchor").count().where(F.col("count") > crowded_runs)
-    marked = contested.join(scratch.stage(crowds), "anchor", "left")
+    crowds = scratch.stage(contested.groupBy("anchor").count().where(F.col("count") > crowded_runs))
+    marked = salted_join(contested, crowds, crowds, "left", by="doc_version")
     wanted = marked.select(*KEY, "start", "windows", "anchor", F.col("count").isNotNull().alias("crowded"))
     excerpts = with_lists(texts, wanted, "runs", "inner").mapInArrow(
         partial(_excerpts, length=length), "doc_no long, doc_version long, start long, route long, excerpt binary"

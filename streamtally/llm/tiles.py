@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.hot_keys import salted_join
 from streamtally.llm.staging import Scratch
 
 # Few probes are cheap to repeat, so their block is cut finer: into tiles of this many times their weight.
@@ -20,10 +21,13 @@ def tiled(members: DataFrame, weight: Column, tile_weight: int, scratch: Scratch
     probing = F.sum(weight * probe.cast("int"))
     side = F.least(F.lit(tile_weight), F.greatest(_WEIGHT_PER_PROBE * probing, F.lit(1)))
     shapes = members.groupBy("block").agg(
-        F.ceil(F.sum(weight) / side).alias("across"), F.ceil(probing / tile_weight).alias("down")
+        F.ceil(F.sum(weight) / side).alias("across"),
+        F.ceil(probing / tile_weight).alias("down"),
+        F.count("*").alias("block_rows"),
     )
     large = scratch.stage(shapes.where(across > 1))
-    shaped = members.join(large, "block", "left").fillna(1, ["across", "down"]).where(down > 0)
+    shaped = salted_join(members, large, large.select("block", "block_rows"), "left", by="node")
+    shaped = shaped.fillna(1, ["across", "down"]).where(down > 0)
 
     row, column, number = F.pmod(F.xxhash64("node"), down), F.pmod(F.xxhash64("node"), across), F.col("number")
     own_column = F.sequence(column, column + (down - 1) * across, across)

@@ -1,13 +1,19 @@
 """The texts and the credential here are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from streamtally.llm import hot_keys
+from streamtally.llm.components import connected_components
+from streamtally.llm.embedding_dedup import near_duplicate_vectors
 from streamtally.llm.hot_keys import salted_join
+from streamtally.llm.jaccard_join import similar_groups
 from streamtally.llm.line_dedup import remove_boilerplate
 from streamtally.llm.secret_scan import BlobLedger
-from tests.llm.corpora import sorted_rows
+from streamtally.llm.staging import Scratch
+from streamtally.llm.tiles import tiled
+from tests.llm.corpora import documents, edited, prose, sorted_rows
 from tests.support import task_loads, without_rebalancing
 
 ROWS = 12_000
@@ -22,13 +28,50 @@ def largest_share(rows):
     return max(task_loads(rows)) / ROWS
 
 
+@pytest.mark.parametrize("by", [None, "id"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_rows_equal_those_of_a_plain_join_also_beyond_the_salted_keys(numbers, monkeypatch, how):
+def test_rows_equal_those_of_a_plain_join_also_beyond_the_salted_keys(numbers, monkeypatch, how, by):
     monkeypatch.setattr(hot_keys, "HOT_KEYS", 3)
     rows = numbers.selectExpr("id", "nullif(IF(id % 3 = 0, id, id % 7), 6) AS key")
-    answers, matching = rows.groupBy("key").count().where("key IS DISTINCT FROM 5"), F.col("key") != 1
-    joined = salted_join(rows, answers, "key", "count", how, matching)
-    assert sorted_rows(joined) == sorted_rows(rows.join(answers.where(matching), "key", how))
+    census = rows.groupBy("key").count().where("key IS DISTINCT FROM 5")
+    answers = census.where("key <> 1")
+    assert sorted_rows(salted_join(rows, answers, census, how, by)) == sorted_rows(rows.join(answers, "key", how))
+
+
+def test_a_giant_block_is_spread_over_tasks_before_it_is_cut_into_tiles(numbers):
+    members = numbers.selectExpr("id AS node", "IF(id % 4 = 0, id, 1) AS block", "id % 4 = 0 OR id = 1 AS probe")
+    with Scratch(numbers.sparkSession) as scratch:
+        assert largest_share(tiled(members, F.lit(1), 100, scratch).where("answers")) < 0.35
+
+
+def test_giant_stars_that_hang_on_each_other_become_one_component(numbers):
+    links = numbers.where("id > 0").selectExpr("id AS node", "IF(id % 4000 = 0, id - 1, id - id % 4000) AS component")
+    with Scratch(numbers.sparkSession) as scratch:
+        labels = connected_components(links, scratch).collect()
+    assert sorted(labels) == [(node, 0) for node in range(1, ROWS)]
+
+
+def test_a_giant_group_of_exact_and_near_copies_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "SALT_ROWS", 8)
+    base = prose(0, 100)
+    texts = [base] * 900 + [edited(base, seed, 1) for seed in range(200)] + [prose(seed, 30) for seed in range(1, 101)]
+    groups = similar_groups(documents(without_rebalancing(spark), enumerate(texts)))
+    assert dict(groups.select("doc_id", "component_id").collect()) == {at: at * (at >= 1100) for at in range(1200)}
+    # Each task of the last join wrote one file.
+    assert max(rows for _, rows in groups.groupBy(F.input_file_name()).count().collect()) < 0.35 * len(texts)
+
+
+def test_copies_of_a_vector_are_spread_over_tasks_whatever_the_sign_of_their_zeros(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "SALT_ROWS", 8)
+    vectors = np.random.default_rng(0).normal(size=(1200, 64))
+    vectors[900:1100] = vectors[0] + vectors[900:1100] / 100
+    vectors[:900] = vectors[0]
+    vectors[:900, 0] = [0.0, -0.0] * 450
+    table = without_rebalancing(spark).createDataFrame(enumerate(vectors.tolist()), ["vec_id", "embedding"])
+    found = near_duplicate_vectors(table)
+    expected = [(at, 1099, 0, at == 0) if at < 1100 else (at, 0, at, True) for at in range(1200)]
+    assert sorted_rows(found) == sorted_rows(expected)
+    assert max(task_loads(found)) < 0.35 * len(vectors)
 
 
 @pytest.mark.parametrize(("text", "findings"), [("clean", 0), ("token=made-up", 1)])
