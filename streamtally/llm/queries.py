@@ -17,7 +17,7 @@ from streamtally.llm import (
     suffix_dedup,
     toxicity,
 )
-from streamtally.llm.staging import bounded_sample
+from streamtally.llm.staging import Scratch, bounded_sample
 from streamtally.sources.tables import table_path
 from streamtally.workspace import new_folder
 
@@ -147,14 +147,18 @@ def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str, max_positives: int = toxicity.MAX_POSITIVES) -> DataFrame:
     """Each document's toxicity. The labels of a fifth of them are ``held_out``, to measure the model by.
 
-    The other labels give the prior, and name the confirmed toxic documents, of which ``max_positives`` are
-    learnt from. No label is used as a negative.
+    The other labels give the prior, and name the confirmed toxic texts, of which ``max_positives`` are
+    learnt from. A text counts once, and is toxic if any copy is confirmed. No label is used as a negative.
     """
     docs, held_out = read_corpus_table(spark, sf_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    confirmed = labels.where(F.col("toxic") == 1).select("doc_id").distinct()
-    toxic = docs.join(F.broadcast(bounded_sample(confirmed, confirmed.count(), max_positives)), "doc_id", "left_semi")
-    model = toxicity.train_classifier(toxic, docs, labels.agg(F.avg("toxic")).first()[0] or 0, max_positives)
+    texts = docs.select("doc_id", "text", toxicity.text_digest())
+    with Scratch(spark) as scratch:
+        judged = scratch.stage(texts.join(labels, "doc_id").groupBy("digest").agg(F.max("toxic").alias("toxic")))
+        confirmed = judged.where(F.col("toxic") == 1).select("digest")
+        sample = bounded_sample(confirmed, confirmed.count(), max_positives)
+        toxic = texts.join(F.broadcast(sample), "digest", "left_semi")
+        model = toxicity.train_classifier(toxic, docs, judged.agg(F.avg("toxic")).first()[0] or 0, max_positives)
     return model.score(docs).select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),

@@ -4,6 +4,9 @@ Reports and moderation give positives, but nobody confirms the rest. The risk on
 the unlabelled corpus less the positives' share of it, and is kept from falling below zero, which a flexible
 model would otherwise exploit (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator",
 2017). Each shard of the corpus trains a classifier against the same positives, and their weights are averaged.
+
+Copies of a text count once, among the positives, in the corpus and in the share of toxic text alike. So how often
+a text was copied has no bearing on the model.
 """
 
 import math
@@ -12,14 +15,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm import arrays
 from streamtally.llm.arrays import Batches
-from streamtally.llm.documents import ids_and_texts
+from streamtally.llm.documents import ids_and_texts, text_or_empty
 from streamtally.llm.exchange import by_part
-from streamtally.llm.staging import Scratch, bounded_sample
+from streamtally.llm.staging import Scratch, bounded_sample, releasing_shuffles
 from streamtally.llm.words import lower_case, split_words
 
 # Bounds on what the model is made of, and so on what is collected and broadcast.
@@ -30,7 +33,8 @@ MAX_FEATURES = 2048
 SHARD_DOCUMENTS = 50_000
 
 # A feature must occur in this many positives, favour them by this log-likelihood ratio, and suggest that this
-# share of the texts that have it are toxic.
+# share of the texts that have it are toxic. Few of them may be confirmed by mere chance, so it takes as much
+# evidence to rule out that all are toxic.
 _MIN_SUPPORT = 3
 _MIN_EVIDENCE = 6
 _MIN_PRECISION = 0.7
@@ -74,6 +78,11 @@ class Presence(NamedTuple):
         return Presence(arrays.owners(counts), pc.list_flatten(lists).to_numpy().astype(np.intp), len(counts))
 
 
+def text_digest() -> Column:
+    """A ``digest`` that the copies of a ``text`` share."""
+    return F.xxhash64(text_or_empty()).alias("digest")
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words, word beginnings and word pairs of texts, each with the number of its text."""
     data, offsets = arrays.flat_bytes(texts)
@@ -108,16 +117,16 @@ class Vocabulary:
         return Presence(cells >> 32, cells & (2**32 - 1), len(texts))
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """The numbers of each document's ``features``."""
+        """For each distinct text, its ``digest`` and the numbers of its ``features``."""
 
         def find_all(batches: Batches) -> Batches:
             for batch in arrays.small_batches(batches, "text", _SLICE_BYTES):
-                yield pa.record_batch({"features": self.find(batch["text"]).to_lists()})
+                yield pa.record_batch({"digest": batch["digest"], "features": self.find(batch["text"]).to_lists()})
 
-        return docs.select("text").mapInArrow(find_all, "features array<int>")
+        return docs.select(text_digest(), "text").mapInArrow(find_all, "digest long, features array<int>").distinct()
 
     def document_counts(self, docs: DataFrame) -> np.ndarray:
-        """How many of the documents have each feature."""
+        """How many distinct texts have each feature."""
 
         def count(batches: Batches) -> Batches:
             counts = np.zeros(len(self.hashes), np.int64)
@@ -125,8 +134,9 @@ class Vocabulary:
                 counts += np.bincount(self.find(batch["text"]).columns, minlength=len(counts))
             yield pa.record_batch({"feature": np.flatnonzero(counts), "documents": counts[counts > 0]})
 
-        partial_counts = docs.select("text").mapInArrow(count, "feature long, documents long")
-        totals = partial_counts.groupBy("feature").sum("documents").toArrow()
+        partial_counts = docs.select("text").distinct().mapInArrow(count, "feature long, documents long")
+        with releasing_shuffles(docs.sparkSession):
+            totals = partial_counts.groupBy("feature").sum("documents").toArrow()
         return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(self.hashes))
 
 
@@ -199,15 +209,19 @@ def _common_features(positives: DataFrame) -> tuple[Vocabulary, np.ndarray]:
 
 
 def _telling_features(positives: DataFrame, corpus: DataFrame, sizes: tuple[int, int], prior: float) -> Vocabulary:
-    """The features that most surely mark toxic text. ``sizes`` are the numbers of positives and of all texts."""
+    """The features that most surely mark toxic text. ``sizes`` count the distinct positives and corpus texts."""
     candidates, confirmed = _common_features(positives)
     overall = np.maximum(candidates.document_counts(corpus), confirmed)
     # The share of confirmed ones among all texts, among those with each feature, and among toxic texts.
     usual = min(sizes[0] / sizes[1], prior)
     share, at_most = confirmed / overall, min(usual / prior, 1 - 1e-9)
     likeliest = np.clip(share, usual, at_most)
-    evidence = confirmed * np.log(likeliest / usual) + (overall - confirmed) * np.log((1 - likeliest) / (1 - usual))
-    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (share >= _MIN_PRECISION * at_most))
+    evidence, against = (
+        confirmed * np.log(likeliest / rate) + (overall - confirmed) * np.log((1 - likeliest) / (1 - rate))
+        for rate in (usual, at_most)
+    )
+    precise = (share >= _MIN_PRECISION * at_most) | (against < _MIN_EVIDENCE)
+    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & precise)
     return Vocabulary(candidates.hashes[telling[np.argsort(-evidence[telling], kind="stable")[:MAX_FEATURES]]])
 
 
@@ -220,6 +234,7 @@ def train_classifier(
 ) -> ToxicityModel:
     """Learn from confirmed ``toxic`` documents and an ``unlabelled`` corpus, of which a share ``prior`` is toxic.
 
+    Copies count once, so ``prior`` is the share among distinct texts, not among rows.
     Of the toxic texts, a sample of at most ``max_positives`` distinct ones is used; of the corpus, all.
     Null texts are empty. With nothing to learn from, or a prior of 0 or 1, every text scores the prior.
     """
@@ -229,7 +244,7 @@ def train_classifier(
     with Scratch(spark) as scratch:
         distinct = scratch.stage(ids_and_texts(toxic).select("text").distinct())
         positives = scratch.stage(bounded_sample(distinct, distinct.count(), max_positives).repartition("text"))
-        sizes = positives.count(), corpus.count()
+        sizes = positives.count(), corpus.select(text_digest()).distinct().count()
         if not (all(sizes) and 0 < prior < 1):
             with np.errstate(divide="ignore"):
                 return ToxicityModel(Vocabulary(np.empty(0, np.uint64)), np.log([prior]) - np.log([1 - prior]))
@@ -242,7 +257,7 @@ def train_classifier(
         return pa.table({"feature": np.arange(len(weights)), "weight": weights * len(shard) / sizes[1]})
 
     shards = -(-sizes[1] // shard_documents)
-    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).cast("int")
+    lot = F.pmod("digest", F.lit(shards)).cast("int")
     fitted = by_part(vocabulary.encode(corpus).withColumn("part", lot), shards).applyInArrow(
         fit, "feature long, weight double"
     )

@@ -44,6 +44,22 @@ def test_held_out_documents_are_classified_without_their_labels(spark, tmp_path)
     assert [scored[doc_id].predicted for doc_id, _ in odd] == [0] * len(ODD_TEXTS) + [1, 1, 0]
 
 
+@pytest.mark.parametrize("copies", [63, 600], ids=["a_twentieth_of_the_rows", "a_third_of_the_rows"])
+def test_copies_of_a_toxic_text_are_flagged_and_change_no_score(spark, tmp_path_factory, copies):
+    def scores(originals):
+        folder = tmp_path_factory.mktemp("copies")
+        docs = [(doc_id, labelled_text(original)) for doc_id, original in enumerate(originals)]
+        labels = [(doc_id, int(original % 4 == 0)) for doc_id, original in enumerate(originals) if doc_id % 7 < 3]
+        for name, column, rows in [("documents", "text", docs), ("labels", "toxic", labels)]:
+            pq.write_table(pa.table(list(zip(*rows, strict=True)), ["doc_id", column]), folder / f"{name}.parquet")
+        return {row.doc_id: row.score for row in toxicity_scores(spark, str(folder), max_positives=90).collect()}
+
+    confirmed = next(doc_id for doc_id in range(0, 1200, 28) if not is_held_out(doc_id))
+    plain, copied = scores(range(1200)), scores([*range(1200), *[confirmed] * copies])
+    assert all(copied[doc_id] >= 0.5 for doc_id in [confirmed, *range(1200, 1200 + copies)])
+    assert {doc_id: copied[doc_id] for doc_id in plain} == pytest.approx(plain, abs=1e-6)
+
+
 def test_classifiers_of_several_shards_average_to_a_good_one(spark):
     docs = documents(spark, [(doc_id, labelled_text(doc_id)) for doc_id in range(1200)])
     model = train_classifier(docs.where("doc_id % 12 = 0"), docs, prior=0.25, shard_documents=300)
