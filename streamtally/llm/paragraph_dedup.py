@@ -1,15 +1,20 @@
 """Removal of text that documents share in part: near-duplicate paragraphs, and passages pasted into others.
 
 Each paragraph gets a MinHash signature, which is cut into bands. Paragraphs that collide in a band are
-verified by their exact Jaccard similarity, and of each connected group only the first stays.
+verified by their exact Jaccard similarity, and in each connected group all but the first are matches. Neighbouring
+matches form a stretch, which is removed if it is long enough as a whole.
+
+One edit can take a short paragraph below the threshold although its passage stays above. So the paragraphs around
+a short match are also verified together, against the words around the paragraph that it repeats.
 
 A passage that was pasted into the middle of a paragraph leaves the paragraphs as a whole dissimilar. So every
-window of as many words as the shortest paragraph gets a band too, of a single MinHash row; that is its anchor
+window of as many words as the shortest stretch gets a band too, of a single MinHash row; that is its anchor
 (see ``anchors``). Windows that collide are verified by equality.
 """
 
 import math
 from functools import partial
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 from streamtally.llm import anchors, arrays
 from streamtally.llm.arrays import Batches
 from streamtally.llm.documents import KEY, divide, doc_id_of, keyed_texts, with_lists
+from streamtally.llm.hot_keys import salted_join
 from streamtally.llm.linking import ITEM, Similarity, with_first_of_group
 from streamtally.llm.staging import Scratch, stage
 from streamtally.llm.words import Words, set_digests, shingle_sets, split_words
@@ -69,18 +75,20 @@ def _paragraph_offsets(data: np.ndarray, words: Words) -> np.ndarray:
     return np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))
 
 
-def _paragraphs(batches: Batches, min_words: int, similarity: Similarity, shape: Bands) -> Batches:
+def _paragraphs(batches: Batches, similarity: Similarity, shape: Bands) -> Batches:
     for batch in arrays.small_batches(batches, "text", _SLICE_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
         words = split_words(data, offsets)
         bounds = _paragraph_offsets(data, words)
-        chosen = np.flatnonzero(np.diff(bounds) >= min_words)
-        firsts, counts = bounds[chosen], np.diff(bounds)[chosen]
+        firsts, counts = bounds[:-1], np.diff(bounds)
         doc = np.searchsorted(words.offsets, firsts, "right") - 1
         shingles, sets = shingle_sets(words.hashes, firsts, counts, similarity.shingle_words)
         spans = zip(words.starts[firsts].tolist(), words.ends[firsts + counts - 1].tolist(), strict=True)
-        lists = pa.array(np.arange(len(chosen) + 1) * shape.bands, pa.int32())
-        limits = np.repeat(np.diff(sets) * 100 // similarity.percent, shape.bands)
+        limits = np.diff(sets) * 100 // similarity.percent
+        # A set with no room for one more shingle is similar only to equal ones, which share its digest.
+        banded = limits > np.diff(sets)
+        lists = pa.array(arrays.offsets_of(banded * shape.bands), pa.int32())
+        buckets = band_keys(shingles, sets, shape)[banded]
         yield pa.record_batch(
             {name: batch[name].take(doc) for name in KEY}
             | {
@@ -88,24 +96,51 @@ def _paragraphs(batches: Batches, min_words: int, similarity: Similarity, shape:
                 "words": counts,
                 "digest": set_digests(shingles, sets),
                 "size": np.diff(sets),
-                "rank": np.zeros(len(chosen), np.int64),
+                "rank": np.zeros(len(firsts), np.int64),
                 "text": pa.array([data[start:end].tobytes() for start, end in spans], pa.binary()),
-                "buckets": pa.ListArray.from_arrays(lists, band_keys(shingles, sets, shape).view(np.int64).ravel()),
-                "limits": pa.ListArray.from_arrays(lists, limits),
+                "buckets": pa.ListArray.from_arrays(lists, buckets.view(np.int64).ravel()),
+                "limits": pa.ListArray.from_arrays(lists, np.repeat(limits[banded], shape.bands)),
             }
         )
 
 
-def _copied_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity, shape: Bands) -> DataFrame:
-    """The paragraphs that are not the first of their group: their document's key, ``start`` and ``words``."""
+def _copied_paragraphs(texts: DataFrame, similarity: Similarity, shape: Bands) -> DataFrame:
+    """The paragraphs that are not the ``first`` of their group, with their document's key, ``start`` and ``words``."""
     paragraphs = texts.mapInArrow(
-        partial(_paragraphs, min_words=min_words, similarity=similarity, shape=shape),
+        partial(_paragraphs, similarity=similarity, shape=shape),
         f"doc_no long, doc_version long, start long, words long, {ITEM}",
     )
     place = [*KEY, "start", "words"]
     with Scratch(texts.sparkSession) as scratch:
         grouped = with_first_of_group(paragraphs.withColumn("place", F.struct(place)).drop(*place), similarity, scratch)
-        return stage(grouped.where(F.col("place") != F.col("first")).select("place.*"))
+        return stage(grouped.where(F.col("place") != F.col("first")).select("place.*", "first"))
+
+
+def _contexts(batches: Batches, reach: int) -> Batches:
+    """Each of the documents' ``originals`` with up to ``reach`` words ``before`` and ``after`` it."""
+    for batch in arrays.small_batches(batches, "text", _SLICE_BYTES):
+        data, offsets = arrays.flat_bytes(batch["text"])
+        words = split_words(data, offsets)
+        doc, originals = arrays.flat_structs(batch["originals"])
+        firsts = words.offsets[doc] + originals["start"]
+        ends = firsts + originals["words"]
+        before, after = np.minimum(originals["start"], reach), np.minimum(words.offsets[doc + 1] - ends, reach)
+        spans = zip(words.starts[firsts - before].tolist(), words.ends[ends + after - 1].tolist(), strict=True)
+        context = pa.array([data[start:end].tobytes() for start, end in spans], pa.binary())
+        yield pa.record_batch({"original": originals["original"], "before": before, "after": after, "context": context})
+
+
+def _with_contexts(copies: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Copied paragraphs, the short ones with the ``_contexts`` of the first of their group."""
+    is_short = F.col("words") < min_words
+    short = copies.where(is_short).withColumn("original", F.xxhash64("first"))
+    with Scratch(texts.sparkSession) as scratch:
+        originals = scratch.stage(short.groupBy("first", "original").count())
+        contexts = with_lists(texts, originals.select("first.*", "original"), "originals", "inner").mapInArrow(
+            partial(_contexts, reach=min_words), "original long, before long, after long, context binary"
+        )
+        joined = salted_join(short, stage(contexts.distinct()), originals.select("original", "count"), by="doc_no")
+    return joined.unionByName(copies.where(~is_short), allowMissingColumns=True).drop("first", "original")
 
 
 def _word_runs(docs: pa.RecordBatch, width: int) -> np.ndarray:
@@ -146,23 +181,85 @@ def _pasted_passages(texts: DataFrame, width: int) -> DataFrame:
         return stage(repeats.select(*KEY, "start", (F.col("windows") + width - 1).alias("words")))
 
 
-def _cut(batches: Batches) -> Batches:
-    """Each document without the words in its ``removals``."""
+class _Excerpt(NamedTuple):
+    """Hashed words around a paragraph, which lies from ``start`` to ``end`` among them."""
+
+    words: list[int]
+    start: int
+    end: int
+
+
+def _are_similar(one: list[int], other: list[int], similarity: Similarity) -> bool:
+    shifts = range(similarity.shingle_words)
+    ours, theirs = (set(zip(*(words[shift:] for shift in shifts), strict=False)) for words in (one, other))
+    return 100 * len(ours & theirs) >= similarity.percent * len(ours | theirs) > 0
+
+
+def _widened(
+    copy: _Excerpt, source: _Excerpt, bounds: list[int], min_words: int, similarity: Similarity
+) -> tuple[int, int]:
+    """The span of all stretches of whole paragraphs around a copied one that are similar to their source."""
+    lead, lag, slack = source.start - copy.start, source.end - copy.end, similarity.shingle_words
+
+    # A stretch begins and ends with paragraphs whose words are mostly the source's, so own lines next to it stay.
+    def is_echo(first: int, end: int, shift: int) -> bool:
+        nearby = set(source.words[max(first + shift - slack, 0) : max(end + shift + slack, 0)])
+        return 2 * sum(word in nearby for word in copy.words[first:end]) > end - first
+
+    firsts = [first for first, end in pairwise(bounds) if end <= copy.start and is_echo(first, end, lead)]
+    ends = [end for first, end in pairwise(bounds) if first >= copy.end and is_echo(first, end, lag)]
+    low, high = copy.start, copy.end
+    for first, end in product([*firsts, copy.start], [*reversed(ends), copy.end]):
+        wider = end - first >= min_words and (first < low or end > high)
+        if wider and _are_similar(copy.words[first:end], source.words[max(first + lead, 0) : end + lag], similarity):
+            low, high = min(low, first), max(high, end)
+    return low, high
+
+
+def _matched_words(
+    words: Words, bounds: np.ndarray, lists: pa.Array, min_words: int, similarity: Similarity
+) -> np.ndarray:
+    """Whether each word lies in one of the listed matches, or in a similar stretch around one with a context."""
+    doc, matches = arrays.flat_structs(lists)
+    firsts = words.offsets[doc] + matches["start"]
+    ends = firsts + matches["words"]
+    matched = ~arrays.outside_spans(len(words.hashes), *arrays.merge_spans(firsts, ends))
+    lows = np.maximum(firsts - min_words, words.offsets[doc])
+    highs = np.minimum(ends + min_words, words.offsets[doc + 1])
+    top, bottom = np.searchsorted(bounds, lows), np.searchsorted(bounds, highs, "right") - 1
+    unmatched = arrays.offsets_of(~matched)[bounds]
+    seeds = np.flatnonzero((matches["before"] + matches["after"] > 0) & (unmatched[bottom] > unmatched[top]))
+    sources = split_words(*arrays.flat_bytes(pa.array(matches["context"][seeds], pa.large_binary())))
+    for seed, (begin, end) in zip(seeds.tolist(), pairwise(sources.offsets.tolist()), strict=True):
+        lines = bounds[top[seed] : bottom[seed] + 1]
+        origin = lines[0]
+        copy = _Excerpt(words.hashes[origin : lines[-1]].tolist(), int(firsts[seed] - origin), int(ends[seed] - origin))
+        before, after = int(matches["before"][seed]), int(matches["after"][seed])
+        source = _Excerpt(sources.hashes[begin:end].tolist(), before, end - begin - after)
+        low, high = _widened(copy, source, (lines - origin).tolist(), min_words, similarity)
+        matched[origin + low : origin + high] = True
+    return matched
+
+
+def _cut(batches: Batches, min_words: int, similarity: Similarity) -> Batches:
+    """Each document without the stretches of ``min_words`` or more that its ``matches`` form."""
     for batch in arrays.small_batches(batches, "text", _SLICE_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
         words = split_words(data, offsets)
-        doc, removals = arrays.flat_structs(batch["removals"])
+        lines = _paragraph_offsets(data, words)
+        matched = _matched_words(words, lines, batch["matches"], min_words, similarity)
         # A gap of one between documents keeps their spans apart.
         origins = words.offsets + np.arange(len(offsets))
-        firsts = origins[doc] + removals["start"]
-        firsts, ends = arrays.merge_spans(firsts, firsts + removals["words"])
+        firsts, ends = arrays.true_runs(np.insert(matched, words.offsets[1:], False))
+        long_enough = ends - firsts >= min_words
+        firsts, ends = firsts[long_enough], ends[long_enough]
         bounds = np.searchsorted(firsts, origins)
         doc = arrays.owners(np.diff(bounds))
         firsts, ends = firsts - doc, ends - doc
 
         # The white space on one side goes too: that before a span which ends a line, else that after it.
         opens_text, ends_text = firsts == words.offsets[doc], ends == words.offsets[doc + 1]
-        backwards = np.isin(ends, _paragraph_offsets(data, words)) & ~opens_text
+        backwards = np.isin(ends, lines) & ~opens_text
         next_word = np.where(ends_text, offsets[doc + 1], words.starts[np.minimum(ends, len(words.starts) - 1)])
         from_byte = np.where(backwards, words.ends[firsts - 1], words.starts[firsts])
         to_byte = np.where(backwards, words.ends[ends - 1], next_word)
@@ -183,7 +280,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove paragraphs that nearly repeat an earlier one, and passages that repeat earlier words exactly.
 
-    A paragraph is a line. Both need ``min_words``, so short common phrases stay. Case from A to Z and the
+    A paragraph is a line of any length. Neighbouring repeats, whatever their sources, go if they have
+    ``min_words`` together, so short common phrases amid new text stay. An edited paragraph within ``min_words``
+    of a short repeated one also goes if their stretch as a whole is similar. Case from A to Z and the
     kind of white space don't matter. Earlier means a smaller ``doc_id``, or further up in the same text.
     Paragraphs right at the similarity threshold are found with the chance ``recall``, closer ones more
     surely, and exact passages always. Returns for each row its ``doc_id``, ``n_words``,
@@ -196,9 +295,12 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = keyed_texts(docs)
-    paragraphs = _copied_paragraphs(texts, min_words, similarity, tune_bands(similarity.percent / 100, recall))
-    marked = with_lists(texts, paragraphs.unionByName(_pasted_passages(texts, min_words)), "removals", "left")
-    cleaned = marked.select(doc_id_of(F.struct(*KEY)).alias("doc_id"), "text", "removals").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed_words long, n_removed_spans long, text binary"
+    copies = _copied_paragraphs(texts, similarity, tune_bands(similarity.percent / 100, recall))
+    passages = _pasted_passages(texts, min_words)
+    matches = _with_contexts(copies, texts, min_words).unionByName(passages, allowMissingColumns=True)
+    marked = with_lists(texts, matches.fillna(0, ["before", "after"]), "matches", "left")
+    cleaned = marked.select(doc_id_of(F.struct(*KEY)).alias("doc_id"), "text", "matches").mapInArrow(
+        partial(_cut, min_words=min_words, similarity=similarity),
+        "doc_id long, n_words long, n_removed_words long, n_removed_spans long, text binary",
     )
     return cleaned.withColumn("text", F.col("text").cast("string"))

@@ -130,7 +130,7 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def paragraph_minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the paragraphs and passages of 50 words or more that it repeats."""
+    """Each document without the stretches of 50 words or more that it repeats, in paragraphs of any length."""
     return paragraph_dedup.remove_repeated_passages(read_corpus_table(spark, sf_dir))
 
 

@@ -73,5 +73,37 @@ def test_near_copy_without_a_long_exact_run_is_removed(spark):
     assert sorted((row.doc_id, row.n_removed_words, row.text[:10]) for row in rows)[1] == (2, 98, "Own words.")
 
 
+def test_the_minimum_applies_to_a_stretch_of_short_paragraphs(spark):
+    def lines(seed, *sizes):
+        return [prose(100 * seed + number, size) for number, size in enumerate(sizes)]
+
+    def changed(line, at, new="changed"):
+        return " ".join(new if number == at else word for number, word in enumerate(line.split()))
+
+    near, broken, opening, verse = lines(1, 25, 25), lines(2, 30, 30, 30), lines(3, 30, 30), lines(4, *[6] * 12)
+    brief, apart, rewritten = lines(5, 25, 24), lines(6, 30, 30), lines(7, 30, 30)
+    going = [
+        (near, [changed(line, 24) for line in near]),
+        (broken, [broken[0], changed(broken[1], 15), broken[2]]),
+        (opening, [changed(opening[0], 15), opening[1]]),
+        (verse, [*verse[:6], changed(verse[6], 3, "two more"), *verse[7:]]),
+    ]
+    staying = [
+        (brief, brief),
+        (apart, [apart[0], prose(8, 30), apart[1]]),
+        (rewritten, [rewritten[0], changed(changed(rewritten[1], 8), 18)]),
+    ]
+    docs, expected = [], {}
+    for number, (original, copy) in enumerate(going + staying):
+        for doc_id, passage in [(10 + number, original), (20 + number, copy)]:
+            head, tail = lines(doc_id, 3, 2)
+            docs.append((doc_id, "\n".join([head, *passage, tail])))
+            expected[doc_id] = f"{head}\n{tail}" if 20 <= doc_id < 20 + len(going) else docs[-1][1]
+    # Matches at the end of one document and the start of the next are no stretch.
+    docs += [(30, apart[0]), (31, apart[1])]
+    expected |= dict(docs[-2:])
+    assert {row.doc_id: row.text for row in remove_repeated_passages(documents(spark, docs)).collect()} == expected
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
