@@ -37,10 +37,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share, and the documents that consisted of nothing else."""
+    """Remove the lines that ten or more sources share, unless a document consists of nothing else.
+
+    An article that was copied to so many sources stays whole, so that the next stage keeps one of its copies.
+    """
     cleaned = line_dedup.remove_boilerplate(_wrapped(docs, "doc_id", "text", "source"))
-    has_more = (F.col("n_removed_lines") == 0) | F.col("text").rlike(quality.WORD)
-    return _with_text(cleaned.where(has_more), F.col("text"))
+    has_more = F.col("text").rlike(quality.WORD)
+    return _with_text(cleaned, F.when(has_more, F.col("text")).otherwise(F.col("document.text")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def test_each_stage_takes_effect(spark, tokenizer_dir):
         assert result.dtypes == table.dtypes
         table = result
         survivors.append(sorted(row.doc_id for row in table.collect()))
-    assert survivors == [[0, *body, 22, 23, 24], [0, *body, 23, 24], [*body, 24], [*body, 24]]
+    assert survivors == [[0, *body, 22, 23, 24], [0, *body, 22, 23, 24], [*body, 22, 24], [*body, 22, 24]]
 
-    texts = body | {24: f"{prose(24, 60)} [REDACTED]"}
+    texts = body | {22: footer, 24: f"{prose(24, 60)} [REDACTED]"}
     expected = ((doc_id, text, len(text), "mine") for doc_id, text in texts.items())
     assert sorted_rows(table.select("doc_id", "text", "n_chars", "kept")) == sorted_rows(expected)
     library = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
@@ -37,6 +37,14 @@ def test_each_stage_takes_effect(spark, tokenizer_dir):
     }
 
 
+def test_one_whole_copy_stays_of_an_article_on_many_sources(spark):
+    article = f"{prose(1, 70)}\n\n{prose(2, 70)}"
+    table = corpus(spark, [(doc_id, f"site{doc_id}", article) for doc_id in range(12)])
+    for apply in (corpus_pipeline.remove_shared_lines, corpus_pipeline.remove_near_duplicates):
+        table = stage(apply(spark, table, ""))
+    assert sorted_rows(table.select("doc_id", "text", "n_chars")) == [(0, article, len(article))]
+
+
 @pytest.mark.parametrize(("number", "rows"), list(enumerate([2, 22, 11, 22, 22])))
 def test_each_stage_takes_odd_rows(spark, number, rows):
     _, apply = corpus_pipeline.STAGES[number]
