top_words_by_key: count in tasks sized by the number of words

Symptom: A task held the counts of every sender and word in its part of the log, then sorted them, so its memory grew with the log until it spilled.
Evidence: On 1.4 million records, 10.9 million partial counts were shuffled and read twice; the largest task held 218 MB, against 46 MB on a tenth of the log.
Fix: Total each sender's words first, deal the texts by sender to one task per 200,000 words, and cut to the top ten there. Busy senders are split and their counts added up; small logs are not dealt out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1449 -> 780 s, shuffle 4.43 -> 2.07 GB, spill 1.47 -> 0.00 GB, read 0.47 -> 0.99 GB, longest task 60 -> 7 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 7842 -> 3557 s, shuffle 30.70 -> 12.52 GB, spill 9.26 -> 0.00 GB, read 2.80 -> 5.90 GB, longest task 96 -> 10 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 1361 -> 850 s, shuffle 3.82 -> 2.06 GB, spill 1.26 -> 0.00 GB, read 0.46 -> 0.98 GB, longest task 54 -> 7 s, peak JVM execution memory of a task 885 -> 336 MB.

@@ -1,5 +1,6 @@
 """Words and their counts: in total, per batch, per period and per sender."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +11,17 @@ from streamtally.functions.lines import count_line, preview_text
 from streamtally.functions.text import split_words
 from streamtally.operators.ordered import top_rows
 from streamtally.schemas import ARRIVAL_ORDER, POSITION
+from streamtally.workspace import materialize
 
 TOP_WORDS = 10
 
+# About as many words as one task counts by sender. Even if all differ, their counts take some tens of MB.
+TASK_WORDS = 200_000
+
 BATCH_COUNTS = "topic STRING, batch_ms BIGINT, word STRING, cnt BIGINT"
 
+_SENDER = ("msg_key", "topic")
+
 
 def explode_words(rows: DataFrame, *keep: Column | str, text: str = "msg_value") -> DataFrame:
     """One row per occurrence of a ``word``, beside the columns to ``keep``."""
@@ -95,22 +102,47 @@ def roll_up(minute_counts: DataFrame) -> DataFrame:
     return at("minute").unionByName(add_counts(at("hour", "day")))
 
 
+def _with_key_words(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    same_sender = F.col("msg_key").eqNullSafe(F.col("_key")) & F.col("topic").eqNullSafe(F.col("_topic"))
+    return rows.join(totals, same_sender, "left")
+
+
+def _deal_by_sender(records: DataFrame, totals: DataFrame, tasks: int) -> DataFrame:
+    """Texts with each sender's in one task. A sender too busy for that is cut up, and has a ``piece`` number."""
+    # There are fewer of these than tasks. Once Spark knows their size, it joins them without a shuffle.
+    busy = materialize(totals.where(F.col("key_words") > TASK_WORDS).repartition(1))
+    piece = F.pmod(F.xxhash64(*POSITION), F.ceil(F.col("key_words") / TASK_WORDS))
+    texts = _with_key_words(records, busy).select(*_SENDER, piece.alias("piece"), "msg_value")
+    return texts.repartition(tasks, *_SENDER, "piece")
+
+
+def _leading_counts(dealt: DataFrame, size: int) -> DataFrame:
+    """The counts of at least each sender's ``size`` top words. Only busy senders shuffle any others."""
+    # A piece's counts are partial, so each of its words is ranked alone and none is cut.
+    alone = F.when(F.col("piece").isNotNull(), F.col("word"))
+    counts = count_words(dealt, *_SENDER, "piece").withColumn("alone", alone)
+    return add_counts(top_words(counts, [*_SENDER, "piece", "alone"], size).select(*_SENDER, "word", "cnt"))
+
+
 def top_words_per_key(records: DataFrame, size: int = TOP_WORDS) -> DataFrame:
     """Each sender's most frequent words, with ``key_words``, the number of all its words.
 
-    A topic's keyless records count as one sender. The totals are a second aggregate over the same shuffle; a
-    window would take a busy sender's whole vocabulary through one task.
+    A topic's keyless records count as one sender. A stretch of the log repeats few pairs of sender and word, so
+    its counts are far larger than its texts. Unless the log is small, the texts are therefore dealt out by sender
+    first, to one task per ``TASK_WORDS`` words. The totals that decide this are read when this is called.
     """
-    counts = count_words(records, "topic", "msg_key")
-    totals = counts.groupBy(F.col("topic").alias("_topic"), F.col("msg_key").alias("_key")).agg(
-        F.sum("cnt").alias("key_words")
-    )
-    same_sender = F.col("topic").eqNullSafe(F.col("_topic")) & F.col("msg_key").eqNullSafe(F.col("_key"))
-    return (
-        top_words(counts, ["msg_key", "topic"], size)
-        .join(totals, same_sender, "left")
-        .select("topic", "msg_key", "word_rank", "word", "cnt", "key_words")
-    )
+    spark = records.sparkSession
+    senders = records.groupBy(F.col("topic").alias("_topic"), F.col("msg_key").alias("_key"))
+    totals = materialize(senders.agg(F.sum(F.size(split_words(F.col("msg_value")))).alias("key_words")))
+    tasks = math.ceil((totals.agg(F.sum("key_words")).first()[0] or 0) / TASK_WORDS)
+    usual_tasks = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A task that both counts and ranks holds its counts twice, so it saves memory only with under half the words.
+    if tasks > 2 * usual_tasks:
+        counts = _leading_counts(_deal_by_sender(records, totals, tasks), size)
+    else:
+        counts = count_words(records, *_SENDER)
+    ranked = _with_key_words(top_words(counts, _SENDER, size), totals)
+    return ranked.select("topic", "msg_key", "word_rank", "word", "cnt", "key_words")
 
 
 def rising_words(minute_counts: DataFrame, size: int = TOP_WORDS) -> DataFrame:
