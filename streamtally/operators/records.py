stream_partition_dump: read a long backlog once instead of in every step

Symptom: On a log of unsorted files, every step of a dump scanned all the files again, so the work grew with the square of the backlog.
Evidence: On 1.4 million records, each of 59 steps read 1.2 million rows to print about 1,000, then read its own lines twice. The tail was also sought for a partition that had a position.
Fix: A backlog of over two steps in such files is copied once, into one folder per offset range, and each step reads its own. Lines that one task reads are sorted there, also in record_dump, and a known partition's tail costs no scan. Steps and commits are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1102 -> 314 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 27.41 -> 0.69 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 34 -> 35 MB; at 6 GB of input CPU 3094 -> 452 s, shuffle 0.29 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 191.22 -> 4.53 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 35 -> 75 MB; with hot keys, at 1 GB of input CPU 1056 -> 301 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 27.26 -> 0.69 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 34 -> 35 MB.

@@ -1,6 +1,6 @@
 """Choosing records from a log, and turning them into bytes, text and lines."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,13 @@ class Subscription:
             rows = rows.where(F.col("partition_no").isin(list(self.partitions)))
         return rows
 
+    def without(self, known: Container[tuple[str, int]]) -> "Subscription":
+        """Leave out the assigned partitions that are ``known`` in every topic. If none is left, nothing is read."""
+        if self.topics is None or self.partitions is None:
+            return self
+        left = [number for number in self.partitions if any((topic, number) not in known for topic in self.topics)]
+        return Subscription(self.topics, left)
+
 
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal freshly read rows out over all cores if they come in too few pieces to keep them busy.

@@ -133,9 +133,11 @@ class BatchText(BatchFolder):
     def write(self, lines: DataFrame, batch_no: int, order: Sequence[str], divide_by: Sequence[str] = ()) -> None:
         """Write the column ``line``, in one subfolder per value of ``divide_by``.
 
-        A subfolder's files, taken by name, hold its lines in ``order``. Many tasks share a large one.
+        A subfolder's files, taken by name, hold its lines in ``order``. Many tasks share a large one, while
+        lines that one task reads anyway are sorted there, without a pass to sample them or a shuffle.
         """
-        ordered = lines.repartitionByRange(*divide_by, *order).sortWithinPartitions(*divide_by, *order)
+        dealt = lines.repartitionByRange(*divide_by, *order) if lines.rdd.getNumPartitions() > 1 else lines
+        ordered = dealt.sortWithinPartitions(*divide_by, *order)
         writer = ordered.select(*divide_by, "line").write.partitionBy(*divide_by).format("text")
         self._save(writer, batch_no, batch_no)
 

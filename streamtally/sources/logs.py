@@ -51,10 +51,14 @@ def _extent(bounds: DataFrame) -> Step:
 
 
 class Reading(NamedTuple):
-    """A stream that follows a log, and the way from each of its micro-batches to the records that have arrived."""
+    """A stream that follows a log, and the way from each of its micro-batches to the records that have arrived.
+
+    Unless they are ``seekable``, selecting a range of their offsets may cost a scan of all their files.
+    """
 
     stream: DataFrame
     arrivals: Callable[[DataFrame], AbstractContextManager[DataFrame]]
+    seekable: bool = True
 
 
 class Log(Protocol):
@@ -126,7 +130,8 @@ class FolderLog:
 
     def tail(self, subscription: Subscription, moment_ms: int, known: Positions | None = None) -> Positions:
         """See ``Log.tail``."""
-        unknown = subscription.select(self.settled()).where(offset_in(known or {}).isNull())
+        known = known or {}
+        unknown = subscription.without(known).select(self.settled()).where(offset_in(known).isNull())
         return to_positions(tail_positions(unknown, moment_ms))
 
     def extent(self, subscription: Subscription) -> Step:
@@ -191,7 +196,7 @@ class FolderLog:
             yield unread(self._files()).where(is_new).drop("file")
 
         stream = stream_files(self.spark, self.path, self._stored, self._files_per_batch)
-        return Reading(unread(stream).select("file"), arrivals)
+        return Reading(unread(stream).select("file"), arrivals, seekable=False)
 
     def _files(self) -> DataFrame:
         return self.spark.read.schema(self._stored).parquet(self.path)

@@ -1,7 +1,8 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -126,9 +127,9 @@ class GroupReader(StreamJob):
         return self._reading.stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._reading.arrivals(batch) as arrived:
-            for step in self.steps(arrived):
-                self.deliver(records_between(arrived, *step), step, self._saved_version + 1)
+        with self._reading.arrivals(batch) as arrived, closing(self.fetch(arrived, self.steps(arrived))) as fetched:
+            for step, records in fetched:
+                self.deliver(records, step, self._saved_version + 1)
                 # A file that turns up late must not move a position back.
                 self._reached = furthest(self._reached, step.ends)
                 self.complete(step, {partition: self._reached[partition] for partition in step.ends})
@@ -137,6 +138,11 @@ class GroupReader(StreamJob):
         """The steps in which to work off what has arrived."""
         return plan_steps(arrived, self.step_offsets)
 
+    def fetch(self, arrived: DataFrame, steps: Iterable[Step]) -> Iterator[tuple[Step, DataFrame]]:
+        """Generate each step with its records."""
+        for step in steps:
+            yield step, records_between(arrived, *step)
+
     def complete(self, step: Step, reached: Positions) -> None:
         """Save the positions that a delivered step has reached."""
         self.save(reached)

@@ -1,6 +1,6 @@
 """Consumer groups that pass records on rather than count them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from streamtally.jobs.export import write_lines
 from streamtally.operators.records import Subscription, record_lines
 from streamtally.operators.seeking import Positions, Step, records_between, to_positions
 from streamtally.schemas import POSITION
+from streamtally.sources.backlog import staged
 from streamtally.sources.batches import BatchFolder, BatchTable, BatchText
 from streamtally.sources.logs import Log, Reading
 from streamtally.sources.offset_stores import OffsetStore
@@ -21,6 +22,9 @@ COMMIT_INTERVAL_S = 1
 # About as many records of a partition as are written out within the commit interval.
 COMMIT_OFFSETS = 100_000
 
+# A copy of a backlog costs a read, a shuffle and a write, so up to this many steps read the log itself.
+_DIRECT_STEPS = 2
+
 _LINE = "topic STRING, partition_no INT, log_offset BIGINT, line STRING"
 
 
@@ -53,6 +57,14 @@ class PartitionDump(GroupReader):
     def follow(self, saved: Positions) -> Reading:
         return super().follow(self.or_tail(saved, now_ms() if self._start_ms is None else self._start_ms))
 
+    def fetch(self, arrived: DataFrame, steps: Iterable[Step]) -> Iterator[tuple[Step, DataFrame]]:
+        steps = list(steps)
+        if self._reading.seekable or len(steps) <= _DIRECT_STEPS:
+            yield from super().fetch(arrived, steps)
+        else:
+            with staged(arrived.select(*POSITION, "msg_key", "msg_value"), steps, self.step_offsets) as backlog:
+                yield from ((step, backlog.read(step)) for step in steps)
+
     def deliver(self, records: DataFrame, step: Step, batch_no: int) -> None:
         self.lines.write(record_lines(records), batch_no)
         write_lines(self.lines.last_write(), self.text, batch_no)
