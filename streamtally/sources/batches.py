@@ -12,6 +12,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import groupby
 from operator import or_
 from typing import NamedTuple
 
@@ -35,6 +36,9 @@ Merge = Callable[[DataFrame], DataFrame]
 # The keys of a batch are covered by about this many spans at most.
 _SPANS = 16
 
+# Up to this many keys of a batch are listed, for use in a plan.
+MAX_LISTED_KEYS = 10_000
+
 _COMPLETE = "_SUCCESS"
 _PART_PATH = re.compile(r"/write_(\d+)/batches_(-?\d+)_(-?\d+)$")
 
@@ -192,32 +196,59 @@ class BatchTable(BatchFolder):
                 return
 
 
+def _spans_of(keys: Sequence[int]) -> list[tuple[int, int]]:
+    """The first and last of some sorted keys in each of a few zones of equal width."""
+    zones = (list(zone) for _, zone in groupby(keys, lambda key: key // ((keys[-1] - keys[0]) // _SPANS + 1)))
+    return [(zone[0], zone[-1]) for zone in zones]
+
+
 class SortedTable(BatchTable):
-    """A merged table whose files are sorted by an integer key, such as a time, so that history can be skipped."""
+    """A merged table whose files are sorted by an integer key, such as a time, so that history can be skipped.
+
+    It is skipped in pages of ``page_rows``, so a span costs about one page more than it holds in every file.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, sorted_by: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Merge, sorted_by: str, page_rows: int = 20_000
+    ) -> None:
         super().__init__(spark, path, schema, merge)
         self._key = sorted_by
+        self._page_rows = page_rows
 
-    def read_near_last_write(self, margin: int = 0, before: int | None = None) -> DataFrame:
+    def last_keys(self) -> list[int] | None:
+        """The distinct keys of the last write in order, or ``None`` if there are more than ``MAX_LISTED_KEYS``."""
+        rows = self.last_write().select(self._key).distinct().orderBy(self._key).take(MAX_LISTED_KEYS + 1)
+        return None if len(rows) > MAX_LISTED_KEYS else [key for (key,) in rows if key is not None]
+
+    def read_near_last_write(
+        self, margin: int = 0, before: int | None = None, keys: Sequence[int] | None = None
+    ) -> DataFrame:
         """At least the rows whose key is within ``margin`` of one in the last write.
 
         They are chosen by a few literal spans, with which Parquet skips the rest. So a batch costs what
-        it touches, even if one late row of it lies far in the past.
+        it touches, even if one late row of it lies far in the past. Finding the spans takes two scans of
+        the last write, unless its ``last_keys`` are given as ``keys``.
         """
         stored = self.read(before)
         if len(self._parts()) < 2:
             return stored
+        key, spans = F.col(self._key), self._last_spans() if keys is None else _spans_of(keys)
+        if not spans:
+            return stored.limit(0)
+        return stored.where(reduce(or_, (key.between(first - margin, last + margin) for first, last in spans)))
+
+    def _last_spans(self) -> list[tuple[int, int]]:
         key, written = F.col(self._key), self.last_write()
         low, high = written.agg(F.min(key), F.max(key)).first()
         if low is None:
-            return stored.limit(0)
+            return []
         zone = F.call_function("div", key, F.lit((high - low) // _SPANS + 1))
         spans = written.groupBy(zone).agg(F.min(key), F.max(key)).collect()
-        return stored.where(reduce(or_, (key.between(first - margin, last + margin) for _, first, last in spans)))
+        return [(first, last) for _, first, last in spans if first is not None]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.sortWithinPartitions(self._key))
+        writer = super()._writer(rows.sortWithinPartitions(self._key))
+        return writer.option("parquet.page.row.count.limit", self._page_rows)
 
 
 class SnapshotTable(BatchTable):

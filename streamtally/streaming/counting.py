@@ -28,6 +28,9 @@ Show = Callable[[str], object]
 _COUNTS = "batch_ms BIGINT, word STRING, cnt BIGINT"
 _PREVIEWS = "batch_ms BIGINT, preview STRING, revision BIGINT"
 
+# A preview needs a few batches out of each of many files, so their pages are a tenth of the usual length.
+_COUNT_PAGE_ROWS = 2_000
+
 
 def _latest_previews(rows: DataFrame) -> DataFrame:
     return last_rows(rows, ["batch_ms"], ["revision"])
@@ -42,20 +45,29 @@ class CountOutput:
 
     def __init__(self, spark: SparkSession, folder: str, show: Show | None = None) -> None:
         self.folder = folder
-        self.counts = SortedTable(spark, f"{folder}/counts", _COUNTS, add_counts, sorted_by="batch_ms")
+        self.counts = SortedTable(spark, f"{folder}/counts", _COUNTS, add_counts, "batch_ms", _COUNT_PAGE_ROWS)
         self.previews = BatchTable(spark, f"{folder}/previews", _PREVIEWS, _latest_previews)
         self._show = show
 
     def write(self, records: DataFrame, batch_no: int) -> None:
         """Count records by their ``batch_ms``, and preview the batches that they belong to."""
         self.counts.write(count_words(records, "batch_ms"), batch_no)
-        touched = self.counts.last_write().select("batch_ms").distinct()
-        previews = batch_previews(self.counts.read_near_last_write()).join(touched, "batch_ms", "left_semi")
-        self.previews.write(previews.withColumn("revision", F.lit(batch_no)), batch_no)
+        self.previews.write(self._touched_previews().withColumn("revision", F.lit(batch_no)), batch_no)
         if self._show is not None:
             for row in self.previews.last_write().orderBy("batch_ms").toLocalIterator():
                 self._show(row.preview)
 
+    def _touched_previews(self) -> DataFrame:
+        """The previews of the batches that the last write added to. After a first write, that is all of them."""
+        if len(self.counts.folders()) == 1:
+            return batch_previews(self.counts.read_near_last_write()).where(F.col("batch_ms").isNotNull())
+        touched = self.counts.last_keys()
+        previews = batch_previews(self.counts.read_near_last_write(keys=touched))
+        if touched is None:
+            return previews.join(self.counts.last_write().select("batch_ms").distinct(), "batch_ms", "left_semi")
+        # As one expression, the list is not handed to the JVM value by value.
+        return previews.where(f"batch_ms IN ({', '.join(map(str, touched))})" if touched else "false")
+
 
 class TailCount(StreamJob):
     """Counts what arrives from ``start_ms`` on, by default from each start. It stores no position.

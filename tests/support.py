@@ -3,8 +3,9 @@
 import itertools
 import os
 import time
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -162,5 +163,17 @@ def task_loads(result: DataFrame) -> list[int]:
     return [load for _, load in result.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,6 @@
 
 import random
 import re
-import uuid
 from pathlib import Path
 
 import pytest
@@ -14,7 +13,7 @@ from streamtally.sources.logs import FolderLog
 from streamtally.sources.offset_stores import CommitStore
 from streamtally.streaming.readers import PartitionDump
 from streamtally.workspace import shared_folder
-from tests.support import Feed, crash_after, physical_plan, record, rows_of
+from tests.support import Feed, crash_after, jobs_of, physical_plan, record, rows_of
 
 
 @pytest.fixture
@@ -26,17 +25,6 @@ def text_of(parts, pattern):
     return "".join(file.read_text() for part in parts for file in sorted(Path(part).glob(pattern)))
 
 
-def jobs_of(spark, action):
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
-
-
 def test_each_step_reads_one_folder_of_a_copy_and_not_the_log(spark, feed, folder):
     session, plans = spark.newSession(), []
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
